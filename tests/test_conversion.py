@@ -1,0 +1,15 @@
+import pytest
+
+from adlens.plans import conversion
+from tests.oracle import assert_matches
+
+ORACLE_CASES = [
+    ("oof_rate", conversion.oof_rate, conversion.OOF_RATE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,query,sql", ORACLE_CASES, ids=[c[0] for c in ORACLE_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_matches_sql(spark, request, which, name, query, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_matches(query(spark, data_dir), data_dir, sql)
