@@ -51,17 +51,21 @@ def smoothed_rate(positives, rows, scale: float = 100.0, eps: float = 0.001) ->
     return F.when(n > 0, F.lit(scale) * (p + eps) / (n + eps))
 
 
-def oof_rate_long(df: DataFrame, keys: dict, label: str, fold: str, keep: list[str], k: int = 5) -> DataFrame:
+def oof_rate_long(df: DataFrame, keys: dict, label: str, fold: str, keep: list[str], k: int = 5,
+                  weight: str | None = None) -> DataFrame:
     """Out-of-fold smoothed rate for many key expressions at once.
 
     ``df`` carries a ``fold`` column (``-1`` on score rows) and a ``label``
-    that is NULL on score rows.  Returns ``keep..., feature, key, fold,
-    positives, rows, rate`` with one row per input row and key.
+    that is NULL on score rows.  ``weight`` (optional) says how many identical
+    rows a row stands for.  Returns ``keep..., feature, key, fold, positives,
+    rows, rate`` with one row per input row and key.
     """
-    long = unpivot_keys(df, keys, keep + [label, fold])
+    extra = [weight] if weight and weight not in keep else []
+    long = unpivot_keys(df, keys, keep + extra + [label, fold])
     labelled = long.filter(F.col(label).isNotNull() & (F.col(fold) != SCORE_FOLD))
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     sums = out_of_fold_sums(labelled, ["feature", "key"], fold,
-                            {"positives": F.col(label).cast("bigint"), "rows": F.lit(1).cast("bigint")}, k)
+                            {"positives": F.col(label).cast("bigint") * w, "rows": w}, k)
     joined = long.join(sums, ["feature", "key", fold], "left")
     return joined.select(*keep, "feature", "key", fold, "positives", "rows",
                          smoothed_rate("positives", "rows").alias("rate"))
@@ -126,7 +130,8 @@ def standardize(df: DataFrame, cols: list[str], center: bool = True) -> DataFram
     return out.drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])
 
 
-def dense_rank_codes(values: DataFrame, group: str, value: str, code: str = "code") -> DataFrame:
+def dense_rank_codes(values: DataFrame, group: str, value: str, code: str = "code",
+                     extra: list[str] = ()) -> DataFrame:
     """0-based codes of distinct ``value`` within each ``group`` in sorted order, without a global window.
 
     The distinct values are range-partitioned and sorted (so one hot group is
@@ -135,7 +140,7 @@ def dense_rank_codes(values: DataFrame, group: str, value: str, code: str = "cod
     table has one row per (partition, group), bounded by the partition count
     times the number of groups.
     """
-    ordered = values.select(group, value).distinct().orderBy(group, value)
+    ordered = values.select(group, value, *extra).distinct().orderBy(group, value)
     tagged = ordered.withColumn("_pid", F.spark_partition_id())
     local = tagged.withColumn("_local", F.row_number().over(
         Window.partitionBy("_pid", group).orderBy(value)) - 1)
@@ -143,4 +148,4 @@ def dense_rank_codes(values: DataFrame, group: str, value: str, code: str = "cod
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(
         Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     return (local.join(F.broadcast(offsets.select("_pid", group, "_offset")), ["_pid", group])
-            .select(group, value, (F.col("_local") + F.col("_offset")).cast("int").alias(code)))
+            .select(group, value, *extra, (F.col("_local") + F.col("_offset")).cast("int").alias(code)))
