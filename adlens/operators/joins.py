@@ -1,0 +1,31 @@
+"""Join helpers: size-checked broadcast, star enrichment and key restriction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Marks ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows; a larger side is left to the
+    planner (sort-merge join with adaptive skew splitting).
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
+
+
+def enrich(fact: DataFrame, dims: list[tuple[DataFrame, list[str], str]]) -> DataFrame:
+    """Star join: each ``(dimension, keys, how)`` is joined on its keys; dimension keys must be unique."""
+    out = fact
+    for dim, keys, how in dims:
+        out = out.join(dim, keys, how)
+    return out
+
+
+def restrict_to_keys(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Rows of ``df`` whose key occurs in ``keys`` (a semi join; ``df`` rows never multiply)."""
+    return df.join(keys.select(*on), on, "left_semi")
