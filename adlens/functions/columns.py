@@ -148,3 +148,18 @@ def sentinel_null(c, sentinel=-1) -> Column:
     """NULL where the column holds its missing-value sentinel."""
     src = col_or(c)
     return F.when(src == sentinel, F.lit(None)).otherwise(src)
+
+
+def array_stats(arr) -> Column:
+    """Statistics of a numeric array (NULL elements must be removed first): count, sum, mean,
+    min, max, sample and population std.  Everything but the count is NULL for an empty
+    array; the sample std is NULL below two elements."""
+    a = col_or(arr)
+    n = F.size(a)
+    total = F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x)
+    mean = total / n
+    sq = F.aggregate(a, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    return F.struct(
+        n.cast("int").alias("count"), F.when(n > 0, total).alias("sum"), F.when(n > 0, mean).alias("mean"),
+        F.array_min(a).alias("min"), F.array_max(a).alias("max"),
+        F.when(n > 1, F.sqrt(sq / (n - 1))).alias("std_samp"), F.when(n > 0, F.sqrt(sq / n)).alias("std_pop"))

@@ -63,12 +63,18 @@ def parse_auction_log(log: DataFrame, line: str = "line", day: str = "log_day")
         F.get("p", 6).try_cast("int").alias("won"))
 
 
-def auction_lines_without_queue(log: DataFrame, line: str = "line") -> Column:
+def auction_lines_without_queue(line: str = "line") -> Column:
     """Predicate of auction lines that carry no usable queue."""
     f = _tab_fields(F.col(line))
     return (F.size(f) < 5) | (F.element_at(f, -1) == "")
 
 
+def queue_report_metrics(log: DataFrame, line: str = "line") -> list[Column]:
+    """Aggregates for ``DataFrame.observe``: lines read and lines without a usable queue."""
+    return [F.count(F.lit(1)).alias("lines"),
+            F.count_if(auction_lines_without_queue(line)).alias("lines_without_queue")]
+
+
 def parse_request_lists(lists: DataFrame, line: str = "line", day: str = "log_day") -> DataFrame:
     """One row per (ad, request time, slot) pair of the request-list lines."""
     f = _tab_fields(F.col(line))
