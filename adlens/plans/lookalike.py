@@ -379,8 +379,42 @@ FROM k LEFT JOIN binned ON binned.ad_attr = k.ad_attr AND binned.user_attr = k.u
 """
 
 
+def stand_in_pair_scores(pairs: DataFrame) -> DataFrame:
+    """A deterministic placeholder score per labelled pair row, ``(uid mod 1000) / 1000``, used when no
+    model scores are supplied."""
+    return pairs.filter(F.col("label").isNotNull()).select(
+        "aid", "uid", "label", ((F.col("uid") % 1000) / 1000.0).alias("score"))
+
+
+def align_to_requests(requests: DataFrame, scores: DataFrame, keys: list[str], order: str,
+                      score: str = "score") -> DataFrame:
+    """One score per request row: among scores of the same key, the one with the greatest ``order``
+    is the last and wins; keys without a score get 0.  Request rows are never multiplied."""
+    last = scores.groupBy(*keys).agg(F.max_by(score, order).alias("_last"))
+    return (requests.join(last, keys, "left")
+            .select(*requests.columns, F.coalesce("_last", F.lit(0.0)).alias(score)))
+
+
+def align_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in scores aligned to every pair row that is to be scored (repeats kept)."""
+    pairs = _pairs(spark, data_dir)
+    requests = pairs.filter(F.col("label").isNull()).select("aid", "uid")
+    return align_to_requests(requests, stand_in_pair_scores(pairs), ["aid", "uid"], "label")
+
+
+ALIGN_SCORES_SQL = """
+WITH s AS (
+  SELECT aid, uid, arg_max((uid % 1000) / 1000.0, label) AS score FROM audience_pairs
+  WHERE label IS NOT NULL GROUP BY aid, uid
+)
+SELECT r.aid, r.uid, coalesce(s.score, 0) AS score
+FROM audience_pairs r LEFT JOIN s ON s.aid = r.aid AND s.uid = r.uid WHERE r.label IS NULL
+"""
+
+
 QUERIES = [
     "profile_table", "normalize_pair_labels", "restrict_profiles_to_pairs", "enrich_pairs", "sample_split",
     "capacity_segments", "sharded_pair_export", "prune_rare_tokens", "keep_positive_tokens",
     "prune_tokens_per_group", "merge_token_fields", "multi_hot", "canonical_bags", "hash_fields", "cross_stats_job",
+    "align_scores",
 ]
