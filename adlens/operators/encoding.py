@@ -149,3 +149,29 @@ def dense_rank_codes(values: DataFrame, group: str, value: str, code: str = "cod
         Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     return (local.join(F.broadcast(offsets.select("_pid", group, "_offset")), ["_pid", group])
             .select(group, value, *extra, (F.col("_local") + F.col("_offset")).cast("int").alias(code)))
+
+
+def shrunk_oof_rates(rows: DataFrame, keys: dict, label: str, fold: str, row_id, k: int = 5,
+                     prior_rows: float = 20.0, weight: str | None = None) -> DataFrame:
+    """Model features from out-of-fold label means: one row per ``row_id`` with ``rate_<key>``
+    and ``n_<key>`` for every named key expression.
+
+    ``rate`` is the out-of-fold mean shrunk towards the overall label mean as if
+    ``prior_rows`` rows at that mean had been added, so keys seen a few times do
+    not give extreme values; ``n`` is the number of rows behind it.  ``row_id``
+    (a column or a list of columns) must determine the fold and the key values;
+    ``weight`` optionally says how many identical rows a row stands for.  All
+    keys share one unpivoted aggregation and one pivot.
+    """
+    ids = [row_id] if isinstance(row_id, str) else list(row_id)
+    long = oof_rate_long(rows, keys, label, fold, ids, k, weight=weight)
+    w = F.col(weight).cast("double") if weight else F.lit(1.0)
+    y = F.col(label).cast("double")
+    prior = rows.filter(F.col(label).isNotNull()).agg((F.sum(y * w) / F.sum(w)).alias("_prior"))
+    shrunk = (long.crossJoin(F.broadcast(prior))
+              .withColumn("_rate", (F.coalesce("positives", F.lit(0)) + prior_rows * F.col("_prior"))
+                          / (F.coalesce("rows", F.lit(0)) + prior_rows))
+              .withColumn("_n", F.coalesce("rows", F.lit(0))))
+    wide = shrunk.groupBy(*ids).pivot("feature", list(keys)).agg(F.first("_rate").alias("rate"),
+                                                                 F.first("_n").alias("n"))
+    return wide.select(*ids, *[F.col(f"{n}_{s}").alias(f"{s}_{n}") for n in keys for s in ("rate", "n")])

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from adlens.functions import columns
 from adlens.functions.columns import epoch_day, epoch_hour, list_piece, sentinel_null
 from adlens.functions.hashing import hash_fold
-from adlens.operators import encoding, sequences
+from adlens.operators import encoding, models, sequences
 from adlens.operators.encoding import SCORE_FOLD, cross_key, oof_rate_long
 from adlens.session import new_output_dir
-from adlens.sources.sinks import materialize, write_table
+from adlens.sources.sinks import format_fixed, materialize, write_delimited, write_table
 from adlens.sources.tables import read_table
 
 LOG = "conversion_log"
@@ -651,10 +651,79 @@ FROM d GROUP BY item_id, "column"
            long=" UNION ALL ".join(f"SELECT item_id, pos, n, '{c}' AS \"column\", {c} AS x FROM o" for c in LEVELS))
 
 
+# ---------------------------------------------------------------------------
+# Click-to-purchase model
+# ---------------------------------------------------------------------------
+
+MODEL_LEVELS = [*LEVELS, *USER_COLUMNS, "context_page_id", "shop_review_num_level", "shop_star_level",
+                "shop_review_positive_rate", *SHOP_SCORES]
+PRIOR_ROWS = 20
+RATE_KEYS = {"item": "item_id", "shop": "shop_id", "user": "user_id", "brand": "item_brand_id",
+             "city": "item_city_id"}
+
+
+def model_rows(log: DataFrame, k: int = FOLDS) -> DataFrame:
+    """One row per instance with split, hour, numeric levels and out-of-fold purchase rates.
+
+    Repeated rows of an instance collapse to the latest one.  The rates of
+    item, shop, user, brand, city and the (category, age) cross come from one
+    unpivoted out-of-fold aggregation and are pivoted back per instance.  For
+    the model, each rate is shrunk towards the overall purchase rate as if
+    ``PRIOR_ROWS`` rows at that rate had been added (``rate_<key>``), and the
+    number of rows behind it is kept (``n_<key>``), so rare keys do not give
+    extreme values.
+    """
+    one = (clean_log(log).groupBy("instance_id")
+           .agg(F.max_by(F.struct(*[c for c in log.columns if c != "instance_id"], "day", "hour", "split"),
+                         "context_timestamp").alias("_r"))
+           .select("instance_id", "_r.*"))
+    keys = {name: F.col(col) for name, col in RATE_KEYS.items()}
+    keys["category_age"] = cross_key(list_piece("item_category_list", ";", 1), "user_age_level")
+    rows = with_folds(one, k)
+    rates = encoding.shrunk_oof_rates(rows, keys, "is_trade", "fold", "instance_id", k, PRIOR_ROWS)
+    return rows.join(rates, "instance_id", "left")
+
+
+def click_model_features() -> list[str]:
+    return [*MODEL_LEVELS, "hour", *[f"{s}_{n}" for n in [*RATE_KEYS, "category_age"] for s in ("rate", "n")]]
+
+
+def train_click_model(rows: DataFrame, max_iter: int = 60):
+    """Boosted purchase classifier on the 'train' rows, stopping early on the 'valid' rows.
+
+    The log-odds are shifted by one intercept so that the mean probability on
+    the training rows equals their purchase rate.  Returns the fitted model,
+    that shift and all rows with ``p``, the purchase probability.
+    """
+    feats = models.assemble(rows, click_model_features())
+    labelled = (feats.filter(F.col("split").isin("train", "valid"))
+                .withColumn("_valid", F.col("split") == "valid")
+                .withColumn("label", F.col("is_trade").cast("double")))
+    model = models.boosted_classifier("label", max_iter=max_iter, valid_col="_valid").fit(labelled)
+    train = models.margin_with(model, labelled.filter(~F.col("_valid")), "_logit")
+    shift = models.base_rate_offset(train, "_logit", "label")
+    scored = models.margin_with(model, feats, "_logit")
+    return model, shift, scored.withColumn("p", models.sigmoid(F.col("_logit") + F.lit(shift))).drop("_logit")
+
+
+def fit_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase probability of every row to score.  The feature table, the fitted model and a score file
+    (``instance_id,p`` with 6 decimals) are written under the shared folder."""
+    base = new_output_dir(spark, "click_model")
+    rows = materialize(model_rows(read_table(spark, data_dir, LOG)), "click_model", f"{base}/features")
+    model, shift, scored = train_click_model(rows)
+    model.write().save(f"{base}/model")
+    spark.createDataFrame([(shift,)], "log_odds_shift double").write.parquet(f"{base}/calibration")
+    out = scored.filter(F.col("split") == "score").select("instance_id", "p")
+    write_delimited(out.select("instance_id", format_fixed("p", 6).alias("p")), f"{base}/scores",
+                    order_by=["instance_id"])
+    return out
+
+
 QUERIES = [
     "oof_rate", "clean_conversion_log", "fold_assignment", "dedupe_conversion_log", "item_dimension",
     "split_levels", "property_hit_ratio", "log_buckets", "equal_width_bins", "impute_levels",
     "item_group_profile", "peer_group_stats", "daily_activity_pivot", "activity_trend", "smoothed_history_rate",
     "unconverted_pairs", "time_bucket_counts", "event_gaps", "event_ordinal", "visit_ordinals", "dwell_stats",
-    "hour_context_counts", "attribute_versions", "attribute_drift",
+    "hour_context_counts", "attribute_versions", "attribute_drift", "fit_click_model",
 ]

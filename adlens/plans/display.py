@@ -7,6 +7,7 @@ the rows to score.  Device strings are messy and many media fields are NULL.
 from __future__ import annotations
 
 import itertools
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,10 +15,14 @@ from pyspark.sql import functions as F
 from adlens.functions import columns
 from adlens.functions.columns import epoch_day, epoch_hour
 from adlens.functions.hashing import hash_fold, hash_unit
-from adlens.operators import encoding, metrics
+from adlens.operators import encoding, metrics, models
 from adlens.operators.encoding import SCORE_FOLD, cross_key
+from adlens.session import new_output_dir
+from adlens.sources.sinks import materialize, write_table
 from adlens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 TABLE = "display_impressions"
 DUCK_DAY = "(DATE '1970-01-01' + CAST(floor(time / 86400) AS INTEGER))"
 DUCK_FOLD = "CAST(('0x' || substr(md5('2018:' || CAST(instance_id AS VARCHAR)), 1, 8))::BIGINT % 5 AS INTEGER)"
@@ -331,14 +336,14 @@ FROM m GROUP BY rn, instance_id, family
          for a, b in itertools.combinations(OOF_SINGLE, 2)]))
 
 
-def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def stratified_fold_table(imp: DataFrame, k: int = 5) -> DataFrame:
     """Five folds per click class whose sizes differ by at most one.
 
     Rows of each class are put in a seeded hash order; the position in that
     order (from range-partitioned local ranks plus offsets, no single-task
     window) modulo k is the fold.
     """
-    labelled = (_impressions(spark, data_dir).filter(F.col("click").isNotNull())
+    labelled = (imp.filter(F.col("click").isNotNull())
                 .groupBy("instance_id").agg(F.max("click").alias("click")))
     keyed = labelled.withColumn("_order", F.struct(hash_unit(F.col("instance_id"), "strata").alias("h"),
                                                    F.col("instance_id").alias("id")))
@@ -346,6 +351,11 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     return ranked.select("instance_id", "click", F.pmod(F.col("_pos"), F.lit(k)).cast("int").alias("fold"))
 
 
+def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Labelled impressions in five folds that keep the click proportions."""
+    return stratified_fold_table(_impressions(spark, data_dir), k)
+
+
 # ---------------------------------------------------------------------------
 # Evaluation with stand-in scores
 # ---------------------------------------------------------------------------
@@ -434,8 +444,77 @@ FROM display_impressions GROUP BY instance_id
 """
 
 
+# ---------------------------------------------------------------------------
+# Fold ensemble of click models
+# ---------------------------------------------------------------------------
+
+ENSEMBLE_NUMERIC = ["creative_width", "creative_height", "creative_type", "creative_tp_dnf", "devtype", "os", "nnt",
+                    "carrier", "province", "app_cate_id", "creative_is_jump", "creative_is_download",
+                    "creative_has_deeplink", "app_paid"]
+ENSEMBLE_RATES = ["adid", "advert_id", "app_id", "inner_slot_id", "city", "make", "model", "f_channel"]
+ENSEMBLE_PRIOR_ROWS = 20
+
+
+def ensemble_rows(imp: DataFrame, k: int = 5) -> DataFrame:
+    """One row per impression id with its stratified fold (-1 when unlabelled), hour, numeric fields
+    and shrunk out-of-fold click rates of the ad, app, slot, city and device columns."""
+    fields = [c for c in imp.columns if c not in ("instance_id", "click")]
+    one = (imp.groupBy("instance_id")
+           .agg(F.max_by(F.struct(*fields), "time").alias("_r"), F.max("click").alias("click"))
+           .select("instance_id", "click", "_r.*"))
+    folds = stratified_fold_table(imp, k).select("instance_id", "fold")
+    rows = (one.join(folds, "instance_id", "left")
+            .withColumn("fold", F.coalesce("fold", F.lit(SCORE_FOLD)))
+            .withColumn("hour", epoch_hour("time")))
+    rates = encoding.shrunk_oof_rates(rows, {c: F.col(c) for c in ENSEMBLE_RATES}, "click", "fold", "instance_id",
+                                      k, ENSEMBLE_PRIOR_ROWS)
+    return rows.join(rates, "instance_id", "left")
+
+
+def ensemble_features() -> list[str]:
+    return [*ENSEMBLE_NUMERIC, "hour", *[f"{s}_{c}" for c in ENSEMBLE_RATES for s in ("rate", "n")]]
+
+
+def train_fold_ensemble(rows: DataFrame, k: int = 5, max_iter: int = 40) -> DataFrame:
+    """Fits model f on the labelled rows outside fold f and scores every row in one pass.
+
+    Each model's log-odds get their own base-rate shift on its training rows.
+    Returns the rows with ``p``: out of fold for labelled rows, the mean of the
+    fold models for unlabelled ones.
+    """
+    feats = models.assemble(rows, ensemble_features()).withColumn("label", F.col("click").cast("double"))
+    estimator = models.boosted_classifier("label", max_iter=max_iter, depth=3)
+    fitted = models.fit_fold_models(feats, estimator, "fold", k)
+    scored = feats
+    for f, model in fitted.items():
+        train = models.margin_with(model, feats.filter((F.col("fold") >= 0) & (F.col("fold") != int(f))), "_logit")
+        shift = models.base_rate_offset(train, "_logit", "label")
+        scored = (models.margin_with(model, scored, "_logit")
+                  .withColumn(f"p_{f}", models.sigmoid(F.col("_logit") + F.lit(shift))).drop("_logit"))
+    return scored.withColumn("p", models.out_of_fold_probability(scored, "fold", k))
+
+
+def fold_ensemble(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Out-of-fold click probability of every labelled impression and the fold-model mean for the rest.
+
+    The feature table and a log-loss report (per fold, with mean and
+    population std across folds) are written under the shared folder; the
+    report is also logged.
+    """
+    base = new_output_dir(spark, "fold_ensemble")
+    rows = materialize(ensemble_rows(_impressions(spark, data_dir), k), "fold_ensemble", f"{base}/features")
+    scored = train_fold_ensemble(rows, k).select("instance_id", "fold", "click", "p")
+    stored = materialize(scored, "fold_ensemble", f"{base}/scores")
+    report = metrics.log_loss_by_fold(stored.filter(F.col("fold") >= 0), "click", "p", "fold")
+    write_table(report, f"{base}/log_loss")
+    for r in spark.read.parquet(f"{base}/log_loss").orderBy(F.col("fold").asc_nulls_last()).collect():
+        log.warning("fold ensemble log loss fold=%s loss=%.6f std=%s", r.fold, r.loss, r.loss_std)
+    return stored.select("instance_id", "fold", "p")
+
+
 QUERIES = [
     "normalize_make", "normalize_device", "time_parts", "row_stats", "creative_geometry", "count_encode",
     "screen_crosses", "cooccurrence_shares", "label_encode", "collapse_rare", "standardize", "prior_period_rate",
     "oof_mean", "stratified_folds", "log_loss_by_fold", "roc_auc_by_segment", "score_correlation", "blend_scores",
+    "fold_ensemble",
 ]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import array_stats, date_of_int, day_end_epoch, repaired_stamp_date
-from adlens.operators import metrics, ranking
+from adlens.operators import metrics, models, ranking
 from adlens.session import new_output_dir
 from adlens.sources.logs import parse_auction_log, parse_request_lists, queue_report_metrics
 from adlens.sources.sinks import format_fixed, materialize, write_delimited, write_table
@@ -727,9 +727,69 @@ SELECT sample_id, printf('%.4f', forecast) AS forecast_text FROM ({DUCK_ADJUSTED
 """
 
 
+# ---------------------------------------------------------------------------
+# Next-day exposure model
+# ---------------------------------------------------------------------------
+
+EXPOSURE_FEATURES = [*SETTINGS, *[f"lag{k}" for k in range(2, LAGS + 2)], "lag_mean", "lag_sum", "lag_std",
+                     "lag_count", "lag_min", "lag_max", "diff_mean", "diff_sum", "diff_std", "rate_mean", "rate_sum",
+                     "rate_std", "rate_max", "rate_min", "cover_today", "cover_tomorrow", "cover_change"]
+SEEDS = list(range(10))
+
+
+def exposure_model_rows(inp: ExposureInputs) -> DataFrame:
+    """Labelled samples with calendar lags, win-rate history, coverage and the sample day's own wins."""
+    labelled = label_next_day(inp.samples, inp.daily)
+    days = _sample_days(inp.samples)
+    history = ad_history(inp.daily)
+    cover = coverage_of_samples(days.withColumn("bid", F.lit(None).cast("bigint")), history, inp.bounds).drop("bid")
+    today = (days.join(history, "ad_id", "left")
+             .select("ad_id", "day", F.coalesce(_on_day(F.coalesce(F.col("hist"), F.array()), F.col("day"), "wins"),
+                                                F.lit(0)).alias("wins_today")))
+    per_day = (lag_features(days, history).join(win_rates(days, history), ["ad_id", "day"])
+               .join(cover, ["ad_id", "day"]).join(today, ["ad_id", "day"]))
+    return labelled.join(per_day, ["ad_id", "day"], "left")
+
+
+def fit_exposure_models(train: DataFrame, seeds: list[int] = SEEDS, max_iter: int = 15) -> dict:
+    """One boosted regressor of ln(1 + label) per seed, each on its own row subsample per tree;
+    the fits run concurrently."""
+    feats = models.assemble(train, EXPOSURE_FEATURES).withColumn("_target", F.log1p(F.col("label").cast("double")))
+    return models.fit_seed_models(
+        feats, seeds, lambda s: models.boosted_regressor("_target", max_iter=max_iter, step=0.2, seed=s),
+        parallelism=len(seeds))
+
+
+def forecast_exposure(fitted: dict, rows: DataFrame, whole_counts: bool = True) -> DataFrame:
+    """Mean over the models of max(0, exp(prediction) - 1).
+
+    Wins are counts, and SMAPE gives its largest error to any non-zero forecast
+    of a zero count, so by default the mean is rounded to whole wins.
+    """
+    scored = models.score_with(fitted, models.assemble(rows, EXPOSURE_FEATURES), prob=False)
+    back = [F.greatest(F.expm1(F.col(f"p_{name}")), F.lit(0.0)) for name in fitted]
+    mean = models.mean_of_columns(back)
+    forecast = F.round(mean).cast("double") if whole_counts else mean
+    return scored.withColumn("forecast", forecast).drop(*[f"p_{name}" for name in fitted], "features")
+
+
+def fit_exposure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day wins of every labelled bid-setting sample from a ten-seed boosted ensemble on log scale.
+
+    The feature table and the fitted models are written under the shared folder.
+    """
+    base = new_output_dir(spark, "exposure_model")
+    rows = materialize(exposure_model_rows(ExposureInputs(spark, data_dir)), "exposure_model", f"{base}/features")
+    fitted = fit_exposure_models(rows)
+    for name, model in fitted.items():
+        model.write().save(f"{base}/model_seed{name}")
+    return forecast_exposure(fitted, rows).select("ad_id", "day", "bid", "forecast")
+
+
 QUERIES = [
     "auction_entries", "request_entries", "auction_rollup", "slot_histogram", "override_by_request_lists",
     "portfolio_size", "creation_rank", "creative_age", "repair_dates", "bid_settings_as_of", "next_day_label",
     "coverage_lookup", "calendar_lags", "expanding_win_mean", "win_rate_history", "expected_exposure",
     "smape_score", "score_summary", "monotone_rearrange", "adjust_forecast", "forecast_submission",
+    "fit_exposure_model",
 ]

@@ -8,12 +8,14 @@ holds one raw ``name v1 v2|...`` line per user.
 from __future__ import annotations
 
 import itertools
+import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.hashing import hash_fold, hash_unit, md5_mod
-from adlens.operators import encoding
+from adlens.operators import encoding, metrics, models
 from adlens.operators.encoding import SCORE_FOLD
 from adlens.operators.joins import bounded_broadcast
 from adlens.session import new_output_dir
@@ -21,6 +23,8 @@ from adlens.sources.logs import PROFILE_BAGS, PROFILE_SCALARS, parse_profiles
 from adlens.sources.sinks import materialize, write_lines, write_table
 from adlens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 AD_ATTRS = ["advertiser_id", "campaign_id", "creative_size", "ad_category_id", "product_id", "product_type"]
 SEGMENT_CAP = 2_500_000
 SHARD_ROWS = 8_500_000
@@ -412,9 +416,119 @@ FROM audience_pairs r LEFT JOIN s ON s.aid = r.aid AND s.uid = r.uid WHERE r.lab
 """
 
 
+# ---------------------------------------------------------------------------
+# One audience model per ad segment
+# ---------------------------------------------------------------------------
+
+SEGMENT_RATE_FIELDS = ["age", "gender", "education", "consumptionAbility", "LBS", "carrier", "house"]
+SEGMENT_TOKEN_BAGS = ["interest1", "interest2", "interest5", "kw1", "kw2", "topic1", "topic2", "appIdInstall",
+                      "appIdAction"]
+VALID_SHARE = 0.1
+
+
+def segment_model_rows(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Distinct (ad, user, label) rows with their copy count, ad segment, train/valid/score part,
+    ad attributes, user scalars and shrunk out-of-fold rates of the ad and of each ad x user field cross."""
+    pairs = _pairs(spark, data_dir)
+    segments = pack_segments(ad_row_counts(pairs)).select("aid", "segment")
+    grouped = pairs.groupBy("aid", "uid", "label").agg(F.count(F.lit(1)).alias("_copies"))
+    rows = enriched_pairs(spark, data_dir, grouped).join(bounded_broadcast(segments), "aid")
+    pair_key = F.concat_ws("_", F.col("aid").cast("string"), F.col("uid").cast("string"))
+    y = F.when(F.col("label") == 1, F.lit(1)).when(F.col("label").isNotNull(), F.lit(0))
+    part = (F.when(F.col("label").isNull(), F.lit("score"))
+            .when(hash_unit(pair_key, "part") < 1 - VALID_SHARE, F.lit("train")).otherwise(F.lit("valid")))
+    rows = rows.select("*", y.alias("_y"), part.alias("part"),
+                       F.when(F.col("label").isNull(), F.lit(SCORE_FOLD)).otherwise(hash_fold(pair_key, k))
+                       .alias("fold"))
+    keys = {"aid": F.col("aid")}
+    keys.update({f"aid_{u}": encoding.cross_key("aid", u) for u in SEGMENT_RATE_FIELDS})
+    fitting = rows.filter(F.col("part") != "valid")
+    rates = encoding.shrunk_oof_rates(fitting, keys, "_y", "fold", ["aid", "uid"], k, weight="_copies")
+    bags = profiles_of(spark, data_dir).select("uid", *SEGMENT_TOKEN_BAGS)
+    tokens = token_rate_features(fitting.select("aid", "uid", "_y", "fold", "_copies").join(bags, "uid", "left"),
+                                 SEGMENT_TOKEN_BAGS, "_y", "fold", k)
+    return rows.join(rates, ["aid", "uid"], "left").join(tokens, ["aid", "uid"], "left")
+
+
+def token_rate_features(rows: DataFrame, bags: list[str], label: str, fold: str, k: int = 5,
+                        prior_rows: float = 200.0) -> DataFrame:
+    """Per (aid, uid): mean and max over the user's tokens of each bag of the token's shrunk
+    out-of-fold label rate (``tok_mean_<bag>``, ``tok_max_<bag>``).
+
+    All bags are unpivoted to (bag, token) rows and aggregated once per (bag,
+    token, fold); the rate table has one row per token and fold, so it is
+    broadcast when its checked size allows and shuffled otherwise.
+    """
+    entries = F.array(*[F.struct(F.lit(b).alias("bag"), F.coalesce(F.col(b), F.array().cast("array<string>"))
+                                 .alias("toks")) for b in bags])
+    long = (rows.select("aid", "uid", label, fold, "_copies", F.inline(entries))
+            .select("aid", "uid", label, fold, "_copies", "bag", F.explode(F.array_distinct("toks")).alias("token")))
+    labelled = long.filter(F.col(label).isNotNull() & (F.col(fold) >= 0))
+    sums = encoding.out_of_fold_sums(labelled, ["bag", "token"], fold,
+                                     {"_p": F.col(label).cast("bigint") * F.col("_copies"),
+                                      "_n": F.col("_copies").cast("bigint")}, k)
+    prior = rows.filter(F.col(label).isNotNull()).agg(
+        (F.sum(F.col(label) * F.col("_copies")) / F.sum("_copies")).alias("_prior"))
+    rated = (sums.crossJoin(F.broadcast(prior))
+             .select("bag", "token", fold, ((F.col("_p") + prior_rows * F.col("_prior"))
+                                            / (F.col("_n") + prior_rows)).alias("_r")))
+    joined = long.join(bounded_broadcast(rated), ["bag", "token", fold], "left")
+    per_bag = joined.groupBy("aid", "uid", "bag").agg(F.avg("_r").alias("mean"), F.max("_r").alias("max"))
+    wide = per_bag.groupBy("aid", "uid").pivot("bag", bags).agg(F.first("mean").alias("mean"),
+                                                                F.first("max").alias("max"))
+    return wide.select("aid", "uid", *[F.col(f"{b}_{s}").alias(f"tok_{s}_{b}") for b in bags for s in ("mean", "max")])
+
+
+def segment_features() -> list[str]:
+    keys = ["aid", *[f"aid_{u}" for u in SEGMENT_RATE_FIELDS]]
+    return [*AD_ATTRS, *PROFILE_SCALARS, *[f"{s}_{n}" for n in keys for s in ("rate", "n")],
+            *[f"tok_{s}_{b}" for b in SEGMENT_TOKEN_BAGS for s in ("mean", "max")]]
+
+
+def fit_segments(rows: DataFrame, max_iter: int = 30, parallelism: int = 4) -> DataFrame:
+    """Fits one boosted classifier per segment on its 'train' rows and scores its 'valid' and 'score' rows.
+
+    ``rows`` should be stored partitioned by segment, so each fit and each
+    scoring pass reads only its own segment.  The segment ids are a short list
+    (one per 2.5 million pair rows).
+    """
+    feats = models.assemble(rows, segment_features()).withColumn("_label", F.col("_y").cast("double"))
+    seg_ids = [r.segment for r in rows.select("segment").distinct().orderBy("segment").collect()]
+    train = {s: feats.filter((F.col("segment") == s) & (F.col("part") == "train")) for s in seg_ids}
+    fitted = models.fit_parallel({str(s): (models.boosted_classifier("_label", max_iter=max_iter), train[s])
+                                  for s in seg_ids}, parallelism)
+    scored = []
+    for s in seg_ids:
+        model = fitted[str(s)]
+        shift = models.base_rate_offset(models.margin_with(model, train[s], "_logit"), "_logit", "_label")
+        rest = feats.filter((F.col("segment") == s) & (F.col("part") != "train"))
+        scored.append(models.margin_with(model, rest, "_logit")
+                      .withColumn("p", models.sigmoid(F.col("_logit") + F.lit(shift))).drop("_logit", "features"))
+    return reduce(DataFrame.unionByName, scored)
+
+
+def fit_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audience probability of every pair row to score, from the model of its ad's segment.
+
+    The held-out AUC of each segment and their plain mean are logged and
+    written under the shared folder beside the feature table.
+    """
+    base = new_output_dir(spark, "segment_models")
+    rows = materialize(segment_model_rows(spark, data_dir), "segment_models", f"{base}/features",
+                       partition_by=["segment"])
+    scored = materialize(fit_segments(rows), "segment_models", f"{base}/scores")
+    auc = metrics.roc_auc_by_segment(scored.filter(F.col("part") == "valid"), "_y", "p", "segment")
+    write_table(auc, f"{base}/auc")
+    for r in spark.read.parquet(f"{base}/auc").orderBy(F.col("segment").asc_nulls_last()).collect():
+        log.warning("segment %s held-out auc %s", "mean" if r.segment is None else r.segment, r.auc)
+    out = scored.filter(F.col("part") == "score")
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))
+    return out.select("aid", "uid", "segment", "p", copies.alias("_copy")).drop("_copy")
+
+
 QUERIES = [
     "profile_table", "normalize_pair_labels", "restrict_profiles_to_pairs", "enrich_pairs", "sample_split",
     "capacity_segments", "sharded_pair_export", "prune_rare_tokens", "keep_positive_tokens",
     "prune_tokens_per_group", "merge_token_fields", "multi_hot", "canonical_bags", "hash_fields", "cross_stats_job",
-    "align_scores",
+    "align_scores", "fit_per_segment",
 ]
