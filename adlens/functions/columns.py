@@ -163,3 +163,13 @@ def array_stats(arr) -> Column:
         n.cast("int").alias("count"), F.when(n > 0, total).alias("sum"), F.when(n > 0, mean).alias("mean"),
         F.array_min(a).alias("min"), F.array_max(a).alias("max"),
         F.when(n > 1, F.sqrt(sq / (n - 1))).alias("std_samp"), F.when(n > 0, F.sqrt(sq / n)).alias("std_pop"))
+
+
+def one_row(df) -> Column:
+    """The single row of a one-row aggregate as a struct column.
+
+    This is a scalar subquery: Spark computes it once, before the main plan,
+    and uses the value as a constant, so no join is needed to attach global
+    statistics (a mean, a maximum, a row count) to every row.
+    """
+    return df.select(F.struct(*df.columns)).scalar()

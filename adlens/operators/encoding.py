@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlens.functions.columns import col_or
+from adlens.functions.columns import col_or, one_row
 
 SCORE_FOLD = -1
 NULL_TOKEN = "null"
@@ -110,24 +110,23 @@ def equal_width_bin(x, lo, hi, bins: int) -> Column:
 def equal_width_bins(df: DataFrame, col: str, bins: int = 100, out: str = "bin") -> DataFrame:
     """Cut ``col`` into equal-width right-closed bins between its global min and max.
 
-    The bounds are one global aggregate (a single row) cross-joined by broadcast.
+    The bounds are one global aggregate, evaluated once as a scalar subquery.
     """
-    bounds = df.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-    return (df.crossJoin(F.broadcast(bounds))
-            .withColumn(out, equal_width_bin(col, "_lo", "_hi", bins)).drop("_lo", "_hi"))
+    bounds = one_row(df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")))
+    return df.withColumn(out, equal_width_bin(col, bounds["lo"], bounds["hi"], bins))
 
 
 def standardize(df: DataFrame, cols: list[str], center: bool = True) -> DataFrame:
     """z-scores with the population standard deviation; std 0 gives 0; NULL stays NULL."""
-    stats = df.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
-    out = df.crossJoin(F.broadcast(stats))
+    stats = one_row(df.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]))
+    out = df
     for c in cols:
         x = F.col(c).cast("double")
-        num = (x - F.col(f"_m_{c}")) if center else x
+        num = (x - stats[f"m_{c}"]) if center else x
         out = out.withColumn(c, F.when(x.isNull(), F.lit(None).cast("double"))
-                             .when(F.col(f"_s_{c}") == 0, F.lit(0.0))
-                             .otherwise(num / F.col(f"_s_{c}")))
-    return out.drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])
+                             .when(stats[f"s_{c}"] == 0, F.lit(0.0))
+                             .otherwise(num / stats[f"s_{c}"]))
+    return out
 
 
 def dense_rank_codes(values: DataFrame, group: str, value: str, code: str = "code",
@@ -167,9 +166,9 @@ def shrunk_oof_rates(rows: DataFrame, keys: dict, label: str, fold: str, row_id,
     long = oof_rate_long(rows, keys, label, fold, ids, k, weight=weight)
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     y = F.col(label).cast("double")
-    prior = rows.filter(F.col(label).isNotNull()).agg((F.sum(y * w) / F.sum(w)).alias("_prior"))
-    shrunk = (long.crossJoin(F.broadcast(prior))
-              .withColumn("_rate", (F.coalesce("positives", F.lit(0)) + prior_rows * F.col("_prior"))
+    prior = one_row(rows.filter(F.col(label).isNotNull()).agg((F.sum(y * w) / F.sum(w)).alias("p")))["p"]
+    shrunk = (long
+              .withColumn("_rate", (F.coalesce("positives", F.lit(0)) + prior_rows * prior)
                           / (F.coalesce("rows", F.lit(0)) + prior_rows))
               .withColumn("_n", F.coalesce("rows", F.lit(0))))
     wide = shrunk.groupBy(*ids).pivot("feature", list(keys)).agg(F.first("_rate").alias("rate"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.functions.columns import one_row
 from adlens.operators.encoding import dense_rank_codes
 
 
@@ -30,20 +31,19 @@ def filter_by_document_frequency(counts: DataFrame, doc: str, term: str, min_df:
     df = document_frequency(counts, term)
     cond = F.col("df") >= min_df
     if max_df is not None:
-        n_docs = counts.select(doc).distinct().agg(F.count(F.lit(1)).alias("_docs"))
-        df = df.crossJoin(F.broadcast(n_docs))
-        cond = cond & (F.col("df") <= F.lit(max_df) * F.col("_docs"))
+        n_docs = one_row(counts.select(doc).distinct().agg(F.count(F.lit(1)).alias("docs")))["docs"]
+        cond = cond & (F.col("df") <= F.lit(max_df) * n_docs)
     return counts.join(df.filter(cond).select(term), term)
 
 
 def tfidf(counts: DataFrame, doc: str, term: str, n: str, min_df: int = 1, max_df: float | None = None) -> DataFrame:
     """``tf * (ln((1 + N) / (1 + df)) + 1)`` normalised to unit L2 length per document."""
-    n_docs = counts.select(doc).distinct().agg(F.count(F.lit(1)).alias("_docs"))
-    df = document_frequency(counts, term).crossJoin(F.broadcast(n_docs))
+    n_docs = one_row(counts.select(doc).distinct().agg(F.count(F.lit(1)).alias("docs")))["docs"]
+    df = document_frequency(counts, term)
     cond = F.col("df") >= min_df
     if max_df is not None:
-        cond = cond & (F.col("df") <= F.lit(max_df) * F.col("_docs"))
-    idf = df.filter(cond).select(term, (F.log((1 + F.col("_docs")) / (1 + F.col("df"))) + 1).alias("_idf"))
+        cond = cond & (F.col("df") <= F.lit(max_df) * n_docs)
+    idf = df.filter(cond).select(term, (F.log((1 + n_docs) / (1 + F.col("df"))) + 1).alias("_idf"))
     w = counts.join(idf, term).withColumn("_w", F.col(n) * F.col("_idf"))
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(doc)))
     return w.select(doc, term, (F.col("_w") / norm).alias("weight"))
@@ -57,17 +57,19 @@ def chi2_select(rows: DataFrame, vocab: DataFrame, doc: str, label: str, percent
     """
     per_doc = rows.groupBy(doc, label).agg(F.count(F.lit(1)).alias("_rows"))
     classes = per_doc.groupBy(label).agg(F.sum("_rows").alias("_class_rows"))
-    total = classes.agg(F.sum("_class_rows").alias("_all"))
-    shares = classes.crossJoin(total).select(label, (F.col("_class_rows") / F.col("_all")).alias("_share"))
+    # One entry per class: the class and its share of all rows.
+    shares = one_row(classes.agg(F.collect_list(F.struct(label, "_class_rows")).alias("c"),
+                                 F.sum("_class_rows").alias("all")))
+    class_shares = F.transform(shares["c"], lambda e: F.struct(e[label].alias(label),
+                                                                (e["_class_rows"] / shares["all"]).alias("_share")))
     obs = (per_doc.join(vocab, doc).groupBy("term", label)
            .agg(F.sum(F.col("n") * F.col("_rows")).alias("_o")))
     term_total = obs.groupBy("term").agg(F.sum("_o").alias("_t"))
-    grid = term_total.crossJoin(F.broadcast(shares))
+    grid = term_total.select("term", "_t", F.inline(class_shares))
     cells = grid.join(obs, ["term", label], "left").withColumn("_e", F.col("_share") * F.col("_t"))
     chi = cells.groupBy("term").agg(
         F.sum((F.coalesce("_o", F.lit(0)) - F.col("_e")) ** 2 / F.col("_e")).alias("chi2"))
     ranked = dense_rank_codes(chi.withColumn("_g", F.lit(0)).withColumn("_key", F.struct(-F.col("chi2"), "term")),
                               "_g", "_key", "_rank", extra=["term", "chi2"])
-    n_terms = chi.agg(F.count(F.lit(1)).alias("_nt"))
-    return (ranked.crossJoin(F.broadcast(n_terms))
-            .select("term", "chi2", (F.col("_rank") < F.ceil(F.col("_nt") * percentile / 100.0)).alias("kept")))
+    n_terms = one_row(chi.agg(F.count(F.lit(1)).alias("n")))["n"]
+    return ranked.select("term", "chi2", (F.col("_rank") < F.ceil(n_terms * percentile / 100.0)).alias("kept"))

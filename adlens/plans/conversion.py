@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.functions import columns
-from adlens.functions.columns import epoch_day, epoch_hour, list_piece, sentinel_null
+from adlens.functions.columns import epoch_day, epoch_hour, list_piece, one_row, sentinel_null
 from adlens.functions.hashing import hash_fold
 from adlens.operators import encoding, models, sequences
 from adlens.operators.encoding import SCORE_FOLD, cross_key, oof_rate_long
@@ -103,16 +103,15 @@ def clean_log(log: DataFrame) -> DataFrame:
 
     split: 'score' without a label, 'valid' for labelled rows at hour 11 of the
     last labelled day, else 'train'.  The last labelled day is one global
-    aggregate broadcast to the rows.
+    aggregate, evaluated once as a scalar subquery.
     """
     kept = log.filter(~F.col("item_sales_level").eqNullSafe(-1))
     kept = kept.withColumn("day", epoch_day("context_timestamp")).withColumn("hour", epoch_hour("context_timestamp"))
-    last = kept.filter(F.col("is_trade").isNotNull()).agg(F.max("day").alias("_last_day"))
-    tagged = kept.crossJoin(F.broadcast(last))
+    last = one_row(kept.filter(F.col("is_trade").isNotNull()).agg(F.max("day").alias("d")))["d"]
     split = (F.when(F.col("is_trade").isNull(), F.lit("score"))
-             .when((F.col("day") == F.col("_last_day")) & (F.col("hour") == 11), F.lit("valid"))
+             .when((F.col("day") == last) & (F.col("hour") == 11), F.lit("valid"))
              .otherwise(F.lit("train")))
-    return tagged.withColumn("split", split).drop("_last_day")
+    return kept.withColumn("split", split)
 
 
 def clean_conversion_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,12 +287,13 @@ IMPUTE_COLUMNS = ["user_age_level", "user_star_level", "item_sales_level", "shop
 def impute_median(df: DataFrame, cols: list[str], sentinel=-1) -> DataFrame:
     """Missing values (NULL or the sentinel) take the exact median of the known values.
 
-    The medians are one global aggregate row broadcast to every row.
+    The medians are one global aggregate, evaluated once as a scalar subquery;
+    the exact median keeps one counter per distinct value, and levels and rates
+    have few distinct values.
     """
     known = {c: sentinel_null(c, sentinel).cast("double") for c in cols}
-    stats = df.agg(*[F.median(known[c]).alias(f"_med_{c}") for c in cols])
-    out = df.crossJoin(F.broadcast(stats))
-    return out.select("instance_id", *[F.coalesce(known[c], F.col(f"_med_{c}")).alias(c) for c in cols])
+    stats = one_row(df.agg(*[F.median(known[c]).alias(c) for c in cols]))
+    return df.select("instance_id", *[F.coalesce(known[c], stats[c]).alias(c) for c in cols])
 
 
 def impute_levels(spark: SparkSession, data_dir: str) -> DataFrame:

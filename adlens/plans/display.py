@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.functions import columns
-from adlens.functions.columns import epoch_day, epoch_hour
+from adlens.functions.columns import epoch_day, epoch_hour, one_row
 from adlens.functions.hashing import hash_fold, hash_unit
 from adlens.operators import encoding, metrics, models
 from adlens.operators.encoding import SCORE_FOLD, cross_key
@@ -191,14 +191,14 @@ SCREEN_CROSSES_SQL = " UNION ALL ".join(
 def cooccurrence_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each (advertiser, ad) pair's share of the advertiser's and of the ad's impressions."""
     imp = _impressions(spark, data_dir).select("advert_id", "adid")
-    cards = encoding.distinct_counts(imp, ["advert_id", "adid"]).agg(F.min("n_distinct").alias("_min_card"))
+    min_card = one_row(encoding.distinct_counts(imp, ["advert_id", "adid"]).agg(F.min("n_distinct").alias("n")))["n"]
     pairs = imp.groupBy("advert_id", "adid").agg(F.count(F.lit(1)).alias("n_pair"))
     w_adv = Window.partitionBy("advert_id")
     w_ad = Window.partitionBy("adid")
     shares = pairs.select("advert_id", "adid", "n_pair",
                           (F.col("n_pair") / F.sum("n_pair").over(w_adv)).alias("share_of_advertiser"),
                           (F.col("n_pair") / F.sum("n_pair").over(w_ad)).alias("share_of_ad"))
-    return shares.crossJoin(F.broadcast(cards)).filter(F.col("_min_card") > 5).drop("_min_card")
+    return shares.filter(min_card > 5)
 
 
 COOCCURRENCE_SHARES_SQL = """

@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlens.functions.columns import array_stats, date_of_int, day_end_epoch, repaired_stamp_date
+from adlens.functions.columns import array_stats, date_of_int, day_end_epoch, one_row, repaired_stamp_date
 from adlens.operators import metrics, models, ranking
 from adlens.session import new_output_dir
 from adlens.sources.logs import parse_auction_log, parse_request_lists, queue_report_metrics
@@ -298,8 +298,8 @@ def settings_as_of(changes: DataFrame, daily: DataFrame, bounds: DataFrame) -> D
     ch = changes.select("ad_id", repaired_stamp_date("changed_at").alias("day"), F.lit(0).alias("_spine"),
                         "changed_at", *SETTINGS).filter(F.col("day").isNotNull())
     with_changes = changes.select("ad_id").distinct()
-    spine = (daily.select("ad_id", "day").join(F.broadcast(bounds.select("first_day")),
-                                               F.col("day") > F.col("first_day"))
+    first_day = one_row(bounds)["first_day"]
+    spine = (daily.select("ad_id", "day").filter(F.col("day") > first_day)
              .join(with_changes, "ad_id", "left_semi")
              .select("ad_id", F.date_sub("day", 1).alias("day"), F.lit(1).alias("_spine"),
                      F.lit(None).cast("string").alias("changed_at"),
@@ -422,10 +422,12 @@ def _has_day(hist, day):
 
 def coverage_of_samples(samples: DataFrame, history: DataFrame, bounds: DataFrame) -> DataFrame:
     """Coverage of each sample's ad on min(day, last log day) and min(day + 1, last log day); 0 when missing."""
-    s = samples.join(history, "ad_id", "left").crossJoin(F.broadcast(bounds.select("last_day")))
+    last_day = one_row(bounds)["last_day"]
+    s = (samples.join(history, "ad_id", "left")
+         .withColumn("_today", F.least(F.col("day"), last_day))
+         .withColumn("_tomorrow", F.least(F.date_add("day", 1), last_day)))
     hist = F.coalesce(F.col("hist"), F.array())
-    today = F.least(F.col("day"), F.col("last_day"))
-    tomorrow = F.least(F.date_add("day", 1), F.col("last_day"))
+    today, tomorrow = F.col("_today"), F.col("_tomorrow")
     cover_today = F.coalesce(_on_day(hist, today, "coverage"), F.lit(0)).cast("bigint")
     cover_tomorrow = F.coalesce(_on_day(hist, tomorrow, "coverage"), F.lit(0)).cast("bigint")
     return s.select("ad_id", "day", "bid", cover_today.alias("cover_today"),
@@ -531,7 +533,7 @@ def win_rates(days: DataFrame, history: DataFrame) -> DataFrame:
 
     Only days with known wins count.  A row without such days has NULL
     statistics, except ``rate_mean`` which takes the mean of ``rate_mean`` over
-    the rows that have one (a single global aggregate, broadcast).
+    the rows that have one (a single global aggregate, evaluated once as a scalar subquery).
     """
     s = days.join(history, "ad_id", "left")
     before = F.filter(F.coalesce(F.col("hist"), F.array()), lambda e: (e["day"] < F.col("day")) & e["wins"].isNotNull())
@@ -539,9 +541,8 @@ def win_rates(days: DataFrame, history: DataFrame) -> DataFrame:
     rates = s.select("ad_id", "day", stats["mean"].alias("rate_mean"), stats["sum"].alias("rate_sum"),
                      stats["std_pop"].alias("rate_std"), stats["max"].alias("rate_max"),
                      stats["min"].alias("rate_min"))
-    fill = rates.agg(F.avg("rate_mean").alias("_fill"))
-    return (rates.crossJoin(F.broadcast(fill))
-            .withColumn("rate_mean", F.coalesce("rate_mean", "_fill")).drop("_fill"))
+    fill = one_row(rates.agg(F.avg("rate_mean").alias("m")))["m"]
+    return rates.withColumn("rate_mean", F.coalesce(F.col("rate_mean"), fill))
 
 
 def win_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adlens.functions.columns import one_row
 from adlens.functions.hashing import hash_fold, hash_unit, md5_mod
 from adlens.operators import encoding, metrics, models
 from adlens.operators.encoding import SCORE_FOLD
@@ -276,6 +277,12 @@ HASH_BAGS = ["topic1", "topic2", "topic3", "os", "ct", "marriageStatus", "kw1",
 HASH_BINS = 1_000_000
 
 
+def field_entry(field: int, text: Column, bins: int = HASH_BINS) -> Column:
+    """``field:index:1`` with index = md5(text) mod (bins - 1) + 1."""
+    idx = md5_mod(text, bins - 1) + 1
+    return F.concat(F.lit(f"{field}:"), idx.cast("string"), F.lit(":1"))
+
+
 def field_aware_lines(rows: DataFrame, bins: int = HASH_BINS) -> Column:
     """``label field:index:1 ...``: 0-based fields, index = md5('name_value') mod (bins - 1) + 1.
 
@@ -283,8 +290,7 @@ def field_aware_lines(rows: DataFrame, bins: int = HASH_BINS) -> Column:
     gives no entry.
     """
     def entry(field, name, value):
-        idx = md5_mod(F.concat(F.lit(f"{name}_"), value.cast("string")), bins - 1) + 1
-        return F.concat(F.lit(f"{field}:"), idx.cast("string"), F.lit(":1"))
+        return field_entry(field, F.concat(F.lit(f"{name}_"), value.cast("string")), bins)
 
     scalars = [F.when(F.col(n).isNotNull(), entry(i, n, F.col(n))) for i, n in enumerate(HASH_SCALARS)]
     bags = [F.transform(F.coalesce(F.col(b), F.array().cast("array<string>")),
@@ -467,11 +473,10 @@ def token_rate_features(rows: DataFrame, bags: list[str], label: str, fold: str,
     sums = encoding.out_of_fold_sums(labelled, ["bag", "token"], fold,
                                      {"_p": F.col(label).cast("bigint") * F.col("_copies"),
                                       "_n": F.col("_copies").cast("bigint")}, k)
-    prior = rows.filter(F.col(label).isNotNull()).agg(
-        (F.sum(F.col(label) * F.col("_copies")) / F.sum("_copies")).alias("_prior"))
-    rated = (sums.crossJoin(F.broadcast(prior))
-             .select("bag", "token", fold, ((F.col("_p") + prior_rows * F.col("_prior"))
-                                            / (F.col("_n") + prior_rows)).alias("_r")))
+    prior = one_row(rows.filter(F.col(label).isNotNull()).agg(
+        (F.sum(F.col(label) * F.col("_copies")) / F.sum("_copies")).alias("p")))["p"]
+    rated = sums.select("bag", "token", fold, ((F.col("_p") + prior_rows * prior)
+                                               / (F.col("_n") + prior_rows)).alias("_r"))
     joined = long.join(bounded_broadcast(rated), ["bag", "token", fold], "left")
     per_bag = joined.groupBy("aid", "uid", "bag").agg(F.avg("_r").alias("mean"), F.max("_r").alias("max"))
     wide = per_bag.groupBy("aid", "uid").pivot("bag", bags).agg(F.first("mean").alias("mean"),
@@ -526,9 +531,40 @@ def fit_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("aid", "uid", "segment", "p", copies.alias("_copy")).drop("_copy")
 
 
+# Interest bags crossed with ad attributes, in field order after the scalar and bag fields.
+CROSS_BAGS = ["interest1", "interest2", "interest4", "interest3", "interest5"]
+CROSS_ANCHORS = ["aid", "ad_category_id", "product_type"]
+
+
+def token_cross_entries(bins: int = HASH_BINS) -> Column:
+    """Field-aware entries of every interest token crossed with the ad, its category and its product
+    type: ``<anchor>_<value>_<bag>_<token>`` hashed into the bag's own field (one field per bag,
+    numbered after the scalar and bag fields).  Repeated tokens are kept; a missing bag gives none."""
+    first = len(HASH_SCALARS) + len(HASH_BAGS)
+
+    def crosses_of(field: int, bag: str):
+        def crosses(t):
+            return F.array(*[field_entry(field, F.concat_ws("_", F.lit(a), F.col(a).cast("string"), F.lit(bag), t),
+                                         bins) for a in CROSS_ANCHORS])
+        return crosses
+
+    per_bag = [F.flatten(F.transform(F.coalesce(F.col(bag), F.array().cast("array<string>")),
+                                     crosses_of(first + j, bag)))
+               for j, bag in enumerate(CROSS_BAGS)]
+    return F.concat(*per_bag)
+
+
+def hash_token_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed interest-token x ad crosses of every pair row (repeats kept), as a space-separated entry list."""
+    ads = bounded_broadcast(_ads(spark, data_dir).select("aid", "ad_category_id", "product_type"))
+    prof = profiles_of(spark, data_dir).select("uid", *CROSS_BAGS)
+    rows = _pairs(spark, data_dir).select("aid", "uid").join(ads, "aid").join(prof, "uid", "left")
+    return rows.select("aid", "uid", F.array_join(token_cross_entries(), " ").alias("crosses"))
+
+
 QUERIES = [
     "profile_table", "normalize_pair_labels", "restrict_profiles_to_pairs", "enrich_pairs", "sample_split",
     "capacity_segments", "sharded_pair_export", "prune_rare_tokens", "keep_positive_tokens",
     "prune_tokens_per_group", "merge_token_fields", "multi_hot", "canonical_bags", "hash_fields", "cross_stats_job",
-    "align_scores", "fit_per_segment",
+    "align_scores", "fit_per_segment", "hash_token_crosses",
 ]

@@ -108,3 +108,16 @@ def isclose(a, b):
     if a is None or b is None:
         return a is None and b is None
     return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def profile_groups(line: str) -> dict[str, list[str]]:
+    """Profile line to {name: tokens}; the first group of a repeated name wins."""
+    out = {}
+    for group in line.split("|"):
+        name, _, rest = group.partition(" ")
+        out.setdefault(name, [t for t in rest.split(" ") if t != ""])
+    return out
+
+
+def field_entry(field: int, text: str, bins: int = 1_000_000) -> str:
+    return f"{field}:{int(hashlib.md5(text.encode('utf8')).hexdigest(), 16) % (bins - 1) + 1}:1"
