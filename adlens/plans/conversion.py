@@ -6,6 +6,7 @@ The log has one row per click with item, user and shop attributes inline.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -720,10 +721,53 @@ def fit_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def importance_table(spark: SparkSession, model, names: list[str]) -> DataFrame:
+    """Features ranked by the fitted trees' importance (gain based), with their share of the total.
+
+    The importances are model metadata with one value per feature, read from
+    the driver-side model object."""
+    values = [float(v) for v in model.featureImportances.toArray()]
+    total = sum(values) or 1.0
+    ranked = sorted(zip(names, values), key=lambda nv: (-nv[1], nv[0]))
+    return spark.createDataFrame([(n, v, v / total, i + 1) for i, (n, v) in enumerate(ranked)],
+                                 "feature string, importance double, share double, rank int")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance ranking of the click model's features."""
+    rows = materialize(model_rows(read_table(spark, data_dir, LOG)), "feature_importance")
+    model, _, _ = train_click_model(rows)
+    return importance_table(spark, model, click_model_features())
+
+
+def leaf_indices(model, df: DataFrame, out: str = "leaf_ids") -> DataFrame:
+    """Adds ``out``: for each tree the index of the leaf the row falls in, shifted by the leaves of the
+    earlier trees, so that the array lists the row's active columns of one global one-hot space."""
+    leaves_per_tree = [(t.numNodes + 1) // 2 for t in model.trees]
+    offsets = [sum(leaves_per_tree[:i]) for i in range(len(leaves_per_tree))]
+    m = model.copy()
+    m.setLeafCol("_leaves").setPredictionCol("_pred").setProbabilityCol("_prob").setRawPredictionCol("_raw")
+    offset_of = F.array(*[F.lit(o) for o in offsets])
+    shifted = F.transform(vector_to_array(F.col("_leaves")), lambda leaf, i: leaf.cast("int") + F.get(offset_of, i))
+    return (m.transform(df).withColumn(out, shifted)
+            .withColumn("n_leaves", F.lit(sum(leaves_per_tree)))
+            .drop("_leaves", "_pred", "_prob", "_raw"))
+
+
+def leaf_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active leaf of every tree of the click model for each conversion instance, as global one-hot
+    column ids (the input of a stacked linear model) and the size of that one-hot space."""
+    rows = materialize(model_rows(read_table(spark, data_dir, LOG)), "leaf_features")
+    model, _, _ = train_click_model(rows)
+    feats = models.assemble(rows, click_model_features())
+    return leaf_indices(model, feats).select("instance_id", "leaf_ids", "n_leaves")
+
+
 QUERIES = [
     "oof_rate", "clean_conversion_log", "fold_assignment", "dedupe_conversion_log", "item_dimension",
     "split_levels", "property_hit_ratio", "log_buckets", "equal_width_bins", "impute_levels",
     "item_group_profile", "peer_group_stats", "daily_activity_pivot", "activity_trend", "smoothed_history_rate",
     "unconverted_pairs", "time_bucket_counts", "event_gaps", "event_ordinal", "visit_ordinals", "dwell_stats",
-    "hour_context_counts", "attribute_versions", "attribute_drift", "fit_click_model",
+    "hour_context_counts", "attribute_versions", "attribute_drift", "fit_click_model", "feature_importance",
+    "leaf_features",
 ]

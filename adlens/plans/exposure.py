@@ -528,7 +528,7 @@ GROUP BY s.ad_id, s.day
 """
 
 
-def win_rates(days: DataFrame, history: DataFrame) -> DataFrame:
+def win_rates(days: DataFrame, history: DataFrame, impute: bool = True) -> DataFrame:
     """Mean, sum, population std, max and min of the ad's daily wins / coverage before each day.
 
     Only days with known wins count.  A row without such days has NULL
@@ -541,6 +541,8 @@ def win_rates(days: DataFrame, history: DataFrame) -> DataFrame:
     rates = s.select("ad_id", "day", stats["mean"].alias("rate_mean"), stats["sum"].alias("rate_sum"),
                      stats["std_pop"].alias("rate_std"), stats["max"].alias("rate_max"),
                      stats["min"].alias("rate_min"))
+    if not impute:
+        return rates
     fill = one_row(rates.agg(F.avg("rate_mean").alias("m")))["m"]
     return rates.withColumn("rate_mean", F.coalesce(F.col("rate_mean"), fill))
 
@@ -738,18 +740,22 @@ EXPOSURE_FEATURES = [*SETTINGS, *[f"lag{k}" for k in range(2, LAGS + 2)], "lag_m
 SEEDS = list(range(10))
 
 
+def day_features(days: DataFrame, history: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Per distinct (ad, day): calendar lags, win-rate history, coverage and the day's own wins."""
+    cover = coverage_of_samples(days.withColumn("bid", F.lit(None).cast("bigint")), history, bounds).drop("bid")
+    today = (days.join(history, "ad_id", "left")
+             .select("ad_id", "day", F.coalesce(_on_day(F.coalesce(F.col("hist"), F.array()), F.col("day"), "wins"),
+                                                F.lit(0)).alias("wins_today")))
+    return (lag_features(days, history).join(win_rates(days, history), ["ad_id", "day"])
+            .join(cover, ["ad_id", "day"]).join(today, ["ad_id", "day"]))
+
+
 def exposure_model_rows(inp: ExposureInputs) -> DataFrame:
     """Labelled samples with calendar lags, win-rate history, coverage and the sample day's own wins."""
     labelled = label_next_day(inp.samples, inp.daily)
     days = _sample_days(inp.samples)
     history = ad_history(inp.daily)
-    cover = coverage_of_samples(days.withColumn("bid", F.lit(None).cast("bigint")), history, inp.bounds).drop("bid")
-    today = (days.join(history, "ad_id", "left")
-             .select("ad_id", "day", F.coalesce(_on_day(F.coalesce(F.col("hist"), F.array()), F.col("day"), "wins"),
-                                                F.lit(0)).alias("wins_today")))
-    per_day = (lag_features(days, history).join(win_rates(days, history), ["ad_id", "day"])
-               .join(cover, ["ad_id", "day"]).join(today, ["ad_id", "day"]))
-    return labelled.join(per_day, ["ad_id", "day"], "left")
+    return labelled.join(day_features(days, history, inp.bounds), ["ad_id", "day"], "left")
 
 
 def fit_exposure_models(train: DataFrame, seeds: list[int] = SEEDS, max_iter: int = 15) -> dict:
@@ -787,10 +793,56 @@ def fit_exposure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_exposure(fitted, rows).select("ad_id", "day", "bid", "forecast")
 
 
+def request_rows(inp: ExposureInputs, requests: DataFrame) -> DataFrame:
+    """Every forecast request as a sample on the last log day (so its next day is the target day),
+    with the features of the training samples and the unimputed mean win rate ``rule_rate``."""
+    last_day = one_row(inp.bounds)["last_day"]
+    req = requests.select("sample_id", "ad_id", *SETTINGS).withColumn("day", last_day)
+    days = req.select("ad_id", "day").distinct()
+    history = ad_history(inp.daily)
+    raw_rate = win_rates(days, history, impute=False).select("ad_id", "day", F.col("rate_mean").alias("rule_rate"))
+    return req.join(day_features(days, history, inp.bounds), ["ad_id", "day"], "left").join(raw_rate, ["ad_id", "day"])
+
+
+def combine_forecasts(rows: DataFrame) -> DataFrame:
+    """Rule and model forecasts merged: rule = mean daily win rate x coverage on the capped target
+    day, the model's value where the rule has none; the rule is rearranged by bid, the smaller of
+    rule and model is taken, then the adjustment rules and a final rearrangement by bid apply."""
+    rule = F.coalesce(F.col("rule_rate") * F.col("cover_tomorrow"), F.col("model"))
+    ruled = rearrange_by_bid(rows.withColumn("rule", rule), score="rule")
+    merged = ruled.withColumn("forecast", F.least("rule", "model"))
+    return rearrange_by_bid(adjust_values(merged))
+
+
+def exposure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-to-end forecast of the target day's wins for every request, written as the submission file.
+
+    A ten-seed model is fitted on the labelled bid-setting samples, the
+    requests get the same features as samples on the last log day, and the
+    model and the history rule are merged, adjusted and made monotone in bid.
+    The fitted models, the request features and ``sample_id,forecast`` with 4
+    decimals (one file, ordered by sample id) are written under the shared folder.
+    """
+    inp = ExposureInputs(spark, data_dir)
+    base = new_output_dir(spark, "exposure_forecast")
+    train = materialize(exposure_model_rows(inp), "exposure_forecast", f"{base}/training")
+    fitted = fit_exposure_models(train)
+    for name, model in fitted.items():
+        model.write().save(f"{base}/model_seed{name}")
+    requests = materialize(request_rows(inp, read_table(spark, data_dir, REQUESTS)), "exposure_forecast",
+                           f"{base}/requests")
+    scored = forecast_exposure(fitted, requests).withColumnRenamed("forecast", "model")
+    final = materialize(combine_forecasts(scored).select("sample_id", "ad_id", "bid", "rule", "model", "forecast"),
+                        "exposure_forecast", f"{base}/forecast")
+    write_delimited(final.select("sample_id", format_fixed("forecast", 4).alias("forecast")), f"{base}/submission",
+                    single_file=True, order_by=["sample_id"])
+    return final
+
+
 QUERIES = [
     "auction_entries", "request_entries", "auction_rollup", "slot_histogram", "override_by_request_lists",
     "portfolio_size", "creation_rank", "creative_age", "repair_dates", "bid_settings_as_of", "next_day_label",
     "coverage_lookup", "calendar_lags", "expanding_win_mean", "win_rate_history", "expected_exposure",
     "smape_score", "score_summary", "monotone_rearrange", "adjust_forecast", "forecast_submission",
-    "fit_exposure_model",
+    "fit_exposure_model", "exposure_forecast",
 ]

@@ -82,3 +82,12 @@ def test_history_features_brute_force(spark, request, which):
     for r in means:
         wins = [w for (a, d), (_, w) in daily.items() if a == r.ad_id and d < r.day and w is not None and w > 0]
         assert r.mean_wins == pytest.approx(sum(wins) / len(wins) if wins else 0.0)
+
+
+def test_end_to_end_forecast(spark, sf001):
+    out = exposure.exposure_forecast(spark, sf001).toPandas()
+    requests = spark.read.parquet(f"{sf001}/forecast_requests.parquet").toPandas()
+    assert sorted(out["sample_id"]) == sorted(requests["sample_id"])
+    assert (out["forecast"] >= 0).all()
+    for _, g in out.groupby("ad_id"):
+        assert g.sort_values(["bid", "forecast"])["forecast"].is_monotonic_increasing

@@ -104,3 +104,15 @@ def test_per_segment_quality(spark, sf01):
     mean = auc.filter(F.col("segment").isNull()).first().auc
     assert mean > 0.5
     assert not math.isnan(mean)
+
+
+def test_leaf_indices_lie_in_their_tree(spark):
+    df = models.assemble(_planted(spark, 800), ["x1", "x2"]).withColumn("y", F.col("label").cast("double"))
+    model = models.boosted_classifier("y", max_iter=5, depth=3).fit(df)
+    got = conversion.leaf_indices(model, df).select("leaf_ids", "n_leaves").collect()
+    sizes = [(t.numNodes + 1) // 2 for t in model.trees]
+    starts = [sum(sizes[:i]) for i in range(len(sizes))]
+    assert got[0].n_leaves == sum(sizes)
+    for r in got:
+        assert len(r.leaf_ids) == len(sizes)
+        assert all(s <= v < s + n for v, s, n in zip(r.leaf_ids, starts, sizes))
