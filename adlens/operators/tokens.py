@@ -60,12 +60,11 @@ def chi2_select(rows: DataFrame, vocab: DataFrame, doc: str, label: str, percent
     # One entry per class: the class and its share of all rows.
     shares = one_row(classes.agg(F.collect_list(F.struct(label, "_class_rows")).alias("c"),
                                  F.sum("_class_rows").alias("all")))
-    class_shares = F.transform(shares["c"], lambda e: F.struct(e[label].alias(label),
-                                                                (e["_class_rows"] / shares["all"]).alias("_share")))
     obs = (per_doc.join(vocab, doc).groupBy("term", label)
            .agg(F.sum(F.col("n") * F.col("_rows")).alias("_o")))
     term_total = obs.groupBy("term").agg(F.sum("_o").alias("_t"))
-    grid = term_total.select("term", "_t", F.inline(class_shares))
+    grid = (term_total.select("term", "_t", F.inline(shares["c"]))
+            .withColumn("_share", F.col("_class_rows") / shares["all"]))
     cells = grid.join(obs, ["term", label], "left").withColumn("_e", F.col("_share") * F.col("_t"))
     chi = cells.groupBy("term").agg(
         F.sum((F.coalesce("_o", F.lit(0)) - F.col("_e")) ** 2 / F.col("_e")).alias("chi2"))
