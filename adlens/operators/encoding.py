@@ -35,14 +35,27 @@ def out_of_fold_sums(long: DataFrame, group: list[str], fold: str, values: dict[
                      k: int) -> DataFrame:
     """Per ``group`` and target fold, sums of ``values`` over the labelled rows of the other folds.
 
-    ``long`` holds labelled rows only.  Target fold ``-1`` (score rows) receives
-    every fold.  Output columns: ``group..., fold, <value names>``.
+    ``long`` holds labelled rows only, with folds ``0 .. k-1``.  Target fold
+    ``-1`` (score rows) receives every fold.  One aggregation per group keeps
+    the total and each fold's share (a single shuffle, with map-side partial
+    sums); each target's value is then the total minus its own fold.  Targets
+    without rows in the other folds are left out.  Output columns:
+    ``group..., fold, <value names>``.
     """
-    per_fold = long.groupBy(*group, fold).agg(*[F.sum(v).alias(n) for n, v in values.items()])
-    targets = F.filter(F.sequence(F.lit(SCORE_FOLD), F.lit(k - 1)), lambda t: t != F.col(fold))
-    credited = per_fold.withColumn("_target", F.explode(targets))
-    return (credited.groupBy(*group, F.col("_target").alias(fold))
-            .agg(*[F.sum(n).alias(n) for n in values]))
+    f = F.col(fold)
+    aggs = [F.count(F.lit(1)).alias("_all")] + [F.sum(v).alias(f"_t_{n}") for n, v in values.items()]
+    for i in range(k):
+        aggs.append(F.count_if(f == i).alias(f"_c{i}"))
+        aggs += [F.sum(F.when(f == i, v)).alias(f"_{n}_{i}") for n, v in values.items()]
+    per_group = long.groupBy(*group).agg(*aggs)
+    targets = [F.struct(F.lit(SCORE_FOLD).alias(fold), F.col("_all").alias("_others"),
+                        *[F.col(f"_t_{n}").alias(n) for n in values])]
+    for i in range(k):
+        targets.append(F.struct(F.lit(i).alias(fold), (F.col("_all") - F.col(f"_c{i}")).alias("_others"),
+                                *[(F.col(f"_t_{n}") - F.coalesce(F.col(f"_{n}_{i}"), F.lit(0))).alias(n)
+                                  for n in values]))
+    return (per_group.select(*group, F.inline(F.array(*targets)))
+            .filter(F.col("_others") > 0).drop("_others"))
 
 
 def smoothed_rate(positives, rows, scale: float = 100.0, eps: float = 0.001) -> Column:

@@ -250,12 +250,28 @@ def prune_tokens_per_group(spark: SparkSession, data_dir: str, field: str = "int
 def merge_token_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interest tokens of the five interest fields as one bag of 'i_token' entries with counts."""
     prof = profiles_of(spark, data_dir)
+    def prefixed(i: int):
+        return lambda t: F.concat(F.lit(f"{i}_"), t)
+
     merged = F.flatten(F.array(*[F.transform(F.coalesce(F.col(f"interest{i}"), F.array().cast("array<string>")),
-                                             lambda t, i=i: F.concat(F.lit(f"{i}_"), t)) for i in range(1, 6)]))
+                                             prefixed(i)) for i in range(1, 6)]))
     return (prof.select("uid", F.explode(merged).alias("token")).groupBy("uid", "token")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+MERGE_TOKEN_FIELDS_SQL = """
+WITH prof AS (
+  SELECT CAST(regexp_extract(line, '(?:^|\\|)uid (\\d+)', 1) AS BIGINT) AS uid, max(line) AS line
+  FROM user_profiles GROUP BY 1
+), toks AS (
+  """ + " UNION ALL ".join(
+    f"SELECT uid, '{i}' AS field, unnest(string_split(regexp_extract(line, '(?:^|\\|)interest{i} ([^|]*)', 1), ' ')) "
+    f"AS t FROM prof WHERE uid IS NOT NULL" for i in range(1, 6)) + """
+)
+SELECT uid, field || '_' || t AS token, count(*) AS n FROM toks WHERE t <> '' GROUP BY uid, field || '_' || t
+"""
+
+
 def multi_hot(spark: SparkSession, data_dir: str, field: str = "interest1",
               values: tuple = tuple(str(i) for i in range(1, 11))) -> DataFrame:
     """Token count and whole-token 0/1 flags of chosen values of each profile's interest bag."""
@@ -279,8 +295,13 @@ HASH_BINS = 1_000_000
 
 def field_entry(field: int, text: Column, bins: int = HASH_BINS) -> Column:
     """``field:index:1`` with index = md5(text) mod (bins - 1) + 1."""
+    return field_entry_of(F.lit(field), text, bins)
+
+
+def field_entry_of(field: Column, text: Column, bins: int = HASH_BINS) -> Column:
+    """``field:index:1`` for a field number given as a column."""
     idx = md5_mod(text, bins - 1) + 1
-    return F.concat(F.lit(f"{field}:"), idx.cast("string"), F.lit(":1"))
+    return F.concat(field.cast("string"), F.lit(":"), idx.cast("string"), F.lit(":1"))
 
 
 def field_aware_lines(rows: DataFrame, bins: int = HASH_BINS) -> Column:
@@ -293,8 +314,11 @@ def field_aware_lines(rows: DataFrame, bins: int = HASH_BINS) -> Column:
         return field_entry(field, F.concat(F.lit(f"{name}_"), value.cast("string")), bins)
 
     scalars = [F.when(F.col(n).isNotNull(), entry(i, n, F.col(n))) for i, n in enumerate(HASH_SCALARS)]
-    bags = [F.transform(F.coalesce(F.col(b), F.array().cast("array<string>")),
-                        lambda t, i=i, b=b: entry(len(HASH_SCALARS) + i, b, t)) for i, b in enumerate(HASH_BAGS)]
+    def bag_entries(field: int, name: str):
+        return lambda t: entry(field, name, t)
+
+    bags = [F.transform(F.coalesce(F.col(b), F.array().cast("array<string>")), bag_entries(len(HASH_SCALARS) + i, b))
+            for i, b in enumerate(HASH_BAGS)]
     all_entries = F.concat(F.array_compact(F.array(*scalars)), *bags)
     label = F.when(F.col("label") == 1, F.lit("1")).otherwise(F.lit("0"))
     return F.concat_ws(" ", label, F.array_join(all_entries, " "))
@@ -536,30 +560,44 @@ CROSS_BAGS = ["interest1", "interest2", "interest4", "interest3", "interest5"]
 CROSS_ANCHORS = ["aid", "ad_category_id", "product_type"]
 
 
-def token_cross_entries(bins: int = HASH_BINS) -> Column:
-    """Field-aware entries of every interest token crossed with the ad, its category and its product
-    type: ``<anchor>_<value>_<bag>_<token>`` hashed into the bag's own field (one field per bag,
-    numbered after the scalar and bag fields).  Repeated tokens are kept; a missing bag gives none."""
-    first = len(HASH_SCALARS) + len(HASH_BAGS)
-
-    def crosses_of(field: int, bag: str):
-        def crosses(t):
-            return F.array(*[field_entry(field, F.concat_ws("_", F.lit(a), F.col(a).cast("string"), F.lit(bag), t),
-                                         bins) for a in CROSS_ANCHORS])
-        return crosses
+def token_cross_entries(rows: DataFrame, bins: int = HASH_BINS) -> DataFrame:
+    """``aid, uid, crosses``: field-aware entries of every interest token of the row crossed with the ad,
+    its category and its product type, ``<anchor>_<value>_<bag>_<token>`` hashed into the bag's own
+    field (numbered after the scalar and bag fields), in field, token and anchor order.  Repeated
+    tokens are kept; a missing bag gives none.
 
-    per_bag = [F.flatten(F.transform(F.coalesce(F.col(bag), F.array().cast("array<string>")),
-                                     crosses_of(first + j, bag)))
-               for j, bag in enumerate(CROSS_BAGS)]
-    return F.concat(*per_bag)
+    ``rows`` holds distinct (aid, uid) with the anchors and bags.  Tokens are
+    exploded to rows so that the hashing runs in generated code, then each
+    pair's entries are put back in order; the regrouping is on (aid, uid),
+    the rows' own key.
+    """
+    first = len(HASH_SCALARS) + len(HASH_BAGS)
+    bags = F.array(*[F.struct(F.lit(j).alias("_j"), F.lit(bag).alias("_bag"),
+                              F.coalesce(F.col(bag), F.array().cast("array<string>")).alias("_toks"))
+                     for j, bag in enumerate(CROSS_BAGS)])
+    anchors = F.array(*[F.struct(F.lit(i).alias("_a"), F.concat_ws("_", F.lit(a), F.col(a).cast("string")).alias("_av"))
+                        for i, a in enumerate(CROSS_ANCHORS)])
+    per_bag = rows.select("aid", "uid", anchors.alias("_anchors"), F.inline(bags))
+    per_token = per_bag.select("aid", "uid", "_anchors", "_j", "_bag", F.posexplode("_toks").alias("_pos", "_tok"))
+    per_entry = per_token.select("aid", "uid", "_j", "_bag", "_pos", "_tok", F.inline("_anchors"))
+    text = F.concat_ws("_", F.col("_av"), F.col("_bag"), F.col("_tok"))
+    entries = per_entry.select("aid", "uid", F.struct("_j", "_pos", "_a", field_entry_of(F.lit(first) + F.col("_j"), text, bins)
+                                                        .alias("e")).alias("_s"))
+    lines = (entries.groupBy("aid", "uid").agg(F.array_sort(F.collect_list("_s")).alias("_all"))
+             .select("aid", "uid", F.array_join(F.transform("_all", lambda x: x["e"]), " ").alias("crosses")))
+    return rows.select("aid", "uid").join(lines, ["aid", "uid"], "left").select(
+        "aid", "uid", F.coalesce("crosses", F.lit("")).alias("crosses"))
 
 
 def hash_token_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed interest-token x ad crosses of every pair row (repeats kept), as a space-separated entry list."""
     ads = bounded_broadcast(_ads(spark, data_dir).select("aid", "ad_category_id", "product_type"))
     prof = profiles_of(spark, data_dir).select("uid", *CROSS_BAGS)
-    rows = _pairs(spark, data_dir).select("aid", "uid").join(ads, "aid").join(prof, "uid", "left")
-    return rows.select("aid", "uid", F.array_join(token_cross_entries(), " ").alias("crosses"))
+    pairs = _pairs(spark, data_dir).groupBy("aid", "uid").agg(F.count(F.lit(1)).alias("_copies"))
+    rows = pairs.join(ads, "aid").join(prof, "uid", "left")
+    crosses = token_cross_entries(rows.drop("_copies")).join(rows.select("aid", "uid", "_copies"), ["aid", "uid"])
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))
+    return crosses.select("aid", "uid", "crosses", copies.alias("_copy")).drop("_copy")
 
 
 QUERIES = [

@@ -6,17 +6,20 @@ Spark keeps the running coverage and wins in its state store inside the
 checkpoint, and each micro-batch emits the full new values of the keys it
 touched.  ``foreachBatch`` upserts those rows into the result table.
 
-The result table is a series of snapshots, one folder per micro-batch id:
-snapshot *b* is snapshot *b - 1* without the touched keys plus the new rows.
-A micro-batch that is replayed after a failure has the same id and the same
-input, so it rewrites the same snapshot with the same rows; nothing is lost or
-counted twice.  Readers take the newest complete snapshot.  Lines may arrive
+The result table is a series of snapshots, one per micro-batch id: snapshot
+*b* is snapshot *b - 1* without the touched keys plus the new rows.  A
+micro-batch that is replayed after a failure has the same id and the same
+input; if its snapshot is complete it is skipped, otherwise it is written
+again into a new attempt folder.  Nothing is lost, counted twice, overwritten
+or deleted.  Readers take the newest complete snapshot.  Lines may arrive
 in any order and in any number of files, because every key stays updatable
 (no watermark drops late lines).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,12 +44,13 @@ def _snapshot_dirs(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     fs, root = _fs_path(spark, table)
     if not fs.exists(root):
         return []
-    found = []
+    found = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if name.startswith(SNAPSHOT_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append((int(name[len(SNAPSHOT_PREFIX):]), status.getPath().toString()))
-    return sorted(found)
+            batch = int(name[len(SNAPSHOT_PREFIX):].split("-")[0])
+            found.setdefault(batch, status.getPath().toString())
+    return sorted(found.items())
 
 
 def read_result(spark: SparkSession, table: str) -> DataFrame:
@@ -58,16 +62,27 @@ def read_result(spark: SparkSession, table: str) -> DataFrame:
 
 
 def upsert_batch(table: str):
-    """A ``foreachBatch`` function that merges the batch's rows into the snapshots of ``table``."""
+    """A ``foreachBatch`` function that merges the batch's rows into the snapshots of ``table``.
+
+    A batch that already has a complete snapshot (a replay after a restart) is
+    skipped: its snapshot holds the same rows.  Each write goes to a new
+    attempt folder, so an attempt cut short is never read and nothing is
+    overwritten.
+    """
 
     def merge(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        previous = [s for s in _snapshot_dirs(spark, table) if s[0] < batch_id]
+        snaps = _snapshot_dirs(spark, table)
+        if any(b == batch_id for b, _ in snaps):
+            # The state of the aggregation still has to be committed for this batch.
+            updates.write.format("noop").mode("overwrite").save()
+            return
+        previous = [path for b, path in snaps if b < batch_id]
         rows = updates.select("ad_id", "log_day", "coverage", "wins")
         if previous:
-            base = spark.read.parquet(previous[-1][1])
+            base = spark.read.parquet(previous[-1])
             rows = base.join(rows.select(*KEYS), KEYS, "left_anti").unionByName(rows)
-        rows.write.mode("overwrite").parquet(f"{table}/{SNAPSHOT_PREFIX}{batch_id:012d}")
+        rows.write.mode("errorifexists").parquet(f"{table}/{SNAPSHOT_PREFIX}{batch_id:012d}-{uuid.uuid4().hex}")
 
     return merge
 
