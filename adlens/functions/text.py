@@ -163,3 +163,9 @@ def word_terms(c, ngram_max: int = 2) -> Column:
         lambda i: F.concat_ws(" ", F.element_at(tokens, i), F.element_at(tokens, i + 1)))
     ).otherwise(F.array().cast("array<string>"))
     return F.concat(tokens, pairs)
+
+
+def char_terms(c) -> Column:
+    """Lower-cased characters and adjacent character pairs of a text, for texts without word breaks."""
+    s = F.lower(col_or(c))
+    return F.filter(F.concat(chars(s), char_bigrams(s)), lambda t: t != "")

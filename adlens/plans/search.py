@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import text
 from adlens.functions.hashing import hash_fold
-from adlens.operators import encoding, metrics, tokens
+from adlens.operators import encoding, metrics, tokens, vectors
 from adlens.operators.encoding import SCORE_FOLD
 from adlens.session import new_output_dir
 from adlens.sources.sinks import materialize, write_table
@@ -295,9 +295,15 @@ SELECT title, c.term, n FROM c JOIN df ON c.term = df.term
 
 def tfidf_vectors(spark: SparkSession, data_dir: str, min_df: int = 5, max_df: float = 0.8) -> DataFrame:
     """L2-normalised smoothed tf-idf of 1-2-gram terms over one corpus of prefixes and titles."""
+    return corpus_tfidf(spark, data_dir, text.word_terms, min_df, max_df)
+
+
+def corpus_tfidf(spark: SparkSession, data_dir: str, terms, min_df: int = 5, max_df: float = 0.8) -> DataFrame:
+    """``text, term, weight``: tf-idf over the distinct prefixes and titles, with ``terms`` (a column
+    function) splitting each text."""
     rows = clean_rows(read_table(spark, data_dir, TABLE))
     docs = rows.select(F.col("prefix").alias("doc")).union(rows.select(F.col("title").alias("doc"))).distinct()
-    counts = tokens.term_counts(docs, "doc", text.word_terms(F.col("doc")))
+    counts = tokens.term_counts(docs, "doc", terms(F.col("doc")))
     weights = tokens.tfidf(counts, "doc", "term", "n", min_df=min_df, max_df=max_df)
     return weights.select(F.col("doc").alias("text"), "term", "weight")
 
@@ -339,8 +345,49 @@ SELECT term, chi2, rk <= ceil(nt * 0.1) AS kept FROM r
 """
 
 
+LSA_DIMENSIONS = 30
+
+
+def lsa_basis(spark: SparkSession, data_dir: str, k: int = LSA_DIMENSIONS):
+    """Tf-idf weights of the prefix and title corpus with term indexes, and the top-``k`` right
+    singular vectors of that matrix (uncentred truncated SVD).
+
+    Prefixes and titles are single unspaced words in mixed scripts, so the
+    terms are characters and character pairs; word terms would leave almost
+    every text without a term shared by five texts.
+    """
+    weights = corpus_tfidf(spark, data_dir, text.char_terms)
+    vocab = encoding.dense_rank_codes(weights.select(F.lit(0).alias("_g"), "term"), "_g", "term", "idx")
+    long = weights.join(vocab.select("term", "idx"), "term")
+    n_terms = vocab.count()
+    k = min(k, max(n_terms - 1, 1))
+    return long, vectors.right_singular_vectors(long, "text", "idx", "weight", n_terms, k), k
+
+
+def lsa_vectors(spark: SparkSession, data_dir: str, k: int = LSA_DIMENSIONS) -> DataFrame:
+    """30-dimensional latent semantic vector of every distinct prefix and title: its tf-idf weights
+    projected on the top right singular vectors of the whole corpus."""
+    long, basis, k = lsa_basis(spark, data_dir, k)
+    return vectors.project(long, "text", "idx", "weight", basis, k, "vec")
+
+
+def vector_interactions(spark: SparkSession, data_dir: str, k: int = LSA_DIMENSIONS) -> DataFrame:
+    """Dot product, cosine and element-wise difference and product statistics between the latent
+    vectors of the prefix and of the title of every distinct (prefix, title) pair; a text without
+    known terms has the zero vector."""
+    long, basis, k = lsa_basis(spark, data_dir, k)
+    vecs = materialize(vectors.project(long, "text", "idx", "weight", basis, k, "vec"), "lsa_vectors")
+    pairs = clean_rows(read_table(spark, data_dir, TABLE)).select("prefix", "title").distinct()
+    zero = F.array(*[F.lit(0.0)] * k)
+    j = (pairs.join(vecs.select(F.col("text").alias("prefix"), F.col("vec").alias("_pv")), "prefix", "left")
+         .join(vecs.select(F.col("text").alias("title"), F.col("vec").alias("_tv")), "title", "left"))
+    feats = vectors.interactions(F.coalesce("_pv", zero), F.coalesce("_tv", zero))
+    return j.select("prefix", "title", feats.alias("_f")).select("prefix", "title", "_f.*")
+
+
 QUERIES = [
     "clean_search_log", "segment_response", "oof_click_stats", "match_position", "token_overlap", "ngram_overlap",
     "top_suggestion_overlap", "title_suggested", "query_title_distance", "suggestion_consensus", "rewrite_queries",
-    "threshold_sweep", "rank_validation_rows", "count_vectors", "tfidf_vectors", "chi2_select",
+    "threshold_sweep", "rank_validation_rows", "count_vectors", "tfidf_vectors", "chi2_select", "lsa_vectors",
+    "vector_interactions",
 ]
