@@ -11,6 +11,8 @@ import itertools
 import logging
 from functools import reduce
 
+from pyspark.ml.classification import FMClassifier
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -600,9 +602,105 @@ def hash_token_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosses.select("aid", "uid", "crosses", copies.alias("_copy")).drop("_copy")
 
 
+# ---------------------------------------------------------------------------
+# Factorisation machine on field tokens
+# ---------------------------------------------------------------------------
+
+FM_SCALARS = ["LBS", "age", "carrier", "consumptionAbility", "education", "gender", "house", "aid",
+              "advertiser_id", "campaign_id", "creative_size", "ad_category_id", "product_id", "product_type"]
+FM_BAGS = ["interest1", "interest2", "interest5", "kw1", "kw2", "topic1", "topic2", "os", "ct", "marriageStatus"]
+FM_FACTORS = 8
+
+
+def fm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (aid, uid, label) rows with copy count, 0/1 label, train/valid/score part and
+    ``tokens``: the distinct ``name_value`` tokens of the ad fields, user scalars and bags."""
+    pairs = _pairs(spark, data_dir).groupBy("aid", "uid", "label").agg(F.count(F.lit(1)).alias("_copies"))
+    ads = bounded_broadcast(_ads(spark, data_dir).select("aid", *AD_ATTRS))
+    prof = profiles_of(spark, data_dir).select("uid", *PROFILE_SCALARS, *FM_BAGS)
+    rows = pairs.join(ads, "aid").join(prof, "uid", "left")
+    scalars = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.concat(F.lit(f"{c}_"), F.col(c).cast("string")))
+                                        for c in FM_SCALARS]))
+
+    def named(bag: str):
+        return lambda t: F.concat(F.lit(f"{bag}_"), t)
+
+    bags = [F.transform(F.coalesce(F.col(b), F.array().cast("array<string>")), named(b)) for b in FM_BAGS]
+    pair_key = F.concat_ws("_", F.col("aid").cast("string"), F.col("uid").cast("string"))
+    part = (F.when(F.col("label").isNull(), F.lit("score"))
+            .when(hash_unit(pair_key, "part") < 1 - VALID_SHARE, F.lit("train")).otherwise(F.lit("valid")))
+    y = F.when(F.col("label") == 1, F.lit(1.0)).when(F.col("label").isNotNull(), F.lit(0.0))
+    return rows.select("aid", "uid", "label", "_copies", y.alias("_y"), part.alias("part"),
+                       F.array_distinct(F.concat(scalars, *bags)).alias("tokens"))
+
+
+def fit_factorization_machine(rows: DataFrame, factors: int = FM_FACTORS, max_iter: int = 50, min_df: int = 5):
+    """Binary token vectors (tokens in at least ``min_df`` rows) and a factorisation-machine classifier
+    fitted on the 'train' rows.  Returns the vectorizer model, the classifier and the vectorised rows."""
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=float(min_df)).fit(
+        rows.filter(F.col("part") == "train"))
+    feats = vectorizer.transform(rows)
+    fm = FMClassifier(labelCol="_y", featuresCol="features", factorSize=factors, maxIter=max_iter, stepSize=0.05,
+                      regParam=0.01, seed=2018).fit(feats.filter(F.col("part") == "train"))
+    return vectorizer, fm, feats
+
+
+def fm_weight_table(spark: SparkSession, vectorizer, fm) -> DataFrame:
+    """``token, w, v``: the fitted linear weight and factor vector of every vocabulary token (model state,
+    one row per token of the vocabulary)."""
+    linear = fm.linear.toArray()
+    factors = fm.factors.toArray()
+    return spark.createDataFrame([(t, float(linear[i]), [float(x) for x in factors[i]])
+                                  for i, t in enumerate(vectorizer.vocabulary)], "token string, w double, v array<double>")
+
+
+def factor_margins(rows: DataFrame, weights: DataFrame, intercept: float, factors: int, keys: list[str]) -> DataFrame:
+    """Batch scoring from a weight table: per row, intercept + sum of w over its tokens +
+    0.5 * sum over factors of ((sum of v) ^ 2 - sum of v ^ 2), with every token's value 1.
+
+    Tokens are exploded and joined with the weight table on the token; the
+    sums are one aggregate per row key.
+    """
+    long = rows.select(*keys, F.explode("tokens").alias("token")).join(weights, "token")
+    sums = [F.sum(F.col("v")[f]).alias(f"_s{f}") for f in range(factors)]
+    squares = [F.sum(F.col("v")[f] * F.col("v")[f]).alias(f"_q{f}") for f in range(factors)]
+    agg = long.groupBy(*keys).agg(F.sum("w").alias("_w"), *sums, *squares)
+    pairwise = sum((F.col(f"_s{f}") * F.col(f"_s{f}") - F.col(f"_q{f}") for f in range(factors)), F.lit(0.0))
+    scored = agg.select(*keys, (F.lit(intercept) + F.col("_w") + 0.5 * pairwise).alias("margin"))
+    return rows.select(*keys).join(scored, keys, "left").select(
+        *keys, F.coalesce("margin", F.lit(intercept)).alias("margin"))
+
+
+def fit_interaction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audience probability of every pair row to score from a factorisation machine (factor size 8)
+    over binary field tokens.  The held-out AUC is logged; the token vocabulary and the weight table
+    are written under the shared folder."""
+    base = new_output_dir(spark, "interaction_model")
+    rows = materialize(fm_rows(spark, data_dir), "interaction_model", f"{base}/rows")
+    vectorizer, fm, feats = fit_factorization_machine(rows)
+    write_table(fm_weight_table(spark, vectorizer, fm), f"{base}/weights")
+    scored = models.score_with({"fm": fm}, feats)
+    auc = metrics.roc_auc(scored.filter(F.col("part") == "valid").withColumn("_g", F.lit(1)), "_y", "p_fm", ["_g"])
+    log.warning("interaction model held-out auc %s", auc.first().auc)
+    out = scored.filter(F.col("part") == "score")
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))
+    return out.select("aid", "uid", F.col("p_fm").alias("p"), copies.alias("_copy")).drop("_copy")
+
+
+def factor_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margins and probabilities of every distinct pair to score, computed from the fitted weight table
+    with joins and sums only (no model object at scoring time)."""
+    rows = materialize(fm_rows(spark, data_dir), "factor_interactions")
+    vectorizer, fm, _ = fit_factorization_machine(rows)
+    weights = fm_weight_table(spark, vectorizer, fm)
+    keys = ["aid", "uid", "label"]
+    margins = factor_margins(rows.filter(F.col("part") == "score"), weights, float(fm.intercept), FM_FACTORS, keys)
+    return margins.select("aid", "uid", "margin", models.sigmoid("margin").alias("p"))
+
+
 QUERIES = [
     "profile_table", "normalize_pair_labels", "restrict_profiles_to_pairs", "enrich_pairs", "sample_split",
     "capacity_segments", "sharded_pair_export", "prune_rare_tokens", "keep_positive_tokens",
     "prune_tokens_per_group", "merge_token_fields", "multi_hot", "canonical_bags", "hash_fields", "cross_stats_job",
-    "align_scores", "fit_per_segment", "hash_token_crosses",
+    "align_scores", "fit_per_segment", "hash_token_crosses", "fit_interaction_model", "factor_interactions",
 ]

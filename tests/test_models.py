@@ -116,3 +116,22 @@ def test_leaf_indices_lie_in_their_tree(spark):
     for r in got:
         assert len(r.leaf_ids) == len(sizes)
         assert all(s <= v < s + n for v, s, n in zip(r.leaf_ids, starts, sizes))
+
+
+def test_weight_table_scoring_equals_fm_margins(spark):
+    from pyspark.ml.functions import vector_to_array
+    rnd = random.Random(11)
+    rows = []
+    for i in range(600):
+        toks = sorted({f"t{rnd.randint(0, 30)}" for _ in range(5)})
+        y = 1.0 if ("t3" in toks and rnd.random() < 0.8) or rnd.random() < 0.05 else 0.0
+        rows.append((i, i % 7, None, 1, y, "train" if i % 5 else "valid", toks))
+    df = spark.createDataFrame(rows, "aid bigint, uid bigint, label int, _copies bigint, _y double, part string, "
+                                     "tokens array<string>")
+    vec, fm, feats = lookalike.fit_factorization_machine(df, factors=4, max_iter=20, min_df=1)
+    weights = lookalike.fm_weight_table(spark, vec, fm)
+    got = lookalike.factor_margins(df, weights, float(fm.intercept), 4, ["aid", "uid"])
+    want = fm.transform(feats).select("aid", "uid", vector_to_array("rawPrediction")[1].alias("m"))
+    diff = got.join(want, ["aid", "uid"]).agg(F.max(F.abs(F.col("margin") - F.col("m"))).alias("d"),
+                                              F.count(F.lit(1)).alias("n")).first()
+    assert diff.n == 600 and diff.d < 1e-9
