@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import col_or, one_row
+from adlens.operators.joins import fits_broadcast
 
 SCORE_FOLD = -1
 NULL_TOKEN = "null"
@@ -98,13 +99,17 @@ def distinct_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 def collapse_rare(df: DataFrame, cols: list[str], min_count: int, rare_value=-1) -> DataFrame:
     """Values seen fewer than ``min_count`` times (over all rows) become ``rare_value``; NULL stays NULL.
 
-    Counts come from one unpivoted aggregation; the rare lists are joined back
-    per column on (column, value) so no per-column group-by is repeated.
+    Counts come from one unpivoted aggregation (its exchange is reused by
+    every column's join).  Each column's rare-value list is joined back on the
+    value; when the rare lists together pass one size check they are
+    broadcast, so the rows are not shuffled once per column.
     """
     counts = value_counts(df, cols).filter(F.col("n") < min_count).select("column", "value")
+    small = fits_broadcast(counts)
     out = df
     for c in cols:
         rare = counts.filter(F.col("column") == c).select(F.col("value").alias(f"_rare_{c}"))
+        rare = F.broadcast(rare) if small else rare
         out = out.join(rare, out[c].cast("string") == rare[f"_rare_{c}"], "left")
         out = out.withColumn(c, F.when(F.col(f"_rare_{c}").isNotNull(), F.lit(rare_value).cast(df.schema[c].dataType))
                              .otherwise(F.col(c))).drop(f"_rare_{c}")

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; the check reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Marks ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows; a larger side is left to the
-    planner (sort-merge join with adaptive skew splitting).
+    A larger side is left to the planner (sort-merge join with adaptive skew
+    splitting).
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def enrich(fact: DataFrame, dims: list[tuple[DataFrame, list[str], str]]) -> DataFrame:
