@@ -9,6 +9,9 @@ from __future__ import annotations
 import itertools
 import logging
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -512,9 +515,60 @@ def fold_ensemble(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return stored.select("instance_id", "fold", "p")
 
 
+# ---------------------------------------------------------------------------
+# Stacked model: boosted-tree leaves into a logistic head
+# ---------------------------------------------------------------------------
+
+STACK_TREES = 20
+
+
+def train_stacked_model(rows: DataFrame, trees: int = STACK_TREES):
+    """Boosted trees fitted on folds 1-2, their one-hot leaves plus the scaled base features
+    fed to a logistic regression fitted on folds 3-4; fold 0 is held out.
+
+    Returns every row with ``p`` and the held-out AUC.  Leaves are one-hot
+    encoded per tree (no level dropped) and stacked with the base features
+    into one sparse vector.
+    """
+    feats = models.assemble(rows, ensemble_features(), out="base").withColumn("label", F.col("click").cast("double"))
+    gbt = models.boosted_classifier("label", max_iter=trees, depth=3)
+    gbt.setFeaturesCol("base")
+    forest = gbt.fit(feats.filter(F.col("fold").isin(1, 2)))
+    m = forest.copy()
+    m.setLeafCol("_leaves").setPredictionCol("_pred").setProbabilityCol("_prob").setRawPredictionCol("_raw")
+    leaves = m.transform(feats).drop("_pred", "_prob", "_raw")
+    n_trees = len(forest.trees)
+    leaf_cols = [f"_leaf{t}" for t in range(n_trees)]
+    leaves = leaves.select("*", *[vector_to_array("_leaves")[t].alias(c) for t, c in enumerate(leaf_cols)])
+    onehot = OneHotEncoder(inputCols=leaf_cols, outputCols=[f"{c}_oh" for c in leaf_cols], dropLast=False,
+                           handleInvalid="keep").fit(leaves)
+    encoded = onehot.transform(leaves)
+    head_rows = encoded.filter(F.col("fold").isin(3, 4))
+    scaler = StandardScaler(inputCol="base", outputCol="base_scaled", withMean=False, withStd=True).fit(head_rows)
+    stacked = VectorAssembler(inputCols=[f"{c}_oh" for c in leaf_cols] + ["base_scaled"], outputCol="stacked")
+    full = stacked.transform(scaler.transform(encoded))
+    head = LogisticRegression(featuresCol="stacked", labelCol="label", regParam=0.01, elasticNetParam=0.0).fit(
+        full.filter(F.col("fold").isin(3, 4)))
+    scored = head.transform(full).withColumn("p", models.positive_probability("probability"))
+    held = scored.filter(F.col("fold") == 0).withColumn("_g", F.lit(1))
+    auc = metrics.roc_auc(held, "label", "p", ["_g"]).first().auc
+    return scored.select("instance_id", "fold", "click", "p"), auc
+
+
+def fit_stacked_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click probability of every impression to score from the leaves-plus-features logistic model;
+    the held-out AUC is logged and stored beside the feature table."""
+    base = new_output_dir(spark, "stacked_model")
+    rows = materialize(ensemble_rows(_impressions(spark, data_dir)), "stacked_model", f"{base}/features")
+    scored, auc = train_stacked_model(rows)
+    log.warning("stacked model held-out auc %s", auc)
+    spark.createDataFrame([(auc,)], "held_out_auc double").write.parquet(f"{base}/auc")
+    return scored.filter(F.col("fold") == SCORE_FOLD).select("instance_id", "p")
+
+
 QUERIES = [
     "normalize_make", "normalize_device", "time_parts", "row_stats", "creative_geometry", "count_encode",
     "screen_crosses", "cooccurrence_shares", "label_encode", "collapse_rare", "standardize", "prior_period_rate",
     "oof_mean", "stratified_folds", "log_loss_by_fold", "roc_auc_by_segment", "score_correlation", "blend_scores",
-    "fold_ensemble",
+    "fold_ensemble", "fit_stacked_model",
 ]

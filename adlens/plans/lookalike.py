@@ -698,9 +698,121 @@ def factor_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return margins.select("aid", "uid", "margin", models.sigmoid("margin").alias("p"))
 
 
+# ---------------------------------------------------------------------------
+# Inputs of the field-embedding network: padded token ids and one index space
+# ---------------------------------------------------------------------------
+
+# Multi-value fields in their field order, the padded length and the vocabulary threshold.
+SEQUENCE_BAGS = ["topic1", "topic2", "interest1", "interest3", "interest4", "kw3", "topic3", "interest2",
+                 "interest5", "kw1", "kw2"]
+SEQUENCE_LENGTH = 6
+SEQUENCE_MIN_COUNT = 101
+# Categorical fields of the single index space, in field order.
+INDEX_FIELDS = ["advertiser_id", "campaign_id", "creative_size", "ad_category_id", "product_type", "product_id",
+                "aid", "LBS", "age", "consumptionAbility", "house", "education", "gender", "os", "ct",
+                "marriageStatus", "carrier"]
+CANONICAL_BAGS = ["os", "ct", "marriageStatus"]
+
+
+def sequence_vocabulary(pairs: DataFrame, profiles: DataFrame, min_count: int = SEQUENCE_MIN_COUNT) -> DataFrame:
+    """``token, id``: field-prefixed tokens (``<field number>_<token>``) seen at least ``min_count``
+    times over all pair rows, numbered from 1 in token order (0 is the padding).
+
+    Each user's tokens are counted once and weighted by the user's number of
+    pair rows, so the count never expands pairs x tokens.
+    """
+    entries = F.array(*[F.struct(F.lit(str(j)).alias("_j"),
+                                 F.coalesce(F.col(b), F.array().cast("array<string>")).alias("_t"))
+                        for j, b in enumerate(SEQUENCE_BAGS)])
+    per_user = (profiles.select("uid", F.inline(entries)).select("uid", "_j", F.explode("_t").alias("_tok"))
+                .select("uid", F.concat_ws("_", "_j", "_tok").alias("token")))
+    weights = pairs.groupBy("uid").agg(F.count(F.lit(1)).alias("_pair_rows"))
+    counts = (per_user.join(weights, "uid").groupBy("token")
+              .agg(F.sum("_pair_rows").alias("_n")).filter(F.col("_n") >= min_count))
+    codes = encoding.dense_rank_codes(counts.select(F.lit(0).alias("_g"), "token"), "_g", "token", "_code")
+    return codes.select("token", (F.col("_code") + 1).alias("id"))
+
+
+def padded_sequences(profiles: DataFrame, vocab: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """``uid, sequences``: for every field, the ids of the first ``length`` tokens of the user's bag
+    sorted as text, an unknown token as the last id, then 0 up to ``length``."""
+    unknown = one_row(vocab.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("u")))["u"]
+    entries = F.array(*[F.struct(F.lit(j).alias("_j"), F.array_sort(
+        F.slice(F.coalesce(F.col(b), F.array().cast("array<string>")), 1, length)).alias("_t"))
+        for j, b in enumerate(SEQUENCE_BAGS)])
+    per_token = (profiles.select("uid", F.inline(entries))
+                 .select("uid", "_j", F.posexplode("_t").alias("_pos", "_tok"))
+                 .withColumn("token", F.concat_ws("_", F.col("_j").cast("string"), F.col("_tok"))))
+    ids = (per_token.join(bounded_broadcast(vocab), "token", "left")
+           .withColumn("id", F.coalesce(F.col("id"), unknown).cast("int")))
+    per_user = ids.groupBy("uid").agg(F.array_sort(F.collect_list(F.struct("_j", "_pos", "id"))).alias("_e"))
+    users = profiles.select("uid").join(per_user, "uid", "left")
+    entries_of = F.coalesce(F.col("_e"), F.array().cast("array<struct<_j:int,_pos:int,id:int>>"))
+
+    def field_ids(j):
+        own = F.transform(F.filter(entries_of, lambda e: e["_j"] == j), lambda e: e["id"])
+        return F.concat(own, F.array_repeat(F.lit(0), F.lit(length) - F.size(own)))
+
+    matrix = F.transform(F.sequence(F.lit(0), F.lit(len(SEQUENCE_BAGS) - 1)), field_ids)
+    return users.select("uid", matrix.alias("sequences"))
+
+
+def pad_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padded field-token id matrix (11 fields x 6 ids) of every pair row, from a vocabulary of
+    tokens seen over 100 times across all pairs."""
+    pairs = _pairs(spark, data_dir).select("aid", "uid")
+    profiles = profiles_of(spark, data_dir).select("uid", *SEQUENCE_BAGS)
+    vocab = materialize(sequence_vocabulary(pairs, profiles), "sequence_vocabulary")
+    return pairs.join(padded_sequences(profiles, vocab), "uid", "left").select("aid", "uid", "sequences")
+
+
+def index_space(rows: DataFrame, fields: list[str]) -> DataFrame:
+    """``column, value, index``: one global index per distinct value of each field, fields in the
+    given order and values in text order within a field (NULL is the value 'null')."""
+    long = encoding.unpivot_keys(rows, {c: encoding.cross_key(c) for c in fields}, [])
+    codes = encoding.dense_rank_codes(long, "feature", "key", "_code")
+    sizes = codes.groupBy("feature").agg(F.count(F.lit(1)).alias("_n"))
+    order = F.array(*[F.lit(c) for c in fields])
+    offsets = sizes.select("feature", (F.array_position(order, F.col("feature")) - 1).alias("_pos"), "_n")
+    before = Window.orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = offsets.select("feature", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (codes.join(F.broadcast(offsets), "feature")
+            .select(F.col("feature").alias("column"), F.col("key").alias("value"),
+                    (F.col("_code") + F.col("_offset")).cast("int").alias("index")))
+
+
+def index_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One global index per categorical field value of every pair row (bags os, ct and
+    marriageStatus as canonical sorted text), with value 1 each, in field order.
+
+    The index table is fitted on all pair rows; rows are mapped by joining
+    their unpivoted (field, value) entries with it and regrouping per distinct
+    pair, then expanded back to every pair row.
+    """
+    pairs = _pairs(spark, data_dir).groupBy("aid", "uid").agg(F.count(F.lit(1)).alias("_copies"))
+    ads = bounded_broadcast(_ads(spark, data_dir).select("aid", *AD_ATTRS))
+    prof = profiles_of(spark, data_dir).select("uid", *PROFILE_SCALARS, *CANONICAL_BAGS)
+    prof = prof.select("uid", *PROFILE_SCALARS,
+                       *[F.array_join(F.array_sort(F.col(b)), " ").alias(b) for b in CANONICAL_BAGS])
+    rows = pairs.join(ads, "aid").join(prof, "uid", "left")
+    space = materialize(index_space(rows, INDEX_FIELDS), "index_space")
+    position = F.array(*[F.lit(c) for c in INDEX_FIELDS])
+    long = (encoding.unpivot_keys(rows, {c: encoding.cross_key(c) for c in INDEX_FIELDS}, ["aid", "uid"])
+            .withColumnRenamed("feature", "column").withColumnRenamed("key", "value"))
+    mapped = long.join(bounded_broadcast(space), ["column", "value"]).withColumn(
+        "_p", F.array_position(position, F.col("column")))
+    per_pair = (mapped.groupBy("aid", "uid").agg(F.array_sort(F.collect_list(F.struct("_p", "index"))).alias("_e"))
+                .select("aid", "uid", F.transform("_e", lambda e: e["index"]).alias("indices")))
+    out = per_pair.join(rows.select("aid", "uid", "_copies"), ["aid", "uid"])
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))
+    return out.select("aid", "uid", "indices", F.array_repeat(F.lit(1.0), F.size("indices")).alias("values"),
+                      copies.alias("_copy")).drop("_copy")
+
+
 QUERIES = [
     "profile_table", "normalize_pair_labels", "restrict_profiles_to_pairs", "enrich_pairs", "sample_split",
     "capacity_segments", "sharded_pair_export", "prune_rare_tokens", "keep_positive_tokens",
     "prune_tokens_per_group", "merge_token_fields", "multi_hot", "canonical_bags", "hash_fields", "cross_stats_job",
     "align_scores", "fit_per_segment", "hash_token_crosses", "fit_interaction_model", "factor_interactions",
+    "pad_sequences", "index_features",
 ]

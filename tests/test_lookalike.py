@@ -39,3 +39,43 @@ def test_hash_token_crosses(spark, data_dir):
                                       ("product_type", ad["product_type"])):
                     expected.append(bf.field_entry(first + j, f"{anchor}_{value}_{bag}_{tok}"))
         assert r.crosses == " ".join(expected)
+
+
+def _profiles(data_dir):
+    lines = pd.read_parquet(f"{data_dir}/user_profiles.parquet")["line"]
+    profiles = {}
+    for line in sorted(lines):
+        groups = bf.profile_groups(line)
+        profiles[int(groups["uid"][0])] = groups
+    return profiles
+
+
+def test_pad_sequences(spark, data_dir):
+    got = lookalike.pad_sequences(spark, data_dir).toPandas()
+    pairs = pd.read_parquet(f"{data_dir}/audience_pairs.parquet")
+    profiles = _profiles(data_dir)
+    counts = {}
+    for uid in pairs["uid"]:
+        for j, bag in enumerate(lookalike.SEQUENCE_BAGS):
+            for tok in profiles.get(uid, {}).get(bag, []):
+                key = f"{j}_{tok}"
+                counts[key] = counts.get(key, 0) + 1
+    vocab = {t: i + 1 for i, t in enumerate(sorted(t for t, n in counts.items() if n >= 101))}
+    unknown = len(vocab) + 1
+    assert len(got) == len(pairs)
+    for r in got.sample(n=min(300, len(got)), random_state=2).itertuples():
+        prof = profiles.get(r.uid, {})
+        for j, bag in enumerate(lookalike.SEQUENCE_BAGS):
+            toks = sorted(prof.get(bag, [])[:6])
+            ids = [vocab.get(f"{j}_{t}", unknown) for t in toks]
+            assert list(r.sequences[j]) == ids + [0] * (6 - len(ids))
+
+
+def test_index_features_space(spark, data_dir):
+    got = lookalike.index_features(spark, data_dir).toPandas()
+    assert len(got) == len(pd.read_parquet(f"{data_dir}/audience_pairs.parquet"))
+    n = len(lookalike.INDEX_FIELDS)
+    assert all(len(ix) == n and list(ix) == sorted(ix) and len(set(ix)) == n for ix in got["indices"])
+    assert all(list(v) == [1.0] * n for v in got["values"].head(50))
+    firsts = got["indices"].map(lambda ix: ix[0])
+    assert firsts.min() == 0

@@ -135,3 +135,12 @@ def test_weight_table_scoring_equals_fm_margins(spark):
     diff = got.join(want, ["aid", "uid"]).agg(F.max(F.abs(F.col("margin") - F.col("m"))).alias("d"),
                                               F.count(F.lit(1)).alias("n")).first()
     assert diff.n == 600 and diff.d < 1e-9
+
+
+def test_stacked_model_scores(spark, sf001):
+    rows = display.ensemble_rows(read_table(spark, sf001, "display_impressions"))
+    scored, auc = display.train_stacked_model(rows, trees=5)
+    r = scored.agg(F.min("p").alias("lo"), F.max("p").alias("hi"), F.count("p").alias("n"),
+                   F.count(F.lit(1)).alias("rows")).first()
+    assert 0 <= r.lo <= r.hi <= 1 and r.n == r.rows
+    assert 0 <= auc <= 1
