@@ -27,6 +27,14 @@ def right_singular_vectors(long: DataFrame, doc: str, index: str, value: str, n_
     return spark.createDataFrame([(i, [float(x) for x in v[i]]) for i in range(v.shape[0])], f"{index} int, v array<double>")
 
 
+def singular_values(long: DataFrame, doc: str, index: str, value: str, basis: DataFrame, k: int) -> list[float]:
+    """The ``k`` singular values matching ``basis``: the L2 norm of the matrix times each right
+    singular vector (one aggregate over the projected documents)."""
+    projected = project(long, doc, index, value, basis, k, "_p")
+    sq = projected.agg(*[F.sum(F.col("_p")[j] * F.col("_p")[j]).alias(f"_s{j}") for j in range(k)]).first()
+    return [float(sq[f"_s{j}"] or 0.0) ** 0.5 for j in range(k)]
+
+
 def project(long: DataFrame, doc: str, index: str, value: str, basis: DataFrame, k: int, out: str = "vec") -> DataFrame:
     """``doc, out``: each document's weights times the basis (sum over its terms of weight x v)."""
     joined = long.join(basis, index)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.columns import one_row
 from adlens.functions.hashing import hash_fold, hash_unit, md5_mod
-from adlens.operators import encoding, metrics, models
+from adlens.operators import encoding, metrics, models, vectors
 from adlens.operators.encoding import SCORE_FOLD
 from adlens.operators.joins import bounded_broadcast
 from adlens.session import new_output_dir
@@ -809,10 +809,57 @@ def index_features(spark: SparkSession, data_dir: str) -> DataFrame:
                       copies.alias("_copy")).drop("_copy")
 
 
+# ---------------------------------------------------------------------------
+# Pooled token vectors
+# ---------------------------------------------------------------------------
+
+EMBEDDING_DIMENSIONS = 50
+
+
+def token_vectors(profiles: DataFrame, field: str, k: int = EMBEDDING_DIMENSIONS) -> DataFrame:
+    """``token, v``: a ``k``-dimensional vector per token of ``field``, the token's row of V x S from the
+    truncated SVD of the binary user x token matrix (latent semantic token vectors).
+
+    The input carries no pre-trained word vectors, so they are derived from
+    which tokens occur together in the users' bags.
+    """
+    long = profiles.select("uid", F.explode(F.array_distinct(F.col(field))).alias("token"))
+    vocab = encoding.dense_rank_codes(long.select(F.lit(0).alias("_g"), "token"), "_g", "token", "idx")
+    n_terms = vocab.count()
+    k = max(1, min(k, n_terms - 1))
+    indexed = long.join(vocab.select("token", "idx"), "token").withColumn("w", F.lit(1.0))
+    basis = vectors.right_singular_vectors(indexed, "uid", "idx", "w", n_terms, k)
+    scale = vectors.singular_values(indexed, "uid", "idx", "w", basis, k)
+    return (basis.join(vocab.select("token", "idx"), "idx")
+            .select("token", F.zip_with("v", F.lit(scale), lambda a, b: a * b).alias("v")))
+
+
+def pooled_vectors(profiles: DataFrame, field: str, table: DataFrame, k: int) -> DataFrame:
+    """``uid, vec``: the mean over the user's ``field`` tokens (repeats counted) of their vectors; a
+    token without a vector counts as zeros and an empty or missing bag gives the zero vector."""
+    long = profiles.select("uid", F.explode(F.col(field)).alias("token"))
+    joined = long.join(bounded_broadcast(table), "token", "left")
+    sums = [F.sum(F.coalesce(F.col("v")[j], F.lit(0.0))).alias(f"_d{j}") for j in range(k)]
+    agg = joined.groupBy("uid").agg(F.count(F.lit(1)).alias("_n"), *sums)
+    means = agg.select("uid", F.array(*[F.col(f"_d{j}") / F.col("_n") for j in range(k)]).alias("vec"))
+    return profiles.select("uid").join(means, "uid", "left").select(
+        "uid", F.coalesce("vec", F.array(*[F.lit(0.0)] * k)).alias("vec"))
+
+
+def pool_embeddings(spark: SparkSession, data_dir: str, field: str = "kw2",
+                    k: int = EMBEDDING_DIMENSIONS) -> DataFrame:
+    """Mean latent token vector of every user's ``kw2`` bag; the token vector table is written
+    under the shared folder."""
+    profiles = profiles_of(spark, data_dir).select("uid", field)
+    table = materialize(token_vectors(profiles, field, k), "token_vectors")
+    dims = len(table.first()["v"]) if table.first() is not None else k
+    return pooled_vectors(profiles, field, table, dims)
+
+
 QUERIES = [
     "profile_table", "normalize_pair_labels", "restrict_profiles_to_pairs", "enrich_pairs", "sample_split",
     "capacity_segments", "sharded_pair_export", "prune_rare_tokens", "keep_positive_tokens",
     "prune_tokens_per_group", "merge_token_fields", "multi_hot", "canonical_bags", "hash_fields", "cross_stats_job",
     "align_scores", "fit_per_segment", "hash_token_crosses", "fit_interaction_model", "factor_interactions",
-    "pad_sequences", "index_features",
+    "pad_sequences", "index_features", "pool_embeddings",
 ]

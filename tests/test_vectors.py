@@ -33,3 +33,29 @@ def test_interactions_example(spark):
     assert got[0].dot == 3.0 and got[0].cosine == pytest.approx(3.0 / (np.sqrt(5.0) * 3.0))
     assert (got[0].abs_diff_mean, got[0].abs_diff_sum, got[0].product_mean) == (2.0, 4.0, 1.5)
     assert got[1].cosine == 0.0 and got[1].dot == 0.0
+
+
+def test_pooled_token_vectors(spark, sf001):
+    from adlens.plans import lookalike
+    profiles = lookalike.profiles_of(spark, sf001).select("uid", "kw2")
+    table = lookalike.token_vectors(profiles, "kw2", k=5).toPandas()
+    vec = {r.token: np.array(r.v) for r in table.itertuples()}
+    prof = profiles.toPandas()
+    tokens = sorted(vec)
+    pos = {t: i for i, t in enumerate(tokens)}
+    a = np.zeros((len(prof), len(tokens)))
+    for i, bag in enumerate(prof["kw2"]):
+        for t in set(bag if bag is not None else []):
+            a[i, pos[t]] = 1.0
+    _, s, vt = np.linalg.svd(a, full_matrices=False)
+    b = np.array([vec[t] for t in tokens])
+    for j in range(5):
+        if abs(s[j] - s[j + 1]) > 1e-6 and (j == 0 or abs(s[j - 1] - s[j]) > 1e-6):
+            assert np.linalg.norm(b[:, j]) == pytest.approx(s[j], rel=1e-6)
+            assert abs(np.dot(b[:, j] / s[j], vt[j])) == pytest.approx(1.0, abs=1e-6)
+    pooled = {r.uid: np.array(r.vec) for r in lookalike.pooled_vectors(
+        profiles, "kw2", spark.createDataFrame(table), 5).collect()}
+    for r in prof.head(100).itertuples():
+        bag = list(r.kw2) if r.kw2 is not None else []
+        want = np.mean([vec.get(t, np.zeros(5)) for t in bag], axis=0) if bag else np.zeros(5)
+        assert np.allclose(pooled[r.uid], want, atol=1e-9)
