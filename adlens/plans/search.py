@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.functions import text
 from adlens.functions.hashing import hash_fold
 from adlens.operators import encoding, metrics, tokens, vectors
 from adlens.operators.encoding import SCORE_FOLD
+from adlens.operators.joins import bounded_broadcast
 from adlens.session import new_output_dir
 from adlens.sources.sinks import materialize, write_table
 from adlens.sources.tables import read_table
@@ -385,9 +386,62 @@ def vector_interactions(spark: SparkSession, data_dir: str, k: int = LSA_DIMENSI
     return j.select("prefix", "title", feats.alias("_f")).select("prefix", "title", "_f.*")
 
 
+def _overlap_columns(struct: Column, prefix: str) -> list[Column]:
+    return [struct[f].alias(f"{prefix}_{f}") for f in ("recall", "precision", "accuracy")]
+
+
+def search_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One feature row per search log id: sizes and tag, prefix-title match signals before and after
+    the query rewrite, top-suggestion overlap, title-is-suggested flag, out-of-fold click statistics
+    of the prefix, title, tag and their pairs, and the training click mean of the row's
+    (prefix length, tag) and (suggestion count, tag) segments.
+
+    Cheap string signals are computed on each row (no shuffle); the rewrite
+    runs once per distinct (prefix, suggestions) and is joined back; click
+    statistics are pivoted once per log id.
+    """
+    log = read_table(spark, data_dir, TABLE)
+    cols = ["source_file", "prefix", "prefix_len", "query_prediction", "_entries", "n_suggestions", "title", "tag",
+            "label"]
+    rows = (clean_rows(log).groupBy("log_id").agg(F.any_value(F.struct(*cols)).alias("_r"))
+            .select("log_id", "_r.*"))
+    rewrites = (rows.groupBy("prefix", "query_prediction").agg(F.any_value("_entries").alias("_entries"))
+                .transform(lambda d: text.with_rewritten_prefix(d, "prefix", "_entries"))
+                .select("prefix", F.col("query_prediction").alias("_qp"), "rewritten"))
+    rows = rows.join(rewrites, (rows["prefix"] == rewrites["prefix"])
+                     & rows["query_prediction"].eqNullSafe(rewrites["_qp"]), "left").drop(rewrites["prefix"]).drop("_qp")
+    top = F.get(text.ranked_suggestions(F.col("_entries")), 0)
+    none = F.col("n_suggestions") == 0
+    low = F.coalesce(top["prob"], F.lit(0.0)) < 0.1
+    top_overlap = text.char_overlap(top["text"], F.col("title"))
+    picked = [(F.when(none, F.lit(-1.0)).when(low, F.lit(0.0)).otherwise(top_overlap[f])).alias(f"top_{f}")
+              for f in ("recall", "precision", "accuracy")]
+    suggested = F.exists("_entries", lambda e: (F.lower(e["text"]) == F.lower(F.col("title"))) & (e["prob"] > 0.1))
+    base = rows.select(
+        "log_id", "source_file", "label", "prefix_len", "n_suggestions", "tag",
+        text.match_position("prefix", "title").alias("position"),
+        F.levenshtein("prefix", "title").alias("distance"),
+        *_overlap_columns(text.char_overlap("prefix", "title"), "char"),
+        *_overlap_columns(text.ngram_overlap("prefix", "title"), "ngram"),
+        text.match_position("rewritten", "title").alias("rewritten_position"),
+        *_overlap_columns(text.char_overlap("rewritten", "title"), "rewritten_char"),
+        *picked, F.when(suggested, 1).otherwise(0).alias("suggested"))
+    clicks = oof_click_stats(spark, data_dir)
+    wide = clicks.groupBy("log_id").pivot("key_name", list(CLICK_KEYS)).agg(
+        F.first("clicks").alias("clicks"), F.first("n").alias("n"), F.first("ctr").alias("ctr"))
+    segments = segment_response(spark, data_dir)
+    by_len = segments.filter(F.col("kind") == "prefix_len").select(
+        F.col("size").alias("prefix_len"), "tag", F.col("click_mean").alias("len_tag_click_mean"))
+    by_count = segments.filter(F.col("kind") == "n_suggestions").select(
+        F.col("size").alias("n_suggestions"), "tag", F.col("click_mean").alias("count_tag_click_mean"))
+    return (base.join(wide, "log_id", "left")
+            .join(bounded_broadcast(by_len), ["prefix_len", "tag"], "left")
+            .join(bounded_broadcast(by_count), ["n_suggestions", "tag"], "left"))
+
+
 QUERIES = [
     "clean_search_log", "segment_response", "oof_click_stats", "match_position", "token_overlap", "ngram_overlap",
     "top_suggestion_overlap", "title_suggested", "query_title_distance", "suggestion_consensus", "rewrite_queries",
     "threshold_sweep", "rank_validation_rows", "count_vectors", "tfidf_vectors", "chi2_select", "lsa_vectors",
-    "vector_interactions",
+    "vector_interactions", "search_features",
 ]

@@ -112,3 +112,19 @@ def test_oof_click_stats(spark, data_dir):
         rows = got[got["key_name"] == name]
         have = sorted((int(r.clicks), int(r.n), round(r.ctr, 9)) for r in rows.itertuples())
         assert have == sorted(expected), name
+
+
+def test_search_features_agree_with_parts(spark, sf001):
+    feats = search.search_features(spark, sf001)
+    log = _log(sf001)
+    assert feats.count() == log["log_id"].nunique() == feats.select("log_id").distinct().count()
+    rows = search.clean_rows(spark.read.parquet(f"{sf001}/search_log.parquet")).select("log_id", "prefix", "title")
+    pos = search.match_position(spark, sf001)
+    joined = feats.select("log_id", F.col("position").alias("got"), "distance").join(rows.distinct(), "log_id").join(
+        pos, ["prefix", "title"])
+    assert joined.filter(F.col("position") != F.col("got")).count() == 0
+    assert joined.filter(F.col("distance") != F.levenshtein("prefix", "title")).count() == 0
+    clicks = search.oof_click_stats(spark, sf001).filter(F.col("key_name") == "prefix").select(
+        "log_id", F.col("ctr").alias("_ctr"))
+    both = feats.join(clicks, "log_id")
+    assert both.filter(~F.col("prefix_ctr").eqNullSafe(F.col("_ctr"))).count() == 0
