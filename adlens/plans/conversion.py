@@ -763,11 +763,48 @@ def leaf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaf_indices(model, feats).select("instance_id", "leaf_ids", "n_leaves")
 
 
+def conversion_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One feature row per conversion instance: split, levels and shrunk out-of-fold purchase rates
+    (as used by the click model), click gap, page advance and duration, the user's click ordinal,
+    forward and reverse ordinals within the shop and the item, same-user/item/shop counts in the
+    previous clock hour and earlier that day, log buckets of the shop scores, the property hit
+    ratio and the second category.
+
+    Everything is computed on the one-row-per-instance table, so repeated log
+    rows never multiply the result; each part is joined back on the instance id.
+    """
+    rows = materialize(model_rows(read_table(spark, data_dir, LOG)), "conversion_features")
+    seq = rows.select("instance_id", "user_id", "shop_id", "item_id", "context_timestamp", "context_page_id")
+    gaps = sequences.event_gaps(seq, "user_id", "context_timestamp", "context_page_id", "instance_id").select(
+        "instance_id", "gap", "advance", "duration")
+    user = sequences.sequence_positions(seq, ["user_id"], "context_timestamp", "instance_id").select(
+        "instance_id", F.col("ord").alias("user_ordinal"), F.col("count").alias("user_clicks"))
+    shop = sequences.sequence_positions(seq, ["user_id", "shop_id"], "context_timestamp", "instance_id",
+                                        prefix="shop_").select(
+        "instance_id", F.col("shop_ord"), (F.col("shop_count") - F.col("shop_ord") + 1).alias("shop_rev"))
+    item = sequences.sequence_positions(seq, ["user_id", "item_id"], "context_timestamp", "instance_id",
+                                        prefix="item_").select(
+        "instance_id", F.col("item_ord"), (F.col("item_count") - F.col("item_ord") + 1).alias("item_rev"))
+    hourly = sequences.hour_context_counts(seq, ENTITIES, "context_timestamp", ["instance_id"])
+    hourly = hourly.groupBy("instance_id").pivot("entity", list(ENTITIES)).agg(
+        F.first("prev_hour").alias("prev_hour"), F.first("earlier").alias("earlier"))
+    columns_part = rows.select(
+        "instance_id", *[columns.log_bucket(c).alias(c.replace("shop_score_", "") + "_bucket") for c in SHOP_SCORES],
+        columns.property_hit_ratio("predict_category_property").alias("property_hit_ratio"),
+        list_piece("item_category_list", ";", 1).alias("category"))
+    base = rows.select("instance_id", "split", "day", "hour", "is_trade", *MODEL_LEVELS,
+                       *[f"{s}_{n}" for n in [*RATE_KEYS, "category_age"] for s in ("rate", "n")])
+    out = base
+    for part in (gaps, user, shop, item, hourly, columns_part):
+        out = out.join(part, "instance_id", "left")
+    return out
+
+
 QUERIES = [
     "oof_rate", "clean_conversion_log", "fold_assignment", "dedupe_conversion_log", "item_dimension",
     "split_levels", "property_hit_ratio", "log_buckets", "equal_width_bins", "impute_levels",
     "item_group_profile", "peer_group_stats", "daily_activity_pivot", "activity_trend", "smoothed_history_rate",
     "unconverted_pairs", "time_bucket_counts", "event_gaps", "event_ordinal", "visit_ordinals", "dwell_stats",
     "hour_context_counts", "attribute_versions", "attribute_drift", "fit_click_model", "feature_importance",
-    "leaf_features",
+    "leaf_features", "conversion_features",
 ]
