@@ -566,9 +566,37 @@ def fit_stacked_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.filter(F.col("fold") == SCORE_FOLD).select("instance_id", "p")
 
 
+def display_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One feature row per impression id: stratified fold, hour, numeric fields and shrunk out-of-fold
+    click rates (as used by the fold ensemble), canonical brand, model and OS major version, creative
+    area and aspect ratio, the UTC day, impression counts of the ad, app, slot and device values,
+    and the ad's click rate over earlier days.
+
+    The counts are one unpivoted aggregation pivoted back per impression; the
+    earlier-day rate is computed per (ad, day) and joined on that key.
+    """
+    imp = _impressions(spark, data_dir)
+    rows = materialize(ensemble_rows(imp), "display_features")
+    w, h = F.col("creative_width"), F.col("creative_height")
+    base = rows.select(
+        "instance_id", "fold", "click", "hour", "adid", epoch_day("time").alias("day"),
+        *[c for c in ensemble_features() if c != "hour"],
+        columns.normalize_make("make").alias("brand"), columns.normalize_model("model").alias("model_norm"),
+        columns.os_major("osv").alias("os_major"), (w * h).alias("area"),
+        F.when(h != 0, w.cast("double") / h).alias("ratio"))
+    long = encoding.unpivot_keys(rows, {c: F.col(c) for c in COUNT_COLUMNS}, ["instance_id"])
+    counts = encoding.value_counts(imp, COUNT_COLUMNS).select(F.col("column").alias("feature"),
+                                                              F.col("value").alias("key"), "n")
+    per_row = (long.join(counts, ["feature", "key"], "left").groupBy("instance_id")
+               .pivot("feature", COUNT_COLUMNS).agg(F.first("n")))
+    per_row = per_row.select("instance_id", *[F.col(c).alias(f"count_{c}") for c in COUNT_COLUMNS])
+    prior = prior_period_rate(spark, data_dir).select("adid", "day", F.col("rate").alias("prior_rate")).distinct()
+    return base.join(per_row, "instance_id", "left").join(prior, ["adid", "day"], "left")
+
+
 QUERIES = [
     "normalize_make", "normalize_device", "time_parts", "row_stats", "creative_geometry", "count_encode",
     "screen_crosses", "cooccurrence_shares", "label_encode", "collapse_rare", "standardize", "prior_period_rate",
     "oof_mean", "stratified_folds", "log_loss_by_fold", "roc_auc_by_segment", "score_correlation", "blend_scores",
-    "fold_ensemble", "fit_stacked_model",
+    "fold_ensemble", "fit_stacked_model", "display_features",
 ]

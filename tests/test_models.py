@@ -144,3 +144,15 @@ def test_stacked_model_scores(spark, sf001):
                    F.count(F.lit(1)).alias("rows")).first()
     assert 0 <= r.lo <= r.hi <= 1 and r.n == r.rows
     assert 0 <= auc <= 1
+
+
+def test_display_features_agree_with_parts(spark, sf001):
+    feats = display.display_features(spark, sf001)
+    assert feats.count() == feats.select("instance_id").distinct().count()
+    counts = display.count_encode(spark, sf001).filter(F.col("column") == "adid").select(
+        F.col("value").alias("_v"), F.col("n").alias("_n"))
+    j = feats.join(counts, feats["adid"].cast("string") == counts["_v"])
+    assert j.count() == feats.count() and j.filter(F.col("_n") != F.col("count_adid")).count() == 0
+    prior = display.prior_period_rate(spark, sf001).select("instance_id", F.col("rate").alias("_r")).distinct()
+    both = feats.join(prior, "instance_id")
+    assert both.filter(~F.col("_r").eqNullSafe(F.col("prior_rate"))).count() == 0
