@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL constant (``<NAME>_SQL`` beside the function
+"""Every job that has a DuckDB SQL constant (``<NAME>_SQL`` beside the function
 ``<name>``) must return the same rows as that SQL run by DuckDB, on the sf0.01
 tables and on the small tables with nulls, repeats and repeated keys."""
 
