@@ -306,31 +306,46 @@ def field_entry_of(field: Column, text: Column, bins: int = HASH_BINS) -> Column
     return F.concat(field.cast("string"), F.lit(":"), idx.cast("string"), F.lit(":1"))
 
 
-def field_aware_lines(rows: DataFrame, bins: int = HASH_BINS) -> Column:
-    """``label field:index:1 ...``: 0-based fields, index = md5('name_value') mod (bins - 1) + 1.
+def user_bag_entries(profiles: DataFrame, bins: int = HASH_BINS) -> DataFrame:
+    """``uid, bag_entries``: the field-aware entries of every token of the user's bags (fields after
+    the scalar fields, repeats kept, in field then token order) as one space-separated text; NULL
+    when the user has no bag token.
 
-    Scalar fields come first, then one entry per bag token; a missing value
-    gives no entry.
+    Bag entries depend only on the user, so they are hashed once per user;
+    tokens are exploded to rows so that the hashing runs in generated code.
     """
-    def entry(field, name, value):
-        return field_entry(field, F.concat(F.lit(f"{name}_"), value.cast("string")), bins)
+    bags = F.array(*[F.struct(F.lit(j).alias("_j"), F.lit(b).alias("_name"),
+                              F.coalesce(F.col(b), F.array().cast("array<string>")).alias("_toks"))
+                     for j, b in enumerate(HASH_BAGS)])
+    per_token = (profiles.select("uid", F.inline(bags))
+                 .select("uid", "_j", "_name", F.posexplode("_toks").alias("_pos", "_tok")))
+    entry = field_entry_of(F.lit(len(HASH_SCALARS)) + F.col("_j"), F.concat_ws("_", F.col("_name"), F.col("_tok")),
+                           bins)
+    per_user = per_token.groupBy("uid").agg(
+        F.array_sort(F.collect_list(F.struct("_j", "_pos", entry.alias("e")))).alias("_all"))
+    return per_user.select("uid", F.array_join(F.transform("_all", lambda x: x["e"]), " ").alias("bag_entries"))
+
 
-    scalars = [F.when(F.col(n).isNotNull(), entry(i, n, F.col(n))) for i, n in enumerate(HASH_SCALARS)]
-    def bag_entries(field: int, name: str):
-        return lambda t: entry(field, name, t)
+def field_aware_lines(rows: DataFrame, bins: int = HASH_BINS) -> Column:
+    """``label field:index:1 ...``: 0-based fields, index = md5('name_value') mod (bins - 1) + 1.
 
-    bags = [F.transform(F.coalesce(F.col(b), F.array().cast("array<string>")), bag_entries(len(HASH_SCALARS) + i, b))
-            for i, b in enumerate(HASH_BAGS)]
-    all_entries = F.concat(F.array_compact(F.array(*scalars)), *bags)
+    Scalar fields come first, then one entry per bag token (``bag_entries``
+    from ``user_bag_entries``); a missing value gives no entry.
+    """
+    scalars = F.array_compact(F.array(*[
+        F.when(F.col(n).isNotNull(), field_entry(i, F.concat(F.lit(f"{n}_"), F.col(n).cast("string")), bins))
+        for i, n in enumerate(HASH_SCALARS)]))
+    scalar_text = F.when(F.size(scalars) > 0, F.array_join(scalars, " "))
     label = F.when(F.col("label") == 1, F.lit("1")).otherwise(F.lit("0"))
-    return F.concat_ws(" ", label, F.array_join(all_entries, " "))
+    return F.concat_ws(" ", label, F.concat_ws(" ", scalar_text, F.col("bag_entries")))
 
 
 def hash_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field-aware hashed training lines of every pair; the lines are written as text files."""
     ads = bounded_broadcast(_ads(spark, data_dir).select("aid", *AD_ATTRS))
     prof = profiles_of(spark, data_dir).select("uid", *PROFILE_SCALARS, *HASH_BAGS)
-    rows = _pairs(spark, data_dir).join(ads, "aid").join(prof, "uid", "left")
+    users = prof.select("uid", *PROFILE_SCALARS).join(user_bag_entries(prof), "uid", "left")
+    rows = _pairs(spark, data_dir).join(ads, "aid").join(users, "uid", "left")
     lines = rows.select("aid", "uid", field_aware_lines(rows).alias("line"))
     path = new_output_dir(spark, "field_aware_lines")
     stored = materialize(lines, "field_aware_lines", f"{path}/table")
@@ -634,7 +649,7 @@ def fm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.array_distinct(F.concat(scalars, *bags)).alias("tokens"))
 
 
-def fit_factorization_machine(rows: DataFrame, factors: int = FM_FACTORS, max_iter: int = 50, min_df: int = 5):
+def fit_factorization_machine(rows: DataFrame, factors: int = FM_FACTORS, max_iter: int = 30, min_df: int = 5):
     """Binary token vectors (tokens in at least ``min_df`` rows) and a factorisation-machine classifier
     fitted on the 'train' rows.  Returns the vectorizer model, the classifier and the vectorised rows."""
     vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=float(min_df)).fit(
@@ -852,8 +867,8 @@ def pool_embeddings(spark: SparkSession, data_dir: str, field: str = "kw2",
     under the shared folder."""
     profiles = profiles_of(spark, data_dir).select("uid", field)
     table = materialize(token_vectors(profiles, field, k), "token_vectors")
-    dims = len(table.first()["v"]) if table.first() is not None else k
-    return pooled_vectors(profiles, field, table, dims)
+    first = table.first()
+    return pooled_vectors(profiles, field, table, len(first["v"]) if first is not None else k)
 
 
 QUERIES = [

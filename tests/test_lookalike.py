@@ -79,3 +79,31 @@ def test_index_features_space(spark, data_dir):
     assert all(list(v) == [1.0] * n for v in got["values"].head(50))
     firsts = got["indices"].map(lambda ix: ix[0])
     assert firsts.min() == 0
+
+
+def test_hash_fields_lines(spark, data_dir):
+    got = lookalike.hash_fields(spark, data_dir).toPandas()
+    pairs = pd.read_parquet(f"{data_dir}/audience_pairs.parquet")
+    ads = pd.read_parquet(f"{data_dir}/audience_ads.parquet").set_index("aid")
+    profiles = _profiles(data_dir)
+    assert len(got) == len(pairs[pairs["aid"].isin(ads.index)])
+    labels = pairs.groupby(["aid", "uid"])["label"].apply(set).to_dict()
+    for r in got.sample(n=min(200, len(got)), random_state=3).itertuples():
+        prof = profiles.get(r.uid, {})
+        ad = ads.loc[r.aid]
+        entries = []
+        for i, name in enumerate(lookalike.HASH_SCALARS):
+            if name == "aid":
+                value = r.aid
+            elif name in ad.index:
+                value = ad[name]
+            else:
+                text = " ".join(prof.get(name, []))
+                value = int(text) if text.lstrip("-").isdigit() else None
+            if value is not None and not (isinstance(value, float) and pd.isna(value)):
+                entries.append(bf.field_entry(i, f"{name}_{int(value)}"))
+        for j, bag in enumerate(lookalike.HASH_BAGS):
+            entries += [bf.field_entry(len(lookalike.HASH_SCALARS) + j, f"{bag}_{t}") for t in prof.get(bag, [])]
+        label, _, rest = r.line.partition(" ")
+        assert rest == " ".join(entries)
+        assert int(label) in {1 if lab == 1 else 0 for lab in labels[(r.aid, r.uid)]}
