@@ -525,6 +525,16 @@ def token_rate_features(rows: DataFrame, bags: list[str], label: str, fold: str,
     return wide.select("aid", "uid", *[F.col(f"{b}_{s}").alias(f"tok_{s}_{b}") for b in bags for s in ("mean", "max")])
 
 
+def lookalike_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One feature row per pair row (repeats kept): 0/1 label, ad segment, train/valid/score part, ad
+    attributes, user scalars, shrunk out-of-fold rates of the ad and of each ad x user field cross,
+    and the mean and max out-of-fold token rates of the interest, keyword, topic and app bags."""
+    rows = segment_model_rows(spark, data_dir)
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))
+    return rows.select("aid", "uid", F.col("_y").cast("int").alias("label"), "segment", "part",
+                       *segment_features(), copies.alias("_copy")).drop("_copy")
+
+
 def segment_features() -> list[str]:
     keys = ["aid", *[f"aid_{u}" for u in SEGMENT_RATE_FIELDS]]
     return [*AD_ATTRS, *PROFILE_SCALARS, *[f"{s}_{n}" for n in keys for s in ("rate", "n")],
@@ -876,5 +886,5 @@ QUERIES = [
     "capacity_segments", "sharded_pair_export", "prune_rare_tokens", "keep_positive_tokens",
     "prune_tokens_per_group", "merge_token_fields", "multi_hot", "canonical_bags", "hash_fields", "cross_stats_job",
     "align_scores", "fit_per_segment", "hash_token_crosses", "fit_interaction_model", "factor_interactions",
-    "pad_sequences", "index_features", "pool_embeddings",
+    "pad_sequences", "index_features", "pool_embeddings", "lookalike_features",
 ]

@@ -107,3 +107,12 @@ def test_hash_fields_lines(spark, data_dir):
         label, _, rest = r.line.partition(" ")
         assert rest == " ".join(entries)
         assert int(label) in {1 if lab == 1 else 0 for lab in labels[(r.aid, r.uid)]}
+
+
+def test_lookalike_features_keep_pair_rows(spark, odd):
+    feats = lookalike.lookalike_features(spark, odd)
+    pairs = pd.read_parquet(f"{odd}/audience_pairs.parquet")
+    ads = pd.read_parquet(f"{odd}/audience_ads.parquet")
+    assert feats.count() == len(pairs[pairs["aid"].isin(ads["aid"])])
+    got = feats.groupBy("part").count().toPandas().set_index("part")["count"].to_dict()
+    assert got.get("score", 0) == int(pairs["label"].isna().sum())
