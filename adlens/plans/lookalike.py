@@ -289,6 +289,39 @@ def canonical_bags(spark: SparkSession, data_dir: str, fields: tuple = ("ct", "o
     return prof.select("uid", *[F.array_join(F.array_sort(F.col(f)), " ").alias(f) for f in fields])
 
 
+DUCK_PROFILE_LINES = """
+  SELECT TRY_CAST(regexp_extract(line, '(?:^|\\|)uid (\\d+)', 1) AS BIGINT) AS uid, max(line) AS line
+  FROM user_profiles GROUP BY 1
+"""
+
+
+def _duck_bag(field: str) -> str:
+    """A profile bag as a DuckDB list: NULL when the group is absent, tokens in line order."""
+    return (f"CASE WHEN regexp_matches(line, '(^|\\|){field}( |\\||$)') THEN list_filter(string_split("
+            f"regexp_extract(line, '(?:^|\\|){field} ([^|]*)', 1), ' '), lambda x: x <> '') END")
+
+
+MULTI_HOT_SQL = f"""
+SELECT uid, CAST(coalesce(len({_duck_bag('interest1')}), 0) AS INTEGER) AS n_tokens,
+       {", ".join(f"CASE WHEN list_contains({_duck_bag('interest1')}, '{v}') THEN 1 ELSE 0 END AS flag_{v}"
+                  for v in range(1, 11))}
+FROM ({DUCK_PROFILE_LINES}) WHERE uid IS NOT NULL
+"""
+
+CANONICAL_BAGS_SQL = f"""
+SELECT uid, {", ".join(f"array_to_string(list_sort({_duck_bag(f)}), ' ') AS {f}" for f in ("ct", "os", "marriageStatus"))}
+FROM ({DUCK_PROFILE_LINES}) WHERE uid IS NOT NULL
+"""
+
+
+PROFILE_TABLE_SQL = f"""
+SELECT uid, {", ".join(f"TRY_CAST(regexp_extract(line, '(?:^|\\|){c} ([^|]*)', 1) AS BIGINT) AS {c}"
+                       for c in PROFILE_SCALARS)},
+       {", ".join(f"{_duck_bag(b)} AS {b}" for b in PROFILE_BAGS)}
+FROM ({DUCK_PROFILE_LINES}) WHERE uid IS NOT NULL
+"""
+
+
 HASH_SCALARS = ["LBS", "age", "carrier", "consumptionAbility", "education", "gender", "creative_size", "house", "aid",
                 "advertiser_id", "campaign_id", "ad_category_id", "product_id", "product_type"]
 HASH_BAGS = ["topic1", "topic2", "topic3", "os", "ct", "marriageStatus", "kw1", "kw2", "kw3"]
