@@ -359,6 +359,16 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     return stratified_fold_table(_impressions(spark, data_dir), k)
 
 
+STRATIFIED_FOLDS_SQL = """
+WITH l AS (SELECT instance_id, max(click) AS click FROM display_impressions WHERE click IS NOT NULL GROUP BY 1)
+SELECT instance_id, click,
+       CAST((row_number() OVER (PARTITION BY click ORDER BY
+             ('0x' || substr(md5('strata:' || CAST(instance_id AS VARCHAR)), 1, 8))::BIGINT, instance_id) - 1) % 5
+            AS INTEGER) AS fold
+FROM l
+"""
+
+
 # ---------------------------------------------------------------------------
 # Evaluation with stand-in scores
 # ---------------------------------------------------------------------------

@@ -122,6 +122,30 @@ def sample_split(spark: SparkSession, data_dir: str, keep: float = 0.65, train_s
     return kept.select("aid", "uid", "label", part.alias("part"))
 
 
+SAMPLE_SPLIT_SQL = """
+WITH k AS (
+  SELECT aid, uid, label, CAST(aid AS VARCHAR) || '_' || CAST(uid AS VARCHAR) AS key
+  FROM audience_pairs WHERE label IS NOT NULL
+)
+SELECT aid, uid, label,
+       CASE WHEN ('0x' || substr(md5('part:' || key), 1, 8))::BIGINT / 4294967296.0 < 0.9 THEN 'train' ELSE 'valid' END
+         AS part
+FROM k WHERE ('0x' || substr(md5('sample:' || key), 1, 8))::BIGINT / 4294967296.0 < 0.65
+"""
+
+
+DUCK_PROFILE_LINES = """
+  SELECT TRY_CAST(regexp_extract(line, '(?:^|\\|)uid (\\d+)', 1) AS BIGINT) AS uid, max(line) AS line
+  FROM user_profiles GROUP BY 1
+"""
+
+
+def _duck_bag(field: str) -> str:
+    """A profile bag as a DuckDB list: NULL when the group is absent, tokens in line order."""
+    return (f"CASE WHEN regexp_matches(line, '(^|\\|){field}( |\\||$)') THEN list_filter(string_split("
+            f"regexp_extract(line, '(?:^|\\|){field} ([^|]*)', 1), ' '), lambda x: x <> '') END")
+
+
 def ad_row_counts(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("aid").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -210,6 +234,16 @@ def prune_rare_tokens(spark: SparkSession, data_dir: str, field: str = "interest
     return out.select("uid", bag.alias(field))
 
 
+PRUNE_RARE_TOKENS_SQL = f"""
+WITH p AS (SELECT uid, {_duck_bag('interest2')} AS bag FROM ({DUCK_PROFILE_LINES}) WHERE uid IS NOT NULL),
+t AS (SELECT uid, unnest(bag) AS tok, generate_subscripts(bag, 1) AS pos FROM p),
+v AS (SELECT tok FROM t GROUP BY tok HAVING count(*) >= 11),
+kept AS (SELECT uid, list(t.tok ORDER BY pos) AS toks FROM t JOIN v ON v.tok = t.tok GROUP BY uid)
+SELECT p.uid, CASE WHEN p.bag IS NULL THEN NULL ELSE coalesce(kept.toks, []::VARCHAR[]) END AS interest2
+FROM p LEFT JOIN kept ON kept.uid = p.uid
+"""
+
+
 def keep_positive_tokens(spark: SparkSession, data_dir: str, field: str = "kw1") -> DataFrame:
     """Each profile's ``kw1`` keeps, in order, tokens found at least 60 times over positive pair rows."""
     threshold = 60 if field in ("kw1", "kw2", "topic1", "topic2") else 20
@@ -289,18 +323,6 @@ def canonical_bags(spark: SparkSession, data_dir: str, fields: tuple = ("ct", "o
     return prof.select("uid", *[F.array_join(F.array_sort(F.col(f)), " ").alias(f) for f in fields])
 
 
-DUCK_PROFILE_LINES = """
-  SELECT TRY_CAST(regexp_extract(line, '(?:^|\\|)uid (\\d+)', 1) AS BIGINT) AS uid, max(line) AS line
-  FROM user_profiles GROUP BY 1
-"""
-
-
-def _duck_bag(field: str) -> str:
-    """A profile bag as a DuckDB list: NULL when the group is absent, tokens in line order."""
-    return (f"CASE WHEN regexp_matches(line, '(^|\\|){field}( |\\||$)') THEN list_filter(string_split("
-            f"regexp_extract(line, '(?:^|\\|){field} ([^|]*)', 1), ' '), lambda x: x <> '') END")
-
-
 MULTI_HOT_SQL = f"""
 SELECT uid, CAST(coalesce(len({_duck_bag('interest1')}), 0) AS INTEGER) AS n_tokens,
        {", ".join(f"CASE WHEN list_contains({_duck_bag('interest1')}, '{v}') THEN 1 ELSE 0 END AS flag_{v}"
