@@ -259,6 +259,17 @@ def keep_positive_tokens(spark: SparkSession, data_dir: str, field: str = "kw1")
     return out.select("uid", bag.alias(field))
 
 
+KEEP_POSITIVE_TOKENS_SQL = f"""
+WITH p AS (SELECT uid, {_duck_bag('kw1')} AS bag FROM ({DUCK_PROFILE_LINES}) WHERE uid IS NOT NULL),
+t AS (SELECT uid, unnest(bag) AS tok, generate_subscripts(bag, 1) AS pos FROM p),
+w AS (SELECT uid, count(*) AS w FROM audience_pairs WHERE label = 1 GROUP BY uid),
+v AS (SELECT tok FROM t JOIN w ON w.uid = t.uid GROUP BY tok HAVING sum(w.w) >= 60),
+kept AS (SELECT uid, list(t.tok ORDER BY pos) AS toks FROM t JOIN v ON v.tok = t.tok GROUP BY uid)
+SELECT p.uid, CASE WHEN p.bag IS NULL THEN NULL ELSE coalesce(kept.toks, []::VARCHAR[]) END AS kw1
+FROM p LEFT JOIN kept ON kept.uid = p.uid
+"""
+
+
 def prune_tokens_per_group(spark: SparkSession, data_dir: str, field: str = "interest1") -> DataFrame:
     """Per ad, bags keep tokens whose count over the ad's training rows exceeds max(30, 0.0003 x ad rows).
 
@@ -283,6 +294,24 @@ def prune_tokens_per_group(spark: SparkSession, data_dir: str, field: str = "int
     return pairs.select("aid", "uid").join(pruned.select("aid", "uid", bag.alias(field)), ["aid", "uid"])
 
 
+PRUNE_TOKENS_PER_GROUP_SQL = f"""
+WITH p AS (SELECT uid, {_duck_bag('interest1')} AS bag FROM ({DUCK_PROFILE_LINES}) WHERE uid IS NOT NULL),
+pp AS (SELECT aid, uid, count(*) AS copies, count(label) AS labelled FROM audience_pairs GROUP BY aid, uid),
+ad AS (SELECT aid, sum(copies) AS rows, sum(labelled) AS train FROM pp GROUP BY aid),
+t AS (SELECT pp.aid, pp.uid, pp.labelled, unnest(p.bag) AS tok, generate_subscripts(p.bag, 1) AS pos
+      FROM pp JOIN p ON p.uid = pp.uid),
+c AS (SELECT t.aid, t.tok FROM t JOIN ad ON ad.aid = t.aid WHERE t.labelled > 0
+      GROUP BY t.aid, t.tok, ad.rows HAVING sum(t.labelled) > greatest(30, floor(ad.rows * 0.0003))),
+kept AS (SELECT t.aid, t.uid, list(t.tok ORDER BY t.pos) AS toks FROM t JOIN c ON c.aid = t.aid AND c.tok = t.tok
+         GROUP BY t.aid, t.uid)
+SELECT r.aid, r.uid,
+       CASE WHEN p.bag IS NULL OR ad.train = 0 THEN p.bag ELSE coalesce(kept.toks, []::VARCHAR[]) END AS interest1
+FROM audience_pairs r JOIN ad ON ad.aid = r.aid
+LEFT JOIN p ON p.uid = r.uid
+LEFT JOIN kept ON kept.aid = r.aid AND kept.uid = r.uid
+"""
+
+
 def merge_token_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interest tokens of the five interest fields as one bag of 'i_token' entries with counts."""
     prof = profiles_of(spark, data_dir)
