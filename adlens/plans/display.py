@@ -9,7 +9,7 @@ from __future__ import annotations
 import itertools
 import logging
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -538,7 +538,8 @@ def train_stacked_model(rows: DataFrame, trees: int = STACK_TREES):
 
     Returns every row with ``p`` and the held-out AUC.  Leaves are one-hot
     encoded per tree (no level dropped) and stacked with the base features
-    into one sparse vector.
+    into one sparse vector.  The logistic head is stored under the shared
+    folder and scored from the stored copy.
     """
     feats = models.assemble(rows, ensemble_features(), out="base").withColumn("label", F.col("click").cast("double"))
     gbt = models.boosted_classifier("label", max_iter=trees, depth=3)
@@ -557,8 +558,14 @@ def train_stacked_model(rows: DataFrame, trees: int = STACK_TREES):
     scaler = StandardScaler(inputCol="base", outputCol="base_scaled", withMean=False, withStd=True).fit(head_rows)
     stacked = VectorAssembler(inputCols=[f"{c}_oh" for c in leaf_cols] + ["base_scaled"], outputCol="stacked")
     full = stacked.transform(scaler.transform(encoded))
-    head = LogisticRegression(featuresCol="stacked", labelCol="label", regParam=0.01, elasticNetParam=0.0).fit(
+    fitted = LogisticRegression(featuresCol="stacked", labelCol="label", regParam=0.01, elasticNetParam=0.0).fit(
         full.filter(F.col("fold").isin(3, 4)))
+    # The fitted model carries its training summary, which refers to the session; scoring with the
+    # stored copy keeps the scoring closure free of it (it cannot be serialized once the session
+    # has observed metrics).
+    path = new_output_dir(rows.sparkSession, "stacked_head")
+    fitted.write().save(path)
+    head = LogisticRegressionModel.load(path)
     scored = head.transform(full).withColumn("p", models.positive_probability("probability"))
     held = scored.filter(F.col("fold") == 0).withColumn("_g", F.lit(1))
     auc = metrics.roc_auc(held, "label", "p", ["_g"]).first().auc

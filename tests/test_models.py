@@ -156,3 +156,13 @@ def test_display_features_agree_with_parts(spark, sf001):
     prior = display.prior_period_rate(spark, sf001).select("instance_id", F.col("rate").alias("_r")).distinct()
     both = feats.join(prior, "instance_id")
     assert both.filter(~F.col("_r").eqNullSafe(F.col("prior_rate"))).count() == 0
+
+
+def test_stacked_model_after_observed_metrics(spark, sf001):
+    from pyspark.sql import Observation
+    seen = Observation("rows")
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 5
+    rows = display.ensemble_rows(read_table(spark, sf001, "display_impressions"))
+    scored, _ = display.train_stacked_model(rows, trees=3)
+    assert scored.filter(F.col("p").isNull()).count() == 0
