@@ -8,7 +8,6 @@ suggestion objects) and never through a Python UDF.
 
 from __future__ import annotations
 
-import itertools
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -1,8 +1,5 @@
 """The conversion feature table against plain Python over its own one-row-per-instance input."""
 
-import pandas as pd
-from pyspark.sql import functions as F
-
 from adlens.plans import conversion
 from adlens.sources.tables import read_table
 

@@ -4,7 +4,6 @@ history features against plain Python over the rollup."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from adlens.plans import exposure
 from adlens.sources.logs import parse_auction_log
