@@ -437,6 +437,31 @@ def hash_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def _duck_entry(field: int, text: str) -> str:
+    return f"'{field}:' || CAST((('0x' || md5({text}))::UHUGEINT % 999999) + 1 AS VARCHAR) || ':1'"
+
+
+HASH_FIELDS_SQL = f"""
+WITH prof AS (
+  SELECT uid, {", ".join(f"TRY_CAST(regexp_extract(line, '(?:^|\\|){c} ([^|]*)', 1) AS BIGINT) AS {c}"
+                         for c in PROFILE_SCALARS)},
+         {", ".join(f"{_duck_bag(b)} AS {b}" for b in HASH_BAGS)}
+  FROM ({DUCK_PROFILE_LINES}) WHERE uid IS NOT NULL
+), r AS (
+  SELECT p.aid, p.uid, p.label, {", ".join("a." + c for c in AD_ATTRS)}, {", ".join("prof." + c for c in PROFILE_SCALARS)},
+         {", ".join("prof." + b for b in HASH_BAGS)}
+  FROM audience_pairs p JOIN audience_ads a ON a.aid = p.aid LEFT JOIN prof ON prof.uid = p.uid
+)
+SELECT aid, uid,
+       CASE WHEN label = 1 THEN '1' ELSE '0' END || ' ' || array_to_string(list_concat(
+         list_filter([{", ".join(f"CASE WHEN {c} IS NOT NULL THEN {_duck_entry(i, repr(c + '_') + ' || CAST(' + c + ' AS VARCHAR)')} END"
+                                for i, c in enumerate(HASH_SCALARS))}], lambda x: x IS NOT NULL),
+         {", ".join(f"list_transform(coalesce({b}, []::VARCHAR[]), lambda t: {_duck_entry(len(HASH_SCALARS) + j, repr(b + '_') + ' || t')})"
+                    for j, b in enumerate(HASH_BAGS))}), ' ') AS line
+FROM r
+"""
+
+
 USER_FIELDS = ["age", "gender", "education", "consumptionAbility", "LBS", "carrier", "house"]
 CROSS_MIN_COUNT = 5
 CROSS_BINS = 100
