@@ -15,24 +15,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def right_singular_vectors(long: DataFrame, doc: str, index: str, value: str, n_terms: int, k: int) -> DataFrame:
-    """``index, v``: the top-``k`` right singular vectors of the (uncentred) document x term matrix,
-    one array of k values per term.  Signs follow MLlib's eigen solver."""
+def truncated_svd(long: DataFrame, doc: str, index: str, value: str, n_terms: int, k: int):
+    """The top-``k`` singular values and right singular vectors of the (uncentred) document x term
+    matrix: ``(values, basis)`` with ``basis`` as ``index, v`` rows, one array of k values per term.
+    Signs follow MLlib's eigen solver."""
     rows = long.groupBy(doc).agg(F.array_sort(F.collect_list(F.struct(index, value))).alias("_e"))
     vectors = rows.select("_e").rdd.map(
         lambda r: SparseVector(n_terms, [e[0] for e in r[0]], [float(e[1]) for e in r[0]]))
     svd = RowMatrix(vectors).computeSVD(k, computeU=False)
     v = svd.V.toArray()
     spark = long.sparkSession
-    return spark.createDataFrame([(i, [float(x) for x in v[i]]) for i in range(v.shape[0])], f"{index} int, v array<double>")
+    basis = spark.createDataFrame([(i, [float(x) for x in v[i]]) for i in range(v.shape[0])],
+                                  f"{index} int, v array<double>")
+    return [float(x) for x in svd.s.toArray()], basis
 
 
-def singular_values(long: DataFrame, doc: str, index: str, value: str, basis: DataFrame, k: int) -> list[float]:
-    """The ``k`` singular values matching ``basis``: the L2 norm of the matrix times each right
-    singular vector (one aggregate over the projected documents)."""
-    projected = project(long, doc, index, value, basis, k, "_p")
-    sq = projected.agg(*[F.sum(F.col("_p")[j] * F.col("_p")[j]).alias(f"_s{j}") for j in range(k)]).first()
-    return [float(sq[f"_s{j}"] or 0.0) ** 0.5 for j in range(k)]
+def right_singular_vectors(long: DataFrame, doc: str, index: str, value: str, n_terms: int, k: int) -> DataFrame:
+    """``index, v``: the top-``k`` right singular vectors of the document x term matrix."""
+    return truncated_svd(long, doc, index, value, n_terms, k)[1]
 
 
 def project(long: DataFrame, doc: str, index: str, value: str, basis: DataFrame, k: int, out: str = "vec") -> DataFrame:

@@ -962,8 +962,7 @@ def token_vectors(profiles: DataFrame, field: str, k: int = EMBEDDING_DIMENSIONS
     n_terms = vocab.count()
     k = max(1, min(k, n_terms - 1))
     indexed = long.join(vocab.select("token", "idx"), "token").withColumn("w", F.lit(1.0))
-    basis = vectors.right_singular_vectors(indexed, "uid", "idx", "w", n_terms, k)
-    scale = vectors.singular_values(indexed, "uid", "idx", "w", basis, k)
+    scale, basis = vectors.truncated_svd(indexed, "uid", "idx", "w", n_terms, k)
     return (basis.join(vocab.select("token", "idx"), "idx")
             .select("token", F.zip_with("v", F.lit(scale), lambda a, b: a * b).alias("v")))
 
