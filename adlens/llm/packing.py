@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,11 +17,31 @@ from adlens.sources.sinks import materialize
 from adlens.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 BUCKET_ROWS = 20_000
 
-# After white space, a space with more white space behind it would belong to the tokens before it.
-_JOINED_SPACES = re.compile(r"\s \s|  ")
+# How byte-level tokenizers cut text into words.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+class JoinedSpaces(Exception):
+    """A space with more white space behind it, whose tokens depend on the text before."""
+
+
+class EncodedWords(dict):
+    """Ids of words that follow a space, encoded when first asked for."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise JoinedSpaces
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        ids = self[word] = array("I", self.encode(" " + word)).tobytes()
+        return ids
 
 
 class ByteTokenizer:
@@ -40,23 +60,37 @@ class ByteTokenizer:
         step = parts["pre_tokenizer"] or {}
         self.by_word = step.get("type") == "ByteLevel" and step.get("use_regex", True) and \
             not step.get("add_prefix_space") and not parts["normalizer"] and not any(" " in s for s in self.special)
-        self.words: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ranked = self._by_rank(parts["model"]) if self.by_word else None
+        self.words = EncodedWords(ranked.encode_ordinary if ranked else
+                                  lambda word: self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    @staticmethod
+    def _by_rank(model: dict):
+        """The same encoding by token ranks, several times faster on single words; None if ids don't follow the merges."""
+        import tiktoken
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in visible]
+        byte_of = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+        ids = {token: i for token, i in model["vocab"].items() if all(c in byte_of for c in token)}
+        merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        if [ids.get(token) for token in merged] != [*range(256, 256 + len(merged))]:
+            return None
+        known = {*merged, *byte_of}
+        return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, special_tokens={},
+                                 mergeable_ranks={bytes(map(byte_of.get, t)): i for t, i in ids.items() if t in known})
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        if not self.by_word or _JOINED_SPACES.search(text) or any(s in text for s in self.special):
-            return self._whole([text])[0]
+        if not self.by_word or any(s in text for s in self.special):
+            return self._whole(text)
         first, *rest = text.split(" ")
-        missing = [w for w in dict.fromkeys(rest) if w not in self.words]
-        if missing:
-            if len(self.words) > CACHED_WORDS:
-                self.words.clear()
-                missing = list(dict.fromkeys(rest))
-            self.words.update(zip(missing, self._whole([" " + w for w in missing])))
-        return self._whole([first])[0] + b"".join(map(self.words.__getitem__, rest))
+        try:
+            return self._whole(first) + b"".join(map(self.words.__getitem__, rest))
+        except JoinedSpaces:
+            return self._whole(text)
 
 
 def _piece_batches(path: str, capacity: int, end_id: int):
