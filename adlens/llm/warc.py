@@ -126,6 +126,7 @@ def captures(records: DataFrame) -> DataFrame:
     parts = {"record": (main, ["record_id", "refers_to", "record_type", "uri", "payload", "payload_bytes", "payload_digest"]),
              "request": (F.col("record_type") == "request", ["record_id", "uri"]),
              "metadata": (F.col("record_type") == "metadata", ["record_id", "fields"])}
+    parts = {part: (which, [c for c in cols if c in records.columns]) for part, (which, cols) in parts.items()}
     joined = records.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture")).agg(
         *[F.first(F.when(which, F.col(c)), ignorenulls=True).alias(f"{part}_{c}") for part, (which, cols) in parts.items() for c in cols])
     return joined.select("capture", *[F.struct(*[F.col(f"{part}_{c}").alias(c) for c in cols]).alias(part) for part, (_, cols) in parts.items()])
@@ -135,7 +136,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages written to web archives and read back, with the digest and kind of each capture."""
     path = new_output_dir(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), path)
-    found = captures(read_archives(spark, path))
+    found = captures(read_archives(spark, path).drop("payload"))
     fields = F.col("metadata.fields")
     return found.select(fields["capture"].cast("bigint").alias("page_id"), fields["payload-bytes"].cast("bigint").alias("payload_bytes"),
                         F.col("record.payload_digest"), F.col("record.record_type"),
