@@ -153,19 +153,7 @@ def with_rewritten_prefix(df: DataFrame, prefix: str, entries: str, out: str = "
     return staged.withColumn(out, result).drop(*[c for c in staged.columns if c.startswith("_rw_")])
 
 
-def word_terms(c, ngram_max: int = 2) -> Column:
-    """Lower-cased word tokens and, for ``ngram_max`` 2, adjacent token pairs joined by a space."""
-    tokens = F.regexp_extract_all(F.lower(col_or(c)), F.lit(WORD_TOKEN_PATTERN), 0)
-    if ngram_max == 1:
-        return tokens
-    pairs = F.when(F.size(tokens) > 1, F.transform(
-        F.sequence(F.lit(1), F.size(tokens) - 1),
-        lambda i: F.concat_ws(" ", F.element_at(tokens, i), F.element_at(tokens, i + 1)))
-    ).otherwise(F.array().cast("array<string>"))
-    return F.concat(tokens, pairs)
-
-
 def char_terms(c) -> Column:
-    """Lower-cased characters and adjacent character pairs of a text, for texts without word breaks."""
+    """Lower-cased characters and adjacent character pairs of a text without white space, for texts without word breaks."""
     s = F.lower(col_or(c))
-    return F.filter(F.concat(chars(s), char_bigrams(s)), lambda t: t != "")
+    return F.filter(F.concat(chars(s), char_bigrams(s)), lambda t: (t != "") & ~t.rlike(r"[\s\p{Z}]"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import col_or, one_row
-from adlens.operators.joins import fits_broadcast
+from adlens.sources.sinks import materialize
 
 SCORE_FOLD = -1
 NULL_TOKEN = "null"
@@ -100,16 +100,12 @@ def collapse_rare(df: DataFrame, cols: list[str], min_count: int, rare_value=-1)
     """Values seen fewer than ``min_count`` times (over all rows) become ``rare_value``; NULL stays NULL.
 
     Counts come from one unpivoted aggregation (its exchange is reused by
-    every column's join).  Each column's rare-value list is joined back on the
-    value; when the rare lists together pass one size check they are
-    broadcast, so the rows are not shuffled once per column.
+    every column's join).  Each column's rare-value list is joined back on the value.
     """
     counts = value_counts(df, cols).filter(F.col("n") < min_count).select("column", "value")
-    small = fits_broadcast(counts)
     out = df
     for c in cols:
         rare = counts.filter(F.col("column") == c).select(F.col("value").alias(f"_rare_{c}"))
-        rare = F.broadcast(rare) if small else rare
         out = out.join(rare, out[c].cast("string") == rare[f"_rare_{c}"], "left")
         out = out.withColumn(c, F.when(F.col(f"_rare_{c}").isNotNull(), F.lit(rare_value).cast(df.schema[c].dataType))
                              .otherwise(F.col(c))).drop(f"_rare_{c}")
@@ -158,7 +154,8 @@ def dense_rank_codes(values: DataFrame, group: str, value: str, code: str = "cod
     times the number of groups.
     """
     ordered = values.select(group, value, *extra).distinct().orderBy(group, value)
-    tagged = ordered.withColumn("_pid", F.spark_partition_id())
+    # Stored once: a range sort planned twice could draw other bounds, and the offsets would not fit.
+    tagged = materialize(ordered.withColumn("_pid", F.spark_partition_id()), "ranks")
     local = tagged.withColumn("_local", F.row_number().over(
         Window.partitionBy("_pid", group).orderBy(value)) - 1)
     sizes = tagged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))

@@ -25,20 +25,17 @@ def document_frequency(counts: DataFrame, term: str = "term") -> DataFrame:
     return counts.groupBy(term).agg(F.count(F.lit(1)).alias("df"))
 
 
-def filter_by_document_frequency(counts: DataFrame, doc: str, term: str, min_df: int = 1,
-                                 max_df: float | None = None) -> DataFrame:
-    """Keeps terms found in at least ``min_df`` documents (and at most ``max_df`` of them, a share)."""
-    df = document_frequency(counts, term)
-    cond = F.col("df") >= min_df
-    if max_df is not None:
-        n_docs = one_row(counts.select(doc).distinct().agg(F.count(F.lit(1)).alias("docs")))["docs"]
-        cond = cond & (F.col("df") <= F.lit(max_df) * n_docs)
-    return counts.join(df.filter(cond).select(term), term)
+def filter_by_document_frequency(counts: DataFrame, term: str, min_df: int = 1) -> DataFrame:
+    """Keeps terms found in at least ``min_df`` documents."""
+    return counts.join(document_frequency(counts, term).filter(F.col("df") >= min_df).select(term), term)
+
 
+def tfidf(counts: DataFrame, docs: DataFrame, doc: str, term: str, n: str, min_df: int = 1, max_df: float | None = None) -> DataFrame:
+    """``tf * (ln((1 + N) / (1 + df)) + 1)`` normalised to unit L2 length per document.
 
-def tfidf(counts: DataFrame, doc: str, term: str, n: str, min_df: int = 1, max_df: float | None = None) -> DataFrame:
-    """``tf * (ln((1 + N) / (1 + df)) + 1)`` normalised to unit L2 length per document."""
-    n_docs = one_row(counts.select(doc).distinct().agg(F.count(F.lit(1)).alias("docs")))["docs"]
+    ``docs`` has one row per document; those without terms count in N too.
+    """
+    n_docs = one_row(docs.agg(F.count(F.lit(1)).alias("docs")))["docs"]
     df = document_frequency(counts, term)
     cond = F.col("df") >= min_df
     if max_df is not None:

@@ -382,19 +382,18 @@ FROM (SELECT user_id, {DUCK_DAY} - DATE '{FIRST_DAY}' AS d FROM conversion_log)
 
 
 def activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user, item and shop: activity on the seven base days against the recent day."""
+    """Per user, item and shop: activity on the seven base days against the recent day (0 where none)."""
     log = read_table(spark, data_dir, LOG)
     base_from = F.lit(FIRST_DAY).cast("date")
     recent = F.lit(RECENT_DAY).cast("date")
     long = _entities_long(log.select(*ENTITIES.values(), epoch_day("context_timestamp").alias("_day")), ["_day"])
-    long = long.filter((F.col("_day") >= base_from) & (F.col("_day") <= recent))
     daily = long.groupBy("entity", "entity_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    is_base = F.col("_day") < recent
+    is_base, is_recent = (F.col("_day") >= base_from) & (F.col("_day") < recent), F.col("_day") == recent
     agg = daily.groupBy("entity", "entity_id").agg(
         F.count_if(is_base).cast("int").alias("active_days"),
         F.coalesce(F.sum(F.when(is_base, F.col("_n"))), F.lit(0)).alias("base_sum"),
         F.coalesce(F.sum(F.when(is_base, F.col("_n") * F.col("_n"))), F.lit(0)).alias("_sq"),
-        F.coalesce(F.sum(F.when(~is_base, F.col("_n"))), F.lit(0)).alias("_recent"))
+        F.coalesce(F.sum(F.when(is_recent, F.col("_n"))), F.lit(0)).alias("_recent"))
     mean = F.col("base_sum") / 7.0
     var = (F.col("_sq") - F.col("base_sum") * F.col("base_sum") / 7.0) / 6.0
     return agg.select(
@@ -411,7 +410,7 @@ WITH long AS (
   UNION ALL SELECT 'item', item_id, {DUCK_DAY} FROM conversion_log
   UNION ALL SELECT 'shop', shop_id, {DUCK_DAY} FROM conversion_log
 ), ids AS (
-  SELECT DISTINCT entity, entity_id FROM long WHERE day BETWEEN DATE '{FIRST_DAY}' AND DATE '{RECENT_DAY}'
+  SELECT DISTINCT entity, entity_id FROM long
 ), grid AS (
   SELECT entity, entity_id, DATE '{FIRST_DAY}' + CAST(i AS INTEGER) AS day FROM ids, range(7) t(i)
 ), base AS (
@@ -427,7 +426,7 @@ WITH long AS (
 )
 SELECT b.entity, b.entity_id, active_days, base_mean, base_sum, base_std,
        base_sum + coalesce(recent, 0) AS total, coalesce(recent, 0) - base_mean AS recent_minus_mean,
-       coalesce(recent, 0) / (base_sum + coalesce(recent, 0)) AS recent_share
+       coalesce(recent, 0) / nullif(base_sum + coalesce(recent, 0), 0) AS recent_share
 FROM b LEFT JOIN r ON r.entity = b.entity AND r.entity_id = b.entity_id
 """
 
@@ -711,11 +710,15 @@ def fit_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase probability of every row to score.  The feature table, the fitted model and a score file
     (``instance_id,p`` with 6 decimals) are written under the shared folder."""
     base = new_output_dir(spark, "click_model")
-    rows = materialize(model_rows(read_table(spark, data_dir, LOG)), "click_model", f"{base}/features")
+    log = read_table(spark, data_dir, LOG)
+    rows = materialize(model_rows(log), "click_model", f"{base}/features")
     model, shift, scored = train_click_model(rows)
     model.write().save(f"{base}/model")
     spark.createDataFrame([(shift,)], "log_odds_shift double").write.parquet(f"{base}/calibration")
-    out = scored.filter(F.col("split") == "score").select("instance_id", "p")
+    # An instance is scored once, and its score is given for each of its rows.
+    copies = clean_log(log).filter(F.col("split") == "score").groupBy("instance_id").agg(F.count(F.lit(1)).alias("_copies"))
+    repeats = F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_copy")
+    out = scored.filter(F.col("split") == "score").join(copies, "instance_id").select("instance_id", "p", repeats).drop("_copy")
     write_delimited(out.select("instance_id", format_fixed("p", 6).alias("p")), f"{base}/scores",
                     order_by=["instance_id"])
     return out

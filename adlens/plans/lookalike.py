@@ -20,7 +20,6 @@ from adlens.functions.columns import one_row
 from adlens.functions.hashing import hash_fold, hash_unit, md5_mod
 from adlens.operators import encoding, metrics, models, vectors
 from adlens.operators.encoding import SCORE_FOLD
-from adlens.operators.joins import bounded_broadcast
 from adlens.session import new_output_dir
 from adlens.sources.logs import PROFILE_BAGS, PROFILE_SCALARS, parse_profiles
 from adlens.sources.sinks import materialize, write_lines, write_table
@@ -84,7 +83,7 @@ SELECT u.uid, count(*) AS pair_rows FROM u JOIN audience_pairs p ON p.uid = u.ui
 def enriched_pairs(spark, data_dir, pairs: DataFrame | None = None) -> DataFrame:
     """Pairs with their ad attributes (inner join) and the user's scalar profile fields (left join)."""
     pairs = _pairs(spark, data_dir) if pairs is None else pairs
-    ads = bounded_broadcast(_ads(spark, data_dir).select("aid", *AD_ATTRS))
+    ads = _ads(spark, data_dir).select("aid", *AD_ATTRS)
     scalars = profiles_of(spark, data_dir).select("uid", *PROFILE_SCALARS)
     return pairs.join(ads, "aid").join(scalars, "uid", "left")
 
@@ -227,7 +226,7 @@ def prune_rare_tokens(spark: SparkSession, data_dir: str, field: str = "interest
     prof = _bag_stage(spark, data_dir, field)
     exploded = prof.select("uid", F.posexplode(field).alias("_pos", "_tok"))
     vocab = exploded.groupBy("_tok").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_count).select("_tok")
-    kept = _rebuild_bags(exploded.join(bounded_broadcast(vocab), "_tok"), ["uid"], field)
+    kept = _rebuild_bags(exploded.join(vocab, "_tok"), ["uid"], field)
     out = prof.join(kept, "uid", "left")
     bag = F.when(F.col(field).isNull(), F.lit(None)).otherwise(
         F.coalesce(F.col(f"_kept_{field}"), F.array().cast("array<string>")))
@@ -252,7 +251,7 @@ def keep_positive_tokens(spark: SparkSession, data_dir: str, field: str = "kw1")
     exploded = prof.select("uid", F.posexplode(field).alias("_pos", "_tok"))
     vocab = (exploded.join(positives, "uid").groupBy("_tok").agg(F.sum("_w").alias("_n"))
              .filter(F.col("_n") >= threshold).select("_tok"))
-    kept = _rebuild_bags(exploded.join(bounded_broadcast(vocab), "_tok"), ["uid"], field)
+    kept = _rebuild_bags(exploded.join(vocab, "_tok"), ["uid"], field)
     out = prof.join(kept, "uid", "left")
     bag = F.when(F.col(field).isNull(), F.lit(None)).otherwise(
         F.coalesce(F.col(f"_kept_{field}"), F.array().cast("array<string>")))
@@ -284,11 +283,11 @@ def prune_tokens_per_group(spark: SparkSession, data_dir: str, field: str = "int
     exploded = per_pair.select("aid", "uid", "_labelled").join(
         prof.select("uid", F.posexplode(field).alias("_pos", "_tok")), "uid")
     counts = (exploded.filter(F.col("_labelled") > 0).groupBy("aid", "_tok").agg(F.sum("_labelled").alias("_n"))
-              .join(bounded_broadcast(ad_rows), "aid")
+              .join(ad_rows, "aid")
               .filter(F.col("_n") > F.greatest(F.lit(30), F.floor(F.col("_rows") * 0.0003))).select("aid", "_tok"))
     kept = _rebuild_bags(exploded.join(counts, ["aid", "_tok"]), ["aid", "uid"], field)
     pruned = (per_pair.select("aid", "uid").join(prof, "uid", "left").join(kept, ["aid", "uid"], "left")
-              .join(bounded_broadcast(ad_rows.select("aid", "_train")), "aid"))
+              .join(ad_rows.select("aid", "_train"), "aid"))
     bag = (F.when(F.col(field).isNull() | (F.col("_train") == 0), F.col(field))
            .otherwise(F.coalesce(F.col(f"_kept_{field}"), F.array().cast("array<string>"))))
     return pairs.select("aid", "uid").join(pruned.select("aid", "uid", bag.alias(field)), ["aid", "uid"])
@@ -426,7 +425,7 @@ def field_aware_lines(rows: DataFrame, bins: int = HASH_BINS) -> Column:
 
 def hash_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field-aware hashed training lines of every pair; the lines are written as text files."""
-    ads = bounded_broadcast(_ads(spark, data_dir).select("aid", *AD_ATTRS))
+    ads = _ads(spark, data_dir).select("aid", *AD_ATTRS)
     prof = profiles_of(spark, data_dir).select("uid", *PROFILE_SCALARS, *HASH_BAGS)
     users = prof.select("uid", *PROFILE_SCALARS).join(user_bag_entries(prof), "uid", "left")
     rows = _pairs(spark, data_dir).join(ads, "aid").join(users, "uid", "left")
@@ -588,32 +587,32 @@ def segment_model_rows(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     pairs = _pairs(spark, data_dir)
     segments = pack_segments(ad_row_counts(pairs)).select("aid", "segment")
     grouped = pairs.groupBy("aid", "uid", "label").agg(F.count(F.lit(1)).alias("_copies"))
-    rows = enriched_pairs(spark, data_dir, grouped).join(bounded_broadcast(segments), "aid")
+    rows = enriched_pairs(spark, data_dir, grouped).join(segments, "aid")
     pair_key = F.concat_ws("_", F.col("aid").cast("string"), F.col("uid").cast("string"))
     y = F.when(F.col("label") == 1, F.lit(1)).when(F.col("label").isNotNull(), F.lit(0))
     part = (F.when(F.col("label").isNull(), F.lit("score"))
             .when(hash_unit(pair_key, "part") < 1 - VALID_SHARE, F.lit("train")).otherwise(F.lit("valid")))
     rows = rows.select("*", y.alias("_y"), part.alias("part"),
-                       F.when(F.col("label").isNull(), F.lit(SCORE_FOLD)).otherwise(hash_fold(pair_key, k))
-                       .alias("fold"))
+                       F.when(part != "train", F.lit(SCORE_FOLD)).otherwise(hash_fold(pair_key, k)).alias("fold"))
+    # Rates are learned from training rows only; every other row gets the rate over all of them.
+    learned = rows.withColumn("_known", F.when(F.col("part") == "train", F.col("_y"))).withColumn("_row_fold", F.col("fold"))
     keys = {"aid": F.col("aid")}
     keys.update({f"aid_{u}": encoding.cross_key("aid", u) for u in SEGMENT_RATE_FIELDS})
-    fitting = rows.filter(F.col("part") != "valid")
-    rates = encoding.shrunk_oof_rates(fitting, keys, "_y", "fold", ["aid", "uid"], k, weight="_copies")
+    rates = encoding.shrunk_oof_rates(learned, keys, "_known", "fold", ["aid", "uid", "_row_fold"], k,
+                                      weight="_copies").withColumnRenamed("_row_fold", "fold")
     bags = profiles_of(spark, data_dir).select("uid", *SEGMENT_TOKEN_BAGS)
-    tokens = token_rate_features(fitting.select("aid", "uid", "_y", "fold", "_copies").join(bags, "uid", "left"),
-                                 SEGMENT_TOKEN_BAGS, "_y", "fold", k)
-    return rows.join(rates, ["aid", "uid"], "left").join(tokens, ["aid", "uid"], "left")
+    tokens = token_rate_features(learned.select("aid", "uid", "_known", "fold", "_copies").join(bags, "uid", "left"),
+                                 SEGMENT_TOKEN_BAGS, "_known", "fold", k)
+    return rows.join(rates, ["aid", "uid", "fold"], "left").join(tokens, ["aid", "uid", "fold"], "left")
 
 
 def token_rate_features(rows: DataFrame, bags: list[str], label: str, fold: str, k: int = 5,
                         prior_rows: float = 200.0) -> DataFrame:
-    """Per (aid, uid): mean and max over the user's tokens of each bag of the token's shrunk
+    """Per (aid, uid, fold): mean and max over the user's tokens of each bag of the token's shrunk
     out-of-fold label rate (``tok_mean_<bag>``, ``tok_max_<bag>``).
 
     All bags are unpivoted to (bag, token) rows and aggregated once per (bag,
-    token, fold); the rate table has one row per token and fold, so it is
-    broadcast when its checked size allows and shuffled otherwise.
+    token, fold); the rate table has one row per token and fold.
     """
     entries = F.array(*[F.struct(F.lit(b).alias("bag"), F.coalesce(F.col(b), F.array().cast("array<string>"))
                                  .alias("toks")) for b in bags])
@@ -627,11 +626,11 @@ def token_rate_features(rows: DataFrame, bags: list[str], label: str, fold: str,
         (F.sum(F.col(label) * F.col("_copies")) / F.sum("_copies")).alias("p")))["p"]
     rated = sums.select("bag", "token", fold, ((F.col("_p") + prior_rows * prior)
                                                / (F.col("_n") + prior_rows)).alias("_r"))
-    joined = long.join(bounded_broadcast(rated), ["bag", "token", fold], "left")
-    per_bag = joined.groupBy("aid", "uid", "bag").agg(F.avg("_r").alias("mean"), F.max("_r").alias("max"))
-    wide = per_bag.groupBy("aid", "uid").pivot("bag", bags).agg(F.first("mean").alias("mean"),
+    joined = long.join(rated, ["bag", "token", fold], "left")
+    per_bag = joined.groupBy("aid", "uid", fold, "bag").agg(F.avg("_r").alias("mean"), F.max("_r").alias("max"))
+    wide = per_bag.groupBy("aid", "uid", fold).pivot("bag", bags).agg(F.first("mean").alias("mean"),
                                                                 F.first("max").alias("max"))
-    return wide.select("aid", "uid", *[F.col(f"{b}_{s}").alias(f"tok_{s}_{b}") for b in bags for s in ("mean", "max")])
+    return wide.select("aid", "uid", fold, *[F.col(f"{b}_{s}").alias(f"tok_{s}_{b}") for b in bags for s in ("mean", "max")])
 
 
 def lookalike_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -727,7 +726,7 @@ def token_cross_entries(rows: DataFrame, bins: int = HASH_BINS) -> DataFrame:
 
 def hash_token_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed interest-token x ad crosses of every pair row (repeats kept), as a space-separated entry list."""
-    ads = bounded_broadcast(_ads(spark, data_dir).select("aid", "ad_category_id", "product_type"))
+    ads = _ads(spark, data_dir).select("aid", "ad_category_id", "product_type")
     prof = profiles_of(spark, data_dir).select("uid", *CROSS_BAGS)
     pairs = _pairs(spark, data_dir).groupBy("aid", "uid").agg(F.count(F.lit(1)).alias("_copies"))
     rows = pairs.join(ads, "aid").join(prof, "uid", "left")
@@ -750,7 +749,7 @@ def fm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (aid, uid, label) rows with copy count, 0/1 label, train/valid/score part and
     ``tokens``: the distinct ``name_value`` tokens of the ad fields, user scalars and bags."""
     pairs = _pairs(spark, data_dir).groupBy("aid", "uid", "label").agg(F.count(F.lit(1)).alias("_copies"))
-    ads = bounded_broadcast(_ads(spark, data_dir).select("aid", *AD_ATTRS))
+    ads = _ads(spark, data_dir).select("aid", *AD_ATTRS)
     prof = profiles_of(spark, data_dir).select("uid", *PROFILE_SCALARS, *FM_BAGS)
     rows = pairs.join(ads, "aid").join(prof, "uid", "left")
     scalars = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.concat(F.lit(f"{c}_"), F.col(c).cast("string")))
@@ -768,10 +767,15 @@ def fm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.array_distinct(F.concat(scalars, *bags)).alias("tokens"))
 
 
+# The largest size that the vectorizer accepts, so that no token is left out for its rank.
+MAX_VOCABULARY = 2**31 - 1
+
+
 def fit_factorization_machine(rows: DataFrame, factors: int = FM_FACTORS, max_iter: int = 30, min_df: int = 5):
     """Binary token vectors (tokens in at least ``min_df`` rows) and a factorisation-machine classifier
     fitted on the 'train' rows.  Returns the vectorizer model, the classifier and the vectorised rows."""
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=float(min_df)).fit(
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=float(min_df),
+                                 vocabSize=MAX_VOCABULARY).fit(
         rows.filter(F.col("part") == "train"))
     feats = vectorizer.transform(rows)
     fm = FMClassifier(labelCol="_y", featuresCol="features", factorSize=factors, maxIter=max_iter, stepSize=0.05,
@@ -827,7 +831,7 @@ def factor_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = materialize(fm_rows(spark, data_dir), "factor_interactions")
     vectorizer, fm, _ = fit_factorization_machine(rows)
     weights = fm_weight_table(spark, vectorizer, fm)
-    keys = ["aid", "uid", "label"]
+    keys = ["aid", "uid"]
     margins = factor_margins(rows.filter(F.col("part") == "score"), weights, float(fm.intercept), FM_FACTORS, keys)
     return margins.select("aid", "uid", "margin", models.sigmoid("margin").alias("p"))
 
@@ -877,7 +881,7 @@ def padded_sequences(profiles: DataFrame, vocab: DataFrame, length: int = SEQUEN
     per_token = (profiles.select("uid", F.inline(entries))
                  .select("uid", "_j", F.posexplode("_t").alias("_pos", "_tok"))
                  .withColumn("token", F.concat_ws("_", F.col("_j").cast("string"), F.col("_tok"))))
-    ids = (per_token.join(bounded_broadcast(vocab), "token", "left")
+    ids = (per_token.join(vocab, "token", "left")
            .withColumn("id", F.coalesce(F.col("id"), unknown).cast("int")))
     per_user = ids.groupBy("uid").agg(F.array_sort(F.collect_list(F.struct("_j", "_pos", "id"))).alias("_e"))
     users = profiles.select("uid").join(per_user, "uid", "left")
@@ -924,7 +928,7 @@ def index_features(spark: SparkSession, data_dir: str) -> DataFrame:
     pair, then expanded back to every pair row.
     """
     pairs = _pairs(spark, data_dir).groupBy("aid", "uid").agg(F.count(F.lit(1)).alias("_copies"))
-    ads = bounded_broadcast(_ads(spark, data_dir).select("aid", *AD_ATTRS))
+    ads = _ads(spark, data_dir).select("aid", *AD_ATTRS)
     prof = profiles_of(spark, data_dir).select("uid", *PROFILE_SCALARS, *CANONICAL_BAGS)
     prof = prof.select("uid", *PROFILE_SCALARS,
                        *[F.array_join(F.array_sort(F.col(b)), " ").alias(b) for b in CANONICAL_BAGS])
@@ -933,7 +937,7 @@ def index_features(spark: SparkSession, data_dir: str) -> DataFrame:
     position = F.array(*[F.lit(c) for c in INDEX_FIELDS])
     long = (encoding.unpivot_keys(rows, {c: encoding.cross_key(c) for c in INDEX_FIELDS}, ["aid", "uid"])
             .withColumnRenamed("feature", "column").withColumnRenamed("key", "value"))
-    mapped = long.join(bounded_broadcast(space), ["column", "value"]).withColumn(
+    mapped = long.join(space, ["column", "value"]).withColumn(
         "_p", F.array_position(position, F.col("column")))
     per_pair = (mapped.groupBy("aid", "uid").agg(F.array_sort(F.collect_list(F.struct("_p", "index"))).alias("_e"))
                 .select("aid", "uid", F.transform("_e", lambda e: e["index"]).alias("indices")))
@@ -971,7 +975,7 @@ def pooled_vectors(profiles: DataFrame, field: str, table: DataFrame, k: int) ->
     """``uid, vec``: the mean over the user's ``field`` tokens (repeats counted) of their vectors; a
     token without a vector counts as zeros and an empty or missing bag gives the zero vector."""
     long = profiles.select("uid", F.explode(F.col(field)).alias("token"))
-    joined = long.join(bounded_broadcast(table), "token", "left")
+    joined = long.join(table, "token", "left")
     sums = [F.sum(F.coalesce(F.col("v")[j], F.lit(0.0))).alias(f"_d{j}") for j in range(k)]
     agg = joined.groupBy("uid").agg(F.count(F.lit(1)).alias("_n"), *sums)
     means = agg.select("uid", F.array(*[F.col(f"_d{j}") / F.col("_n") for j in range(k)]).alias("vec"))

@@ -16,7 +16,6 @@ from adlens.functions import text
 from adlens.functions.hashing import hash_fold
 from adlens.operators import encoding, metrics, tokens, vectors
 from adlens.operators.encoding import SCORE_FOLD
-from adlens.operators.joins import bounded_broadcast
 from adlens.session import new_output_dir
 from adlens.sources.sinks import materialize, write_table
 from adlens.sources.tables import read_table
@@ -269,23 +268,23 @@ SELECT log_id, label, score, rank FROM r WHERE rank <= 100
 
 
 def _title_terms(spark, data_dir) -> DataFrame:
-    titles = read_table(spark, data_dir, TABLE).select(F.col("title").alias("doc")).distinct()
-    return tokens.term_counts(titles, "doc", text.word_terms(F.col("doc")))
+    titles = clean_rows(read_table(spark, data_dir, TABLE)).select(F.col("title").alias("doc")).distinct()
+    return tokens.term_counts(titles, "doc", text.char_terms(F.col("doc")))
 
 
 def count_vectors(spark: SparkSession, data_dir: str, min_df: int = 5) -> DataFrame:
-    """Counts of lower-cased 1-2-gram word terms of each distinct title, terms in at least 5 titles."""
+    """Counts of lower-cased characters and adjacent character pairs of each distinct title, terms in at least 5 titles."""
     counts = _title_terms(spark, data_dir)
-    kept = tokens.filter_by_document_frequency(counts, "doc", "term", min_df=min_df)
+    kept = tokens.filter_by_document_frequency(counts, "term", min_df=min_df)
     return kept.select(F.col("doc").alias("title"), "term", "n")
 
 
-DUCK_TERMS = r"""list_concat(t, CASE WHEN len(t) > 1 THEN list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])
-                 ELSE []::VARCHAR[] END)"""
+DUCK_TERMS = r"""list_filter(list_concat(t, list_transform(range(1, len(t)), lambda i: t[i] || t[i + 1])),
+                             lambda x: NOT regexp_matches(x, '[\s\p{Z}]'))"""
 
 COUNT_VECTORS_SQL = f"""
-WITH d AS (SELECT DISTINCT title FROM search_log),
-tk AS (SELECT title, regexp_extract_all(lower(title), '[\\p{{L}}\\p{{N}}\\p{{M}}_]{{2,}}') AS t FROM d),
+WITH d AS (SELECT DISTINCT title FROM search_log WHERE {DUCK_VALID}),
+tk AS (SELECT title, string_split(lower(title), '') AS t FROM d),
 terms AS (SELECT title, unnest({DUCK_TERMS}) AS term FROM tk),
 c AS (SELECT title, term, count(*) AS n FROM terms GROUP BY title, term),
 df AS (SELECT term FROM c GROUP BY term HAVING count(*) >= 5)
@@ -294,17 +293,16 @@ SELECT title, c.term, n FROM c JOIN df ON c.term = df.term
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str, min_df: int = 5, max_df: float = 0.8) -> DataFrame:
-    """L2-normalised smoothed tf-idf of 1-2-gram terms over one corpus of prefixes and titles."""
-    return corpus_tfidf(spark, data_dir, text.word_terms, min_df, max_df)
+    """L2-normalised smoothed tf-idf of characters and adjacent character pairs over one corpus of prefixes and titles."""
+    return corpus_tfidf(spark, data_dir, min_df, max_df)
 
 
-def corpus_tfidf(spark: SparkSession, data_dir: str, terms, min_df: int = 5, max_df: float = 0.8) -> DataFrame:
-    """``text, term, weight``: tf-idf over the distinct prefixes and titles, with ``terms`` (a column
-    function) splitting each text."""
+def corpus_tfidf(spark: SparkSession, data_dir: str, min_df: int = 5, max_df: float = 0.8) -> DataFrame:
+    """``text, term, weight``: tf-idf of character terms over the distinct prefixes and titles."""
     rows = clean_rows(read_table(spark, data_dir, TABLE))
     docs = rows.select(F.col("prefix").alias("doc")).union(rows.select(F.col("title").alias("doc"))).distinct()
-    counts = tokens.term_counts(docs, "doc", terms(F.col("doc")))
-    weights = tokens.tfidf(counts, "doc", "term", "n", min_df=min_df, max_df=max_df)
+    counts = tokens.term_counts(docs, "doc", text.char_terms(F.col("doc")))
+    weights = tokens.tfidf(counts, docs, "doc", "term", "n", min_df=min_df, max_df=max_df)
     return weights.select(F.col("doc").alias("text"), "term", "weight")
 
 
@@ -313,7 +311,7 @@ WITH docs AS (SELECT DISTINCT doc FROM (
         SELECT {DUCK_PREFIX} AS doc FROM search_log WHERE {DUCK_VALID}
         UNION ALL SELECT title FROM search_log WHERE {DUCK_VALID})),
 nd AS (SELECT count(*) AS n FROM docs),
-tk AS (SELECT doc, regexp_extract_all(lower(doc), '[\\p{{L}}\\p{{N}}\\p{{M}}_]{{2,}}') AS t FROM docs),
+tk AS (SELECT doc, string_split(lower(doc), '') AS t FROM docs),
 terms AS (SELECT doc, unnest({DUCK_TERMS}) AS term FROM tk),
 c AS (SELECT doc, term, count(*) AS tf FROM terms GROUP BY doc, term),
 df AS (SELECT term, count(*) AS df FROM c GROUP BY term),
@@ -356,7 +354,7 @@ def lsa_basis(spark: SparkSession, data_dir: str, k: int = LSA_DIMENSIONS):
     terms are characters and character pairs; word terms would leave almost
     every text without a term shared by five texts.
     """
-    weights = corpus_tfidf(spark, data_dir, text.char_terms)
+    weights = corpus_tfidf(spark, data_dir)
     vocab = encoding.dense_rank_codes(weights.select(F.lit(0).alias("_g"), "term"), "_g", "term", "idx")
     long = weights.join(vocab.select("term", "idx"), "term")
     n_terms = vocab.count()
@@ -434,8 +432,8 @@ def search_features(spark: SparkSession, data_dir: str) -> DataFrame:
     by_count = segments.filter(F.col("kind") == "n_suggestions").select(
         F.col("size").alias("n_suggestions"), "tag", F.col("click_mean").alias("count_tag_click_mean"))
     return (base.join(wide, "log_id", "left")
-            .join(bounded_broadcast(by_len), ["prefix_len", "tag"], "left")
-            .join(bounded_broadcast(by_count), ["n_suggestions", "tag"], "left"))
+            .join(by_len, ["prefix_len", "tag"], "left")
+            .join(by_count, ["n_suggestions", "tag"], "left"))
 
 
 QUERIES = [

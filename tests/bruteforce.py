@@ -67,37 +67,24 @@ def overlap(q: str, t: str):
     return c / (len(q) + 0.01), c / (len(t) + 0.01), acc
 
 
-def completion(text: str, p: str, longer: bool):
-    k = text.find(p)
-    if k < 0:
-        return None
-    words = re.findall(r"\s+|\S+", text[k:])
-    acc = words[0] if words else ""
-    for w in words[1:]:
-        acc += w
-        if edit_distance(p, acc) <= 2 and (not longer or len(p) < len(acc)):
-            return acc
-    return None
+def close_lead(suggestion: str, typed: str, least: int):
+    """The shortest lead of two or more words, from where ``typed`` starts, that is within two edits of it."""
+    _, found, rest = suggestion.partition(typed)
+    tail = found + rest
+    ends = [m.end() for m in re.finditer(r"\s+|\S+", tail)] if found else []
+    return next((tail[:end] for end in ends[1:] if end >= least and edit_distance(tail[:end], typed) <= 2), typed)
 
 
 def rewrite(prefix: str, q) -> str:
-    p = prefix
-    if len(p) > 2 and p[0] in ".:":
-        p = p[1:]
-    if p.startswith("%2c"):
-        p = p[3:]
-    sugg = ranked(parse_suggestions(q))
-    if not sugg:
-        return p
-    if len(sugg) >= 2:
-        c = lcs(sugg[0][0], sugg[1][0])
-        d = edit_distance(p, c)
-        if c and (d <= 1 or (re.search("[a-z]", p) and d < 5)):
-            return c
-        if len(p) < len(c) and p in c:
-            return completion(c, p, False) or p
-        return p
-    return completion(sugg[0][0], p, True) or p
+    typed = re.sub(r"^[.:](?=..)", "", prefix, flags=re.S).removeprefix("%2c")
+    texts = [text for text, *_ in ranked(parse_suggestions(q))]
+    if len(texts) < 2:
+        return close_lead(texts[0], typed, len(typed) + 1) if texts else typed
+    common = lcs(*texts[:2])
+    allowed = 4 if re.search("[a-z]", typed) else 1
+    if common and edit_distance(typed, common) <= allowed:
+        return common
+    return close_lead(common, typed, 0) if len(common) > len(typed) else typed
 
 
 def median(values):

@@ -35,9 +35,11 @@ def test_interactions_example(spark):
     assert got[1].cosine == 0.0 and got[1].dot == 0.0
 
 
-def test_pooled_token_vectors(spark, sf001):
+def test_pooled_token_vectors(spark):
     from adlens.plans import lookalike
-    profiles = lookalike.profiles_of(spark, sf001).select("uid", "kw2")
+    bags = ["a b c", "a b", "a c d e", "b d", "c e f g", "a g", "f", "a b c d e f g", "e g h", "h", "b h a", "c d"]
+    rows = [(uid, bag.split()) for uid, bag in enumerate(bags)] + [(90, []), (91, None)]
+    profiles = spark.createDataFrame(rows, "uid bigint, kw2 array<string>")
     table = lookalike.token_vectors(profiles, "kw2", k=5).toPandas()
     vec = {r.token: np.array(r.v) for r in table.itertuples()}
     prof = profiles.toPandas()
