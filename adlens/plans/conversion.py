@@ -211,7 +211,7 @@ FROM (
 # ---------------------------------------------------------------------------
 
 def split_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pieces 0-2 of the category and property lists ('' past the end)."""
+    """Pieces 0-2 of the category and property lists ('' past the end); ``industry_levels`` does the same for industries."""
     log = read_table(spark, data_dir, LOG)
     return log.select("instance_id",
                       *[list_piece("item_category_list", ";", i).alias(f"cat{i}") for i in range(3)],

@@ -39,6 +39,20 @@ def _impressions(spark, data_dir):
 # Column jobs
 # ---------------------------------------------------------------------------
 
+def industry_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces 0-1 of every impression's advertiser industry ('' past the end, NULL for a missing industry)."""
+    pieces = [columns.list_piece("advert_industry_inner", "_", i).alias(f"industry{i}") for i in range(2)]
+    return _impressions(spark, data_dir).select("instance_id", *pieces)
+
+
+INDUSTRY_LEVELS_SQL = """
+SELECT instance_id,
+  CASE WHEN advert_industry_inner IS NOT NULL THEN coalesce(split_part(advert_industry_inner, '_', 1), '') END AS industry0,
+  CASE WHEN advert_industry_inner IS NOT NULL THEN coalesce(split_part(advert_industry_inner, '_', 2), '') END AS industry1
+FROM display_impressions
+"""
+
+
 def normalize_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical brand of every distinct device maker string (NULL included)."""
     makes = _impressions(spark, data_dir).select("make").distinct()
@@ -612,7 +626,7 @@ def display_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUERIES = [
-    "normalize_make", "normalize_device", "time_parts", "row_stats", "creative_geometry", "count_encode",
+    "industry_levels", "normalize_make", "normalize_device", "time_parts", "row_stats", "creative_geometry", "count_encode",
     "screen_crosses", "cooccurrence_shares", "label_encode", "collapse_rare", "standardize", "prior_period_rate",
     "oof_mean", "stratified_folds", "log_loss_by_fold", "roc_auc_by_segment", "score_correlation", "blend_scores",
     "fold_ensemble", "fit_stacked_model", "display_features",

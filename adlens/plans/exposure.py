@@ -12,8 +12,9 @@ function over it instead of a window over the log.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import array_stats, date_of_int, day_end_epoch, one_row, repaired_stamp_date
@@ -165,13 +166,16 @@ SELECT ad_id, log_day, coverage, CAST(NULL AS BIGINT), 'request' FROM r
 # Ads table
 # ---------------------------------------------------------------------------
 
-def portfolio_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct ads and distinct products of every advertiser account."""
-    ads = read_table(spark, data_dir, ADS)
+def portfolio_sizes(ads: DataFrame) -> DataFrame:
     return ads.groupBy("account_id").agg(F.count_distinct("ad_id").alias("n_ads"),
                                          F.count_distinct("product_id").alias("n_products"))
 
 
+def portfolio_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ads and distinct products of every advertiser account."""
+    return portfolio_sizes(read_table(spark, data_dir, ADS))
+
+
 PORTFOLIO_SIZE_SQL = """
 SELECT account_id, count(DISTINCT ad_id) AS n_ads, count(DISTINCT product_id) AS n_products
 FROM exposure_ads GROUP BY account_id
@@ -737,7 +741,9 @@ SELECT sample_id, printf('%.4f', forecast) AS forecast_text FROM ({DUCK_ADJUSTED
 EXPOSURE_FEATURES = [*SETTINGS, *[f"lag{k}" for k in range(2, LAGS + 2)], "lag_mean", "lag_sum", "lag_std",
                      "lag_count", "lag_min", "lag_max", "diff_mean", "diff_sum", "diff_std", "rate_mean", "rate_sum",
                      "rate_std", "rate_max", "rate_min", "cover_today", "cover_tomorrow", "cover_change"]
+AD_FEATURES = ["ad_rank", "product_rank", "n_ads", "n_products", "ad_age"]
 SEEDS = list(range(10))
+CUTS = [k / 10 for k in range(11)]
 
 
 def day_features(days: DataFrame, history: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -758,26 +764,50 @@ def exposure_model_rows(inp: ExposureInputs) -> DataFrame:
     return labelled.join(day_features(days, history, inp.bounds), ["ad_id", "day"], "left")
 
 
-def fit_exposure_models(train: DataFrame, seeds: list[int] = SEEDS, max_iter: int = 15) -> dict:
+@dataclass(frozen=True)
+class ExposureEnsemble:
+    """Fitted regressors of ln(1 + wins), their feature names, and the prediction below which each forecasts no wins."""
+    models: dict
+    features: list[str]
+    cut: float
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        return models.score_with(self.models, models.assemble(rows, self.features), prob=False)
+
+    def wins(self, cut: float | None = None) -> Column:
+        """Mean over the models of max(0, exp(prediction) - 1)."""
+        least = self.cut if cut is None else cut
+        return models.mean_of_columns([F.when(F.col(f"p_{name}") < least, 0.0).otherwise(F.greatest(F.expm1(f"p_{name}"), F.lit(0.0)))
+                                       for name in self.models])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        for name, model in self.models.items():
+            model.write().save(f"{path}/model_seed{name}")
+        write_table(spark.createDataFrame([(self.features, self.cut)], "features array<string>, cut double"), f"{path}/ensemble")
+
+
+def fit_exposure_models(train: DataFrame, seeds: list[int] = SEEDS, max_iter: int = 15,
+                        features: list[str] = EXPOSURE_FEATURES) -> ExposureEnsemble:
     """One boosted regressor of ln(1 + label) per seed, each on its own row subsample per tree;
-    the fits run concurrently."""
-    feats = models.assemble(train, EXPOSURE_FEATURES).withColumn("_target", F.log1p(F.col("label").cast("double")))
-    return models.fit_seed_models(
+    the fits run concurrently.
+
+    Squared loss puts days without wins slightly above zero, where SMAPE counts
+    them as entirely wrong.  So the fit also picks the prediction below which a
+    model forecasts none: of ``CUTS``, the one with the least SMAPE on the training rows.
+    """
+    feats = models.assemble(train, features).withColumn("_target", F.log1p(F.col("label").cast("double")))
+    fitted = models.fit_seed_models(
         feats, seeds, lambda s: models.boosted_regressor("_target", max_iter=max_iter, step=0.2, seed=s),
         parallelism=len(seeds))
+    ensemble = ExposureEnsemble(fitted, features, 0.0)
+    scored = ensemble.score(train).select(F.col("label").cast("double").alias("y"), *[f"p_{name}" for name in fitted])
+    errors = scored.agg(*[F.avg(metrics.smape_term(F.col("y"), ensemble.wins(cut))) for cut in CUTS]).first()
+    return replace(ensemble, cut=min((error or 0.0, cut) for error, cut in zip(errors, CUTS))[1])
 
 
-def forecast_exposure(fitted: dict, rows: DataFrame, whole_counts: bool = True) -> DataFrame:
-    """Mean over the models of max(0, exp(prediction) - 1).
-
-    Wins are counts, and SMAPE gives its largest error to any non-zero forecast
-    of a zero count, so by default the mean is rounded to whole wins.
-    """
-    scored = models.score_with(fitted, models.assemble(rows, EXPOSURE_FEATURES), prob=False)
-    back = [F.greatest(F.expm1(F.col(f"p_{name}")), F.lit(0.0)) for name in fitted]
-    mean = models.mean_of_columns(back)
-    forecast = F.round(mean).cast("double") if whole_counts else mean
-    return scored.withColumn("forecast", forecast).drop(*[f"p_{name}" for name in fitted], "features")
+def forecast_exposure(fitted: ExposureEnsemble, rows: DataFrame) -> DataFrame:
+    """The rows with ``forecast``, the mean wins that the models forecast."""
+    return fitted.score(rows).withColumn("forecast", fitted.wins()).drop(*[f"p_{name}" for name in fitted.models], "features")
 
 
 def fit_exposure_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -788,11 +818,20 @@ def fit_exposure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_output_dir(spark, "exposure_model")
     rows = materialize(exposure_model_rows(ExposureInputs(spark, data_dir)), "exposure_model", f"{base}/features")
     fitted = fit_exposure_models(rows)
-    for name, model in fitted.items():
-        model.write().save(f"{base}/model_seed{name}")
+    fitted.save(spark, base)
     return forecast_exposure(fitted, rows).select("ad_id", "day", "bid", "forecast")
 
 
+def with_ad_features(rows: DataFrame, ads: DataFrame) -> DataFrame:
+    """Adds each ad's creation ranks, the size of its account's portfolio and its age in days on the row's day."""
+    ads = ads.dropDuplicates(["ad_id"])
+    created = F.when(F.col("created_at") != 0, F.floor(F.col("created_at") / 86400)).alias("_created")
+    known = (ads.select("ad_id", "account_id", created).join(creation_ranks(ads), "ad_id")
+             .join(portfolio_sizes(ads), "account_id", "left").drop("account_id"))
+    age = F.greatest(F.unix_date("day") - F.col("_created"), F.lit(0))
+    return rows.join(known, "ad_id", "left").withColumn("ad_age", F.when(F.col("_created").isNotNull(), age)).drop("_created")
+
+
 def request_rows(inp: ExposureInputs, requests: DataFrame) -> DataFrame:
     """Every forecast request as a sample on the last log day (so its next day is the target day),
     with the features of the training samples and the unimputed mean win rate ``rule_rate``."""
@@ -814,6 +853,28 @@ def combine_forecasts(rows: DataFrame) -> DataFrame:
     return rearrange_by_bid(adjust_values(merged))
 
 
+def _stored_forecast_rows(spark: SparkSession, data_dir: str, base: str) -> tuple[DataFrame, DataFrame]:
+    """Labelled samples and forecast requests with the same features, written below ``base``."""
+    inp, ads = ExposureInputs(spark, data_dir), read_table(spark, data_dir, ADS)
+    train = with_ad_features(exposure_model_rows(inp), ads)
+    requests = with_ad_features(request_rows(inp, read_table(spark, data_dir, REQUESTS)), ads)
+    return (materialize(train, "exposure_forecast", f"{base}/training"),
+            materialize(requests, "exposure_forecast", f"{base}/requests"))
+
+
+def _request_forecasts(spark: SparkSession, train: DataFrame, requests: DataFrame, path: str) -> DataFrame:
+    """``forecast`` of every request from models fitted on ``train`` and the history rule; models and scores lie in ``path``."""
+    fitted = fit_exposure_models(train, features=[*EXPOSURE_FEATURES, *AD_FEATURES])
+    fitted.save(spark, path)
+    scored = forecast_exposure(fitted, requests).withColumnRenamed("forecast", "model")
+    return combine_forecasts(materialize(scored, "exposure_forecast", f"{path}/scores"))
+
+
+def _write_submission(final: DataFrame, path: str) -> None:
+    write_delimited(final.select("sample_id", format_fixed("forecast", 4).alias("forecast")), path,
+                    single_file=True, order_by=["sample_id"])
+
+
 def exposure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end forecast of the target day's wins for every request, written as the submission file.
 
@@ -823,19 +884,31 @@ def exposure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     The fitted models, the request features and ``sample_id,forecast`` with 4
     decimals (one file, ordered by sample id) are written under the shared folder.
     """
-    inp = ExposureInputs(spark, data_dir)
     base = new_output_dir(spark, "exposure_forecast")
-    train = materialize(exposure_model_rows(inp), "exposure_forecast", f"{base}/training")
-    fitted = fit_exposure_models(train)
-    for name, model in fitted.items():
-        model.write().save(f"{base}/model_seed{name}")
-    requests = materialize(request_rows(inp, read_table(spark, data_dir, REQUESTS)), "exposure_forecast",
-                           f"{base}/requests")
-    scored = forecast_exposure(fitted, requests).withColumnRenamed("forecast", "model")
-    final = materialize(combine_forecasts(scored).select("sample_id", "ad_id", "bid", "rule", "model", "forecast"),
+    train, requests = _stored_forecast_rows(spark, data_dir, base)
+    combined = _request_forecasts(spark, train, requests, f"{base}/all_days")
+    final = materialize(combined.select("sample_id", "ad_id", "bid", "rule", "model", "forecast"),
                         "exposure_forecast", f"{base}/forecast")
-    write_delimited(final.select("sample_id", format_fixed("forecast", 4).alias("forecast")), f"{base}/submission",
-                    single_file=True, order_by=["sample_id"])
+    _write_submission(final, f"{base}/submission")
+    return final
+
+
+def exposure_blend(spark: SparkSession, data_dir: str, recent_weight: float = 0.4) -> DataFrame:
+    """Forecast of every request blended from models of the later half of the sample days and models of all days.
+
+    ``recent_weight`` is the share of the former.  Both forecasts never fall as
+    an ad's bid rises, so neither does the blend.  It is rounded to 4 places and
+    written as the submission file.
+    """
+    base = new_output_dir(spark, "exposure_blend")
+    train, requests = _stored_forecast_rows(spark, data_dir, base)
+    middle = train.agg(F.date_add(F.min("day"), F.floor(F.date_diff(F.max("day"), F.min("day")) / 2).cast("int"))).scalar()
+    recent = _request_forecasts(spark, train.filter(F.col("day") > middle), requests, f"{base}/recent_days")
+    both = _request_forecasts(spark, train, recent.withColumnRenamed("forecast", "recent").drop("rule", "model"), f"{base}/all_days")
+    blend = F.bround(recent_weight * F.col("recent") + (1 - recent_weight) * F.col("forecast"), 4)
+    final = materialize(both.select("sample_id", "ad_id", "bid", "recent", F.col("forecast").alias("full"), blend.alias("forecast")),
+                        "exposure_blend", f"{base}/forecast")
+    _write_submission(final, f"{base}/submission")
     return final
 
 
@@ -844,5 +917,5 @@ QUERIES = [
     "portfolio_size", "creation_rank", "creative_age", "repair_dates", "bid_settings_as_of", "next_day_label",
     "coverage_lookup", "calendar_lags", "expanding_win_mean", "win_rate_history", "expected_exposure",
     "smape_score", "score_summary", "monotone_rearrange", "adjust_forecast", "forecast_submission",
-    "fit_exposure_model", "exposure_forecast",
+    "fit_exposure_model", "exposure_forecast", "exposure_blend",
 ]

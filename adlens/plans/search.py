@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import text
 from adlens.functions.hashing import hash_fold
-from adlens.operators import encoding, metrics, tokens, vectors
+from adlens.operators import encoding, metrics, models, tokens, vectors
 from adlens.operators.encoding import SCORE_FOLD
 from adlens.session import new_output_dir
 from adlens.sources.sinks import materialize, write_table
@@ -436,9 +436,49 @@ def search_features(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(by_count, ["n_suggestions", "tag"], "left"))
 
 
+CLICK_THRESHOLDS = [k / 20 for k in range(2, 13)]
+# The segment means count a training row's own label, so the click model leaves them out.
+NOT_CLICK_FEATURES = {"log_id", "source_file", "label", "tag", "len_tag_click_mean", "count_tag_click_mean"}
+
+
+def train_search_model(rows: DataFrame, k: int = 5, max_iter: int = 20) -> tuple[dict, DataFrame]:
+    """Boosted click classifiers on ``search_features`` rows, each fitted on all but one fold of the training rows.
+
+    The folds are those of the click statistics.  Returns the fitted models and
+    the vali and test rows with ``p``, the mean probability of the models.
+    """
+    fold = F.when(F.col("source_file") == "train", hash_fold(F.col("log_id"), k)).otherwise(F.lit(SCORE_FOLD))
+    features = models.assemble(rows, [c for c in rows.columns if c not in NOT_CLICK_FEATURES])
+    features = features.withColumn("_fold", fold).withColumn("_y", F.col("label").cast("double"))
+    train = features.filter((F.col("source_file") == "train") & F.col("label").isNotNull())
+    fitted = models.fit_fold_models(train, models.boosted_classifier("_y", max_iter=max_iter), "_fold", k, parallelism=k)
+    scored = models.score_with(fitted, features.filter(F.col("source_file") != "train"))
+    return fitted, scored.select("log_id", "source_file", "label", models.mean_of_columns([f"p_{f}" for f in fitted]).alias("p"))
+
+
+def fit_search_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click probability and decision for every test row (one per log id).
+
+    The decision threshold is the one with the best F1 on the vali rows, the
+    lower of equals; without labelled vali rows it is 0.5.  The feature table, the
+    models, all scores and the F1 per threshold are written under the shared folder.
+    """
+    base = new_output_dir(spark, "search_click_model")
+    rows = materialize(search_features(spark, data_dir), "search_click_model", f"{base}/features")
+    fitted, scored = train_search_model(rows)
+    for name, model in fitted.items():
+        model.write().save(f"{base}/model_fold{name}")
+    scored = materialize(scored, "search_click_model", f"{base}/scores")
+    vali = scored.filter((F.col("source_file") == "vali") & F.col("label").isNotNull())
+    sweep = materialize(metrics.threshold_sweep(vali, "label", "p", CLICK_THRESHOLDS), "search_click_model", f"{base}/thresholds")
+    best = sweep.agg(F.max_by("threshold", F.struct("f1", -F.col("threshold")))).scalar()
+    return scored.filter(F.col("source_file") == "test").select(
+        "log_id", "p", (F.col("p") >= F.coalesce(best, F.lit(0.5))).cast("int").alias("predicted"))
+
+
 QUERIES = [
     "clean_search_log", "segment_response", "oof_click_stats", "match_position", "token_overlap", "ngram_overlap",
     "top_suggestion_overlap", "title_suggested", "query_title_distance", "suggestion_consensus", "rewrite_queries",
     "threshold_sweep", "rank_validation_rows", "count_vectors", "tfidf_vectors", "chi2_select", "lsa_vectors",
-    "vector_interactions", "search_features",
+    "vector_interactions", "search_features", "fit_search_click_model",
 ]

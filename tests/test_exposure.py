@@ -90,3 +90,10 @@ def test_end_to_end_forecast(spark, sf001):
     assert (out["forecast"] >= 0).all()
     for _, g in out.groupby("ad_id"):
         assert g.sort_values(["bid", "forecast"])["forecast"].is_monotonic_increasing
+
+
+def test_blended_forecast_rises_with_the_bid(spark, sf001):
+    out = exposure.exposure_blend(spark, sf001).toPandas()
+    assert len(out) == spark.read.parquet(f"{sf001}/forecast_requests.parquet").count()
+    assert ((0.4 * out.recent + 0.6 * out.full - out.forecast).abs() < 1e-4).all()
+    assert all(ad.sort_values(["bid", "forecast"]).forecast.is_monotonic_increasing for _, ad in out.groupby("ad_id"))

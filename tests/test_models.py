@@ -94,6 +94,7 @@ def test_exposure_model_beats_yesterday(spark, sf01):
     model = metrics.smape(held, "label", "forecast").first().smape
     naive = metrics.smape(held, "label", "wins_today").first().smape
     assert held.filter(F.col("forecast") < 0).count() == 0
+    print("smape", model, naive, "cut", fitted.cut)
     assert model < naive
 
 

@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.functions import text
+from adlens.operators import metrics
 from adlens.plans import search
+from adlens.sources.sinks import materialize
 from tests import bruteforce as bf
 
 
@@ -128,3 +130,19 @@ def test_search_features_agree_with_parts(spark, sf001):
         "log_id", F.col("ctr").alias("_ctr"))
     both = feats.join(clicks, "log_id")
     assert both.filter(~F.col("prefix_ctr").eqNullSafe(F.col("_ctr"))).count() == 0
+
+
+def test_click_model_ranks_held_out_rows(spark, sf001):
+    rows = materialize(search.search_features(spark, sf001), "search-features")
+    _, scored = search.train_search_model(rows, max_iter=10)
+    vali = scored.filter((F.col("source_file") == "vali") & F.col("label").isNotNull()).withColumn("g", F.lit(1))
+    auc = metrics.roc_auc(vali, "label", "p", ["g"]).first().auc
+    print("vali auc", auc)
+    assert auc > 0.5
+
+
+def test_click_decisions_cover_the_test_rows(spark, data_dir):
+    out = search.fit_search_click_model(spark, data_dir).toPandas()
+    log = _log(data_dir)
+    assert sorted(out.log_id) == sorted(log[log.source_file == "test"].log_id.unique())
+    assert out.p.between(0, 1).all() and out.predicted.isin([0, 1]).all()
