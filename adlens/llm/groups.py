@@ -11,25 +11,27 @@ from adlens.sources.sinks import materialize
 def connected_components(edges: DataFrame, first: str = "a", second: str = "b") -> DataFrame:
     """Smallest id reachable from every id that has a link, as rows ``id, component``.
 
-    Alternates two steps until the links no longer change: every id passes its smallest neighbour on
-    to its larger neighbours, then to its smaller ones.  Each link ends as (id, smallest id).  The
-    minimum per id is aggregated before the shuffle and stored before it is joined back, so adaptive
-    execution can split the links of an id that most others point to.  Links to NULL are ignored.
+    Alternates two steps: every id passes its smallest neighbour on to its larger neighbours, then to its
+    smaller ones.  That ends when the links form stars, so that no id has two smaller neighbours, or smaller
+    and larger ones: each then links to the smallest of its component.  The minimum per id is aggregated
+    before the shuffle and stored before it is joined back, so adaptive execution can split the links of an id
+    that most others point to.  Links to NULL are ignored.
     """
     links = materialize(_downward(edges.select(F.col(first).alias("u"), F.col(second).alias("v"))), "components")
-    state = _fingerprint(links)
     while True:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("low")), "components")
-        larger = materialize(_downward(both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"),
-                                                                                   F.col("low").alias("v"))), "components")
-        lowest = materialize(larger.groupBy("u").agg(F.min("v").alias("low")), "components")
-        moved = larger.join(lowest, "u").select(F.explode(F.array(
+        smaller, larger = F.count_if(F.col("v") < F.col("u")), F.count_if(F.col("v") > F.col("u"))
+        lowest = materialize(both.groupBy("u").agg(
+            F.least(F.min("v"), F.first("u")).alias("low"),
+            ((smaller > 1) | ((smaller > 0) & (larger > 0))).alias("moves")), "components")
+        if lowest.where("moves").isEmpty():
+            break
+        up = materialize(_downward(both.join(lowest.drop("moves"), "u").where("v > u").select(
+            F.col("v").alias("u"), F.col("low").alias("v"))), "components")
+        lowest = materialize(up.groupBy("u").agg(F.min("v").alias("low")), "components")
+        moved = up.join(lowest, "u").select(F.explode(F.array(
             F.struct("u", F.col("low").alias("v")), F.struct(F.col("v").alias("u"), F.col("low").alias("v")))).alias("e"))
         links = materialize(_downward(moved.select("e.*")), "components")
-        previous, state = state, _fingerprint(links)
-        if state == previous:
-            break
     roots = links.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     return links.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(roots)
 
@@ -38,11 +40,6 @@ def _downward(links: DataFrame) -> DataFrame:
     return links.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u").cast("decimal(20,0)")))
-                 .first())
-
-
 def pairwise_tiles(rows: DataFrame, key: list[str], id_col: str, weight: str, capacity: int) -> DataFrame:
     """Deal groups into tiles so that any two rows of a group meet, and no tile outgrows a task.
 
