@@ -1,4 +1,4 @@
-"""Near-duplicate embedding vectors found with a forest of random-projection trees."""
+"""Near-duplicate embedding vectors found with dense cells and a forest of random-projection trees."""
 
 from __future__ import annotations
 
@@ -16,53 +16,109 @@ from adlens.sources.tables import read_table
 TREES = 8
 LEAF_ROWS = 300
 SPILL = 0.015
+MISSED = 0.001
+DENSE_ROWS = 16
 FIT_ROWS = 8192
 NODE_ROWS = 64
 TILE_ROWS = 1000
 PAIR_BLOCK = 20_000
 
 
-class ProjectionForest:
-    """Trees of random splits over unit vectors.
+class DenseCells:
+    """Cells around the dense places of the fitting vectors, in which all near pairs of their cores meet.
 
-    Every level of a tree projects on one random direction, and every node splits at the median of the
-    fitting vectors that reach it.  Nodes with fewer than ``NODE_ROWS`` of them split at the level's
-    overall median, so the size of the forest does not depend on its depth.  A vector closer than
-    ``SPILL`` to a split goes to both sides.
+    The core of a cell are the vectors within the threshold of its centre.  Whatever lies within the threshold of
+    a core vector lies within twice that angle of the centre, and every such vector belongs to the cell.
     """
 
-    def __init__(self, sample: np.ndarray, depth: int, seed: int = 11):
-        width = sample.shape[1]
-        self.directions = np.random.default_rng(seed).normal(size=(TREES, depth, width))
-        self.directions /= np.linalg.norm(self.directions, axis=2, keepdims=True)
-        self.medians = np.median(np.einsum("tdw,nw->tdn", self.directions, sample), axis=2)
-        self.splits: list[list[np.ndarray]] = []
-        for tree in range(TREES):
-            node, levels = np.zeros(len(sample), np.int64), []
-            for level in range(depth):
-                if len(sample) < NODE_ROWS << level:
-                    break
-                place = sample @ self.directions[tree, level]
-                split = np.array([np.median(place[node == n]) if (node == n).sum() >= NODE_ROWS else self.medians[tree, level]
-                                  for n in range(1 << level)])
-                levels.append(split)
-                node = 2 * node + (place >= split[node])
-            self.splits.append(levels)
+    def __init__(self, sample: np.ndarray, threshold: float):
+        self.threshold = threshold
+        self.reach = np.cos(min(np.pi, 2 * np.arccos(threshold))) - 1e-9
+        near = np.concatenate([sample[k:k + 1024] @ sample.T >= threshold for k in range(0, len(sample), 1024)])
+        free, counts, centres = np.ones(len(sample), bool), near.sum(axis=1), []
+        while counts.max() >= DENSE_ROWS:
+            around = near[counts.argmax()] & free
+            centre = _unit(sample[around].sum(axis=0, keepdims=True))
+            taken = free & (around | (sample @ centre[0] >= threshold))
+            centres.append(centre)
+            free &= ~taken
+            counts -= near[:, taken].sum(axis=1)
+        self.centres = np.concatenate([np.empty((0, sample.shape[1])), *centres])
+
+    def members(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row numbers and cell codes of all vectors in cells, and which vectors belong to a core."""
+        cosines = vectors @ self.centres.T
+        return *np.nonzero(cosines >= self.reach), (cosines >= self.threshold).any(axis=1)
+
+
+class ProjectionTree:
+    """A tree of random splits over unit vectors.
+
+    Every level projects on one random direction, and every node splits at the median of the fitting vectors
+    that reach it.  Nodes with fewer than ``NODE_ROWS`` of them split at the level's overall median, so the size
+    of the tree does not depend on its depth.  A vector closer than ``SPILL`` to a split goes to both sides.
+    """
+
+    def __init__(self, sample: np.ndarray, depth: int, random: np.random.Generator):
+        self.directions = random.normal(size=(depth, sample.shape[1]))
+        self.directions /= np.linalg.norm(self.directions, axis=1, keepdims=True)
+        self.medians = np.median(self.directions @ sample.T, axis=1)
+        self.splits: list[np.ndarray] = []
+        node = np.zeros(len(sample), np.int64)
+        for level in range(depth):
+            if len(sample) < NODE_ROWS << level:
+                break
+            place = sample @ self.directions[level]
+            split = np.array([np.median(place[node == n]) if (node == n).sum() >= NODE_ROWS else self.medians[level]
+                              for n in range(1 << level)])
+            self.splits.append(split)
+            node = 2 * node + (place >= split[node])
+
+    def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers and leaf numbers of all vectors."""
+        at, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
+        for level, direction in enumerate(self.directions):
+            place = (vectors @ direction)[at]
+            split = self.splits[level][node] if level < len(self.splits) else self.medians[level]
+            left, right = place < split + SPILL, place >= split - SPILL
+            at, node = np.concatenate([at[left], at[right]]), np.concatenate([2 * node[left], 2 * node[right] + 1])
+        return at, node
+
+
+class VectorLeaves:
+    """Deals unit vectors to leaves in which near vectors meet: dense cells, and a forest for all outside their cores.
+
+    Splits would cut through a dense group again and again, so the cells keep such groups whole.  Deeper trees part
+    more pairs.  So trees are added until at most ``MISSED`` of the fitting vectors share no leaf with a made-up
+    neighbour just at the threshold.
+    """
+
+    def __init__(self, sample: np.ndarray, depth: int, threshold: float, seed: int = 11):
+        random = np.random.default_rng(seed)
+        self.cells = DenseCells(sample, threshold)
+        core = self.cells.members(sample)[2]
+        sample = sample if core.all() else sample[~core]
+        aside = random.normal(size=sample.shape)
+        aside -= (aside * sample).sum(axis=1, keepdims=True) * sample
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        neighbours = _unit(threshold * sample + np.sqrt(1 - threshold ** 2) * aside)
+        self.trees: list[ProjectionTree] = []
+        apart = np.ones(len(sample), bool)
+        while len(self.trees) < TREES or apart.mean() > MISSED:
+            tree = ProjectionTree(sample, depth, random)
+            own, other = ((rows << depth) | nodes for rows, nodes in (tree.leaves(sample), tree.leaves(neighbours)))
+            apart[np.intersect1d(own, other) >> depth] = False
+            self.trees.append(tree)
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and leaf codes of all vectors; codes of different trees differ."""
-        rows, codes = [], []
-        depth = self.directions.shape[1]
-        for tree in range(TREES):
-            at, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
-            for level in range(depth):
-                place = vectors[at] @ self.directions[tree, level]
-                fitted = level < len(self.splits[tree])
-                split = self.splits[tree][level][node] if fitted else self.medians[tree, level]
-                left, right = place < split + SPILL, place >= split - SPILL
-                at, node = np.concatenate([at[left], at[right]]), np.concatenate([2 * node[left], 2 * node[right] + 1])
-            rows.append(at)
-            codes.append((np.int64(tree) << 56) | node)
+        """Row numbers and leaf codes of all vectors; codes of different cells and trees differ."""
+        at, cells, core = self.cells.members(vectors)
+        outside = np.flatnonzero(~core)
+        rows, codes = [at], [cells]
+        for number, tree in enumerate(self.trees, 1):
+            at, nodes = tree.leaves(vectors[outside])
+            rows.append(outside[at])
+            codes.append((np.int64(number) << 40) | nodes)
         return np.concatenate(rows), np.concatenate(codes)
 
 
@@ -75,12 +131,12 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def _deal_to_leaves(forest: ProjectionForest):
+def _deal_to_leaves(dealer: VectorLeaves):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows, codes = forest.leaves(_unit(_matrix(batch.column("vector"))))
+            rows, codes = dealer.leaves(_unit(_matrix(batch.column("vector"))))
             order = np.lexsort((codes, rows))
             rows, codes = rows[order], codes[order]
             ends = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
@@ -96,9 +152,9 @@ def _compare(threshold: float):
         ids, copies, block = (table.column(c).to_numpy() for c in ("id", "copies", "block"))
         leaf, low, high = (table.column(c)[0].as_py() for c in ("leaf", "low", "high"))
         vectors = _unit(_matrix(table.column("vector").chunk(0)))
-        leaves = table.column("leaves").to_pylist()
-        codes = np.full((len(ids), max(map(len, leaves))), -1, np.int64)
-        for at, own in enumerate(leaves):
+        before = [[code for code in own if code < leaf] for own in table.column("leaves").to_pylist()]
+        codes = np.full((len(ids), max(map(len, before))), -1, np.int64)
+        for at, own in enumerate(before):
             codes[at, :len(own)] = own
         links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
         step = max(1, PAIR_BLOCK * 50 // len(ids))
@@ -113,7 +169,7 @@ def _compare(threshold: float):
         for start in range(0, pairs.shape[1], PAIR_BLOCK):
             first, second = pairs[:, start:start + PAIR_BLOCK]
             shared = (codes[first][:, :, None] == codes[second][:, None, :]) & (codes[first] >= 0)[:, :, None]
-            earlier = (shared & (codes[first] < leaf)[:, :, None]).any(axis=(1, 2))
+            earlier = shared.any(axis=(1, 2))
             np.add.at(links, first[~earlier], copies[second[~earlier]])
             np.add.at(links, second[~earlier], copies[first[~earlier]])
         while True:  # every vector takes the smallest place among its neighbours until nothing changes
@@ -138,8 +194,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     and those without a group, link with nothing.  Vectors of different lengths never link.  Rows that repeat an id
     give one row; rows without an id are left out.
 
-    Equal vectors are reduced to one with a count.  A forest fitted on at most ``FIT_ROWS`` vectors deals every
-    vector to leaves; each leaf is compared pair by pair in tiles of bounded size, by exact cosines.
+    Equal vectors are reduced to one with a count.  Dense cells and a forest fitted on at most ``FIT_ROWS`` vectors
+    deal every vector to leaves; each leaf is compared pair by pair in tiles of bounded size, by exact cosines.
     """
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     usable = F.col(group_col).isNotNull() & finite & F.exists(vector_col, lambda x: x != 0)
@@ -177,10 +233,10 @@ def _largest_groups(firsts: DataFrame) -> list[tuple[int, int]]:
 def _link_width(firsts: DataFrame, largest: int, threshold: float) -> DataFrame:
     sample = firsts.orderBy(F.xxhash64("id")).select("vector").limit(FIT_ROWS).toArrow()
     depth = max(0, int(np.ceil(np.log2(largest / LEAF_ROWS))))
-    forest = ProjectionForest(_unit(_matrix(sample.column("vector").combine_chunks())), depth)
+    dealer = VectorLeaves(_unit(_matrix(sample.column("vector").combine_chunks())), depth, threshold)
     kind = firsts.schema["vector"].dataType.simpleString()
     leaves = firsts.select("id", "label", "copies", "vector").mapInArrow(
-        _deal_to_leaves(forest), f"id bigint, label {firsts.schema['label'].dataType.simpleString()}, copies bigint, "
+        _deal_to_leaves(dealer), f"id bigint, label {firsts.schema['label'].dataType.simpleString()}, copies bigint, "
                                  f"vector {kind}, leaves array<bigint>")
     rows = leaves.withColumn("leaf", F.explode("leaves")).withColumn("weight", F.lit(1))
     tiles = pairwise_tiles(rows, ["label", "leaf"], "id", "weight", TILE_ROWS)

@@ -82,3 +82,14 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     assert sum(found[i].n_links for i in ids) >= 0.99 * expected.sum()
     assert all(found[i].n_links <= n for i, n in zip(ids, expected))
     assert all(found[i].n_links == 0 for i in range(9000, 9006)) and found[9006].n_links == found[9007].n_links == 1
+
+
+def test_a_large_dense_group_keeps_all_its_links(spark):
+    random = np.random.default_rng(8)
+    centre = random.normal(size=64)
+    group = centre + random.normal(scale=0.25, size=(1500, 64))
+    vectors = np.concatenate([group, random.normal(size=(3000, 64))])
+    rows = [(k, v.tolist(), 0) for k, v in enumerate(vectors)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate(((unit @ unit.T >= 0.93).sum(axis=1) - 1).tolist()))
