@@ -34,6 +34,7 @@ REQUESTS = "forecast_requests"
 
 # The day forecasts are made for: the day after the last log day.
 TARGET_DAY = "2026-03-23"
+RECENT_ADS_FROM = "2026-01-01"
 LAGS = 7
 SETTINGS = ["conversion_type", "billing_type", "bid"]
 
@@ -893,18 +894,27 @@ def exposure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return final
 
 
+def samples_of_dated_ads(samples: DataFrame, ads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two training sets of samples whose ad has a creation time other than 0: one without the samples
+    that won nothing of ads created before ``RECENT_ADS_FROM``, and one with all of them."""
+    created = ads.where("created_at <> 0").groupBy("ad_id").agg(F.min("created_at").alias("_created"))
+    dated = samples.join(created, "ad_id")
+    old = F.col("_created") < F.unix_date(F.lit(RECENT_ADS_FROM).cast("date")).cast("bigint") * 86400
+    return dated.where(~(old & (F.col("label") == 0))).drop("_created"), dated.drop("_created")
+
+
 def exposure_blend(spark: SparkSession, data_dir: str, recent_weight: float = 0.4) -> DataFrame:
-    """Forecast of every request blended from models of the later half of the sample days and models of all days.
+    """Forecast of every request blended from two models, fitted on samples of all days whose ad has a creation time.
 
-    ``recent_weight`` is the share of the former.  Both forecasts never fall as
-    an ad's bid rises, so neither does the blend.  It is rounded to 4 places and
-    written as the submission file.
+    The first model leaves out samples without wins of older ads, and ``recent_weight`` is its share.
+    Both forecasts never fall as an ad's bid rises, so neither does the blend.  It is rounded to 4 places
+    and written as the submission file.
     """
     base = new_output_dir(spark, "exposure_blend")
     train, requests = _stored_forecast_rows(spark, data_dir, base)
-    middle = train.agg(F.date_add(F.min("day"), F.floor(F.date_diff(F.max("day"), F.min("day")) / 2).cast("int"))).scalar()
-    recent = _request_forecasts(spark, train.filter(F.col("day") > middle), requests, f"{base}/recent_days")
-    both = _request_forecasts(spark, train, recent.withColumnRenamed("forecast", "recent").drop("rule", "model"), f"{base}/all_days")
+    lively, train = samples_of_dated_ads(train, read_table(spark, data_dir, ADS))
+    recent = _request_forecasts(spark, lively, requests, f"{base}/recent_ads")
+    both = _request_forecasts(spark, train, recent.withColumnRenamed("forecast", "recent").drop("rule", "model"), f"{base}/all_ads")
     blend = F.bround(recent_weight * F.col("recent") + (1 - recent_weight) * F.col("forecast"), 4)
     final = materialize(both.select("sample_id", "ad_id", "bid", "recent", F.col("forecast").alias("full"), blend.alias("forecast")),
                         "exposure_blend", f"{base}/forecast")

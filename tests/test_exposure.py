@@ -92,6 +92,15 @@ def test_end_to_end_forecast(spark, sf001):
         assert g.sort_values(["bid", "forecast"])["forecast"].is_monotonic_increasing
 
 
+def test_blend_trains_on_all_days_of_dated_ads(spark):
+    # Ad 1 is from 2025, ad 2 from the first second of 2026, ad 3 has no creation time.
+    ads = spark.createDataFrame([(1, 1767225599), (2, 1767225600), (3, 0)], "ad_id bigint, created_at bigint")
+    samples = [(ad, dt.date(2026, 3, day), label) for ad in (1, 2, 3) for day in (1, 20) for label in (0, 4)]
+    lively, every = exposure.samples_of_dated_ads(spark.createDataFrame(samples, "ad_id bigint, day date, label bigint"), ads)
+    assert sorted((r.ad_id, r.day, r.label) for r in every.collect()) == [s for s in samples if s[0] != 3]
+    assert sorted((r.ad_id, r.day, r.label) for r in lively.collect()) == [s for s in samples if s[0] == 2 or s[::2] == (1, 4)]
+
+
 def test_blended_forecast_rises_with_the_bid(spark, sf001):
     out = exposure.exposure_blend(spark, sf001).toPandas()
     assert len(out) == spark.read.parquet(f"{sf001}/forecast_requests.parquet").count()
