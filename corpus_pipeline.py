@@ -7,8 +7,9 @@ the last return the columns of the documents; the last returns pieces of token s
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.credentials import redact_credentials
@@ -20,9 +21,18 @@ from adlens.sources.sinks import materialize
 from adlens.sources.tables import read_table
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents less those judged not to stay; documents without an id stay."""
-    return docs.join(judged.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _one_of_each(docs: DataFrame, groups: Callable[[DataFrame], DataFrame], stays: Callable[[Column], Column]) -> DataFrame:
+    """One row of each group of duplicates; documents without an id stay.
+
+    Ids may repeat, with the same text or another, so rows are numbered and judged by their number.  ``groups`` takes
+    rows ``row, doc`` and returns ``row, group``; ``stays`` picks from each group by id, then by number.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered-documents")
+    named = rows.where("doc.doc_id IS NOT NULL")
+    members = named.select("row", F.col("doc.doc_id").alias("doc_id")).join(groups(named), "row")
+    kept = members.groupBy("group").agg(stays(F.struct("doc_id", "row")).alias("kept")).select("kept.row")
+    dropped = materialize(named.select("row").join(kept, "row", "left_anti"), "dropped-documents")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,11 +40,11 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return _without(docs, exact_duplicates(docs))
+    return _one_of_each(docs, lambda rows: exact_duplicates(rows, "row", "doc.text").select("row", F.col("keep_id").alias("group")), F.max)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return _without(docs, near_duplicates(docs))
+    return _one_of_each(docs, lambda rows: near_duplicates(rows, "row", "doc.text").select("row", F.col("component_id").alias("group")), F.min)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import tokenizers
 from pyspark.sql import functions as F
 
-from corpus_pipeline import run
+from corpus_pipeline import drop_exact_duplicates, drop_near_duplicates, run
 
 # Made up for the test.
 SECRET = "0123456789abcdef" * 2
@@ -28,3 +28,14 @@ def test_stages_drop_redact_and_pack(spark, documents, judged_texts, tokenizer_d
     text = {r.doc_id: library.decode(np.frombuffer(r.tokens, "<u4")[:-1].tolist()) for r in pieces}
     assert SECRET not in text[1004] and text[1004].startswith("the ") and text[1004].endswith("' was here")
     assert text[clean[2]] == texts[clean[2]] and text[None] == more[None] and text[1001] == ""
+
+
+def test_repeated_rows_and_reused_ids_keep_one_row_of_each_text(spark, documents):
+    long = " ".join(f"word{k}" for k in range(60))
+    docs = documents(["same row", "same row", "same row", long, "another text", long + " end", "SAME other", "same OTHER"],
+                     [1, 1, 1, 2, 3, 3, 4, 3])
+    exact = drop_exact_duplicates(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in exact.collect()) == [
+        (1, "same row"), (2, long), (3, "another text"), (3, long + " end"), (4, "SAME other")]
+    near = drop_near_duplicates(spark, exact, "")
+    assert sorted((r.doc_id, r.text) for r in near.collect()) == [(1, "same row"), (2, long), (3, "another text"), (4, "SAME other")]
