@@ -96,7 +96,7 @@ def redact_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     live = find_credentials(docs, id_col, text_col).select(
         F.col(id_col).alias("_id"), "text_hash", F.filter("spans", lambda s: s["live"]).alias("_live")).where(F.size("_live") > 0).dropDuplicates()
     text = F.col(text_col)
-    joined = docs.join(live, (docs[id_col] == live["_id"]) & (F.xxhash64(text) == live["text_hash"]), "left")
+    joined = docs.join(live, docs[id_col].eqNullSafe(live["_id"]) & (F.xxhash64(text) == live["text_hash"]), "left")
     changed = F.when(F.col("_live").isNotNull(), redacted(text, F.col("_live"))).otherwise(text)
     return joined.select(*[changed.alias(c) if c == text_col else docs[c] for c in docs.columns])
 

@@ -33,6 +33,12 @@ def test_credentials_are_found_and_redacted(spark, documents):
     assert texts[2] == "é [secret]' end" and texts[0] is None and texts[3] == "password=token: abcdefghij"
 
 
+def test_secrets_of_documents_without_an_id_are_redacted(spark, documents):
+    # The tokens are made up for the test.
+    docs = documents([f"token = '{HEX}' end", "no secret", f"token = '{HEX}' too"], [None, None, 7])
+    assert sorted(r.text for r in redact_credentials(docs).collect()) == ["[secret]' end", "[secret]' too", "no secret"]
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é\r\n\r\nWARC/1.1</p>" * 80
     pages = spark.createDataFrame([(1, "http://a/ b", long), (2, None, long), (3, "x", None), (4, "y", "same"), (5, "z", "same")],
