@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm.words import utf8_values
+from adlens.llm.words import returning_memory, utf8_values
 from adlens.sources.sinks import materialize
 from adlens.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 BUCKET_ROWS = 20_000
 
 # How byte-level tokenizers cut text into words.
@@ -114,7 +114,7 @@ def _piece_batches(path: str, capacity: int, end_id: int):
                          pa.array([len(t) // 4 for t in tokens], pa.int64()), pa.array(tokens, pa.binary())],
                         ["id", "piece", "start", "length", "tokens"])
                     rows, pieces, starts, tokens, size = [], [], [], [], 0
-    return run
+    return returning_memory(run)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0,

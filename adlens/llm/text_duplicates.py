@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.groups import connected_components, pairwise_tiles
-from adlens.llm.words import WordHasher, mixed, shingle_set, utf8_values
+from adlens.llm.words import WordHasher, mixed, returning_memory, shingle_set, utf8_values
 from adlens.sources.sinks import materialize
 from adlens.sources.tables import read_table
 
@@ -22,6 +22,8 @@ BANDS = BUCKETS // BAND_ROWS
 # Chance that the registers of two disjoint sets agree, for buckets that hold many values.
 COLLISION = 0.17 / (1 << MANTISSA_BITS)
 TILE_SHINGLES = 500_000
+# Bits of the filter that thins out texts before they are shuffled: 4 MB in all, whatever the input.
+FILTER_BITS = 1 << 25
 
 _BORROW = np.argsort(np.random.default_rng(7).random((BUCKETS, BUCKETS)), axis=1)
 _BAND_FACTORS = np.random.default_rng(8).integers(0, 1 << 63, (BANDS, BAND_ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -74,7 +76,7 @@ def _sketch_batches(shingle_words: int):
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys) if keys else [], pa.int64()))],
                 ["id", "n_shingles", "set_digest", "bands"])
-    return run
+    return returning_memory(run)
 
 
 def _set_batches(shingle_words: int):
@@ -86,7 +88,7 @@ def _set_batches(shingle_words: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, 1), batch.column(1).slice(at, 1), pa.array([len(shingles)], pa.int64()),
                      pa.array([shingles.tobytes()], pa.binary())], ["candidates", "id", "n_shingles", "shingles"])
-    return run
+    return returning_memory(run)
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -128,6 +130,20 @@ def _verify(percent: int):
     return run
 
 
+def possibly_among(rows: DataFrame, ids: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+    """The rows whose ``id`` occurs in ``ids``, and few others, without a shuffle of the rows.
+
+    The ids set bits of a bitmap of fixed size, which every task gets.  The more ids, the more rows pass.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(bits))
+    marked = ids.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bitmap"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring(marked["bitmap"], (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(marked), F.bitmap_bucket_number(bit) == marked["bucket"])
+            .where(F.getbit(byte, F.pmod(place, F.lit(8)).cast("int")) == 1).select(rows["*"]))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                     percent: int = 80) -> DataFrame:
     """Components of texts whose sets of word shingles overlap by at least ``percent`` per cent (Jaccard).
@@ -152,7 +168,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = materialize(in_bands.groupBy("band").agg(F.min("first_id").alias("hub"), F.count("*").alias("n"))
                          .where("n > 1").drop("n"), "shared-bands")
     candidates = connected_components(in_bands.join(shared, "band").select("first_id", "hub"), "first_id", "hub")
-    sets = materialize(rows.join(candidates, "id").select("component", "id", "text").mapInArrow(
+    # The same join at every size: texts that pass the filter are few, and a broadcast of the ids would grow.
+    texts = possibly_among(rows, candidates).join(candidates.hint("merge"), "id")
+    sets = materialize(texts.select("component", "id", "text").mapInArrow(
         _set_batches(shingle_words), "candidates bigint, id bigint, n_shingles bigint, shingles binary"), "shingle-sets")
     tiles = pairwise_tiles(sets, ["candidates"], "id", "n_shingles", TILE_SHINGLES)
     links = tiles.groupBy("candidates", "low", "high").applyInArrow(_verify(percent), "a bigint, b bigint")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.labels import held_out
-from adlens.llm.words import NON_LETTERS, WordHasher, utf8_values
+from adlens.llm.words import NON_LETTERS, WordHasher, returning_memory, utf8_values
 from adlens.sources.sinks import materialize
 from adlens.sources.tables import read_table
 
@@ -34,10 +34,11 @@ def passages(positions: np.ndarray, scores: np.ndarray, gap: float = GAP) -> lis
     """All maximal-scoring runs of a token sequence as (first token, end, score), in linear time.
 
     ``positions`` and ``scores`` are the tokens with a positive score; all others score ``gap``.  The candidates
-    found so far are kept with the running total before and after them.  A new token joins backwards with
-    the nearest candidate that starts from a lower total, as long as that raises the candidate's end.
+    found so far are kept with the running total before and after them, and with the place of the nearest earlier one that
+    starts from a lower total.  A new token joins backwards with the nearest candidate that starts from a lower total than
+    its own, as long as that raises the candidate's end; the kept places lead there without passing those in between.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for position, score in zip(positions.tolist(), scores.tolist()):
         total += gap * (position - last - 1)
@@ -45,15 +46,15 @@ def passages(positions: np.ndarray, scores: np.ndarray, gap: float = GAP) -> lis
         at = len(found) - 1
         while at >= 0:
             if found[at][2] >= before:
-                at -= 1
+                at = found[at][4]
             elif found[at][3] < total:
-                start, before = found[at][0], found[at][2]
+                start, _, before, _, lower = found[at]
                 del found[at:]
-                at -= 1
+                at = lower
             else:
                 break
-        found.append((start, position + 1, before, total))
-    return [(start, end, after - before) for start, end, before, after in found]
+        found.append((start, position + 1, before, total, at))
+    return [(start, end, after - before) for start, end, before, after, _ in found]
 
 
 @dataclass(frozen=True)
@@ -131,7 +132,7 @@ def _score_batches(model: ToxicityModel):
                  pa.array(toxic, pa.list_(pa.struct([("first_token", pa.int64()), ("end_token", pa.int64()),
                                                      ("score", pa.float64())])))],
                 ["id", "score", "best", "n_tokens", "passages"])
-    return run
+    return returning_memory(run)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -148,7 +149,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                       .dropDuplicates(["text"]), "toxicity-fit")
     n_toxic, n_clean = fit.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
     share = (n_toxic + 1) / (n_toxic + n_clean + 2)
-    counts = fit.mapInArrow(_count_batches, "token bigint, toxic bigint, clean bigint").groupBy("token").agg(
+    counts = fit.mapInArrow(returning_memory(_count_batches), "token bigint, toxic bigint, clean bigint").groupBy("token").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     bad, good = (F.col(c) + (F.col("toxic") + F.col("clean")) * PRIOR_SHARE for c in ("toxic", "clean"))
     prior = (n_toxic + n_clean) * PRIOR_SHARE
@@ -192,7 +193,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.3, text_c
         for batch in batches:
             yield batch.filter(pa.array([model.score(word_forms(hashes, text)) < limit for text in utf8_values(batch.column(place))], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(returning_memory(run), docs.schema)
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,15 @@ def utf8_values(column: pa.Array) -> Iterator[np.ndarray]:
         yield raw[start:end]
 
 
+def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """The same work on batches, after which the worker gives back what Arrow has freed.  Workers live on between
+    tasks and stages, and would hold that memory while others need it."""
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+    return wrapped
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all bits."""
     values = (values ^ (values >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)

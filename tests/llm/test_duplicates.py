@@ -4,7 +4,7 @@ import numpy as np
 
 from adlens.llm.exact_duplicates import exact_duplicates
 from adlens.llm.groups import connected_components
-from adlens.llm.text_duplicates import near_duplicates
+from adlens.llm.text_duplicates import near_duplicates, possibly_among
 from adlens.llm.vector_duplicates import near_duplicate_vectors
 
 WORDS = [f"w{k}" for k in range(400)]
@@ -93,3 +93,17 @@ def test_a_large_dense_group_keeps_all_its_links(spark):
     found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     assert {r.vec_id: r.n_links for r in found} == dict(enumerate(((unit @ unit.T >= 0.93).sum(axis=1) - 1).tolist()))
+
+
+def test_texts_are_thinned_out_by_id(spark):
+    rows = spark.range(2000).selectExpr("id", "'text' AS bitmap")
+    ids = spark.range(0, 2000, 50)
+    found = {r.id for r in possibly_among(rows, ids, 1 << 16).collect()}
+    assert set(range(0, 2000, 50)) <= found and len(found) < 200
+    assert possibly_among(rows, ids.where("false")).count() == 0
+
+
+def test_near_duplicates_with_clashing_columns_and_a_very_long_text(spark, documents):
+    texts = [" ".join(WORDS * 200), " ".join(WORDS * 200) + " end", " ".join(reversed(WORDS))]
+    docs = documents(texts).withColumnRenamed("lang", "candidates").withColumnRenamed("source", "bucket")
+    assert {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()} == {(0, 0), (1, 0), (2, 2)}
