@@ -17,6 +17,7 @@ from adlens.operators import encoding, models, sequences
 from adlens.operators.encoding import SCORE_FOLD, cross_key, oof_rate_long
 from adlens.session import new_output_dir
 from adlens.sources.sinks import format_fixed, materialize, write_delimited, write_table
+from adlens.sources.store import stored_table
 from adlens.sources.tables import read_table
 
 LOG = "conversion_log"
@@ -707,11 +708,11 @@ def train_click_model(rows: DataFrame, max_iter: int = 60):
 
 
 def fit_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchase probability of every row to score.  The feature table, the fitted model and a score file
-    (``instance_id,p`` with 6 decimals) are written under the shared folder."""
+    """Purchase probability of every row to score.  The feature table is stored for further runs; the fitted model
+    and a score file (``instance_id,p`` with 6 decimals) are written under the shared folder."""
     base = new_output_dir(spark, "click_model")
     log = read_table(spark, data_dir, LOG)
-    rows = materialize(model_rows(log), "click_model", f"{base}/features")
+    rows = stored_table(model_rows(log), "purchase_features")
     model, shift, scored = train_click_model(rows)
     model.write().save(f"{base}/model")
     spark.createDataFrame([(shift,)], "log_odds_shift double").write.parquet(f"{base}/calibration")
@@ -738,7 +739,7 @@ def importance_table(spark: SparkSession, model, names: list[str]) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance ranking of the click model's features."""
-    rows = materialize(model_rows(read_table(spark, data_dir, LOG)), "feature_importance")
+    rows = stored_table(model_rows(read_table(spark, data_dir, LOG)), "purchase_features")
     model, _, _ = train_click_model(rows)
     return importance_table(spark, model, click_model_features())
 
@@ -760,7 +761,7 @@ def leaf_indices(model, df: DataFrame, out: str = "leaf_ids") -> DataFrame:
 def leaf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active leaf of every tree of the click model for each conversion instance, as global one-hot
     column ids (the input of a stacked linear model) and the size of that one-hot space."""
-    rows = materialize(model_rows(read_table(spark, data_dir, LOG)), "leaf_features")
+    rows = stored_table(model_rows(read_table(spark, data_dir, LOG)), "purchase_features")
     model, _, _ = train_click_model(rows)
     feats = models.assemble(rows, click_model_features())
     return leaf_indices(model, feats).select("instance_id", "leaf_ids", "n_leaves")
@@ -776,7 +777,7 @@ def conversion_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Everything is computed on the one-row-per-instance table, so repeated log
     rows never multiply the result; each part is joined back on the instance id.
     """
-    rows = materialize(model_rows(read_table(spark, data_dir, LOG)), "conversion_features")
+    rows = stored_table(model_rows(read_table(spark, data_dir, LOG)), "purchase_features")
     seq = rows.select("instance_id", "user_id", "shop_id", "item_id", "context_timestamp", "context_page_id")
     gaps = sequences.event_gaps(seq, "user_id", "context_timestamp", "context_page_id", "instance_id").select(
         "instance_id", "gap", "advance", "duration")
