@@ -12,7 +12,7 @@ function over it instead of a window over the log.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from adlens.operators import metrics, models, ranking
 from adlens.session import new_output_dir
 from adlens.sources.logs import parse_auction_log, parse_request_lists, queue_report_metrics
 from adlens.sources.sinks import format_fixed, materialize, write_delimited, write_table
+from adlens.sources.store import stored_table
 from adlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -322,11 +323,17 @@ def _running(key: str, order: list[str]):
 
 
 class ExposureInputs:
-    """The shared derivations of one run: daily counters, log-day bounds and bid-setting samples."""
+    """The shared derivations of one run: daily counters, log-day bounds and bid-setting samples.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``stored``, the daily counters come from the table store, so that jobs with many steps parse the log once.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, stored: bool = False):
         lines = read_table(spark, data_dir, AUCTIONS)
-        self.daily = daily_counters(rollup_entries(parse_auction_log(lines)))
+        self.rollup = rollup_entries(parse_auction_log(lines))
+        if stored:
+            self.rollup = stored_table(self.rollup, "auction_rollup")
+        self.daily = daily_counters(self.rollup)
         self.bounds = log_day_bounds(lines)
         self.changes = read_table(spark, data_dir, CHANGES)
         self.samples = settings_as_of(self.changes, self.daily, self.bounds)
@@ -744,7 +751,7 @@ EXPOSURE_FEATURES = [*SETTINGS, *[f"lag{k}" for k in range(2, LAGS + 2)], "lag_m
                      "rate_std", "rate_max", "rate_min", "cover_today", "cover_tomorrow", "cover_change"]
 AD_FEATURES = ["ad_rank", "product_rank", "n_ads", "n_products", "ad_age"]
 SEEDS = list(range(10))
-CUTS = [k / 10 for k in range(11)]
+FITS_AT_ONCE = 4
 
 
 def day_features(days: DataFrame, history: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -767,60 +774,54 @@ def exposure_model_rows(inp: ExposureInputs) -> DataFrame:
 
 @dataclass(frozen=True)
 class ExposureEnsemble:
-    """Fitted regressors of ln(1 + wins), their feature names, and the prediction below which each forecasts no wins."""
+    """Fitted regressors of ln(1 + wins) and the names of their features."""
     models: dict
     features: list[str]
-    cut: float
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        return models.score_with(self.models, models.assemble(rows, self.features), prob=False)
 
-    def wins(self, cut: float | None = None) -> Column:
-        """Mean over the models of max(0, exp(prediction) - 1)."""
-        least = self.cut if cut is None else cut
-        return models.mean_of_columns([F.when(F.col(f"p_{name}") < least, 0.0).otherwise(F.greatest(F.expm1(f"p_{name}"), F.lit(0.0)))
-                                       for name in self.models])
+    def forecast(self, rows: DataFrame) -> DataFrame:
+        """The rows with ``forecast``, the mean over the models of max(0, exp(prediction) - 1)."""
+        scored = models.score_with(self.models, models.assemble(rows, self.features), prob=False)
+        wins = [F.greatest(F.expm1(f"p_{name}"), F.lit(0.0)) for name in self.models]
+        return scored.withColumn("forecast", models.mean_of_columns(wins)).drop(*[f"p_{name}" for name in self.models], "features")
 
     def save(self, spark: SparkSession, path: str) -> None:
         for name, model in self.models.items():
             model.write().save(f"{path}/model_seed{name}")
-        write_table(spark.createDataFrame([(self.features, self.cut)], "features array<string>, cut double"), f"{path}/ensemble")
+        write_table(spark.createDataFrame([(self.features,)], "features array<string>"), f"{path}/ensemble")
 
 
 def fit_exposure_models(train: DataFrame, seeds: list[int] = SEEDS, max_iter: int = 15,
                         features: list[str] = EXPOSURE_FEATURES) -> ExposureEnsemble:
-    """One boosted regressor of ln(1 + label) per seed, each on its own row subsample per tree;
-    the fits run concurrently.
-
-    Squared loss puts days without wins slightly above zero, where SMAPE counts
-    them as entirely wrong.  So the fit also picks the prediction below which a
-    model forecasts none: of ``CUTS``, the one with the least SMAPE on the training rows.
-    """
+    """One boosted regressor of ln(1 + label) per seed, each on its own row subsample per tree; a few fits run at once."""
     feats = models.assemble(train, features).withColumn("_target", F.log1p(F.col("label").cast("double")))
-    fitted = models.fit_seed_models(
-        feats, seeds, lambda s: models.boosted_regressor("_target", max_iter=max_iter, step=0.2, seed=s),
-        parallelism=len(seeds))
-    ensemble = ExposureEnsemble(fitted, features, 0.0)
-    scored = ensemble.score(train).select(F.col("label").cast("double").alias("y"), *[f"p_{name}" for name in fitted])
-    errors = scored.agg(*[F.avg(metrics.smape_term(F.col("y"), ensemble.wins(cut))) for cut in CUTS]).first()
-    return replace(ensemble, cut=min((error or 0.0, cut) for error, cut in zip(errors, CUTS))[1])
+    fitted = models.fit_seed_models(feats, seeds, lambda s: models.boosted_regressor("_target", max_iter=max_iter, step=0.2, seed=s),
+                                    parallelism=FITS_AT_ONCE)
+    return ExposureEnsemble(fitted, features)
 
 
-def forecast_exposure(fitted: ExposureEnsemble, rows: DataFrame) -> DataFrame:
-    """The rows with ``forecast``, the mean wins that the models forecast."""
-    return fitted.score(rows).withColumn("forecast", fitted.wins()).drop(*[f"p_{name}" for name in fitted.models], "features")
+def forecast_errors(rows: DataFrame, forecasts: list[str], by: list[str] = ()) -> DataFrame:
+    """``n``, and for each forecast column its SMAPE and the root of the mean squared error of ln(1 + wins), against ``label``."""
+    y = F.col("label").cast("double")
+    columns = [F.avg(metrics.smape_term(y, F.col(f).cast("double"))).alias(f"smape_{f}") for f in forecasts]
+    columns += [F.sqrt(F.avg(F.pow(F.log1p(f) - F.log1p(y), 2))).alias(f"log_rmse_{f}") for f in forecasts]
+    return rows.groupBy(*by).agg(F.count("*").alias("n"), *columns)
 
 
 def fit_exposure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day wins of every labelled bid-setting sample from a ten-seed boosted ensemble on log scale.
 
-    The feature table and the fitted models are written under the shared folder.
+    The samples of the last labelled day take no part in the fit.  The errors on that day, beside those of
+    forecasting the day's own wins again, are logged and written with the fitted models under the shared folder.
     """
     base = new_output_dir(spark, "exposure_model")
-    rows = materialize(exposure_model_rows(ExposureInputs(spark, data_dir)), "exposure_model", f"{base}/features")
-    fitted = fit_exposure_models(rows)
+    rows = stored_table(exposure_model_rows(ExposureInputs(spark, data_dir)), "exposure_samples")
+    last_day = rows.agg(F.max("day")).scalar()
+    fitted = fit_exposure_models(materialize(rows.where(F.col("day") < last_day), "exposure_model", f"{base}/training"))
     fitted.save(spark, base)
-    return forecast_exposure(fitted, rows).select("ad_id", "day", "bid", "forecast")
+    scored = materialize(fitted.forecast(rows).select("ad_id", "day", "bid", "label", "wins_today", "forecast"), "exposure_model", f"{base}/scores")
+    errors = materialize(forecast_errors(scored.where(F.col("day") == last_day), ["forecast", "wins_today"]), "exposure_model", f"{base}/errors")
+    log.warning("exposure model on the last labelled day: %s", errors.first())
+    return scored.select("ad_id", "day", "bid", "forecast")
 
 
 def with_ad_features(rows: DataFrame, ads: DataFrame) -> DataFrame:
@@ -833,41 +834,43 @@ def with_ad_features(rows: DataFrame, ads: DataFrame) -> DataFrame:
     return rows.join(known, "ad_id", "left").withColumn("ad_age", F.when(F.col("_created").isNotNull(), age)).drop("_created")
 
 
-def request_rows(inp: ExposureInputs, requests: DataFrame) -> DataFrame:
-    """Every forecast request as a sample on the last log day (so its next day is the target day),
-    with the features of the training samples and the unimputed mean win rate ``rule_rate``."""
+def request_rows(inp: ExposureInputs, requests: DataFrame, counters: DataFrame) -> DataFrame:
+    """Every forecast request as a sample on the last log day, so that its next day is the target day.
+
+    Besides the features of the training samples it has ``rule``, what the ad's history says: its mean share of won
+    auctions over the days with known wins, times its coverage on the last log day in ``counters``.  ``rule`` is NULL
+    for an ad that lacks one of them.
+    """
     last_day = one_row(inp.bounds)["last_day"]
     req = requests.select("sample_id", "ad_id", *SETTINGS).withColumn("day", last_day)
     days = req.select("ad_id", "day").distinct()
     history = ad_history(inp.daily)
-    raw_rate = win_rates(days, history, impute=False).select("ad_id", "day", F.col("rate_mean").alias("rule_rate"))
-    return req.join(day_features(days, history, inp.bounds), ["ad_id", "day"], "left").join(raw_rate, ["ad_id", "day"])
+    known = inp.daily.where("wins IS NOT NULL").groupBy("ad_id").agg(F.avg(F.col("wins") / F.col("coverage")).alias("_rate"))
+    covered = counters.where(date_of_int("log_day") == last_day).select("ad_id", F.col("coverage").alias("_coverage"))
+    return (req.join(day_features(days, history, inp.bounds), ["ad_id", "day"], "left").join(known, "ad_id", "left")
+            .join(covered, "ad_id", "left").withColumn("rule", F.col("_rate") * F.col("_coverage")).drop("_rate", "_coverage"))
 
 
 def combine_forecasts(rows: DataFrame) -> DataFrame:
-    """Rule and model forecasts merged: rule = mean daily win rate x coverage on the capped target
-    day, the model's value where the rule has none; the rule is rearranged by bid, the smaller of
-    rule and model is taken, then the adjustment rules and a final rearrangement by bid apply."""
-    rule = F.coalesce(F.col("rule_rate") * F.col("cover_tomorrow"), F.col("model"))
-    ruled = rearrange_by_bid(rows.withColumn("rule", rule), score="rule")
-    merged = ruled.withColumn("forecast", F.least("rule", "model"))
-    return rearrange_by_bid(adjust_values(merged))
-
-
-def _stored_forecast_rows(spark: SparkSession, data_dir: str, base: str) -> tuple[DataFrame, DataFrame]:
-    """Labelled samples and forecast requests with the same features, written below ``base``."""
-    inp, ads = ExposureInputs(spark, data_dir), read_table(spark, data_dir, ADS)
+    """``forecast`` from ``model`` and ``rule``: the smaller of the two, or the model's where there is no rule,
+    after the adjustment rules and rearranged by bid."""
+    return rearrange_by_bid(adjust_values(rows.withColumn("forecast", F.least("rule", "model"))))
+
+
+def _stored_forecast_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Labelled samples and forecast requests with the same features, from the table store."""
+    inp, ads = ExposureInputs(spark, data_dir, stored=True), read_table(spark, data_dir, ADS)
     train = with_ad_features(exposure_model_rows(inp), ads)
-    requests = with_ad_features(request_rows(inp, read_table(spark, data_dir, REQUESTS)), ads)
-    return (materialize(train, "exposure_forecast", f"{base}/training"),
-            materialize(requests, "exposure_forecast", f"{base}/requests"))
+    counters = override_counters(inp.rollup, request_entries(spark, data_dir))
+    requests = with_ad_features(request_rows(inp, read_table(spark, data_dir, REQUESTS), counters), ads)
+    return stored_table(train, "exposure_training"), stored_table(requests, "exposure_requests")
 
 
 def _request_forecasts(spark: SparkSession, train: DataFrame, requests: DataFrame, path: str) -> DataFrame:
     """``forecast`` of every request from models fitted on ``train`` and the history rule; models and scores lie in ``path``."""
     fitted = fit_exposure_models(train, features=[*EXPOSURE_FEATURES, *AD_FEATURES])
     fitted.save(spark, path)
-    scored = forecast_exposure(fitted, requests).withColumnRenamed("forecast", "model")
+    scored = fitted.forecast(requests).withColumnRenamed("forecast", "model")
     return combine_forecasts(materialize(scored, "exposure_forecast", f"{path}/scores"))
 
 
@@ -882,11 +885,11 @@ def exposure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     A ten-seed model is fitted on the labelled bid-setting samples, the
     requests get the same features as samples on the last log day, and the
     model and the history rule are merged, adjusted and made monotone in bid.
-    The fitted models, the request features and ``sample_id,forecast`` with 4
-    decimals (one file, ordered by sample id) are written under the shared folder.
+    The fitted models and ``sample_id,forecast`` with 4 decimals (one file,
+    ordered by sample id) are written under the shared folder.
     """
     base = new_output_dir(spark, "exposure_forecast")
-    train, requests = _stored_forecast_rows(spark, data_dir, base)
+    train, requests = _stored_forecast_rows(spark, data_dir)
     combined = _request_forecasts(spark, train, requests, f"{base}/all_days")
     final = materialize(combined.select("sample_id", "ad_id", "bid", "rule", "model", "forecast"),
                         "exposure_forecast", f"{base}/forecast")
@@ -911,13 +914,12 @@ def exposure_blend(spark: SparkSession, data_dir: str, recent_weight: float = 0.
     and written as the submission file.
     """
     base = new_output_dir(spark, "exposure_blend")
-    train, requests = _stored_forecast_rows(spark, data_dir, base)
+    train, requests = _stored_forecast_rows(spark, data_dir)
     lively, train = samples_of_dated_ads(train, read_table(spark, data_dir, ADS))
-    recent = _request_forecasts(spark, lively, requests, f"{base}/recent_ads")
-    both = _request_forecasts(spark, train, recent.withColumnRenamed("forecast", "recent").drop("rule", "model"), f"{base}/all_ads")
+    recent = _request_forecasts(spark, lively, requests, f"{base}/recent_ads").select("sample_id", F.col("forecast").alias("recent"))
+    both = _request_forecasts(spark, train, requests, f"{base}/all_ads").join(recent, "sample_id")
     blend = F.bround(recent_weight * F.col("recent") + (1 - recent_weight) * F.col("forecast"), 4)
-    final = materialize(both.select("sample_id", "ad_id", "bid", "recent", F.col("forecast").alias("full"), blend.alias("forecast")),
-                        "exposure_blend", f"{base}/forecast")
+    final = materialize(both.select("sample_id", blend.alias("forecast")), "exposure_blend", f"{base}/forecast")
     _write_submission(final, f"{base}/submission")
     return final
 

@@ -101,8 +101,33 @@ def test_blend_trains_on_all_days_of_dated_ads(spark):
     assert sorted((r.ad_id, r.day, r.label) for r in lively.collect()) == [s for s in samples if s[0] == 2 or s[::2] == (1, 4)]
 
 
-def test_blended_forecast_rises_with_the_bid(spark, sf001):
-    out = exposure.exposure_blend(spark, sf001).toPandas()
-    assert len(out) == spark.read.parquet(f"{sf001}/forecast_requests.parquet").count()
-    assert ((0.4 * out.recent + 0.6 * out.full - out.forecast).abs() < 1e-4).all()
-    assert all(ad.sort_values(["bid", "forecast"]).forecast.is_monotonic_increasing for _, ad in out.groupby("ad_id"))
+def test_rule_and_model_are_merged_per_request(spark):
+    # Ad 1 has no rule, ad 2 never won, ad 3's rule lies below both of its model forecasts.
+    rows = [(1, 1, 64, None, 5.0), (2, 1, 100, None, 4.5), (3, 2, 64, 0.0, 9.0), (4, 3, 64, 3.0, 6.0), (5, 3, 100, 3.0, 7.0)]
+    found = exposure.combine_forecasts(spark.createDataFrame(rows, "sample_id bigint, ad_id bigint, bid bigint, rule double, model double"))
+    assert {r.sample_id: r.forecast for r in found.collect()} == {1: 4.5125, 2: 5.01, 3: 0.01, 4: 3.01, 5: 3.0125}
+
+
+def history_rule(spark, data_dir):
+    """Each requested ad's mean win rate times its coverage on the last log day, in plain Python."""
+    counters = exposure.override_by_request_lists(spark, data_dir).collect()
+    rates = {}
+    for r in exposure.auction_rollup(spark, data_dir).where("wins IS NOT NULL").collect():
+        rates.setdefault(r.ad_id, []).append(r.wins / r.coverage)
+    last = spark.read.parquet(f"{data_dir}/auction_log.parquet").agg({"log_day": "max"}).first()[0]
+    return {r.ad_id: r.coverage * sum(rates[r.ad_id]) / len(rates[r.ad_id]) for r in counters if r.log_day == last and r.ad_id in rates}
+
+
+def test_blended_forecast_keeps_to_the_rule(spark, sf001):
+    blend = exposure.exposure_blend(spark, sf001)
+    assert blend.columns == ["sample_id", "forecast"]
+    requests = spark.read.parquet(f"{sf001}/forecast_requests.parquet").select("sample_id", "ad_id", "bid")
+    out = blend.join(requests, "sample_id").toPandas()
+    rule = history_rule(spark, sf001)
+    assert len(out) == requests.count() and 0 < sum(ad in rule for ad in set(out.ad_id)) < out.ad_id.nunique()
+    for ad, rows in out.groupby("ad_id"):
+        assert rows.sort_values(["bid", "forecast"]).forecast.is_monotonic_increasing
+        if ad in rule:
+            assert rows.forecast.max() <= rule[ad] + 0.2 + rows.bid.max() ** 0.5 / 800 + 1e-4
+        if rule.get(ad) == 0:
+            assert ((rows.forecast - rows.bid ** 0.5 / 800).abs() < 1e-4).all()

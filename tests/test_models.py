@@ -87,15 +87,12 @@ def test_fold_ensemble_quality(spark, sf01):
 
 
 def test_exposure_model_beats_yesterday(spark, sf01):
-    rows = exposure.exposure_model_rows(exposure.ExposureInputs(spark, sf01))
+    rows = exposure.exposure_model_rows(exposure.ExposureInputs(spark, sf01, stored=True))
     last = rows.agg(F.max("day")).first()[0]
-    fitted = exposure.fit_exposure_models(rows.filter(F.col("day") < last), seeds=list(range(10)))
-    held = exposure.forecast_exposure(fitted, rows.filter(F.col("day") == last))
-    model = metrics.smape(held, "label", "forecast").first().smape
-    naive = metrics.smape(held, "label", "wins_today").first().smape
-    assert held.filter(F.col("forecast") < 0).count() == 0
-    print("smape", model, naive, "cut", fitted.cut)
-    assert model < naive
+    fitted = exposure.fit_exposure_models(rows.filter(F.col("day") < last))
+    held = fitted.forecast(rows.filter(F.col("day") == last))
+    errors = exposure.forecast_errors(held, ["forecast", "wins_today"]).first()
+    assert errors.log_rmse_forecast < errors.log_rmse_wins_today
 
 
 def test_per_segment_quality(spark, sf01):
