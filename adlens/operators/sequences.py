@@ -68,6 +68,26 @@ def event_gaps(df: DataFrame, user: str, ts: str, page: str, tiebreak: str, time
             .drop(f"prev_{ts}", f"prev_{page}", "ord", "count"))
 
 
+def with_session_start(df: DataFrame, user: str, ts: str, out: str = "session_start", timeout: int = 1800,
+                       bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Adds the time of the first event of each event's session.
+
+    An event more than ``timeout`` seconds after its user's previous one opens a session.  Starts are found on the
+    distinct seconds of a user, inside time buckets; a bucket without a start continues the last one of earlier buckets.
+    """
+    seconds = df.select(F.col(user).alias("_user"), F.col(ts).alias("_ts")).distinct()
+    seconds = sequence_positions(seconds, ["_user"], "_ts", "_ts", carry=["_ts"], bucket_seconds=bucket_seconds)
+    opens = F.col("prev__ts").isNull() | (F.col("_ts") - F.col("prev__ts") > timeout)
+    seconds = seconds.select("_user", "_ts", F.when(opens, F.col("_ts")).alias("_start"), F.floor(F.col("_ts") / bucket_seconds).alias("_bucket"))
+    buckets = seconds.groupBy("_user", "_bucket").agg(F.max("_start").alias("_last"))
+    earlier = Window.partitionBy("_user").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select("_user", "_bucket", F.max("_last").over(earlier).alias("_carried"))
+    inside = Window.partitionBy("_user", "_bucket").orderBy("_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = seconds.withColumn("_start", F.max("_start").over(inside)).join(buckets, ["_user", "_bucket"]).select(
+        F.col("_user").alias(user), F.col("_ts").alias(ts), F.coalesce("_start", "_carried").alias(out))
+    return df.join(starts, [user, ts])
+
+
 def hour_context_counts(df: DataFrame, entities: dict[str, str], ts: str, row_cols: list[str]) -> DataFrame:
     """Per row and entity: rows of the same entity on the same UTC day in the previous clock
     hour (``prev_hour``) and in all earlier hours (``earlier``); NULL when zero.

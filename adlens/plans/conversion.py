@@ -524,6 +524,36 @@ FROM conversion_log
 """
 
 
+def click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's clicks in sessions that end after half an hour without one, with what was looked at and bought.
+
+    Exact repeats of a row are one click.  ``purchases`` is NULL where no click of the session has a known outcome, and
+    ``seconds_to_purchase`` where none is a purchase.
+    """
+    clicks = sequences.with_session_start(read_table(spark, data_dir, LOG).distinct(), "user_id", "context_timestamp")
+    bought = F.col("is_trade") == 1
+    return clicks.groupBy("user_id", "session_start").agg(
+        F.max("context_timestamp").alias("session_end"), F.count("*").alias("clicks"),
+        F.count_distinct("item_id").alias("n_items"), F.count_distinct("shop_id").alias("n_shops"),
+        F.sum(bought.cast("bigint")).alias("purchases"),
+        (F.min(F.when(bought, F.col("context_timestamp"))) - F.col("session_start")).alias("seconds_to_purchase"))
+
+
+CLICK_SESSIONS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM conversion_log),
+g AS (SELECT *, context_timestamp - lag(context_timestamp) OVER (PARTITION BY user_id ORDER BY context_timestamp) AS gap FROM c),
+s AS (
+  SELECT *, max(CASE WHEN gap IS NULL OR gap > 1800 THEN context_timestamp END)
+              OVER (PARTITION BY user_id ORDER BY context_timestamp) AS session_start
+  FROM g
+)
+SELECT user_id, session_start, max(context_timestamp) AS session_end, count(*) AS clicks, count(DISTINCT item_id) AS n_items,
+       count(DISTINCT shop_id) AS n_shops, CAST(sum(CAST(is_trade = 1 AS BIGINT)) AS BIGINT) AS purchases,
+       min(CASE WHEN is_trade = 1 THEN context_timestamp END) - session_start AS seconds_to_purchase
+FROM s GROUP BY user_id, session_start
+"""
+
+
 def visit_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward and reverse click ordinals of each row within its (user, shop) and (user, item)."""
     log = read_table(spark, data_dir, LOG).select("instance_id", "user_id", "shop_id", "item_id", "context_timestamp")
@@ -808,7 +838,7 @@ QUERIES = [
     "oof_rate", "clean_conversion_log", "fold_assignment", "dedupe_conversion_log", "item_dimension",
     "split_levels", "property_hit_ratio", "log_buckets", "equal_width_bins", "impute_levels",
     "item_group_profile", "peer_group_stats", "daily_activity_pivot", "activity_trend", "smoothed_history_rate",
-    "unconverted_pairs", "time_bucket_counts", "event_gaps", "event_ordinal", "visit_ordinals", "dwell_stats",
+    "unconverted_pairs", "time_bucket_counts", "event_gaps", "event_ordinal", "click_sessions", "visit_ordinals", "dwell_stats",
     "hour_context_counts", "attribute_versions", "attribute_drift", "fit_click_model", "feature_importance",
     "leaf_features", "conversion_features",
 ]

@@ -12,7 +12,7 @@ import logging
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.functions import columns
@@ -205,6 +205,44 @@ SCREEN_CROSSES_SQL = " UNION ALL ".join(
     for a, b in itertools.combinations(SCREEN_COLUMNS, 2))
 
 
+def distribution_shift(rows: DataFrame, is_scored: Column, skip: list[str]) -> DataFrame:
+    """How far the values of each column differ between the rows where ``is_scored`` holds and all others.
+
+    All columns are unpivoted and counted once per value, so a frequent value is one row per task before the shuffle.
+    Values are compared as stored, and NULL is a value.  ``distance`` is half the summed difference of the values'
+    shares: 0 for equal distributions, 1 for disjoint ones, and NULL where one side has no rows.
+    """
+    names = [c for c in rows.columns if c not in skip]
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in names])
+    counts = (rows.select(is_scored.alias("_scored"), F.inline(values)).groupBy("column_name", "value")
+              .agg(F.count_if("_scored").alias("scored"), F.count_if(~F.col("_scored")).alias("labelled")))
+    totals = rows.agg(F.count_if(is_scored).alias("scored"), F.count_if(~is_scored).alias("labelled"))
+    scored, labelled = (F.nullif(one_row(totals)[c], F.lit(0)) for c in ("scored", "labelled"))
+    unseen = F.sum(F.when(F.col("labelled") == 0, F.col("scored")).otherwise(0))
+    return counts.groupBy("column_name").agg(
+        F.count_if(F.col("labelled") > 0).alias("n_values"), unseen.alias("unseen_rows"), (unseen / scored).alias("unseen_share"),
+        (F.sum(F.abs(F.col("labelled") / labelled - F.col("scored") / scored)) / 2).alias("distance"))
+
+
+def score_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the impressions to score differ from the labelled ones, column by column."""
+    return distribution_shift(_impressions(spark, data_dir), F.col("click").isNull(), ["instance_id", "time", "click"])
+
+
+SCORE_SHIFT_SQL = """
+WITH r AS (
+  SELECT click IS NULL AS scored, CAST(COLUMNS(* EXCLUDE (instance_id, time, click)) AS VARCHAR) FROM display_impressions
+), v AS (
+  SELECT * FROM r UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (scored))))
+), c AS (SELECT column_name, value, count_if(scored) AS s, count_if(NOT scored) AS l FROM v GROUP BY ALL),
+t AS (SELECT count_if(click IS NULL) AS s, count_if(click IS NOT NULL) AS l FROM display_impressions)
+SELECT column_name, count_if(c.l > 0) AS n_values, CAST(sum(CASE WHEN c.l = 0 THEN c.s ELSE 0 END) AS BIGINT) AS unseen_rows,
+       sum(CASE WHEN c.l = 0 THEN c.s ELSE 0 END) / nullif(any_value(t.s), 0) AS unseen_share,
+       sum(abs(c.l / nullif(t.l, 0) - c.s / nullif(t.s, 0))) / 2 AS distance
+FROM c, t GROUP BY column_name
+"""
+
+
 def cooccurrence_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each (advertiser, ad) pair's share of the advertiser's and of the ad's impressions."""
     imp = _impressions(spark, data_dir).select("advert_id", "adid")
@@ -627,7 +665,7 @@ def display_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUERIES = [
     "industry_levels", "normalize_make", "normalize_device", "time_parts", "row_stats", "creative_geometry", "count_encode",
-    "screen_crosses", "cooccurrence_shares", "label_encode", "collapse_rare", "standardize", "prior_period_rate",
+    "screen_crosses", "cooccurrence_shares", "score_shift", "label_encode", "collapse_rare", "standardize", "prior_period_rate",
     "oof_mean", "stratified_folds", "log_loss_by_fold", "roc_auc_by_segment", "score_correlation", "blend_scores",
     "fold_ensemble", "fit_stacked_model", "display_features",
 ]

@@ -139,6 +139,48 @@ FROM s GROUP BY ad_id, log_day
 """
 
 
+BID_STEP = 100
+
+
+def bid_steps(entries: DataFrame) -> DataFrame:
+    """Per slot and bid step: entries, wins, the share of entries that won, and the share of the slot's wins up to there.
+
+    ``entries`` are queue entries with their bid; filtered ones and those without a won field or a whole-number bid don't
+    count.  A slot's window runs over its steps, not over its entries.
+    """
+    known = entries.where("filtered <> 1 AND won IS NOT NULL AND bid IS NOT NULL")
+    step = F.floor(F.col("bid") / BID_STEP) * BID_STEP
+    steps = known.groupBy("slot_id", step.alias("bid_from")).agg(F.count("*").alias("entries"), F.count_if(F.col("won") == 1).alias("wins"))
+    slot = Window.partitionBy("slot_id")
+    upto = slot.orderBy("bid_from").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("wins").over(slot)
+    return steps.select("slot_id", "bid_from", "entries", "wins", (F.col("wins") / F.col("entries")).alias("win_rate"),
+                        F.when(total > 0, F.sum("wins").over(upto) / total).alias("win_share"))
+
+
+def bid_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often bids of each size win in each ad slot, and which share of the slot's wins they reach."""
+    return bid_steps(parse_auction_log(read_table(spark, data_dir, AUCTIONS), prices=True))
+
+
+BID_LANDSCAPE_SQL = """
+WITH e AS (
+  SELECT TRY_CAST(f[4] AS BIGINT) AS slot_id, string_split(unnest(string_split(f[len(f)], ';')), ',') AS p
+  FROM (SELECT string_split(line, chr(9)) AS f FROM auction_log) WHERE len(f) >= 5 AND f[len(f)] <> ''
+), s AS (
+  SELECT slot_id, CAST(floor(TRY_CAST(p[2] AS BIGINT) / 100.0) * 100 AS BIGINT) AS bid_from, count(*) AS entries,
+         count_if(TRY_CAST(p[7] AS INTEGER) = 1) AS wins
+  FROM e
+  WHERE TRY_CAST(p[6] AS INTEGER) <> 1 AND TRY_CAST(p[7] AS INTEGER) IS NOT NULL AND regexp_full_match(p[2], '[+-]?[0-9]+')
+  GROUP BY ALL
+)
+SELECT slot_id, bid_from, entries, wins, wins / entries AS win_rate,
+       CASE WHEN sum(wins) OVER (PARTITION BY slot_id) > 0 THEN
+         sum(wins) OVER (PARTITION BY slot_id ORDER BY bid_from) / sum(wins) OVER (PARTITION BY slot_id) END AS win_share
+FROM s
+"""
+
+
 def override_counters(auction: DataFrame, requests: DataFrame) -> DataFrame:
     """Daily counters where a request-list record replaces the auction record of the same (ad, day)."""
     req = (requests.groupBy("ad_id", "log_day").agg(F.count(F.lit(1)).alias("coverage"))
@@ -925,7 +967,7 @@ def exposure_blend(spark: SparkSession, data_dir: str, recent_weight: float = 0.
 
 
 QUERIES = [
-    "auction_entries", "request_entries", "auction_rollup", "slot_histogram", "override_by_request_lists",
+    "auction_entries", "request_entries", "auction_rollup", "slot_histogram", "bid_landscape", "override_by_request_lists",
     "portfolio_size", "creation_rank", "creative_age", "repair_dates", "bid_settings_as_of", "next_day_label",
     "coverage_lookup", "calendar_lags", "expanding_win_mean", "win_rate_history", "expected_exposure",
     "smape_score", "score_summary", "monotone_rearrange", "adjust_forecast", "forecast_submission",

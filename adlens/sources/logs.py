@@ -39,8 +39,8 @@ def _tab_fields(line: Column) -> Column:
     return F.split(line, "\t")
 
 
-def parse_auction_log(log: DataFrame, line: str = "line", day: str = "log_day") -> DataFrame:
-    """One row per queue entry of the auction lines.
+def parse_auction_log(log: DataFrame, line: str = "line", day: str = "log_day", prices: bool = False) -> DataFrame:
+    """One row per queue entry of the auction lines; with ``prices`` also its whole-number ``bid``.
 
     Tab field 0 is the request id, 1 the request time, 3 the slot and the last
     field the ``;`` queue of ``ad,bid,pctr,quality,total,filtered[,won]``
@@ -60,7 +60,8 @@ def parse_auction_log(log: DataFrame, line: str = "line", day: str = "log_day")
         "log_day", "request_id", "request_time", "slot_id", "entry_pos",
         F.get("p", 0).try_cast("bigint").alias("ad_id"),
         F.get("p", 5).try_cast("int").alias("filtered"),
-        F.get("p", 6).try_cast("int").alias("won"))
+        F.get("p", 6).try_cast("int").alias("won"),
+        *[F.when(F.get("p", 1).rlike(r"^\s*[+-]?\d+\s*$"), F.get("p", 1).try_cast("bigint")).alias("bid")] * prices)
 
 
 def auction_lines_without_queue(line: str = "line") -> Column:
