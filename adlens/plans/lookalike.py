@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from adlens.functions.columns import one_row
 from adlens.functions.hashing import hash_fold, hash_unit, md5_mod
-from adlens.operators import encoding, metrics, models, vectors
+from adlens.operators import encoding, field_factors, metrics, models, vectors
 from adlens.operators.encoding import SCORE_FOLD
 from adlens.session import new_output_dir
 from adlens.sources.logs import PROFILE_BAGS, PROFILE_SCALARS, parse_profiles
-from adlens.sources.sinks import materialize, write_lines, write_table
+from adlens.sources.sinks import format_fixed, materialize, write_delimited, write_lines, write_table
 from adlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -202,7 +202,8 @@ def sharded_pair_export(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = pack_segments(ad_row_counts(pairs)).select("aid", "segment")
     tagged = pairs.join(F.broadcast(segments), "aid")
     path = new_output_dir(spark, "audience_shards")
-    write_table(tagged.repartition("segment"), path, partition_by=["segment"], max_records_per_file=SHARD_ROWS)
+    # Rebalancing splits a partition that holds too many bytes, so several tasks write a large segment.
+    write_table(tagged.hint("rebalance", "segment"), path, partition_by=["segment"], max_records_per_file=SHARD_ROWS)
     return spark.read.parquet(path).groupBy("segment").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -436,6 +437,66 @@ def hash_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+CROSS_ANCHORS = ["aid", "ad_category_id", "product_type"]
+INTEREST_BAGS = [b for b in PROFILE_BAGS if b.startswith("interest")]
+FACTOR_SLOTS = 1 << 15
+
+
+def _hashed_values(rows: DataFrame, names: list[str]) -> Column:
+    """The present values of scalar columns as ``(field, slot)`` entries, fields as in the hashed lines."""
+    return F.array_compact(F.array(*[
+        F.when(F.col(n).isNotNull(), F.struct(F.lit(HASH_SCALARS.index(n)).alias("field"),
+                                              md5_mod(F.concat(F.lit(f"{n}_"), F.col(n).cast("string")), FACTOR_SLOTS).cast("int").alias("slot")))
+        for n in names if n in rows.columns]))
+
+
+def hashed_pair_entries(pairs: DataFrame, ads: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pair rows with ``fields`` and ``slots``: the entries of the hashed lines, and each interest token crossed with
+    the ad, its category and its product type, in a field per interest bag.
+
+    Entries of a user or an ad are hashed once per user or ad; only the crosses are made per pair.
+    """
+    bags = [*HASH_BAGS, *INTEREST_BAGS]
+    named = F.array(*[F.struct(F.lit(len(HASH_SCALARS) + j).alias("field"), F.lit(b).alias("name"),
+                               F.coalesce(F.col(b), F.array().cast("array<string>")).alias("tokens")) for j, b in enumerate(bags)])
+    tokens = profiles.select("uid", F.inline(named)).select("uid", "field", F.explode("tokens").alias("token"), "name")
+    entry = F.struct("field", md5_mod(F.concat_ws("_", "name", "token"), FACTOR_SLOTS).cast("int").alias("slot"))
+    crossed = F.col("field") >= len(HASH_SCALARS) + len(HASH_BAGS)
+    per_user = tokens.groupBy("uid").agg(F.collect_list(F.when(~crossed, entry)).alias("_bags"), F.collect_list(F.when(crossed, entry)).alias("_interests"))
+    users = profiles.select("uid", _hashed_values(profiles, PROFILE_SCALARS).alias("_user")).join(per_user, "uid", "left")
+    anchors = F.array(*[F.xxhash64(F.lit(a), F.col(a)) for a in CROSS_ANCHORS])
+    ads = ads.select("aid", _hashed_values(ads, ["aid", *AD_ATTRS]).alias("_ad"), anchors.alias("_anchors"))
+    nothing = F.array().cast("array<struct<field:int,slot:int>>")
+    crosses = F.flatten(F.transform("_anchors", lambda a: F.transform(F.coalesce("_interests", nothing), lambda t: F.struct(
+        t["field"].alias("field"), F.pmod(F.xxhash64(a, t["slot"]), F.lit(FACTOR_SLOTS)).cast("int").alias("slot")))))
+    entries = F.concat("_ad", F.coalesce("_user", nothing), F.coalesce("_bags", nothing), crosses)
+    rows = pairs.join(ads, "aid").join(users, "uid", "left").select(*pairs.columns, entries.alias("_entries"))
+    return rows.select(*pairs.columns, F.col("_entries.field").alias("fields"), F.col("_entries.slot").alias("slots"))
+
+
+def field_aware_probabilities(pairs: DataFrame, ads: DataFrame, profiles: DataFrame) -> tuple[DataFrame, field_factors.FieldFactors]:
+    """``aid, uid, p`` for every distinct pair without a label, and the model fitted on all rows with one."""
+    labelled = pairs.where("label IS NOT NULL").select("aid", "uid", (F.col("label") == 1).cast("int").alias("label"))
+    asked = pairs.where("label IS NULL").select("aid", "uid").distinct()
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    train = materialize(hashed_pair_entries(labelled, ads, profiles).repartition(cores), "field_aware_training")
+    model = field_factors.fit_field_factors(train, FACTOR_SLOTS, len(HASH_SCALARS) + len(HASH_BAGS) + len(INTEREST_BAGS))
+    return field_factors.score_field_factors(hashed_pair_entries(asked, ads, profiles), model, ["aid", "uid"]), model
+
+
+def field_aware_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audience probability of every pair to score, from field-aware interactions fitted on all labelled pairs.
+
+    The fitted vectors and ``aid,uid,score`` with 6 decimals and a header are written under the shared folder.
+    """
+    base = new_output_dir(spark, "field_aware_scores")
+    scores, model = field_aware_probabilities(_pairs(spark, data_dir), _ads(spark, data_dir), profiles_of(spark, data_dir))
+    write_table(field_factors.vector_table(spark, model), f"{base}/vectors")
+    stored = materialize(scores, "field_aware_scores", f"{base}/table")
+    write_delimited(stored.select("aid", "uid", format_fixed("p", 6).alias("score")), f"{base}/scores", header=True)
+    return stored
+
+
 def _duck_entry(field: int, text: str) -> str:
     return f"'{field}:' || CAST((('0x' || md5({text}))::UHUGEINT % 999999) + 1 AS VARCHAR) || ':1'"
 
@@ -996,7 +1057,7 @@ def pool_embeddings(spark: SparkSession, data_dir: str, field: str = "kw2",
 QUERIES = [
     "profile_table", "normalize_pair_labels", "restrict_profiles_to_pairs", "enrich_pairs", "sample_split",
     "capacity_segments", "sharded_pair_export", "prune_rare_tokens", "keep_positive_tokens",
-    "prune_tokens_per_group", "merge_token_fields", "multi_hot", "canonical_bags", "hash_fields", "cross_stats_job",
+    "prune_tokens_per_group", "merge_token_fields", "multi_hot", "canonical_bags", "hash_fields", "field_aware_scores", "cross_stats_job",
     "align_scores", "fit_per_segment", "hash_token_crosses", "fit_interaction_model", "factor_interactions",
     "pad_sequences", "index_features", "pool_embeddings", "lookalike_features",
 ]
