@@ -584,44 +584,44 @@ def fold_ensemble(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 STACK_TREES = 20
 
 
-def train_stacked_model(rows: DataFrame, trees: int = STACK_TREES):
-    """Boosted trees fitted on folds 1-2, their one-hot leaves plus the scaled base features
-    fed to a logistic regression fitted on folds 3-4; fold 0 is held out.
+def fit_stack(feats: DataFrame, trees: int, tree_folds: list[int], head_folds: list[int]) -> DataFrame:
+    """All rows with ``p`` from boosted trees fitted on some folds, whose one-hot leaves and the scaled base features go
+    to a logistic regression fitted on others.
 
-    Returns every row with ``p`` and the held-out AUC.  Leaves are one-hot
-    encoded per tree (no level dropped) and stacked with the base features
-    into one sparse vector.  The logistic head is stored under the shared
-    folder and scored from the stored copy.
+    Leaves are one-hot encoded per tree (no level dropped) and stacked with the base features into one sparse vector.
     """
-    feats = models.assemble(rows, ensemble_features(), out="base").withColumn("label", F.col("click").cast("double"))
     gbt = models.boosted_classifier("label", max_iter=trees, depth=3)
     gbt.setFeaturesCol("base")
-    forest = gbt.fit(feats.filter(F.col("fold").isin(1, 2)))
+    forest = gbt.fit(feats.filter(F.col("fold").isin(tree_folds)))
     m = forest.copy()
     m.setLeafCol("_leaves").setPredictionCol("_pred").setProbabilityCol("_prob").setRawPredictionCol("_raw")
     leaves = m.transform(feats).drop("_pred", "_prob", "_raw")
-    n_trees = len(forest.trees)
-    leaf_cols = [f"_leaf{t}" for t in range(n_trees)]
+    leaf_cols = [f"_leaf{t}" for t in range(len(forest.trees))]
     leaves = leaves.select("*", *[vector_to_array("_leaves")[t].alias(c) for t, c in enumerate(leaf_cols)])
     onehot = OneHotEncoder(inputCols=leaf_cols, outputCols=[f"{c}_oh" for c in leaf_cols], dropLast=False,
                            handleInvalid="keep").fit(leaves)
     encoded = onehot.transform(leaves)
-    head_rows = encoded.filter(F.col("fold").isin(3, 4))
-    scaler = StandardScaler(inputCol="base", outputCol="base_scaled", withMean=False, withStd=True).fit(head_rows)
+    in_head = F.col("fold").isin(head_folds)
+    scaler = StandardScaler(inputCol="base", outputCol="base_scaled", withMean=False, withStd=True).fit(encoded.filter(in_head))
     stacked = VectorAssembler(inputCols=[f"{c}_oh" for c in leaf_cols] + ["base_scaled"], outputCol="stacked")
     full = stacked.transform(scaler.transform(encoded))
-    fitted = LogisticRegression(featuresCol="stacked", labelCol="label", regParam=0.01, elasticNetParam=0.0).fit(
-        full.filter(F.col("fold").isin(3, 4)))
+    fitted = LogisticRegression(featuresCol="stacked", labelCol="label", regParam=0.01, elasticNetParam=0.0).fit(full.filter(in_head))
     # The fitted model carries its training summary, which refers to the session; scoring with the
     # stored copy keeps the scoring closure free of it (it cannot be serialized once the session
     # has observed metrics).
-    path = new_output_dir(rows.sparkSession, "stacked_head")
+    path = new_output_dir(feats.sparkSession, "stacked_head")
     fitted.write().save(path)
-    head = LogisticRegressionModel.load(path)
-    scored = head.transform(full).withColumn("p", models.positive_probability("probability"))
-    held = scored.filter(F.col("fold") == 0).withColumn("_g", F.lit(1))
+    scored = LogisticRegressionModel.load(path).transform(full)
+    return scored.select("instance_id", "fold", "click", "label", models.positive_probability("probability").alias("p"))
+
+
+def train_stacked_model(rows: DataFrame, trees: int = STACK_TREES):
+    """Every row with ``p`` from the stacked model fitted on all labelled folds, and its AUC on fold 0 from an equal
+    model that has not seen that fold."""
+    feats = models.assemble(rows, ensemble_features(), out="base").withColumn("label", F.col("click").cast("double"))
+    held = fit_stack(feats, trees, [1, 2], [3, 4]).filter(F.col("fold") == 0).withColumn("_g", F.lit(1))
     auc = metrics.roc_auc(held, "label", "p", ["_g"]).first().auc
-    return scored.select("instance_id", "fold", "click", "p"), auc
+    return fit_stack(feats, trees, [0, 1, 2], [3, 4]).drop("label"), auc
 
 
 def fit_stacked_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import logging
 from functools import reduce
 
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ from adlens.operators.encoding import SCORE_FOLD
 from adlens.session import new_output_dir
 from adlens.sources.logs import PROFILE_BAGS, PROFILE_SCALARS, parse_profiles
 from adlens.sources.sinks import format_fixed, materialize, write_delimited, write_lines, write_table
+from adlens.sources.store import stored_table
 from adlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -752,8 +753,6 @@ def fit_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Interest bags crossed with ad attributes, in field order after the scalar and bag fields.
-CROSS_BAGS = ["interest1", "interest2", "interest4", "interest3", "interest5"]
-CROSS_ANCHORS = ["aid", "ad_category_id", "product_type"]
 
 
 def token_cross_entries(rows: DataFrame, bins: int = HASH_BINS) -> DataFrame:
@@ -770,7 +769,7 @@ def token_cross_entries(rows: DataFrame, bins: int = HASH_BINS) -> DataFrame:
     first = len(HASH_SCALARS) + len(HASH_BAGS)
     bags = F.array(*[F.struct(F.lit(j).alias("_j"), F.lit(bag).alias("_bag"),
                               F.coalesce(F.col(bag), F.array().cast("array<string>")).alias("_toks"))
-                     for j, bag in enumerate(CROSS_BAGS)])
+                     for j, bag in enumerate(INTEREST_BAGS)])
     anchors = F.array(*[F.struct(F.lit(i).alias("_a"), F.concat_ws("_", F.lit(a), F.col(a).cast("string")).alias("_av"))
                         for i, a in enumerate(CROSS_ANCHORS)])
     per_bag = rows.select("aid", "uid", anchors.alias("_anchors"), F.inline(bags))
@@ -788,7 +787,7 @@ def token_cross_entries(rows: DataFrame, bins: int = HASH_BINS) -> DataFrame:
 def hash_token_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed interest-token x ad crosses of every pair row (repeats kept), as a space-separated entry list."""
     ads = _ads(spark, data_dir).select("aid", "ad_category_id", "product_type")
-    prof = profiles_of(spark, data_dir).select("uid", *CROSS_BAGS)
+    prof = profiles_of(spark, data_dir).select("uid", *INTEREST_BAGS)
     pairs = _pairs(spark, data_dir).groupBy("aid", "uid").agg(F.count(F.lit(1)).alias("_copies"))
     rows = pairs.join(ads, "aid").join(prof, "uid", "left")
     crosses = token_cross_entries(rows.drop("_copies")).join(rows.select("aid", "uid", "_copies"), ["aid", "uid"])
@@ -808,7 +807,7 @@ FM_FACTORS = 8
 
 def fm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (aid, uid, label) rows with copy count, 0/1 label, train/valid/score part and
-    ``tokens``: the distinct ``name_value`` tokens of the ad fields, user scalars and bags."""
+    ``tokens``: the slots of the ``name_value`` tokens of the ad fields, user scalars and bags."""
     pairs = _pairs(spark, data_dir).groupBy("aid", "uid", "label").agg(F.count(F.lit(1)).alias("_copies"))
     ads = _ads(spark, data_dir).select("aid", *AD_ATTRS)
     prof = profiles_of(spark, data_dir).select("uid", *PROFILE_SCALARS, *FM_BAGS)
@@ -825,32 +824,32 @@ def fm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             .when(hash_unit(pair_key, "part") < 1 - VALID_SHARE, F.lit("train")).otherwise(F.lit("valid")))
     y = F.when(F.col("label") == 1, F.lit(1.0)).when(F.col("label").isNotNull(), F.lit(0.0))
     return rows.select("aid", "uid", "label", "_copies", y.alias("_y"), part.alias("part"),
-                       F.array_distinct(F.concat(scalars, *bags)).alias("tokens"))
+                       token_slots(F.concat(scalars, *bags)).alias("tokens"))
+
+
+FM_SLOTS = 1 << 16
 
 
-# The largest size that the vectorizer accepts, so that no token is left out for its rank.
-MAX_VOCABULARY = 2**31 - 1
+def token_slots(tokens: Column, slots: int = FM_SLOTS) -> Column:
+    """The distinct slots of tokens, as text.  The number of slots is fixed, so rare tokens need not be dropped."""
+    return F.array_distinct(F.transform(tokens, lambda t: F.pmod(F.xxhash64(t), F.lit(slots)).cast("string")))
 
 
-def fit_factorization_machine(rows: DataFrame, factors: int = FM_FACTORS, max_iter: int = 30, min_df: int = 5):
-    """Binary token vectors (tokens in at least ``min_df`` rows) and a factorisation-machine classifier
-    fitted on the 'train' rows.  Returns the vectorizer model, the classifier and the vectorised rows."""
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=float(min_df),
-                                 vocabSize=MAX_VOCABULARY).fit(
-        rows.filter(F.col("part") == "train"))
+def fit_factorization_machine(rows: DataFrame, factors: int = FM_FACTORS, max_iter: int = 30, slots: int = FM_SLOTS):
+    """A factorisation-machine classifier over binary ``tokens`` (from ``token_slots``), fitted on the 'train' rows.
+    Returns the classifier and the vectorised rows."""
+    vectorizer = CountVectorizerModel.from_vocabulary([str(k) for k in range(slots)], "tokens", "features").setBinary(True)
     feats = vectorizer.transform(rows)
     fm = FMClassifier(labelCol="_y", featuresCol="features", factorSize=factors, maxIter=max_iter, stepSize=0.05,
                       regParam=0.01, seed=2018).fit(feats.filter(F.col("part") == "train"))
-    return vectorizer, fm, feats
+    return fm, feats
 
 
-def fm_weight_table(spark: SparkSession, vectorizer, fm) -> DataFrame:
-    """``token, w, v``: the fitted linear weight and factor vector of every vocabulary token (model state,
-    one row per token of the vocabulary)."""
-    linear = fm.linear.toArray()
-    factors = fm.factors.toArray()
-    return spark.createDataFrame([(t, float(linear[i]), [float(x) for x in factors[i]])
-                                  for i, t in enumerate(vectorizer.vocabulary)], "token string, w double, v array<double>")
+def fm_weight_table(spark: SparkSession, fm) -> DataFrame:
+    """``token, w, v``: the fitted linear weight and factor vector of every slot."""
+    linear, factors = fm.linear.toArray(), fm.factors.toArray()
+    return spark.createDataFrame([(str(i), float(w), [float(x) for x in factors[i]]) for i, w in enumerate(linear)],
+                                 "token string, w double, v array<double>")
 
 
 def factor_margins(rows: DataFrame, weights: DataFrame, intercept: float, factors: int, keys: list[str]) -> DataFrame:
@@ -872,12 +871,11 @@ def factor_margins(rows: DataFrame, weights: DataFrame, intercept: float, factor
 
 def fit_interaction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audience probability of every pair row to score from a factorisation machine (factor size 8)
-    over binary field tokens.  The held-out AUC is logged; the token vocabulary and the weight table
-    are written under the shared folder."""
+    over binary field tokens.  The held-out AUC is logged; the weight table is written under the shared folder."""
     base = new_output_dir(spark, "interaction_model")
-    rows = materialize(fm_rows(spark, data_dir), "interaction_model", f"{base}/rows")
-    vectorizer, fm, feats = fit_factorization_machine(rows)
-    write_table(fm_weight_table(spark, vectorizer, fm), f"{base}/weights")
+    rows = stored_table(fm_rows(spark, data_dir), "pair_tokens")
+    fm, feats = fit_factorization_machine(rows)
+    write_table(fm_weight_table(spark, fm), f"{base}/weights")
     scored = models.score_with({"fm": fm}, feats)
     auc = metrics.roc_auc(scored.filter(F.col("part") == "valid").withColumn("_g", F.lit(1)), "_y", "p_fm", ["_g"])
     log.warning("interaction model held-out auc %s", auc.first().auc)
@@ -889,9 +887,9 @@ def fit_interaction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margins and probabilities of every distinct pair to score, computed from the fitted weight table
     with joins and sums only (no model object at scoring time)."""
-    rows = materialize(fm_rows(spark, data_dir), "factor_interactions")
-    vectorizer, fm, _ = fit_factorization_machine(rows)
-    weights = fm_weight_table(spark, vectorizer, fm)
+    rows = stored_table(fm_rows(spark, data_dir), "pair_tokens")
+    fm, _ = fit_factorization_machine(rows)
+    weights = fm_weight_table(spark, fm)
     keys = ["aid", "uid"]
     margins = factor_margins(rows.filter(F.col("part") == "score"), weights, float(fm.intercept), FM_FACTORS, keys)
     return margins.select("aid", "uid", "margin", models.sigmoid("margin").alias("p"))
@@ -902,15 +900,12 @@ def factor_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 # Multi-value fields in their field order, the padded length and the vocabulary threshold.
-SEQUENCE_BAGS = ["topic1", "topic2", "interest1", "interest3", "interest4", "kw3", "topic3", "interest2",
-                 "interest5", "kw1", "kw2"]
+SEQUENCE_BAGS = [b for b in PROFILE_BAGS if b.startswith(("interest", "kw", "topic"))]
 SEQUENCE_LENGTH = 6
 SEQUENCE_MIN_COUNT = 101
-# Categorical fields of the single index space, in field order.
-INDEX_FIELDS = ["advertiser_id", "campaign_id", "creative_size", "ad_category_id", "product_type", "product_id",
-                "aid", "LBS", "age", "consumptionAbility", "house", "education", "gender", "os", "ct",
-                "marriageStatus", "carrier"]
 CANONICAL_BAGS = ["os", "ct", "marriageStatus"]
+# Categorical fields of the single index space, in field order.
+INDEX_FIELDS = ["aid", *AD_ATTRS, *PROFILE_SCALARS, *CANONICAL_BAGS]
 
 
 def sequence_vocabulary(pairs: DataFrame, profiles: DataFrame, min_count: int = SEQUENCE_MIN_COUNT) -> DataFrame:

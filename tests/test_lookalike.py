@@ -33,7 +33,7 @@ def test_hash_token_crosses(spark, data_dir):
         prof = profiles.get(r.uid, {})
         ad = ads.loc[r.aid]
         expected = []
-        for j, bag in enumerate(lookalike.CROSS_BAGS):
+        for j, bag in enumerate(lookalike.INTEREST_BAGS):
             for tok in prof.get(bag, []):
                 for anchor, value in (("aid", r.aid), ("ad_category_id", ad["ad_category_id"]),
                                       ("product_type", ad["product_type"])):

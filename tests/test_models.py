@@ -126,8 +126,9 @@ def test_weight_table_scoring_equals_fm_margins(spark):
         rows.append((i, i % 7, None, 1, y, "train" if i % 5 else "valid", toks))
     df = spark.createDataFrame(rows, "aid bigint, uid bigint, label int, _copies bigint, _y double, part string, "
                                      "tokens array<string>")
-    vec, fm, feats = lookalike.fit_factorization_machine(df, factors=4, max_iter=20, min_df=1)
-    weights = lookalike.fm_weight_table(spark, vec, fm)
+    df = df.withColumn("tokens", lookalike.token_slots(F.col("tokens"), 500))
+    fm, feats = lookalike.fit_factorization_machine(df, factors=4, max_iter=20, slots=500)
+    weights = lookalike.fm_weight_table(spark, fm)
     got = lookalike.factor_margins(df, weights, float(fm.intercept), 4, ["aid", "uid"])
     want = fm.transform(feats).select("aid", "uid", vector_to_array("rawPrediction")[1].alias("m"))
     diff = got.join(want, ["aid", "uid"]).agg(F.max(F.abs(F.col("margin") - F.col("m"))).alias("d"),
