@@ -11,6 +11,7 @@ function over it instead of a window over the log.
 
 from __future__ import annotations
 
+import datetime
 import logging
 from dataclasses import dataclass
 
@@ -796,13 +797,13 @@ SEEDS = list(range(10))
 FITS_AT_ONCE = 4
 
 
-def day_features(days: DataFrame, history: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Per distinct (ad, day): calendar lags, win-rate history, coverage and the day's own wins."""
+def day_features(days: DataFrame, history: DataFrame, bounds: DataFrame, impute: bool = True) -> DataFrame:
+    """Per distinct (ad, day): calendar lags, win-rate history (see ``win_rates``), coverage and the day's own wins."""
     cover = coverage_of_samples(days.withColumn("bid", F.lit(None).cast("bigint")), history, bounds).drop("bid")
     today = (days.join(history, "ad_id", "left")
              .select("ad_id", "day", F.coalesce(_on_day(F.coalesce(F.col("hist"), F.array()), F.col("day"), "wins"),
                                                 F.lit(0)).alias("wins_today")))
-    return (lag_features(days, history).join(win_rates(days, history), ["ad_id", "day"])
+    return (lag_features(days, history).join(win_rates(days, history, impute), ["ad_id", "day"])
             .join(cover, ["ad_id", "day"]).join(today, ["ad_id", "day"]))
 
 
@@ -866,6 +867,48 @@ def fit_exposure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("ad_id", "day", "bid", "forecast")
 
 
+EARLIER_LOG_DAYS = 7
+BACKTEST_SEEDS = [0, 1, 2]
+
+
+def backtest_rows(inp: ExposureInputs) -> DataFrame:
+    """Labelled samples with their ``target_day``, the model's features and two plain forecasts.
+
+    ``last`` is what the ad won on the sample's day, and ``rule`` its mean share of won auctions up to that day times its
+    coverage on the target day.  Of the target day itself only the coverage is used.
+    """
+    labelled, history = label_next_day(inp.samples, inp.daily), inp.history()
+    days = _sample_days(inp.samples)
+    seen = F.filter(F.coalesce(F.col("hist"), F.array()), lambda e: (e["day"] <= F.col("day")) & e["wins"].isNotNull())
+    rates = days.join(history, "ad_id", "left").select("ad_id", "day", array_stats(F.transform(seen, lambda e: e["wins"] / e["coverage"]))["mean"].alias("_rate"))
+    rows = labelled.join(day_features(days, history, inp.bounds, impute=False), ["ad_id", "day"]).join(rates, ["ad_id", "day"])
+    return rows.withColumn("target_day", F.date_add("day", 1)).withColumn("last", F.col("wins_today")).withColumn(
+        "rule", F.coalesce(F.col("_rate") * F.col("cover_tomorrow"), F.lit(0.0))).drop("_rate")
+
+
+def replayed_forecasts(rows: DataFrame, first_day: datetime.date) -> DataFrame:
+    """The rows of every target day with enough log days before it, and ``model``: the forecast of regressors fitted
+    on the samples of earlier target days only."""
+    least = first_day + datetime.timedelta(days=EARLIER_LOG_DAYS)
+    targets = [r.target_day for r in rows.where(F.col("target_day") >= F.lit(least)).select("target_day").distinct().orderBy("target_day").collect()]
+    result = rows.where("false").withColumn("model", F.lit(0.0))
+    for day in targets:
+        earlier = rows.where(F.col("target_day") < F.lit(day))
+        if earlier.isEmpty():
+            continue
+        fitted = fit_exposure_models(earlier, BACKTEST_SEEDS)
+        result = result.unionByName(fitted.forecast(rows.where(F.col("target_day") == F.lit(day))).withColumnRenamed("forecast", "model"))
+    return result
+
+
+def exposure_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the exposure model, the history rule and yesterday's wins, replayed for past target days."""
+    inp = ExposureInputs(spark, data_dir, stored=True)
+    rows = stored_table(backtest_rows(inp), "exposure_backtest")
+    first_day = inp.bounds.first().first_day
+    return forecast_errors(replayed_forecasts(rows, first_day), ["last", "rule", "model"], ["target_day"])
+
+
 def with_ad_features(rows: DataFrame, ads: DataFrame) -> DataFrame:
     """Adds each ad's creation ranks, the size of its account's portfolio and its age in days on the row's day."""
     ads = ads.dropDuplicates(["ad_id"])
@@ -971,5 +1014,5 @@ QUERIES = [
     "portfolio_size", "creation_rank", "creative_age", "repair_dates", "bid_settings_as_of", "next_day_label",
     "coverage_lookup", "calendar_lags", "expanding_win_mean", "win_rate_history", "expected_exposure",
     "smape_score", "score_summary", "monotone_rearrange", "adjust_forecast", "forecast_submission",
-    "fit_exposure_model", "exposure_forecast", "exposure_blend",
+    "fit_exposure_model", "exposure_backtest", "exposure_forecast", "exposure_blend",
 ]

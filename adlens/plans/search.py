@@ -17,7 +17,8 @@ from adlens.functions.hashing import hash_fold
 from adlens.operators import encoding, metrics, models, tokens, vectors
 from adlens.operators.encoding import SCORE_FOLD
 from adlens.session import new_output_dir
-from adlens.sources.sinks import materialize, write_table
+from adlens.sources.sinks import format_fixed, materialize, write_delimited, write_table
+from adlens.sources.store import stored_table
 from adlens.sources.tables import read_table
 
 TABLE = "search_log"
@@ -442,30 +443,33 @@ NOT_CLICK_FEATURES = {"log_id", "source_file", "label", "tag", "len_tag_click_me
 
 
 def train_search_model(rows: DataFrame, k: int = 5, max_iter: int = 20) -> tuple[dict, DataFrame]:
-    """Boosted click classifiers on ``search_features`` rows, each fitted on all but one fold of the training rows.
+    """Boosted click classifiers on ``search_features`` rows, each fitted on all but one fold of the labelled training rows.
 
-    The folds are those of the click statistics.  Returns the fitted models and
-    the vali and test rows with ``p``, the mean probability of the models.
+    The folds are those of the click statistics.  Returns the fitted models and ``log_id, source_file, label, fold, p``: the
+    mean probability of the models, or for a training row that of the model that has not seen it.  The log-odds are
+    shifted by one number, so that the mean of the training rows' probabilities equals their click rate.
     """
     fold = F.when(F.col("source_file") == "train", hash_fold(F.col("log_id"), k)).otherwise(F.lit(SCORE_FOLD))
     features = models.assemble(rows, [c for c in rows.columns if c not in NOT_CLICK_FEATURES])
-    features = features.withColumn("_fold", fold).withColumn("_y", F.col("label").cast("double"))
-    train = features.filter((F.col("source_file") == "train") & F.col("label").isNotNull())
-    fitted = models.fit_fold_models(train, models.boosted_classifier("_y", max_iter=max_iter), "_fold", k, parallelism=k)
-    scored = models.score_with(fitted, features.filter(F.col("source_file") != "train"))
-    return fitted, scored.select("log_id", "source_file", "label", models.mean_of_columns([f"p_{f}" for f in fitted]).alias("p"))
+    features = features.withColumn("fold", fold).withColumn("_y", F.col("label").cast("double"))
+    known = (F.col("source_file") == "train") & F.col("label").isNotNull()
+    fitted = models.fit_fold_models(features.filter(known), models.boosted_classifier("_y", max_iter=max_iter), "fold", k, parallelism=k)
+    p = models.out_of_fold_probability(features, "fold", k)
+    scored = materialize(models.score_with(fitted, features).select(
+        "log_id", "source_file", "label", "fold", F.log(p / (1 - p)).alias("_logit")), "search_click_scores")
+    shift = models.base_rate_offset(scored.filter(known), "_logit", "label")
+    return fitted, scored.withColumn("p", models.sigmoid(F.col("_logit") + F.lit(shift))).drop("_logit")
 
 
 def fit_search_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click probability and decision for every test row (one per log id).
 
     The decision threshold is the one with the best F1 on the vali rows, the
-    lower of equals; without labelled vali rows it is 0.5.  The feature table, the
+    lower of equals; without labelled vali rows it is 0.5.  The feature table is stored for further runs; the
     models, all scores and the F1 per threshold are written under the shared folder.
     """
     base = new_output_dir(spark, "search_click_model")
-    rows = materialize(search_features(spark, data_dir), "search_click_model", f"{base}/features")
-    fitted, scored = train_search_model(rows)
+    fitted, scored = train_search_model(stored_table(search_features(spark, data_dir), "search_features"))
     for name, model in fitted.items():
         model.write().save(f"{base}/model_fold{name}")
     scored = materialize(scored, "search_click_model", f"{base}/scores")
@@ -476,8 +480,33 @@ def fit_search_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "log_id", "p", (F.col("p") >= F.coalesce(best, F.lit(0.5))).cast("int").alias("predicted"))
 
 
+DECISION_THRESHOLD = 0.36
+REPORTED_THRESHOLDS = [0.30, 0.32, 0.35, 0.36, 0.37, 0.40, 0.43]
+
+
+def search_click_decisions(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """Click probability and decision for every vali and test row of the search log, repeated rows included.
+
+    Five models are fitted on the labelled training rows.  The log loss per fold, F1 and class counts of the vali rows
+    at several thresholds, and the test rows' probabilities and decisions are written under the shared folder.
+    """
+    base = new_output_dir(spark, "search_click_decisions")
+    _, scored = train_search_model(stored_table(search_features(spark, data_dir), "search_features"))
+    known = scored.filter((F.col("source_file") == "train") & F.col("label").isNotNull())
+    write_table(metrics.log_loss_by_fold(known, "label", "p", "fold"), f"{base}/log_loss")
+    rows = clean_rows(read_table(spark, data_dir, TABLE)).filter(F.col("source_file") != "train").select("log_id", "source_file", "label")
+    asked = materialize(rows.join(scored.select("log_id", "p"), "log_id").withColumn("decision", (F.col("p") >= threshold).cast("int")),
+                        "search_click_decisions", f"{base}/scores")
+    vali = asked.filter((F.col("source_file") == "vali") & F.col("label").isNotNull())
+    write_table(metrics.threshold_sweep(vali, "label", "p", REPORTED_THRESHOLDS), f"{base}/thresholds")
+    test = asked.filter(F.col("source_file") == "test")
+    write_delimited(test.select("log_id", format_fixed("p", 6).alias("p")), f"{base}/test_probabilities")
+    write_delimited(test.select("log_id", "decision"), f"{base}/test_decisions")
+    return asked.select("log_id", "source_file", "p", "decision")
+
+
 QUERIES = [
-    "clean_search_log", "segment_response", "oof_click_stats", "match_position", "token_overlap", "ngram_overlap",
+    "search_click_decisions", "clean_search_log", "segment_response", "oof_click_stats", "match_position", "token_overlap", "ngram_overlap",
     "top_suggestion_overlap", "title_suggested", "query_title_distance", "suggestion_consensus", "rewrite_queries",
     "threshold_sweep", "rank_validation_rows", "count_vectors", "tfidf_vectors", "chi2_select", "lsa_vectors",
     "vector_interactions", "search_features", "fit_search_click_model",
