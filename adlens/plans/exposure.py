@@ -12,6 +12,7 @@ function over it instead of a window over the log.
 from __future__ import annotations
 
 import datetime
+import itertools
 import logging
 from dataclasses import dataclass
 
@@ -19,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import array_stats, date_of_int, day_end_epoch, one_row, repaired_stamp_date
-from adlens.operators import metrics, models, ranking
+from adlens.functions.hashing import hash_fold
+from adlens.operators import encoding, metrics, models, ranking
 from adlens.session import new_output_dir
 from adlens.sources.logs import parse_auction_log, parse_request_lists, queue_report_metrics
 from adlens.sources.sinks import format_fixed, materialize, write_delimited, write_table
@@ -1009,10 +1011,71 @@ def exposure_blend(spark: SparkSession, data_dir: str, recent_weight: float = 0.
     return final
 
 
+# ---------------------------------------------------------------------------
+# Feature table of samples and requests
+# ---------------------------------------------------------------------------
+
+SINGLES = ["account_id", "product_id", "product_type", "industry_id", "creative_size"]
+PAIRS = list(itertools.combinations([*SINGLES, "conversion_type", "billing_type"], 2))
+ROW_KEY = ["sample_id", "ad_id", "day", *SETTINGS]
+RARE_PAIR_ROWS = 10
+
+
+def value_means(rows: DataFrame, k: int = 5) -> DataFrame:
+    """Out-of-fold means of ``label`` by ad attribute and by pair of attributes, summed up per row.
+
+    ``rows`` have ``row``, ``fold`` (-1 on rows without a label), ``label`` and the attributes.  Returns ``row`` and the mean,
+    sum and sample deviation over the single attributes and over the pairs.  NULL is a value like any other; pairs of values
+    on few rows count as one value; values that no other fold has seen are left out.
+    """
+    def value(*names: str) -> Column:
+        return F.to_json(F.struct(*[F.col(n).cast("string").alias(f"v{i}") for i, n in enumerate(names)]))
+
+    features = F.array(*[F.struct(F.lit("single").alias("kind"), F.lit(n).alias("feature"), value(n).alias("value")) for n in SINGLES],
+                       *[F.struct(F.lit("pair").alias("kind"), F.lit(f"{a} {b}").alias("feature"), value(a, b).alias("value")) for a, b in PAIRS])
+    long = rows.select("row", "fold", "label", F.inline(features))
+    rare = long.where("kind = 'pair'").groupBy("feature", "value").count().where(F.col("count") < RARE_PAIR_ROWS).select(
+        "feature", "value", F.lit(True).alias("_rare"))
+    long = long.join(rare, ["feature", "value"], "left").withColumn("value", F.when(F.col("_rare"), F.lit("rare")).otherwise(F.col("value"))).drop("_rare")
+    sums = encoding.out_of_fold_sums(long.where("label IS NOT NULL"), ["feature", "value"], "fold", {"wins": F.col("label"), "n": F.lit(1)}, k)
+    means = long.join(sums.select("feature", "value", "fold", (F.col("wins") / F.col("n")).alias("mean")), ["feature", "value", "fold"], "left")
+    own = {kind: F.when(F.col("kind") == kind, F.col("mean")) for kind in ("single", "pair")}
+    return means.groupBy("row").agg(*[f(c).alias(f"{kind}_{name}") for kind, c in own.items()
+                                      for name, f in (("mean", F.avg), ("sum", F.sum), ("std", F.stddev_samp))])
+
+
+def exposure_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One feature row per labelled sample of a dated ad and per forecast request, from the table store.
+
+    History, coverage, account ranks and the ad's age, and out-of-fold means of the next day's wins over ads with equal attributes.
+    """
+    inp, ads = ExposureInputs(spark, data_dir, stored=True), read_table(spark, data_dir, ADS).dropDuplicates(["ad_id"])
+    attributes = (ads.withColumn("industry_id", F.substring_index("industry_id", ",", 1)).join(creation_ranks(ads), "ad_id")
+                  .join(portfolio_sizes(ads), "account_id", "left"))
+    last_day = F.date_sub(F.lit(TARGET_DAY).cast("date"), 1)
+    samples = label_next_day(inp.samples, inp.daily).withColumn("sample_id", F.lit(None).cast("bigint"))
+    requests = read_table(spark, data_dir, REQUESTS).select("sample_id", "ad_id", *SETTINGS, last_day.alias("day"), F.lit(None).cast("bigint").alias("label"))
+    rows = samples.join(attributes.where("created_at <> 0"), "ad_id").unionByName(requests.join(attributes, "ad_id", "left"))
+    asked, created = F.col("sample_id").isNotNull(), F.when(F.col("created_at") != 0, F.col("created_at"))
+    target = F.unix_date(F.lit(TARGET_DAY).cast("date")).cast("bigint") * 86400
+    age = F.floor((F.when(asked, F.greatest(created, target)).otherwise(day_end_epoch("day")) - created) / 86400)
+    sample = F.concat_ws("_", "ad_id", F.date_format("day", "yyyyMMdd"), *SETTINGS)
+    rows = stored_table(rows.withColumn("age_days", age).withColumn("fold", F.when(asked, F.lit(encoding.SCORE_FOLD)).otherwise(hash_fold(sample, 5)))
+                       .withColumn("row", F.to_json(F.struct(*ROW_KEY))), "exposure_rows")
+    days, history = _sample_days(rows), inp.history()
+    by_day = day_features(days, history, inp.bounds, impute=False).drop("wins_today").join(expanding_mean(days, history), ["ad_id", "day"])
+    wide = rows.join(by_day, ["ad_id", "day"]).join(value_means(rows), "row")
+    return stored_table(wide.select(
+        *ROW_KEY, "label", *[f"lag{k}" for k in range(2, LAGS + 2)], "lag_mean", "lag_sum", "lag_std", "lag_count", "lag_min", "lag_max",
+        "diff_mean", "diff_sum", "diff_std", "mean_wins", "rate_mean", "rate_sum", "rate_std", "rate_max", "rate_min", "cover_today",
+        "cover_tomorrow", "cover_change", "ad_rank", "product_rank", "n_ads", "n_products", "age_days", "single_mean", "single_sum",
+        "single_std", "pair_mean", "pair_sum", "pair_std"), "exposure_features")
+
+
 QUERIES = [
     "auction_entries", "request_entries", "auction_rollup", "slot_histogram", "bid_landscape", "override_by_request_lists",
     "portfolio_size", "creation_rank", "creative_age", "repair_dates", "bid_settings_as_of", "next_day_label",
     "coverage_lookup", "calendar_lags", "expanding_win_mean", "win_rate_history", "expected_exposure",
     "smape_score", "score_summary", "monotone_rearrange", "adjust_forecast", "forecast_submission",
-    "fit_exposure_model", "exposure_backtest", "exposure_forecast", "exposure_blend",
+    "fit_exposure_model", "exposure_backtest", "exposure_features", "exposure_forecast", "exposure_blend",
 ]
