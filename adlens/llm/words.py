@@ -27,10 +27,13 @@ def utf8_values(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
-    """The same work on batches, after which the worker gives back what Arrow has freed.  Workers live on between
+    """The same work on batches, with which the worker gives back what Arrow has freed.  Workers live on between
     tasks and stages, and would hold that memory while others need it."""
     def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from run(batches)
+        for batch in run(batches):
+            yield batch
+            del batch
+            pa.default_memory_pool().release_unused()
         pa.default_memory_pool().release_unused()
     return wrapped
 
