@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,6 @@ from adlens.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 CACHED_WORDS = 150_000
-BUCKET_ROWS = 20_000
 
 # How byte-level tokenizers cut text into words.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -96,6 +96,7 @@ class ByteTokenizer:
 def _piece_batches(path: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = ByteTokenizer(path), np.array([end_id], "<u4").tobytes()
+        bucket, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows, pieces, starts, tokens, size = [], [], [], [], 0
             for at, text in enumerate(utf8_values(batch.column(1)), 1):
@@ -109,10 +110,14 @@ def _piece_batches(path: str, capacity: int, end_id: int):
                     tokens.append(ids[4 * start:4 * stop])
                 size += len(ids)
                 if size > 1 << 22 or at == batch.num_rows:
+                    lengths, before = [len(t) // 4 for t in tokens], []
+                    for length in lengths:
+                        before.append(seen[length])
+                        seen[length] += 1
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(rows)), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
-                         pa.array([len(t) // 4 for t in tokens], pa.int64()), pa.array(tokens, pa.binary())],
-                        ["id", "piece", "start", "length", "tokens"])
+                         pa.array(lengths, pa.int64()), pa.array(tokens, pa.binary()), pa.array([bucket] * len(rows), pa.int32()),
+                         pa.array(before, pa.int64())], ["id", "piece", "start", "length", "tokens", "bucket", "place"])
                     rows, pieces, starts, tokens, size = [], [], [], [], 0
     return returning_memory(run)
 
@@ -122,13 +127,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     """Token ids of whole texts, each ended by ``end_id``, in pieces of at most ``capacity`` ids.
 
     Returns per piece: the id, ``piece`` (from 0), ``start`` (ids of the text before it), ``length`` and ``tokens``
-    (little-endian unsigned 32-bit ids).  Only texts of more than ``capacity`` ids are cut, and only their first piece
+    (little-endian unsigned 32-bit ids); ``bucket`` and ``place`` number the pieces of each length.  Only texts of more than ``capacity`` ids are cut, and only their first piece
     may be shorter.  A NULL or empty text is one piece that holds the end id.  The file is read by every executor.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         _piece_batches(tokenizer_path, capacity, end_id),
-        f"id {kind}, piece int, start bigint, length bigint, tokens binary").withColumnRenamed("id", id_col)
+        f"id {kind}, piece int, start bigint, length bigint, tokens binary, bucket int, place bigint").withColumnRenamed("id", id_col)
 
 
 def fullest(lengths: list[int], counts: list[int], room: int) -> dict[int, int]:
@@ -219,21 +224,20 @@ def _place_batches(places: Places):
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Place pieces into as few sequences of at most ``capacity`` tokens as minimum bin slack finds.
 
-    Takes rows with a ``length`` of 1 to ``capacity`` and adds ``sequence_id`` and ``offset``; the pieces of a sequence
-    follow each other without gaps.  Rows may repeat, and an empty table gives an empty one.
+    Takes rows of ``token_pieces``, with or without their tokens, and gives them ``sequence_id`` and ``offset`` in place of
+    ``bucket`` and ``place``; the pieces of a sequence follow each other without gaps.  An empty table gives an empty one.
 
     The bins are chosen on the driver from the number of pieces per length, at most ``capacity`` numbers whatever
-    the input.  Pieces are numbered within buckets of bounded size, so a length that most pieces share is spread.
+    the input.  Pieces were numbered where they were made, so only counts are shuffled, and no length is too frequent.
     """
-    stored = materialize(pieces.withColumn("bucket", F.floor(F.monotonically_increasing_id() / BUCKET_ROWS)), "pieces")
+    stored = materialize(pieces, "pieces")
     counts = materialize(stored.groupBy("length", "bucket").agg(F.count("*").alias("n")), "piece-counts")
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    by_length = "PARTITION BY length ORDER BY bucket"
-    before = materialize(counts.selectExpr("length", "bucket", f"sum(n) OVER ({by_length}) - n AS pieces_before"), "piece-offsets")
-    order = "row_number() OVER (PARTITION BY length, bucket ORDER BY bucket) - 1"
-    ranked = stored.join(before, ["length", "bucket"]).selectExpr("*", f"{order} + pieces_before AS rank").drop("bucket", "pieces_before")
+    before = materialize(counts.selectExpr("length", "bucket", "sum(n) OVER (PARTITION BY length ORDER BY bucket) - n AS pieces_before"),
+                         "piece-offsets")
+    ranked = stored.join(before, ["length", "bucket"]).selectExpr("* EXCEPT (bucket, place, pieces_before)", "place + pieces_before AS rank")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ranked.schema)
-    return ranked.mapInArrow(_place_batches(Places(minimum_slack(histogram, capacity))),
+    return ranked.mapInArrow(returning_memory(_place_batches(Places(minimum_slack(histogram, capacity)))),
                              f"{schema}, sequence_id bigint, offset bigint").drop("rank")
 
 
