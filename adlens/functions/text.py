@@ -21,6 +21,11 @@ def normalize_prefix(c) -> Column:
     return F.regexp_replace(F.lower(col_or(c)), r"^\s+|\s+$", "")
 
 
+def trimmed_lower(c) -> Column:
+    """Lower-cased text without leading and trailing white space of any script."""
+    return F.regexp_replace(F.lower(col_or(c)), r"(?U)^\s+|\s+\z", "")
+
+
 def chars(c) -> Column:
     """Array of the characters of a string (empty array for '')."""
     return F.split(col_or(c), "")

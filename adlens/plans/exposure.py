@@ -23,7 +23,7 @@ from adlens.functions.columns import array_stats, date_of_int, day_end_epoch, on
 from adlens.functions.hashing import hash_fold
 from adlens.operators import encoding, metrics, models, ranking
 from adlens.session import new_output_dir
-from adlens.sources.logs import parse_auction_log, parse_request_lists, queue_report_metrics
+from adlens.sources.logs import parse_auction_bids, parse_auction_log, parse_request_lists, queue_report_metrics
 from adlens.sources.sinks import format_fixed, materialize, write_delimited, write_table
 from adlens.sources.store import stored_table
 from adlens.sources.tables import read_table
@@ -184,6 +184,76 @@ FROM s
 """
 
 
+def least_winning_bids(auctions: DataFrame) -> DataFrame:
+    """For each ad of each auction the smallest whole bid that wins it against the other ads' totals.
+
+    An entry's total moves by its click rate per unit of bid, so a bid wins from some amount on.  ``least_bid`` is 0
+    where any bid wins (also where no other ad takes part) and NULL where none does; a tie is lost.  Of several
+    entries of an ad, the one that wins first counts.  Everything happens inside the auction's row.
+    """
+    best = F.array_max(F.transform("queue", lambda e: F.struct(e["total"].alias("total"), e["ad_id"].alias("ad_id"))))
+    ranked = auctions.withColumn("best", best)
+    others = F.filter("queue", lambda e: ~e["ad_id"].eqNullSafe(F.col("best.ad_id")))
+    ranked = ranked.withColumn("runner_up", F.array_max(F.transform(others, lambda e: e["total"])))
+
+    def least_bid(entry: Column) -> Column:
+        rival = F.when(entry["ad_id"].eqNullSafe(F.col("best.ad_id")), F.col("runner_up")).otherwise(F.col("best.total"))
+        gap = rival - entry["total"] + entry["bid"] * entry["pctr"]
+        return F.when(gap.isNull() | (gap < 0), F.lit(0).cast("bigint")).when(
+            entry["pctr"] > 0, F.call_function("div", gap, entry["pctr"]) + 1)
+
+    bids = ranked.select(F.transform("queue", lambda e: F.struct(e["ad_id"].alias("ad_id"), least_bid(e).alias("least_bid"))).alias("bids"))
+    ads = F.array_compact(F.array_distinct(F.transform("bids", lambda b: b["ad_id"])))
+    per_ad = F.transform(ads, lambda ad: F.struct(ad.alias("ad_id"), F.array_min(
+        F.transform(F.filter("bids", lambda b: b["ad_id"] == ad), lambda b: b["least_bid"])).alias("least_bid")))
+    return bids.select(F.inline(per_ad))
+
+
+def replayed_bids(requests: DataFrame, auctions: DataFrame) -> DataFrame:
+    """How many auctions of its ad each request's ``bid`` wins.
+
+    Auctions are counted per ad and least winning bid first.  One running count over an ad's distinct amounts
+    then answers all its requests, so no request meets single auctions.
+    """
+    never = (1 << 63) - 1
+    counts = (least_winning_bids(auctions).groupBy("ad_id", F.coalesce("least_bid", F.lit(never)).alias("amount"))
+              .agg(F.count("*").alias("n")))
+    asked = requests.select("sample_id", "ad_id", "bid")
+    counts = counts.join(asked.select("ad_id").distinct(), "ad_id", "left_semi")
+    rows = asked.withColumn("amount", F.col("bid")).withColumn("n", F.lit(0).cast("bigint")).unionByName(
+        counts.withColumn("sample_id", F.lit(None).cast("bigint")), allowMissingColumns=True).withColumn("asked", F.col("bid").isNotNull())
+    ad = Window.partitionBy("ad_id")
+    won = rows.withColumn("auctions", F.sum("n").over(ad)).withColumn("wins", F.sum("n").over(ad.orderBy("amount")))
+    return won.where("asked").select("sample_id", "ad_id", "bid", "auctions", "wins", F.try_divide("wins", "auctions").alias("win_share"))
+
+
+def bid_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Auctions of the log that each requested bid would have won, so that price can be weighed against exposure."""
+    return replayed_bids(read_table(spark, data_dir, REQUESTS), parse_auction_bids(read_table(spark, data_dir, AUCTIONS)))
+
+
+BID_REPLAY_SQL = """
+WITH lines AS (
+  SELECT row_number() OVER () AS auction, string_split(line, chr(9)) AS f FROM auction_log
+), split AS (
+  SELECT auction, string_split(unnest(string_split(f[len(f)], ';')), ',') AS p FROM lines WHERE len(f) >= 5
+), e AS (
+  SELECT auction, TRY_CAST(p[1] AS BIGINT) AS ad_id, TRY_CAST(p[2] AS DECIMAL(18, 8)) AS bid,
+         TRY_CAST(p[3] AS DECIMAL(12, 8)) AS pctr, TRY_CAST(p[5] AS DECIMAL(18, 8)) AS total
+  FROM split WHERE TRY_CAST(p[6] AS INTEGER) = 0
+), usable AS (SELECT * FROM e WHERE bid >= 0 AND pctr >= 0 AND total >= 0
+), replay AS (
+  SELECT r.sample_id, o.auction, max(o.total + CAST(r.bid - o.bid AS DECIMAL(20, 8)) * o.pctr) AS own,
+         (SELECT max(x.total) FROM usable x WHERE x.auction = o.auction AND x.ad_id IS DISTINCT FROM o.ad_id) AS rival
+  FROM forecast_requests r JOIN usable o ON o.ad_id = r.ad_id GROUP BY r.sample_id, o.auction, o.ad_id
+), counted AS (
+  SELECT sample_id, count(*) AS auctions, count_if(rival IS NULL OR own > rival) AS wins FROM replay GROUP BY sample_id
+)
+SELECT r.sample_id, r.ad_id, r.bid, coalesce(auctions, 0) AS auctions, coalesce(wins, 0) AS wins, wins / auctions AS win_share
+FROM forecast_requests r LEFT JOIN counted USING (sample_id)
+"""
+
+
 def override_counters(auction: DataFrame, requests: DataFrame) -> DataFrame:
     """Daily counters where a request-list record replaces the auction record of the same (ad, day)."""
     req = (requests.groupBy("ad_id", "log_day").agg(F.count(F.lit(1)).alias("coverage"))
@@ -1073,7 +1143,7 @@ def exposure_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUERIES = [
-    "auction_entries", "request_entries", "auction_rollup", "slot_histogram", "bid_landscape", "override_by_request_lists",
+    "auction_entries", "request_entries", "auction_rollup", "slot_histogram", "bid_landscape", "bid_replay", "override_by_request_lists",
     "portfolio_size", "creation_rank", "creative_age", "repair_dates", "bid_settings_as_of", "next_day_label",
     "coverage_lookup", "calendar_lags", "expanding_win_mean", "win_rate_history", "expected_exposure",
     "smape_score", "score_summary", "monotone_rearrange", "adjust_forecast", "forecast_submission",

@@ -437,6 +437,48 @@ def search_features(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(by_count, ["n_suggestions", "tag"], "left"))
 
 
+COMPLETIONS = 10
+# Weight of the rows without a click that every title starts from.
+COMPLETION_PRIOR = 3
+
+
+def completions(rows: DataFrame, keep: int = COMPLETIONS) -> DataFrame:
+    """The ``keep`` titles with the best click rate for every beginning of a title, from ``log_id, title, label`` rows.
+
+    Rows are summed per title before titles are spread over their beginnings.  The window keeps only its first rows,
+    which Spark also does before the shuffle: of a beginning that many titles share, each task passes on ``keep``.
+    """
+    once = rows.where("label IS NOT NULL").groupBy("log_id").agg(F.min(F.struct("title", "label")).alias("row")).select("row.*")
+    rate = F.col("clicks") / (F.col("shown") + COMPLETION_PRIOR)
+    titles = (once.groupBy(text.trimmed_lower("title").alias("title")).agg(F.count("*").alias("shown"), F.count_if(F.col("label") == 1).alias("clicks"))
+              .where("title <> ''").withColumn("rate", rate))
+    spread = titles.select(F.explode(F.sequence(F.lit(1), F.length("title"))).alias("size"), "*")
+    begun = spread.withColumn("beginning", F.substring("title", F.lit(1), F.col("size"))).where(~F.col("beginning").rlike(r"(?U)\s\z"))
+    order = Window.partitionBy("beginning").orderBy(F.desc("rate"), F.desc("shown"), "title")
+    return begun.withColumn("position", F.row_number().over(order)).where(F.col("position") <= keep).select(
+        "beginning", "position", "title", "shown", "clicks", "rate")
+
+
+def completion_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instant-search table: the best titles of the search log for whatever a user has typed so far."""
+    return completions(clean_rows(read_table(spark, data_dir, TABLE)))
+
+
+COMPLETION_INDEX_SQL = r"""
+WITH once AS (
+  SELECT log_id, min({'t': title, 'l': label}) AS r FROM search_log WHERE label IN ('0', '1') GROUP BY log_id
+), titles AS (
+  SELECT regexp_replace(lower(r.t), '^\s+|\s+$', '', 'g') AS title, count(*) AS shown, count_if(r.l = '1') AS clicks FROM once GROUP BY 1
+), begun AS (
+  SELECT *, clicks / (shown + 3) AS rate, title[:unnest(range(1, length(title) + 1))] AS beginning FROM titles
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY beginning ORDER BY rate DESC, shown DESC, title) AS INTEGER) AS position
+  FROM begun WHERE NOT regexp_matches(beginning, '\s$')
+)
+SELECT beginning, position, title, shown, clicks, rate FROM ranked WHERE position <= 10
+"""
+
+
 CLICK_THRESHOLDS = [k / 20 for k in range(2, 13)]
 # The segment means count a training row's own label, so the click model leaves them out.
 NOT_CLICK_FEATURES = {"log_id", "source_file", "label", "tag", "len_tag_click_mean", "count_tag_click_mean"}
@@ -506,7 +548,7 @@ def search_click_decisions(spark: SparkSession, data_dir: str, threshold: float
 
 
 QUERIES = [
-    "search_click_decisions", "clean_search_log", "segment_response", "oof_click_stats", "match_position", "token_overlap", "ngram_overlap",
+    "completion_index", "search_click_decisions", "clean_search_log", "segment_response", "oof_click_stats", "match_position", "token_overlap", "ngram_overlap",
     "top_suggestion_overlap", "title_suggested", "query_title_distance", "suggestion_consensus", "rewrite_queries",
     "threshold_sweep", "rank_validation_rows", "count_vectors", "tfidf_vectors", "chi2_select", "lsa_vectors",
     "vector_interactions", "search_features", "fit_search_click_model",

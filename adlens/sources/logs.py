@@ -64,6 +64,24 @@ def parse_auction_log(log: DataFrame, line: str = "line", day: str = "log_day",
         *[F.when(F.get("p", 1).rlike(r"^\s*[+-]?\d+\s*$"), F.get("p", 1).try_cast("bigint")).alias("bid")] * prices)
 
 
+def parse_auction_bids(log: DataFrame, line: str = "line") -> DataFrame:
+    """One row per auction line with its ``queue``: ``ad_id``, ``bid``, ``pctr`` and ``total`` of each unfiltered entry.
+
+    Amounts are exact decimals of up to 8 places.  Entries with a negative, missing or unreadable amount are left
+    out; lines that keep no entry give no row.
+    """
+    f = _tab_fields(F.col(line))
+
+    def amount(entry: Column, place: int) -> Column:
+        return F.get(entry, place).try_cast("decimal(18,8)")
+
+    usable = F.filter(F.transform(F.split(F.element_at(f, -1), ";"), lambda e: F.split(e, ",")), lambda p: (
+        F.get(p, 5).try_cast("int") == 0) & (amount(p, 1) >= 0) & (amount(p, 2) >= 0) & (amount(p, 4) >= 0))
+    queue = F.transform(usable, lambda p: F.struct(F.get(p, 0).try_cast("bigint").alias("ad_id"), amount(p, 1).alias("bid"),
+                                                   amount(p, 2).alias("pctr"), amount(p, 4).alias("total")))
+    return log.where(F.size(f) >= 5).select(queue.alias("queue")).where(F.size("queue") > 0)
+
+
 def auction_lines_without_queue(line: str = "line") -> Column:
     """Predicate of auction lines that carry no usable queue."""
     f = _tab_fields(F.col(line))
