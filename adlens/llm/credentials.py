@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.sources.sinks import materialize
@@ -20,30 +20,40 @@ LOOKS_RANDOM = ("[0-9]", "[a-z]", "[A-Z]")
 EXAMPLE_OWNERS = 3
 EXAMPLE_REPOSITORIES = 5
 
-SPAN = "array<struct<start: bigint, end: bigint, kind: string, secret: string>>"
 
 
-def matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Spans (code points, end exclusive) of the leftmost matches that do not overlap, with their secrets.
+def matches(text: Column, kind: int, pattern: str, group: int) -> Column:
+    """The leftmost matches that do not overlap: ``kind``, ``place`` in the list, ``gap`` before it, ``size`` and ``secret``.
 
-    The pieces between matches and the matches themselves add up to the place of each match.
+    Gaps and matches add up to the place of each match in the text.
     """
     found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("all"),
                          F.regexp_extract_all(text, F.lit(pattern), group).alias("secret"))
+    listed = F.transform(F.filter(found, lambda m: m["all"].isNotNull()), lambda m, place: F.struct(
+        F.lit(kind).alias("kind"), place.alias("place"), F.length(m["gap"]).cast("bigint").alias("gap"), F.length(m["all"]).alias("size"),
+        m["secret"].alias("secret")))
+    return F.when(text.rlike(pattern), listed)
 
-    def step(done: Column, match: Column) -> Column:
-        start = done["at"] + F.length(match["gap"])
-        end = start + F.length(match["all"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), match["secret"].alias("secret"))
-        return F.struct(F.coalesce(end, start).cast("bigint").alias("at"), F.concat(done["spans"], F.array(span).cast(SPAN)).alias("spans"))
 
-    spans = F.aggregate(found, F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPAN).alias("spans")), step,
-                        lambda done: done["spans"])
-    return F.when(text.rlike(pattern), F.filter(spans, lambda s: F.length(s["secret"]) >= least)).otherwise(F.array().cast(SPAN))
+def located(found: DataFrame) -> DataFrame:
+    """Spans of the stored matches: rows ``row, kind, start, end, secret`` and the columns beside them.
 
-
-def _outside(spans: Column, taken: Column) -> Column:
-    return F.filter(spans, lambda s: ~F.exists(taken, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"])))
+    Running sums give the places, so the time grows with the number of matches.  Matches that are too short go,
+    and so do random-looking runs that touch a span of another kind.
+    """
+    end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("row", "kind").orderBy("place"))
+    spans = found.withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
+    least = F.element_at(F.array(*[F.lit(size) for *_, size in (*KINDS.values(), RANDOM)]), F.col("kind") + 1)
+    named = F.col("kind") < len(KINDS)
+    looks_random = F.lit(True)
+    for pattern in LOOKS_RANDOM:
+        looks_random = looks_random & F.col("secret").rlike(pattern)
+    spans = spans.where((F.length("secret") >= least) & (named | looks_random))
+    by_start = Window.partitionBy("row").orderBy("start")
+    reached = F.max(F.when(named, F.col("end"))).over(by_start)
+    following = F.min(F.when(named, F.col("start"))).over(by_start.rangeBetween(0, Window.unboundedFollowing))
+    touches = F.coalesce(reached > F.col("start"), F.lit(False)) | F.coalesce(following < F.col("end"), F.lit(False))
+    return spans.withColumn("touches", touches).where(named | ~F.col("touches")).drop("touches", "gap", "size", "place")
 
 
 def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
@@ -59,15 +69,13 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Secrets are reduced to distinct (secret, owner, repository) rows before they are counted.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    named = F.concat(*[matches(text, str(k), *KINDS[name]) for k, name in enumerate(KINDS)])
-    runs = F.filter(matches(text, str(len(KINDS)), *RANDOM),
-                    lambda s: s["secret"].rlike(LOOKS_RANDOM[0]) & s["secret"].rlike(LOOKS_RANDOM[1]) & s["secret"].rlike(LOOKS_RANDOM[2]))
-    found = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
-                        F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"), F.xxhash64(text).alias("text_hash"),
-                        named.alias("named"), runs.alias("runs"))
-    found = materialize(found.select(F.monotonically_increasing_id().alias("row"), "id", "text_hash", "owner", "repository",
-                                     F.concat("named", _outside(F.col("runs"), F.col("named"))).alias("spans")), "credentials")
-    spans = found.select("row", "owner", "repository", F.inline("spans"))
+    patterns = [*KINDS.values(), RANDOM]
+    found = F.array_compact(F.array(*[matches(text, kind, pattern, group) for kind, (pattern, group, _) in enumerate(patterns)]))
+    found = materialize(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"),
+        F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
+        F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"), F.flatten(found).alias("matches")), "credentials")
+    spans = materialize(located(found.select("row", "owner", "repository", F.inline("matches"))), "credential-spans")
     owners = spans.select(F.sha2("secret", 256).alias("hash"), "owner", "repository").distinct().groupBy("hash").agg(
         F.count_distinct("owner").alias("owners"), F.count("*").alias("repositories"))
     live = (F.col("owners") < EXAMPLE_OWNERS) & (F.col("repositories") < EXAMPLE_REPOSITORIES)
@@ -81,20 +89,27 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with each span (sorted by start) replaced; spans that overlap share one mark."""
-    def step(done: Column, span: Column) -> Column:
-        between = F.substring(text, (done["at"] + 1).cast("int"), F.greatest(span["start"] - done["at"], F.lit(0)).cast("int"))
-        added = F.when(span["start"] >= done["at"], F.concat(done["out"], between, F.lit(mark))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), added.alias("out"))
+    """The text with each span replaced; ``spans`` are sorted and lie apart."""
+    def before(span: Column, at: Column) -> Column:
+        start = F.when(at > 0, F.get(spans, at - 1)["end"]).otherwise(F.lit(0))
+        return F.substring(text, (start + 1).cast("int"), (span["start"] - start).cast("int"))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, start, step, lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
+    rest = F.substring(text, (F.element_at(spans, -1)["end"] + 1).cast("int"), F.length(text))
+    return F.array_join(F.concat(F.transform(spans, before), F.array(rest)), mark)
 
 
 def redact_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The same rows with every live secret in their texts replaced; examples that many owners share stay."""
-    live = find_credentials(docs, id_col, text_col).select(
-        F.col(id_col).alias("_id"), "text_hash", F.filter("spans", lambda s: s["live"]).alias("_live")).where(F.size("_live") > 0).dropDuplicates()
+    """The same rows with every live secret in their texts replaced; examples that many owners share stay.
+
+    Spans that overlap share one mark.
+    """
+    live = find_credentials(docs, id_col, text_col).select(F.col(id_col).alias("_id"), "text_hash", F.inline("spans")).where("live")
+    document = Window.partitionBy("_id", "text_hash").orderBy("start", "end")
+    reached = F.max("end").over(document.rowsBetween(Window.unboundedPreceding, -1))
+    live = live.select("_id", "text_hash", "start", "end").distinct().withColumn("apart", F.coalesce(F.col("start") >= reached, F.lit(True)))
+    live = live.withColumn("run", F.count_if("apart").over(document)).groupBy("_id", "text_hash", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"))
+    live = live.groupBy("_id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_live"))
     text = F.col(text_col)
     joined = docs.join(live, docs[id_col].eqNullSafe(live["_id"]) & (F.xxhash64(text) == live["text_hash"]), "left")
     changed = F.when(F.col("_live").isNotNull(), redacted(text, F.col("_live"))).otherwise(text)
