@@ -1,38 +1,170 @@
 """Dense vectors from sparse term weights: truncated SVD (latent semantic vectors) and
 element-wise interactions between two vectors of a row.
 
-Term weights stay in long form ``(doc, term index, weight)``.  The SVD runs on
-MLlib's distributed ``RowMatrix``; only its right singular vectors (terms x k,
-bounded by the vocabulary) come back, as a DataFrame, and documents are
-projected with a join on the term index and a sum per document.
+Term weights stay in long form ``(doc, term index, weight)``.  The SVD finds the right singular vectors by
+filtered subspace iteration.  They stay in a table with one row per term all the time; only matrices as wide as
+the number of vectors come to Spark's driver, whatever the size of the vocabulary.
 """
 
 from __future__ import annotations
 
-from pyspark.mllib.linalg import SparseVector
-from pyspark.mllib.linalg.distributed import RowMatrix
+import logging
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.sources.sinks import materialize
+
+log = logging.getLogger(__name__)
+
+# Term weights that one task multiplies at a time.
+BLOCK_ENTRIES = 200_000
+# Vectors carried along beyond those asked for; they speed up convergence.
+SPARE_VECTORS = 10
+# Largest growth of the leading direction within a filter, so that the others keep enough digits.
+FILTER_GROWTH = 1e6
+FILTER_DEGREE = 8
+
+
+def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """A column of equally long lists as a matrix with one row per list."""
+    values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    rows, width = matrix.shape
+    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * width), pa.array(matrix.ravel()))
+
+
+def _block_product(docs: pa.Table, terms: pa.Table) -> pa.Table:
+    """A'A x for the documents of one block, from the rows of x that belong to their terms."""
+    if not docs.num_rows:
+        return pa.table({"idx": pa.array([], pa.int64()), "z": pa.array([], pa.list_(pa.float64()))})
+    entries = docs["entries"].combine_chunks()
+    sizes = entries.value_lengths().to_numpy(zero_copy_only=False)
+    flat = entries.flatten()
+    weight = flat.field("weight").to_numpy(zero_copy_only=False)[:, None]
+    ids, x = terms["idx"].to_numpy(), _matrix(terms["x"])
+    order = np.argsort(ids)
+    at = order[np.searchsorted(ids, flat.field("idx").to_numpy(zero_copy_only=False), sorter=order)]
+    projected = np.add.reduceat(x[at] * weight, np.cumsum(sizes) - sizes, axis=0)
+    back = np.repeat(projected, sizes, axis=0) * weight
+    by_term = np.argsort(at, kind="stable")
+    used, first = np.unique(at[by_term], return_index=True)
+    return pa.table({"idx": pa.array(ids[used], pa.int64()), "z": _lists(np.add.reduceat(back[by_term], first, axis=0))})
+
+
+class TermMatrix:
+    """A documents x terms matrix, stored by documents in blocks that one task can multiply.
+
+    A product sends every block one row per term that it holds, and sums one row per term and block.  So a term that
+    most documents share costs no more than one row a block.
+    """
+
+    def __init__(self, long: DataFrame, doc: str, index: str, value: str):
+        entry = F.struct(F.col(index).cast("bigint").alias("idx"), F.col(value).cast("double").alias("weight"))
+        docs = long.groupBy(doc).agg(F.collect_list(entry).alias("entries"))
+        docs = materialize(docs.select(F.xxhash64(doc).alias("spread"), "entries"), "term-matrix")
+        blocks = 1 + (docs.agg(F.sum(F.size("entries"))).first()[0] or 0) // BLOCK_ENTRIES
+        self.docs = docs.select(F.pmod("spread", F.lit(blocks)).alias("block"), "entries")
+        self.needs = materialize(self.docs.select("block", F.explode("entries.idx").alias("idx")).distinct(), "block-terms")
 
-def truncated_svd(long: DataFrame, doc: str, index: str, value: str, n_terms: int, k: int):
-    """The top-``k`` singular values and right singular vectors of the (uncentred) document x term
-    matrix: ``(values, basis)`` with ``basis`` as ``index, v`` rows, one array of k values per term.
-    Signs follow MLlib's eigen solver."""
-    rows = long.groupBy(doc).agg(F.array_sort(F.collect_list(F.struct(index, value))).alias("_e"))
-    vectors = rows.select("_e").rdd.map(
-        lambda r: SparseVector(n_terms, [e[0] for e in r[0]], [float(e[1]) for e in r[0]]))
-    svd = RowMatrix(vectors).computeSVD(k, computeU=False)
-    v = svd.V.toArray()
-    spark = long.sparkSession
-    basis = spark.createDataFrame([(i, [float(x) for x in v[i]]) for i in range(v.shape[0])],
-                                  f"{index} int, v array<double>")
-    return [float(x) for x in svd.s.toArray()], basis
+    def times(self, state: DataFrame, column: str, width: int) -> DataFrame:
+        """The rows of ``state`` with A'A times ``column`` as ``image``."""
+        sent = self.needs.join(state.select("idx", F.col(column).alias("x")), "idx")
+        parts = self.docs.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(_block_product, "idx bigint, z array<double>")
+        sums = parts.groupBy("idx").agg(*[F.sum(F.col("z")[j]).alias(f"z{j}") for j in range(width)])
+        return state.join(sums.select("idx", F.array(*[f"z{j}" for j in range(width)]).alias("image")), "idx")
 
 
-def right_singular_vectors(long: DataFrame, doc: str, index: str, value: str, n_terms: int, k: int) -> DataFrame:
-    """``index, v``: the top-``k`` right singular vectors of the document x term matrix."""
-    return truncated_svd(long, doc, index, value, n_terms, k)[1]
+def _summed(table: DataFrame, width: int, products: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all rows of ``products(x, image)``, a matrix ``width`` columns wide."""
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(products(_matrix(b["x"]), _matrix(b["image"])) for b in batches if b.num_rows)
+        if isinstance(total, np.ndarray):
+            yield pa.record_batch({"at": pa.array(np.arange(total.size)), "s": pa.array(total.ravel())})
+
+    parts = table.select("x", "image").mapInArrow(partial, "at bigint, s double")
+    rows = parts.groupBy("at").agg(F.sum("s").alias("s")).toPandas().sort_values("at")
+    return rows["s"].to_numpy().reshape(-1, width)
+
+
+def _rotated(table: DataFrame, turn: np.ndarray) -> DataFrame:
+    """``x`` and ``image`` of every row times a small matrix."""
+    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if b.num_rows:
+                yield pa.record_batch({"idx": b["idx"], "x": _lists(_matrix(b["x"]) @ turn), "image": _lists(_matrix(b["image"]) @ turn)})
+
+    return table.select("idx", "x", "image").mapInArrow(rotate, "idx bigint, x array<double>, image array<double>")
+
+
+def _best_turn(gram: np.ndarray, cross: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix that makes x orthonormal and A'A diagonal on it, and that diagonal, largest first."""
+    scale = 1 / np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), np.inf))
+    size, axes = np.linalg.eigh(gram * scale[:, None] * scale)
+    whole = size > 1e-13 * len(size) * max(size[-1], 1e-300)
+    white = scale[:, None] * axes[:, whole] / np.sqrt(size[whole])
+    inner = white.T @ cross @ white
+    squares, axes = np.linalg.eigh((inner + inner.T) / 2)
+    return white @ axes[:, ::-1], squares[::-1]
+
+
+def truncated_svd(long: DataFrame, doc: str, index: str, value: str, k: int, tolerance: float = 3e-5,
+                  max_rounds: int = 20) -> tuple[list[float], DataFrame]:
+    """The top-``k`` singular values and right singular vectors of the (uncentred) document x term matrix.
+
+    ``long`` has one row per document and term.  Returns ``(values, basis)`` with ``basis`` as ``index, v`` rows, one
+    array of ``k`` values per term; signs are arbitrary.  A matrix of lower rank has zeros for the missing values and
+    vectors, an empty one has no basis rows.  Each round applies a Chebyshev filter that damps all but the leading
+    directions; rounds end when every residual is below ``tolerance`` times the largest eigenvalue of A'A.
+    """
+    matrix, width = TermMatrix(long, doc, index, value), k + SPARE_VECTORS
+    draws = F.array(*[F.xxhash64("idx", F.lit(j)) / F.lit(2.0 ** 63) for j in range(width)])
+    start = matrix.needs.select("idx").distinct().select("idx", draws.alias("x"))
+    state = materialize(matrix.times(start, "x", width).select("idx", F.col("image").alias("x")), "subspace")
+    state = materialize(matrix.times(state, "x", width), "subspace")
+    squares = np.zeros(0)
+    for done in range(1, max_rounds + 1):
+        sums = _summed(state, width, lambda x, image: np.vstack([x.T @ x, x.T @ image]))
+        if not sums.any():
+            return [0.0] * k, state.select(F.col("idx").alias(index), F.array(*[F.lit(0.0)] * k).alias("v"))
+        turn, squares = _best_turn(sums[:width], sums[width:])
+        width = len(squares)
+        state = materialize(_rotated(state, turn), "subspace")
+        errors = _summed(state, width, lambda x, image, s=squares: ((image - x * s) ** 2).sum(axis=0, keepdims=True))[0]
+        error = math.sqrt(max(errors[:k].max(), 0.0)) / squares[0]
+        log.info("round %d: %d vectors, largest residual %.1e", done, width, error)
+        if error < tolerance or width <= k:
+            break
+        if done == max_rounds:
+            log.warning("singular vectors have a residual of %.1e after %d rounds", error, done)
+            break
+        state = _filtered(matrix, state, width, squares, error)
+    found = min(k, int((squares > 1e-12 * squares[0]).sum()))
+    values = [math.sqrt(s) for s in squares[:found]] + [0.0] * (k - found)
+    vector = F.concat(F.slice("x", 1, found), F.array_repeat(F.lit(0.0), k - found))
+    return values, state.select(F.col("idx").alias(index), vector.alias("v"))
+
+
+def _filtered(matrix: TermMatrix, state: DataFrame, width: int, squares: np.ndarray, error: float) -> DataFrame:
+    """The state after a Chebyshev polynomial of A'A that is small on all eigenvalues below the last one carried."""
+    half = max(squares[-1], 1e-12 * squares[0]) / 2
+    growth = math.acosh(max(squares[0] / half - 1, 1 + 1e-9))
+    degree = min(FILTER_DEGREE, max(2, int(math.log(2 * FILTER_GROWTH / min(max(error, 1e-6), 1.0)) / growth)))
+    state = state.withColumn("before", F.lit(None).cast("array<double>"))
+    for step in range(degree):
+        moved = F.zip_with("image", "x", lambda image, x: (image - x * half) / half)
+        if step:
+            moved = F.zip_with(moved, "before", lambda now, before: 2 * now - before)
+        state = state.select("idx", F.col("x").alias("before"), moved.alias("x"))
+        state = materialize(matrix.times(state, "x", width), "subspace")
+    return state.select("idx", "x", "image")
 
 
 def project(long: DataFrame, doc: str, index: str, value: str, basis: DataFrame, k: int, out: str = "vec") -> DataFrame:
@@ -42,12 +174,6 @@ def project(long: DataFrame, doc: str, index: str, value: str, basis: DataFrame,
     return joined.groupBy(doc).agg(*sums).select(doc, F.array(*[F.col(f"_d{j}") for j in range(k)]).alias(out))
 
 
-def l2_normalize(vec) -> Column:
-    v = F.col(vec) if isinstance(vec, str) else vec
-    norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.when(norm > 0, F.transform(v, lambda x: x / norm)).otherwise(v)
-
-
 def interactions(a, b) -> Column:
     """Dot product, cosine (0 when either vector is zero), and the mean and sum of the element-wise
     absolute differences and products of two equal-length vectors."""

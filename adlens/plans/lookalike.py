@@ -1019,10 +1019,8 @@ def token_vectors(profiles: DataFrame, field: str, k: int = EMBEDDING_DIMENSIONS
     """
     long = profiles.select("uid", F.explode(F.array_distinct(F.col(field))).alias("token"))
     vocab = encoding.dense_rank_codes(long.select(F.lit(0).alias("_g"), "token"), "_g", "token", "idx")
-    n_terms = vocab.count()
-    k = max(1, min(k, n_terms - 1))
     indexed = long.join(vocab.select("token", "idx"), "token").withColumn("w", F.lit(1.0))
-    scale, basis = vectors.truncated_svd(indexed, "uid", "idx", "w", n_terms, k)
+    scale, basis = vectors.truncated_svd(indexed, "uid", "idx", "w", k)
     return (basis.join(vocab.select("token", "idx"), "idx")
             .select("token", F.zip_with("v", F.lit(scale), lambda a, b: a * b).alias("v")))
 

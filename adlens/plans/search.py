@@ -357,10 +357,8 @@ def lsa_basis(spark: SparkSession, data_dir: str, k: int = LSA_DIMENSIONS):
     """
     weights = corpus_tfidf(spark, data_dir)
     vocab = encoding.dense_rank_codes(weights.select(F.lit(0).alias("_g"), "term"), "_g", "term", "idx")
-    long = weights.join(vocab.select("term", "idx"), "term")
-    n_terms = vocab.count()
-    k = min(k, max(n_terms - 1, 1))
-    return long, vectors.right_singular_vectors(long, "text", "idx", "weight", n_terms, k), k
+    long = materialize(weights.join(vocab.select("term", "idx"), "term"), "term-weights")
+    return long, vectors.truncated_svd(long, "text", "idx", "weight", k)[1], k
 
 
 def lsa_vectors(spark: SparkSession, data_dir: str, k: int = LSA_DIMENSIONS) -> DataFrame:

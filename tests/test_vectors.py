@@ -61,3 +61,26 @@ def test_pooled_token_vectors(spark):
         bag = list(r.kw2) if r.kw2 is not None else []
         want = np.mean([vec.get(t, np.zeros(5)) for t in bag], axis=0) if bag else np.zeros(5)
         assert np.allclose(pooled[r.uid], want, atol=1e-9)
+
+
+def test_vectors_of_a_matrix_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_ENTRIES", 500)
+    rng = np.random.default_rng(5)
+    a = np.where(rng.random((150, 60)) < 0.3, rng.normal(size=(150, 60)), 0.0)
+    a[:, 7] = 2.0
+    long = spark.createDataFrame([(int(i), int(j), float(a[i, j])) for i, j in zip(*a.nonzero())], "d int, t int, w double")
+    values, basis = vectors.truncated_svd(long, "d", "t", "w", 4)
+    _, s, vt = np.linalg.svd(a)
+    assert np.allclose(values, s[:4], rtol=1e-6)
+    v = np.array([r.v for r in basis.orderBy("t").collect()])
+    assert np.allclose(np.abs((v * vt[:4].T).sum(axis=0)), 1.0, atol=1e-6)
+
+
+def test_vectors_of_low_rank_and_empty_matrices(spark):
+    long = spark.createDataFrame([(1, 0, 3.0), (1, 1, 4.0), (2, 0, 3.0), (2, 1, 4.0), (3, 2, 0.0)], "d int, t int, w double")
+    values, basis = vectors.truncated_svd(long, "d", "t", "w", 3)
+    assert np.allclose(values, [np.sqrt(50.0), 0.0, 0.0])
+    v = {r.t: np.abs(r.v) for r in basis.collect()}
+    assert np.allclose(v[0], [0.6, 0, 0]) and np.allclose(v[1], [0.8, 0, 0]) and np.allclose(v[2], 0)
+    values, basis = vectors.truncated_svd(long.where("false"), "d", "t", "w", 2)
+    assert values == [0.0, 0.0] and basis.collect() == []
