@@ -1,10 +1,11 @@
 """Duplicate operators against brute force on small texts and vectors, odd rows included."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from adlens.llm.exact_duplicates import exact_duplicates
 from adlens.llm.groups import connected_components
-from adlens.llm.text_duplicates import near_duplicates, possibly_among
+from adlens.llm.text_duplicates import candidate_groups, near_duplicates, possibly_among, sketched
 from adlens.llm.vector_duplicates import near_duplicate_vectors
 
 WORDS = [f"w{k}" for k in range(400)]
@@ -107,3 +108,15 @@ def test_near_duplicates_with_clashing_columns_and_a_very_long_text(spark, docum
     texts = [" ".join(WORDS * 200), " ".join(WORDS * 200) + " end", " ".join(reversed(WORDS))]
     docs = documents(texts).withColumnRenamed("lang", "candidates").withColumnRenamed("source", "bucket")
     assert {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()} == {(0, 0), (1, 0), (2, 2)}
+
+
+def test_texts_of_one_template_form_no_large_group(spark):
+    # Made-up texts: two of them share 62 of 138 different words; texts 0 and 1 differ in one word.
+    shared = [f"form{w}" for w in range(62)]
+    rows = [(d, " ".join(shared + [f"own{max(d, 1)}x{w}" for w in range(37)] + [f"last{d}"])) for d in range(1500)]
+    sketches = sketched(spark.createDataFrame(rows, "id bigint, text string"), 1).cache()
+    in_bands = sketches.select("id", F.explode("bands").alias("band"))
+    assert in_bands.groupBy("band").count().agg(F.max("count")).first()[0] > 20
+    groups = candidate_groups(in_bands, sketches, 80).groupBy("component").agg(F.collect_set("id").alias("ids")).collect()
+    assert max(len(g.ids) for g in groups) < 10
+    assert any({0, 1} <= set(g.ids) for g in groups)
