@@ -185,40 +185,23 @@ def minimum_slack(histogram: dict[int, int], capacity: int) -> list[tuple[dict[i
     return bins
 
 
-class Places:
-    """For the n-th piece of each length its sequence and the place in it."""
-
-    def __init__(self, bins: list[tuple[dict[int, int], int]]):
-        taken: dict[int, int] = {}
-        runs: dict[int, list[tuple[int, int, int, int]]] = {}
-        first = 0
-        for used, times in bins:
-            offset = 0
-            for length in sorted(used, reverse=True):
-                runs.setdefault(length, []).append((taken.get(length, 0), used[length], first, offset))
-                taken[length] = taken.get(length, 0) + times * used[length]
-                offset += used[length] * length
-            first += times
-        self.runs = {length: np.array(own, np.int64).T for length, own in runs.items()}
-
-    def of(self, length: int, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        begins, copies, first, offset = self.runs[length]
-        run = np.searchsorted(begins, ranks, side="right") - 1
-        inside = ranks - begins[run]
-        return first[run] + inside // copies[run], offset[run] + inside % copies[run] * length
-
-
-def _place_batches(places: Places):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths, ranks = (batch.column(batch.schema.names.index(c)).to_numpy() for c in ("length", "rank"))
-            sequence, offset = np.empty_like(ranks), np.empty_like(ranks)
-            for length in np.unique(lengths).tolist():
-                own = lengths == length
-                sequence[own], offset[own] = places.of(length, ranks[own])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sequence), pa.array(offset)],
-                                             [*batch.schema.names, "sequence_id", "offset"])
-    return run
+def runs_of_places(bins: list[tuple[dict[int, int], int]]) -> dict[int, list[tuple[int, int, int, int]]]:
+    """For each length its runs ``begins, copies, first, offset``, in order.
+
+    From piece number ``begins`` on, ``copies`` pieces at a time go into sequences ``first``, ``first + 1`` and so on, side
+    by side from ``offset``.
+    """
+    taken: dict[int, int] = {}
+    runs: dict[int, list[tuple[int, int, int, int]]] = {}
+    first = 0
+    for used, times in bins:
+        offset = 0
+        for length in sorted(used, reverse=True):
+            runs.setdefault(length, []).append((taken.get(length, 0), used[length], first, offset))
+            taken[length] = taken.get(length, 0) + times * used[length]
+            offset += used[length] * length
+        first += times
+    return runs
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -233,12 +216,20 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     stored = materialize(pieces, "pieces")
     counts = materialize(stored.groupBy("length", "bucket").agg(F.count("*").alias("n")), "piece-counts")
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    before = materialize(counts.selectExpr("length", "bucket", "sum(n) OVER (PARTITION BY length ORDER BY bucket) - n AS pieces_before"),
-                         "piece-offsets")
-    ranked = stored.join(before, ["length", "bucket"]).selectExpr("* EXCEPT (bucket, place, pieces_before)", "place + pieces_before AS rank")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ranked.schema)
-    return ranked.mapInArrow(returning_memory(_place_batches(Places(minimum_slack(histogram, capacity)))),
-                             f"{schema}, sequence_id bigint, offset bigint").drop("rank")
+    runs = stored.sparkSession.createDataFrame(
+        list(runs_of_places(minimum_slack(histogram, capacity)).items()),
+        "length bigint, runs array<struct<begins: bigint, copies: bigint, first: bigint, offset: bigint>>")
+    numbered = counts.selectExpr("*", "sum(n) OVER (PARTITION BY length ORDER BY bucket) - n AS pieces_before")
+    # Of the runs of a length, each bucket keeps the one in which its first piece lies and those that begin later in it.
+    own = """filter(runs, (r, i) -> r.begins < pieces_before + n AND coalesce(get(runs, i + 1).begins > pieces_before, true))"""
+    before = materialize(numbered.join(runs, "length").selectExpr("length", "bucket", "pieces_before", f"{own} AS runs"), "piece-offsets")
+    number = F.col("place") + F.col("pieces_before")
+    run = F.element_at(F.filter("runs", lambda r: r["begins"] <= number), -1)
+    inside = number - run["begins"]
+    sequence = run["first"] + F.floor(inside / run["copies"])
+    offset = run["offset"] + inside % run["copies"] * F.col("length")
+    return stored.join(before, ["length", "bucket"]).withColumns({"sequence_id": sequence, "offset": offset}).drop(
+        "bucket", "place", "pieces_before", "runs")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
