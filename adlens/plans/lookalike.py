@@ -528,41 +528,52 @@ CROSS_MIN_COUNT = 5
 CROSS_BINS = 100
 
 
-def cross_stats_table(rows: DataFrame, k: int = 5) -> DataFrame:
+def cross_stats_table(pairs: DataFrame, ads: DataFrame, profiles: DataFrame, k: int = 5) -> DataFrame:
     """Out-of-fold rate bins for every ad attribute x user field cross of the pair rows.
 
     Keys seen under 5 times become '-1'.  Each target fold's per-key rates are
     binned between that fold's minimum and maximum rate over the keys of the
-    other folds.  All 42 crosses go through one unpivot, one count, one
-    out-of-fold aggregation and one join.
+    other folds.
+
+    A cross depends on the ad, one user field and the fold only.  So pair rows are
+    counted once per such cell, all crosses are worked out on the cells, and
+    each row meets its cells once per user field.
     """
     pair_key = F.concat_ws("_", F.col("aid").cast("string"), F.col("uid").cast("string"))
     y = F.when(F.col("label") == 1, F.lit(1)).when(F.col("label").isNotNull(), F.lit(0))
-    base = rows.select("aid", "uid", *AD_ATTRS, *USER_FIELDS, y.alias("_y"),
-                       F.when(F.col("label").isNull(), F.lit(SCORE_FOLD)).otherwise(hash_fold(pair_key, k))
-                       .alias("fold"))
-    crosses = F.array(*[F.struct(F.lit(a).alias("ad_attr"), F.lit(u).alias("user_attr"),
-                                 encoding.cross_key(a, u).alias("raw_key"))
-                        for a, u in itertools.product(AD_ATTRS, USER_FIELDS)])
-    long = base.select("aid", "uid", "_y", "fold", F.inline(crosses))
-    counts = long.groupBy("ad_attr", "user_attr", "raw_key").agg(F.count(F.lit(1)).alias("_seen"))
-    long = long.join(counts, ["ad_attr", "user_attr", "raw_key"]).withColumn(
+    fold = F.when(F.col("label").isNull(), F.lit(SCORE_FOLD)).otherwise(hash_fold(pair_key, k))
+    fields = F.array(*[F.struct(F.lit(u).alias("user_attr"), encoding.cross_key(u).alias("user_value")) for u in USER_FIELDS])
+    long = (pairs.select("aid", "uid", y.alias("_y"), fold.alias("fold")).join(profiles.select("uid", *USER_FIELDS), "uid", "left")
+            .select("aid", "uid", "_y", "fold", F.inline(fields)))
+    cell = ["aid", "user_attr", "user_value", "fold"]
+    cells = long.groupBy(*cell).agg(F.count(F.lit(1)).alias("_rows"), F.count("_y").alias("_labelled"), F.sum("_y").alias("_clicks"))
+    crosses = F.array(*[F.struct(F.lit(a).alias("ad_attr"), encoding.cross_key(a, "user_value").alias("raw_key")) for a in AD_ATTRS])
+    crossed = materialize(cells.join(ads.select("aid", *AD_ATTRS), "aid").select(*cell, "_rows", "_labelled", "_clicks", F.inline(crosses)),
+                          "cross_cells")
+    key = ["ad_attr", "user_attr", "raw_key"]
+    seen = crossed.groupBy(*key).agg(F.sum("_rows").alias("_seen"))
+    crossed = crossed.join(seen, key).withColumn(
         "cross_key", F.when(F.col("_seen") < CROSS_MIN_COUNT, F.lit("-1")).otherwise(F.col("raw_key")))
-    labelled = long.filter(F.col("_y").isNotNull())
-    sums = encoding.out_of_fold_sums(labelled, ["ad_attr", "user_attr", "cross_key"], "fold",
-                                     {"_p": F.col("_y").cast("bigint"), "_n": F.lit(1).cast("bigint")}, k)
+    sums = encoding.out_of_fold_sums(crossed.filter(F.col("_labelled") > 0), ["ad_attr", "user_attr", "cross_key"], "fold",
+                                     {"_p": F.col("_clicks"), "_n": F.col("_labelled")}, k)
     rates = sums.withColumn("_rate", encoding.smoothed_rate("_p", "_n"))
     bounds = rates.groupBy("ad_attr", "user_attr", "fold").agg(F.min("_rate").alias("_lo"), F.max("_rate").alias("_hi"))
-    binned = rates.join(bounds, ["ad_attr", "user_attr", "fold"]).select(
+    binned = materialize(rates.join(bounds, ["ad_attr", "user_attr", "fold"]).select(
         "ad_attr", "user_attr", "cross_key", "fold",
-        encoding.equal_width_bin("_rate", "_lo", "_hi", CROSS_BINS).alias("rate_bin"))
-    return (long.join(binned, ["ad_attr", "user_attr", "cross_key", "fold"], "left")
+        encoding.equal_width_bin("_rate", "_lo", "_hi", CROSS_BINS).alias("rate_bin")), "cross_bins")
+    # Most cells of large tables are rare and share one key per cross, so these few bins are not joined by key.
+    rare = F.col("cross_key") == "-1"
+    few = F.broadcast(binned.filter(rare).select("ad_attr", "user_attr", "fold", F.col("rate_bin").alias("_rare_bin")))
+    answers = (crossed.join(binned.filter(~rare).withColumnRenamed("cross_key", "raw_key"), [*key, "fold"], "left")
+               .join(few, ["ad_attr", "user_attr", "fold"], "left")
+               .select(*cell, "ad_attr", "cross_key", F.when(rare, F.col("_rare_bin")).otherwise(F.col("rate_bin")).alias("rate_bin")))
+    return (long.select("uid", *cell).join(answers, cell)
             .select("aid", "uid", "ad_attr", "user_attr", "cross_key", "fold", "rate_bin"))
 
 
 def cross_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binned out-of-fold click rates of all ad attribute x user field crosses; the table is written."""
-    return materialize(cross_stats_table(enriched_pairs(spark, data_dir)), "cross_stats")
+    return materialize(cross_stats_table(_pairs(spark, data_dir), _ads(spark, data_dir), profiles_of(spark, data_dir)), "cross_stats")
 
 
 CROSS_STATS_JOB_SQL = f"""

@@ -1,5 +1,7 @@
 """Lookalike jobs checked against plain Python over the raw tables."""
 
+import re
+
 import pandas as pd
 import pytest
 
@@ -116,3 +118,16 @@ def test_lookalike_features_keep_pair_rows(spark, odd):
     assert feats.count() == len(pairs[pairs["aid"].isin(ads["aid"])])
     got = feats.groupBy("part").count().toPandas().set_index("part")["count"].to_dict()
     assert got.get("score", 0) == int(pairs["label"].isna().sum())
+
+
+def _plan_nodes(df, capsys, node: str) -> list[str]:
+    """The texts of all nodes of one kind in the physical plan."""
+    capsys.readouterr()
+    df.explain("formatted")
+    return [part for part in capsys.readouterr().out.split("\n\n") if re.match(rf"\(\d+\) {node}\b", part.strip())]
+
+
+def test_cross_stats_shuffle_no_row_per_cross(spark, sf001, capsys):
+    rows = lookalike.cross_stats_table(lookalike._pairs(spark, sf001), lookalike._ads(spark, sf001), lookalike.profiles_of(spark, sf001))
+    moved = [n for kind in ("Exchange", "Sort") for n in _plan_nodes(rows, capsys, kind)]
+    assert moved and not [n for n in moved if "uid#" in n and re.search(r"(raw_key|cross_key)#", n)]
