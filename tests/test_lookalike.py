@@ -131,3 +131,8 @@ def test_cross_stats_shuffle_no_row_per_cross(spark, sf001, capsys):
     rows = lookalike.cross_stats_table(lookalike._pairs(spark, sf001), lookalike._ads(spark, sf001), lookalike.profiles_of(spark, sf001))
     moved = [n for kind in ("Exchange", "Sort") for n in _plan_nodes(rows, capsys, kind)]
     assert moved and not [n for n in moved if "uid#" in n and re.search(r"(raw_key|cross_key)#", n)]
+
+
+def test_token_crosses_are_made_without_a_row_per_token(spark, sf001, capsys):
+    # The only rows multiplied are repeats of a pair.
+    assert len(_plan_nodes(lookalike.hash_token_crosses(spark, sf001), capsys, "Generate")) == 1
