@@ -665,45 +665,49 @@ def segment_model_rows(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     y = F.when(F.col("label") == 1, F.lit(1)).when(F.col("label").isNotNull(), F.lit(0))
     part = (F.when(F.col("label").isNull(), F.lit("score"))
             .when(hash_unit(pair_key, "part") < 1 - VALID_SHARE, F.lit("train")).otherwise(F.lit("valid")))
-    rows = rows.select("*", y.alias("_y"), part.alias("part"),
-                       F.when(part != "train", F.lit(SCORE_FOLD)).otherwise(hash_fold(pair_key, k)).alias("fold"))
+    rows = materialize(rows.select("*", y.alias("_y"), part.alias("part"),
+                                   F.when(part != "train", F.lit(SCORE_FOLD)).otherwise(hash_fold(pair_key, k)).alias("fold")), "segment_rows")
     # Rates are learned from training rows only; every other row gets the rate over all of them.
-    learned = rows.withColumn("_known", F.when(F.col("part") == "train", F.col("_y"))).withColumn("_row_fold", F.col("fold"))
+    learned = rows.withColumn("_known", F.when(F.col("part") == "train", F.col("_y")))
     keys = {"aid": F.col("aid")}
     keys.update({f"aid_{u}": encoding.cross_key("aid", u) for u in SEGMENT_RATE_FIELDS})
-    rates = encoding.shrunk_oof_rates(learned, keys, "_known", "fold", ["aid", "uid", "_row_fold"], k,
-                                      weight="_copies").withColumnRenamed("_row_fold", "fold")
     bags = profiles_of(spark, data_dir).select("uid", *SEGMENT_TOKEN_BAGS)
-    tokens = token_rate_features(learned.select("aid", "uid", "_known", "fold", "_copies").join(bags, "uid", "left"),
-                                 SEGMENT_TOKEN_BAGS, "_known", "fold", k)
-    return rows.join(rates, ["aid", "uid", "fold"], "left").join(tokens, ["aid", "uid", "fold"], "left")
+    tokens = token_rate_features(learned.select("uid", "_known", "fold", "_copies"), bags, SEGMENT_TOKEN_BAGS, "_known", "fold", k)
+    rated = encoding.with_shrunk_oof_rates(learned, keys, "_known", "fold", k, weight="_copies").drop("_known")
+    own = [F.get(F.col(f"tok_{s}_{b}"), F.col("fold") + 1).alias(f"tok_{s}_{b}") for b in SEGMENT_TOKEN_BAGS for s in ("mean", "max")]
+    return rated.join(tokens, "uid", "left").select(*rated.columns, *own)
 
 
-def token_rate_features(rows: DataFrame, bags: list[str], label: str, fold: str, k: int = 5,
+def token_rate_features(rows: DataFrame, profiles: DataFrame, bags: list[str], label: str, fold: str, k: int = 5,
                         prior_rows: float = 200.0) -> DataFrame:
-    """Per (aid, uid, fold): mean and max over the user's tokens of each bag of the token's shrunk
-    out-of-fold label rate (``tok_mean_<bag>``, ``tok_max_<bag>``).
+    """Per uid: mean and max over the user's tokens of each bag of the token's shrunk out-of-fold label rate, as
+    arrays (``tok_mean_<bag>``, ``tok_max_<bag>``) with a number for every fold from -1 on.
 
-    All bags are unpivoted to (bag, token) rows and aggregated once per (bag,
-    token, fold); the rate table has one row per token and fold.
+    ``rows`` holds uid, label, fold and ``_copies``; ``profiles`` one row per uid.  The labels are added up per user
+    first, so tokens are exploded once per user and not once per row.
     """
-    entries = F.array(*[F.struct(F.lit(b).alias("bag"), F.coalesce(F.col(b), F.array().cast("array<string>"))
+    folds = range(-1, k)
+    entries = F.array(*[F.struct(F.lit(b).alias("bag"), F.array_distinct(F.coalesce(F.col(b), F.array().cast("array<string>")))
                                  .alias("toks")) for b in bags])
-    long = (rows.select("aid", "uid", label, fold, "_copies", F.inline(entries))
-            .select("aid", "uid", label, fold, "_copies", "bag", F.explode(F.array_distinct("toks")).alias("token")))
-    labelled = long.filter(F.col(label).isNotNull() & (F.col(fold) >= 0))
-    sums = encoding.out_of_fold_sums(labelled, ["bag", "token"], fold,
-                                     {"_p": F.col(label).cast("bigint") * F.col("_copies"),
-                                      "_n": F.col("_copies").cast("bigint")}, k)
-    prior = one_row(rows.filter(F.col(label).isNotNull()).agg(
-        (F.sum(F.col(label) * F.col("_copies")) / F.sum("_copies")).alias("p")))["p"]
-    rated = sums.select("bag", "token", fold, ((F.col("_p") + prior_rows * prior)
-                                               / (F.col("_n") + prior_rows)).alias("_r"))
-    joined = long.join(rated, ["bag", "token", fold], "left")
-    per_bag = joined.groupBy("aid", "uid", fold, "bag").agg(F.avg("_r").alias("mean"), F.max("_r").alias("max"))
-    wide = per_bag.groupBy("aid", "uid", fold).pivot("bag", bags).agg(F.first("mean").alias("mean"),
-                                                                F.first("max").alias("max"))
-    return wide.select("aid", "uid", fold, *[F.col(f"{b}_{s}").alias(f"tok_{s}_{b}") for b in bags for s in ("mean", "max")])
+    known = rows.filter(F.col(label).isNotNull())
+    totals = {f"{name}{f}": F.sum(F.when(F.col(fold) == f, value).otherwise(0)) for f in range(k)
+              for name, value in (("_p", F.col(label).cast("bigint") * F.col("_copies")), ("_n", F.col("_copies").cast("bigint")))}
+    per_user = known.filter(F.col(fold) >= 0).groupBy("uid").agg(*[t.alias(n) for n, t in totals.items()])
+    sums = (profiles.join(per_user, "uid").select(*totals, F.inline(entries)).select(*totals, "bag", F.explode("toks").alias("token"))
+            .groupBy("bag", "token").agg(*[F.sum(n).alias(n) for n in totals]))
+    prior = one_row(known.agg((F.sum(F.col(label) * F.col("_copies")) / F.sum("_copies")).alias("p")))["p"]
+
+    def others(name: str, target: int) -> Column:
+        return sum((F.col(f"{name}{f}") for f in range(k) if f != target), F.lit(0))
+
+    rated = sums.select("bag", "token", *[F.when(others("_n", f) > 0, (others("_p", f) + prior_rows * prior) / (others("_n", f) + prior_rows))
+                                          .alias(f"_r{f + 1}") for f in folds])
+    tokens = profiles.select("uid", F.inline(entries)).select("uid", "bag", F.explode("toks").alias("token"))
+    per_bag = tokens.join(rated, ["bag", "token"], "left").groupBy("uid", "bag").agg(
+        *[f(f"_r{i}").alias(f"_{s}{i}") for s, f in (("mean", F.avg), ("max", F.max)) for i in range(k + 1)])
+    arrays = per_bag.select("uid", "bag", *[F.array(*[F.col(f"_{s}{i}") for i in range(k + 1)]).alias(s) for s in ("mean", "max")])
+    wide = arrays.groupBy("uid").pivot("bag", bags).agg(F.first("mean").alias("mean"), F.first("max").alias("max"))
+    return wide.select("uid", *[F.col(f"{b}_{s}").alias(f"tok_{s}_{b}") for b in bags for s in ("mean", "max")])
 
 
 def lookalike_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,3 +136,9 @@ def test_cross_stats_shuffle_no_row_per_cross(spark, sf001, capsys):
 def test_token_crosses_are_made_without_a_row_per_token(spark, sf001, capsys):
     # The only rows multiplied are repeats of a pair.
     assert len(_plan_nodes(lookalike.hash_token_crosses(spark, sf001), capsys, "Generate")) == 1
+
+
+def test_token_rates_shuffle_no_token_per_pair(spark, sf001, capsys):
+    rows = lookalike.lookalike_features(spark, sf001)
+    moved = [n for kind in ("Exchange", "Sort") for n in _plan_nodes(rows, capsys, kind)]
+    assert moved and not [n for n in moved if "aid#" in n and re.search(r"(token|feature)#", n)]
