@@ -142,3 +142,9 @@ def test_token_rates_shuffle_no_token_per_pair(spark, sf001, capsys):
     rows = lookalike.lookalike_features(spark, sf001)
     moved = [n for kind in ("Exchange", "Sort") for n in _plan_nodes(rows, capsys, kind)]
     assert moved and not [n for n in moved if "aid#" in n and re.search(r"(token|feature)#", n)]
+
+
+def test_hashed_lines_hash_nothing_per_pair(spark, sf001, capsys):
+    lines = lookalike.field_aware_lines(lookalike._pairs(spark, sf001), lookalike._ads(spark, sf001), lookalike.profiles_of(spark, sf001))
+    steps = _plan_nodes(lines, capsys, "Project")
+    assert [n for n in steps if "md5(" in n] and not [n for n in steps if "md5(" in n and "label#" in n]
