@@ -148,3 +148,7 @@ def test_hashed_lines_hash_nothing_per_pair(spark, sf001, capsys):
     lines = lookalike.field_aware_lines(lookalike._pairs(spark, sf001), lookalike._ads(spark, sf001), lookalike.profiles_of(spark, sf001))
     steps = _plan_nodes(lines, capsys, "Project")
     assert [n for n in steps if "md5(" in n] and not [n for n in steps if "md5(" in n and "label#" in n]
+
+
+def test_token_rates_of_a_user_stay_in_place(spark, sf001, capsys):
+    assert not [n for n in _plan_nodes(lookalike.lookalike_features(spark, sf001), capsys, "Exchange") if "bag#" in n]
