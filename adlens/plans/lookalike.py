@@ -273,25 +273,22 @@ FROM p LEFT JOIN kept ON kept.uid = p.uid
 def prune_tokens_per_group(spark: SparkSession, data_dir: str, field: str = "interest1") -> DataFrame:
     """Per ad, bags keep tokens whose count over the ad's training rows exceeds max(30, 0.0003 x ad rows).
 
-    Pair rows are reduced to distinct (aid, uid) with copy counts before the
-    profile join, so a hot ad costs one row per distinct user.
+    The tokens to keep are one short list per ad: the threshold grows with the
+    ad's rows, so a list has at most some thousand times the tokens of a mean bag.
+    Every pair row filters its own bag by that list.
     """
     pairs = _pairs(spark, data_dir)
-    per_pair = pairs.groupBy("aid", "uid").agg(F.count(F.lit(1)).alias("_copies"),
-                                               F.count("label").alias("_labelled"))
-    ad_rows = per_pair.groupBy("aid").agg(F.sum("_copies").alias("_rows"), F.sum("_labelled").alias("_train"))
+    ad_rows = pairs.groupBy("aid").agg(F.count(F.lit(1)).alias("_rows"), F.count("label").alias("_train"))
     prof = _bag_stage(spark, data_dir, field)
-    exploded = per_pair.select("aid", "uid", "_labelled").join(
-        prof.select("uid", F.posexplode(field).alias("_pos", "_tok")), "uid")
-    counts = (exploded.filter(F.col("_labelled") > 0).groupBy("aid", "_tok").agg(F.sum("_labelled").alias("_n"))
-              .join(ad_rows, "aid")
-              .filter(F.col("_n") > F.greatest(F.lit(30), F.floor(F.col("_rows") * 0.0003))).select("aid", "_tok"))
-    kept = _rebuild_bags(exploded.join(counts, ["aid", "_tok"]), ["aid", "uid"], field)
-    pruned = (per_pair.select("aid", "uid").join(prof, "uid", "left").join(kept, ["aid", "uid"], "left")
-              .join(ad_rows.select("aid", "_train"), "aid"))
-    bag = (F.when(F.col(field).isNull() | (F.col("_train") == 0), F.col(field))
-           .otherwise(F.coalesce(F.col(f"_kept_{field}"), F.array().cast("array<string>"))))
-    return pairs.select("aid", "uid").join(pruned.select("aid", "uid", bag.alias(field)), ["aid", "uid"])
+    labelled = pairs.filter(F.col("label").isNotNull()).select("aid", "uid")
+    counts = (labelled.join(prof, "uid").select("aid", F.explode(field).alias("_tok"))
+              .groupBy("aid", "_tok").agg(F.count(F.lit(1)).alias("_n")))
+    frequent = (counts.join(ad_rows, "aid").filter(F.col("_n") > F.greatest(F.lit(30), F.floor(F.col("_rows") * 0.0003)))
+                .groupBy("aid").agg(F.collect_list("_tok").alias("_keep")))
+    lists = materialize(ad_rows.join(frequent, "aid", "left").select("aid", "_train", F.coalesce(
+        "_keep", F.array().cast("array<string>")).alias("_keep")), "frequent_tokens")
+    bag = F.when(F.col("_train") == 0, F.col(field)).otherwise(F.filter(field, lambda t: F.array_contains("_keep", t)))
+    return pairs.select("aid", "uid").join(prof, "uid", "left").join(lists, "aid").select("aid", "uid", bag.alias(field))
 
 
 PRUNE_TOKENS_PER_GROUP_SQL = f"""
