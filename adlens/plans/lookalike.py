@@ -965,11 +965,10 @@ def pad_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.join(padded_sequences(profiles, vocab), "uid", "left").select("aid", "uid", "sequences")
 
 
-def index_space(rows: DataFrame, fields: list[str]) -> DataFrame:
-    """``column, value, index``: one global index per distinct value of each field, fields in the
+def index_space(values: DataFrame, fields: list[str]) -> DataFrame:
+    """``column, value, index``: one global index per distinct ``feature, key`` row, fields in the
     given order and values in text order within a field (NULL is the value 'null')."""
-    long = encoding.unpivot_keys(rows, {c: encoding.cross_key(c) for c in fields}, [])
-    codes = encoding.dense_rank_codes(long, "feature", "key", "_code")
+    codes = encoding.dense_rank_codes(values, "feature", "key", "_code")
     sizes = codes.groupBy("feature").agg(F.count(F.lit(1)).alias("_n"))
     order = F.array(*[F.lit(c) for c in fields])
     offsets = sizes.select("feature", (F.array_position(order, F.col("feature")) - 1).alias("_pos"), "_n")
@@ -984,28 +983,27 @@ def index_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One global index per categorical field value of every pair row (bags os, ct and
     marriageStatus as canonical sorted text), with value 1 each, in field order.
 
-    The index table is fitted on all pair rows; rows are mapped by joining
-    their unpivoted (field, value) entries with it and regrouping per distinct
-    pair, then expanded back to every pair row.
+    The index table is fitted on the ads and users of all pair rows.  Values
+    are looked up once per ad and once per user, and a pair row joins both lists.
     """
-    pairs = _pairs(spark, data_dir).groupBy("aid", "uid").agg(F.count(F.lit(1)).alias("_copies"))
     ads = _ads(spark, data_dir).select("aid", *AD_ATTRS)
-    prof = profiles_of(spark, data_dir).select("uid", *PROFILE_SCALARS, *CANONICAL_BAGS)
-    prof = prof.select("uid", *PROFILE_SCALARS,
-                       *[F.array_join(F.array_sort(F.col(b)), " ").alias(b) for b in CANONICAL_BAGS])
-    rows = pairs.join(ads, "aid").join(prof, "uid", "left")
-    space = materialize(index_space(rows, INDEX_FIELDS), "index_space")
+    pairs = _pairs(spark, data_dir).select("aid", "uid").join(ads.select("aid"), "aid")
+    prof = profiles_of(spark, data_dir).select("uid", *PROFILE_SCALARS, *[F.array_join(F.array_sort(F.col(b)), " ").alias(b) for b in CANONICAL_BAGS])
+    of_ad = ["aid", *AD_ATTRS]
+    sides = {"aid": (ads.join(pairs.select("aid").distinct(), "aid"), of_ad),
+             "uid": (pairs.select("uid").distinct().join(prof, "uid", "left"), [c for c in INDEX_FIELDS if c not in of_ad])}
+    entries = {key: materialize(encoding.unpivot_keys(rows, {c: encoding.cross_key(c) for c in fields}, [F.col(key).alias("id")]), "field_values")
+               for key, (rows, fields) in sides.items()}
+    space = materialize(index_space(entries["aid"].unionByName(entries["uid"]), INDEX_FIELDS), "index_space")
     position = F.array(*[F.lit(c) for c in INDEX_FIELDS])
-    long = (encoding.unpivot_keys(rows, {c: encoding.cross_key(c) for c in INDEX_FIELDS}, ["aid", "uid"])
-            .withColumnRenamed("feature", "column").withColumnRenamed("key", "value"))
-    mapped = long.join(space, ["column", "value"]).withColumn(
-        "_p", F.array_position(position, F.col("column")))
-    per_pair = (mapped.groupBy("aid", "uid").agg(F.array_sort(F.collect_list(F.struct("_p", "index"))).alias("_e"))
-                .select("aid", "uid", F.transform("_e", lambda e: e["index"]).alias("indices")))
-    out = per_pair.join(rows.select("aid", "uid", "_copies"), ["aid", "uid"])
-    copies = F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))
-    return out.select("aid", "uid", "indices", F.array_repeat(F.lit(1.0), F.size("indices")).alias("values"),
-                      copies.alias("_copy")).drop("_copy")
+    out = pairs
+    for key, values in entries.items():
+        found = values.join(space, (F.col("feature") == F.col("column")) & (F.col("key") == F.col("value")))
+        lists = found.groupBy(F.col("id").alias(key)).agg(F.array_sort(F.collect_list(
+            F.struct(F.array_position(position, F.col("column")).alias("_p"), "index"))).alias("_e"))
+        out = out.join(lists.select(key, F.col("_e.index").alias(f"_{key}")), key)
+    indices = F.concat("_aid", "_uid")
+    return out.select("aid", "uid", indices.alias("indices"), F.array_repeat(F.lit(1.0), F.size(indices)).alias("values"))
 
 
 # ---------------------------------------------------------------------------

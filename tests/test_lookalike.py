@@ -154,6 +154,6 @@ def test_token_rates_of_a_user_stay_in_place(spark, sf001, capsys):
     assert not [n for n in _plan_nodes(lookalike.lookalike_features(spark, sf001), capsys, "Exchange") if "bag#" in n]
 
 
-@pytest.mark.parametrize("job", [lookalike.prune_tokens_per_group])
+@pytest.mark.parametrize("job", [lookalike.prune_tokens_per_group, lookalike.index_features])
 def test_pair_rows_are_not_put_together_again(spark, sf001, capsys, job):
     assert not [n for n in _plan_nodes(job(spark, sf001), capsys, "Exchange") if re.search(r"hashpartitioning\(aid#\d+L?, uid#", n)]
