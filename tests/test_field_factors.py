@@ -33,6 +33,19 @@ def test_log_odds_and_gradient():
         assert abs((loss(vectors + change) - loss(vectors - change)) / 2e-4 - total[place]) < 1e-4
 
 
+def test_gradients_add_up_per_slot():
+    random = np.random.default_rng(3)
+    sizes = [1, 40, 0, 9, 25, 0]
+    fields, slots = ([random.integers(0, top, n).tolist() for n in sizes] for top in (3, 30))
+    rows = Rows.of(pa.array(fields, pa.list_(pa.int32())), pa.array(slots, pa.list_(pa.int32())), 3)
+    model, labels = FieldFactors.untrained(30, 3, 0.3), np.array([0, 1, 1, 0, 1, 0])
+    expected, got = np.zeros((2, *model.vectors.shape))
+    np.add.at(expected, rows.slots, model.gradient(rows, labels))
+    touched, sums = model.slot_gradients(rows, labels)
+    got[touched] = sums
+    assert sorted(touched) == sorted(set(rows.slots)) and np.abs(got - expected).max() < 1e-6
+
+
 def test_learns_an_interaction_of_two_fields(spark):
     # The label says whether two values are both odd or both even; neither value alone tells anything.
     random = np.random.default_rng(2)
