@@ -1,4 +1,5 @@
 import math
+import re
 
 import pandas as pd
 import pytest
@@ -146,3 +147,10 @@ def test_click_decisions_cover_the_test_rows(spark, data_dir):
     log = _log(data_dir)
     assert sorted(out.log_id) == sorted(log[log.source_file == "test"].log_id.unique())
     assert out.p.between(0, 1).all() and out.predicted.isin([0, 1]).all()
+
+
+def test_suggestions_are_read_once_a_row(spark, capsys):
+    rows = spark.createDataFrame([('{"a": "0.5", "b": "0.2", "a": "0.1"}',)], "q string").select(text.suggestion_entries("q").alias("entries"))
+    capsys.readouterr()
+    rows.explain()
+    assert len(re.findall("from_json", capsys.readouterr().out)) == 1
