@@ -165,3 +165,16 @@ def test_stacked_model_after_observed_metrics(spark, sf001):
     rows = display.ensemble_rows(read_table(spark, sf001, "display_impressions"))
     scored, _ = display.train_stacked_model(rows, trees=3)
     assert scored.filter(F.col("p").isNull()).count() == 0
+
+
+def test_stacked_model_makes_feature_vectors_once(spark, sf001):
+    rows = display.ensemble_rows(read_table(spark, sf001, "display_impressions"))
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def seen(hour):
+        made.add(1)
+        return hour
+
+    display.train_stacked_model(rows.withColumn("hour", seen(F.col("hour").cast("int"))), trees=2)[0].agg(F.sum("p")).collect()
+    assert made.value == rows.count()
