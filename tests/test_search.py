@@ -154,3 +154,22 @@ def test_suggestions_are_read_once_a_row(spark, capsys):
     capsys.readouterr()
     rows.explain()
     assert len(re.findall("from_json", capsys.readouterr().out)) == 1
+
+
+def test_click_models_share_stored_feature_vectors(spark, sf001):
+    rows = materialize(search.search_features(spark, sf001), "search-features")
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def seen(length):
+        made.add(1)
+        return length
+
+    search.train_search_model(rows.withColumn("prefix_len", seen("prefix_len")), k=2, max_iter=1)
+    assert made.value == rows.count()
+
+
+def test_repeated_suggestions_are_merged(spark):
+    rows = spark.createDataFrame([('{"a": "0.5", "b": "0.2", "a": "0.1"}',), ('{"c": "0.3", "d": "x"}',), ("{}",), (None,)], "q string")
+    got = [[tuple(e) for e in r.e] for r in rows.select(text.suggestion_entries("q").alias("e")).collect()]
+    assert got == [[("a", 0.1, 0), ("b", 0.2, 1)], [("c", 0.3, 0), ("d", None, 1)], [], []]
