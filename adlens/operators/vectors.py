@@ -16,13 +16,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from adlens.sources.sinks import materialize
 
 log = logging.getLogger(__name__)
 
-# Term weights that one task multiplies at a time.
-BLOCK_ENTRIES = 200_000
+# Term weights of a block, which one task multiplies.  More than BLOCKS blocks are made only to keep each below
+# LARGE_BLOCK, since a term is sent to every block that holds it.
+BLOCK_ENTRIES = 20_000
+BLOCKS = 64
+LARGE_BLOCK = 1_000_000
+# Term weights multiplied at a time, few enough for their vectors to stay in a processor's cache.
+SLICE_ENTRIES = 10_000
+# Rows of a basis that one task sums at a time.
+PART_TERMS = 4_000
 # Vectors carried along beyond those asked for; they speed up convergence.
 SPARE_VECTORS = 10
 # Largest growth of the leading direction within a filter, so that the others keep enough digits.
@@ -52,11 +60,27 @@ def _block_product(docs: pa.Table, terms: pa.Table) -> pa.Table:
     ids, x = terms["idx"].to_numpy(), _matrix(terms["x"])
     order = np.argsort(ids)
     at = order[np.searchsorted(ids, flat.field("idx").to_numpy(zero_copy_only=False), sorter=order)]
-    projected = np.add.reduceat(x[at] * weight, np.cumsum(sizes) - sizes, axis=0)
-    back = np.repeat(projected, sizes, axis=0) * weight
-    by_term = np.argsort(at, kind="stable")
-    used, first = np.unique(at[by_term], return_index=True)
-    return pa.table({"idx": pa.array(ids[used], pa.int64()), "z": _lists(np.add.reduceat(back[by_term], first, axis=0))})
+    ends = np.cumsum(sizes)
+    image = np.zeros_like(x)
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, len(at), SLICE_ENTRIES), side="right"))
+    for low, high in zip(cuts, [*cuts[1:], len(sizes)]):
+        first = ends[low] - sizes[low]
+        own, w = at[first:ends[high - 1]], weight[first:ends[high - 1]]
+        projected = np.add.reduceat(x[own] * w, ends[low:high] - sizes[low:high] - first, axis=0)
+        by_term = np.argsort(own, kind="stable")
+        back = np.repeat(np.arange(high - low), sizes[low:high])[by_term]
+        used, starts = np.unique(own[by_term], return_index=True)
+        image[used] += np.add.reduceat(projected[back] * w[by_term], starts, axis=0)
+    return pa.table({"idx": pa.array(ids, pa.int64()), "z": _lists(image)})
+
+
+def _with_image(state: pa.Table, parts: pa.Table) -> pa.Table:
+    """The rows of ``state`` with the sum of their ``z`` rows as ``image``."""
+    ids, z = parts["idx"].to_numpy(), _matrix(parts["z"])
+    order = np.argsort(ids, kind="stable")
+    found, first = np.unique(ids[order], return_index=True)
+    sums = np.add.reduceat(z[order], first, axis=0)
+    return state.append_column("image", _lists(sums[np.searchsorted(found, state["idx"].to_numpy())]))
 
 
 class TermMatrix:
@@ -70,16 +94,18 @@ class TermMatrix:
         entry = F.struct(F.col(index).cast("bigint").alias("idx"), F.col(value).cast("double").alias("weight"))
         docs = long.groupBy(doc).agg(F.collect_list(entry).alias("entries"))
         docs = materialize(docs.select(F.xxhash64(doc).alias("spread"), "entries"), "term-matrix")
-        blocks = 1 + (docs.agg(F.sum(F.size("entries"))).first()[0] or 0) // BLOCK_ENTRIES
+        entries = docs.agg(F.sum(F.size("entries"))).first()[0] or 0
+        blocks = min(1 + entries // BLOCK_ENTRIES, max(BLOCKS, 1 + entries // LARGE_BLOCK))
         self.docs = docs.select(F.pmod("spread", F.lit(blocks)).alias("block"), "entries")
         self.needs = materialize(self.docs.select("block", F.explode("entries.idx").alias("idx")).distinct(), "block-terms")
+        self.part = F.pmod("idx", F.lit(1 + self.needs.count() // PART_TERMS))
 
-    def times(self, state: DataFrame, column: str, width: int) -> DataFrame:
-        """The rows of ``state`` with A'A times ``column`` as ``image``."""
-        sent = self.needs.join(state.select("idx", F.col(column).alias("x")), "idx")
+    def times(self, state: DataFrame) -> DataFrame:
+        """The rows of ``state`` with A'A times ``x`` as ``image``."""
+        sent = self.needs.join(state.select("idx", "x"), "idx")
         parts = self.docs.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(_block_product, "idx bigint, z array<double>")
-        sums = parts.groupBy("idx").agg(*[F.sum(F.col("z")[j]).alias(f"z{j}") for j in range(width)])
-        return state.join(sums.select("idx", F.array(*[f"z{j}" for j in range(width)]).alias("image")), "idx")
+        schema = StructType([*state.schema.fields, StructField("image", ArrayType(DoubleType()))])
+        return state.groupBy(self.part).cogroup(parts.groupBy(self.part)).applyInArrow(_with_image, schema)
 
 
 def _summed(table: DataFrame, width: int, products: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -127,8 +153,8 @@ def truncated_svd(long: DataFrame, doc: str, index: str, value: str, k: int, tol
     matrix, width = TermMatrix(long, doc, index, value), k + SPARE_VECTORS
     draws = F.array(*[F.xxhash64("idx", F.lit(j)) / F.lit(2.0 ** 63) for j in range(width)])
     start = matrix.needs.select("idx").distinct().select("idx", draws.alias("x"))
-    state = materialize(matrix.times(start, "x", width).select("idx", F.col("image").alias("x")), "subspace")
-    state = materialize(matrix.times(state, "x", width), "subspace")
+    state = materialize(matrix.times(start).select("idx", F.col("image").alias("x")), "subspace")
+    state = materialize(matrix.times(state), "subspace")
     squares = np.zeros(0)
     for done in range(1, max_rounds + 1):
         sums = _summed(state, width, lambda x, image: np.vstack([x.T @ x, x.T @ image]))
@@ -145,25 +171,33 @@ def truncated_svd(long: DataFrame, doc: str, index: str, value: str, k: int, tol
         if done == max_rounds:
             log.warning("singular vectors have a residual of %.1e after %d rounds", error, done)
             break
-        state = _filtered(matrix, state, width, squares, error)
+        state = _filtered(matrix, state, squares, error)
     found = min(k, int((squares > 1e-12 * squares[0]).sum()))
     values = [math.sqrt(s) for s in squares[:found]] + [0.0] * (k - found)
     vector = F.concat(F.slice("x", 1, found), F.array_repeat(F.lit(0.0), k - found))
     return values, state.select(F.col("idx").alias(index), vector.alias("v"))
 
 
-def _filtered(matrix: TermMatrix, state: DataFrame, width: int, squares: np.ndarray, error: float) -> DataFrame:
+def _advanced(state: DataFrame, half: float) -> DataFrame:
+    """The next Chebyshev polynomial of A'A as ``x``, from the last one, its ``image`` and, if there is one, that before it."""
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if b.num_rows:
+                moved = _matrix(b["image"]) / half - _matrix(b["x"])
+                if "before" in b.schema.names:
+                    moved = 2 * moved - _matrix(b["before"])
+                yield pa.record_batch({"idx": b["idx"], "before": b["x"], "x": _lists(moved)})
+
+    return state.mapInArrow(advance, "idx bigint, before array<double>, x array<double>")
+
+
+def _filtered(matrix: TermMatrix, state: DataFrame, squares: np.ndarray, error: float) -> DataFrame:
     """The state after a Chebyshev polynomial of A'A that is small on all eigenvalues below the last one carried."""
     half = max(squares[-1], 1e-12 * squares[0]) / 2
     growth = math.acosh(max(squares[0] / half - 1, 1 + 1e-9))
     degree = min(FILTER_DEGREE, max(2, int(math.log(2 * FILTER_GROWTH / min(max(error, 1e-6), 1.0)) / growth)))
-    state = state.withColumn("before", F.lit(None).cast("array<double>"))
-    for step in range(degree):
-        moved = F.zip_with("image", "x", lambda image, x: (image - x * half) / half)
-        if step:
-            moved = F.zip_with(moved, "before", lambda now, before: 2 * now - before)
-        state = state.select("idx", F.col("x").alias("before"), moved.alias("x"))
-        state = materialize(matrix.times(state, "x", width), "subspace")
+    for _ in range(degree):
+        state = materialize(matrix.times(_advanced(state, half)), "subspace")
     return state.select("idx", "x", "image")
 
 

@@ -1,6 +1,7 @@
 """Latent vectors against NumPy's SVD, and vector interactions on a worked case."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from adlens.operators import vectors
@@ -84,3 +85,21 @@ def test_vectors_of_low_rank_and_empty_matrices(spark):
     assert np.allclose(v[0], [0.6, 0, 0]) and np.allclose(v[1], [0.8, 0, 0]) and np.allclose(v[2], 0)
     values, basis = vectors.truncated_svd(long.where("false"), "d", "t", "w", 2)
     assert values == [0.0, 0.0] and basis.collect() == []
+
+
+def test_middling_matrices_are_multiplied_in_several_blocks(spark):
+    long = spark.range(60_000).selectExpr("id div 3 AS d", "pmod(xxhash64(id), 500) * 3 + id % 3 AS t", "1.0D AS w")
+    matrix = vectors.TermMatrix(long, "d", "t", "w")
+    assert matrix.docs.select("block").distinct().count() == 4
+
+
+def test_block_product_in_slices(monkeypatch):
+    monkeypatch.setattr(vectors, "SLICE_ENTRIES", 7)
+    rng = np.random.default_rng(3)
+    a = np.where(rng.random((40, 12)) < 0.4, rng.normal(size=(40, 12)), 0.0)
+    a[:, 5] = 1.0
+    x = rng.normal(size=(12, 3))
+    docs = pa.table({"entries": [[{"idx": int(j), "weight": float(row[j])} for j in row.nonzero()[0]] for row in a]})
+    order = rng.permutation(12)
+    got = vectors._block_product(docs, pa.table({"idx": order, "x": x[order].tolist()}))
+    assert np.allclose(got["z"].to_pylist(), (a.T @ a @ x)[got["idx"].to_numpy()])
