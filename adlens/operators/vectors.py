@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 # Term weights of a block, which one task multiplies.  More than BLOCKS blocks are made only to keep each below
 # LARGE_BLOCK, since a term is sent to every block that holds it.
 BLOCK_ENTRIES = 20_000
-BLOCKS = 64
+BLOCKS = 24
 LARGE_BLOCK = 1_000_000
 # Term weights multiplied at a time, few enough for their vectors to stay in a processor's cache.
 SLICE_ENTRIES = 10_000
